@@ -1,0 +1,65 @@
+"""Small-file operations on any storage that Spark can reach, through Hadoop's file system client."""
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly ``path``. Spark's readers take every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Folder:
+    """A folder, addressed by paths relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        location = self._new_path(str(path))
+        self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._root = self._files.makeQualified(location)
+        self.path: str = self._root.toString().rstrip("/")
+
+    @property
+    def path_in_storage(self) -> str:
+        """The folder's absolute path without scheme and host."""
+        return self._root.toUri().getPath().rstrip("/")
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._child(name))
+
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
+    def find(self, pattern: str) -> list[str]:
+        """Relative paths that match a glob pattern."""
+        matches = self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+
+    def size(self, name: str) -> int:
+        """Total bytes of a file or folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all. An existing file is never replaced."""
+        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+    def _child(self, name: str):
+        return self._new_path(f"{self.path}/{name}")
