@@ -26,3 +26,8 @@ def matches_any(text: str, patterns: Sequence[str]) -> str:
         raise TypeError("patterns must be a sequence of regular expressions, not one string")
     anchored = [literal(rf"\A(?:{pattern})\z") for pattern in patterns]
     return "(" + " OR ".join(f"{text} RLIKE {pattern}" for pattern in anchored) + ")" if anchored else "true"
+
+
+def exactly(text: str) -> str:
+    """A regular expression for Spark and Kafka that matches ``text`` as it is."""
+    return r"\Q" + text.replace(r"\E", r"\E\\E\Q") + r"\E"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wakeline.functions.quoting import literal
+from wakeline.functions.text import exactly
 from wakeline.operators.envelopes import POSITION_COLUMNS, distinct_changes, row_changes
 from wakeline.operators.routing import unrouted
 from wakeline.plans.joins import lookup
@@ -28,7 +29,7 @@ def publish_changes(
         "concat_ws(':', op, file_no, pos, row_no) AS change",
         *order,
     )
-    sent = topics.read(rf"\Q{prefix}\E.*").selectExpr("topic", "msg_key", "headers['change'] AS change")
+    sent = topics.read(f"{exactly(prefix)}.*").selectExpr("topic", "msg_key", "headers['change'] AS change")
     unsent = lookup(messages, sent, sent.columns, "left_anti")
     headers = "map('change', change, 'record_no', string(record_no)) AS headers"
     topics.publish(unsent.selectExpr("* EXCEPT (change)", headers), order)

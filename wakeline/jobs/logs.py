@@ -5,6 +5,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.quoting import is_among, literal
+from wakeline.functions.text import exactly
 from wakeline.operators.events import parse_events, split_events
 from wakeline.operators.json_lines import mark_objects
 from wakeline.operators.log_files import due_files, plan_ingest
@@ -69,7 +70,7 @@ def logs_to_warehouse(publisher: LogPublisher, target: str, checkpoint: str) ->
     The stages keep their progress separately, in the cursors and in ``checkpoint``.
     """
     publisher.run()
-    messages = publisher.topics.stream(rf"\Q{publisher.topic}\E")
+    messages = publisher.topics.stream(exactly(publisher.topic))
     return EventLoad(publisher.spark, target, publisher.topic).run(messages, checkpoint)
 
 

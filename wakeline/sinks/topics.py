@@ -17,6 +17,7 @@ from wakeline.plans.reduce import aggregate
 from wakeline.plans.sequences import with_rank
 from wakeline.sinks.files import Folder, escape_glob
 from wakeline.sources import kafka, layouts
+from wakeline.sources.parquet import parquet_stream
 
 DEFAULT_PARTITIONS = 12
 
@@ -41,7 +42,8 @@ class StoredTopics:
         self.spark = spark
         self.partitions = partitions
         self._folder = Folder(spark, path)
-        self._folder.create()
+        if not self._folder.exists():
+            self._folder.create()
 
     def load(self, messages: DataFrame) -> None:
         """Add messages that already have their partitions and offsets."""
@@ -59,14 +61,11 @@ class StoredTopics:
         )
 
     def read(self, pattern: str = ".*") -> DataFrame:
-        return self._open(self.spark.read, pattern)
+        stored = self.spark.read.schema(_STORED_LAYOUT).parquet(escape_glob(self._folder.path))
+        return stored.where(_is_matching(pattern))
 
     def stream(self, pattern: str = ".*") -> DataFrame:
-        return self._open(self.spark.readStream, pattern)
-
-    def _open(self, reader, pattern: str) -> DataFrame:
-        stored = reader.schema(_STORED_LAYOUT).parquet(escape_glob(self._folder.path))
-        return stored.where(matches_any("topic", [f"(?s){pattern}"]))
+        return parquet_stream(self.spark, self._folder.path, _STORED_LAYOUT).where(_is_matching(pattern))
 
 
 class KafkaTopics:
@@ -98,6 +97,10 @@ def producer_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     return ordered.selectExpr("topic", "msg_key AS key", "msg_value AS value", headers)
 
 
+def _is_matching(pattern: str) -> str:
+    return matches_any("topic", [f"(?s){pattern}"])
+
+
 def _as_sent(messages: DataFrame) -> DataFrame:
     if "headers" not in messages.columns:
         messages = messages.selectExpr("*", "CAST(NULL AS MAP<STRING, STRING>) AS headers")

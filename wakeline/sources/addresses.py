@@ -1,0 +1,47 @@
+"""Opening inputs by address, so that a job runs alike on live systems and on Parquet files."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wakeline.sinks.topics import KafkaTopics, StoredTopics, Topics
+from wakeline.sources import jdbc, kafka, layouts
+from wakeline.sources.parquet import parquet_stream
+
+_KAFKA = "kafka://"
+
+
+@dataclass(frozen=True)
+class Addresses:
+    """Resolves addresses. Anything that is not a Kafka or JDBC address is a Parquet path."""
+
+    spark: SparkSession
+    kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    jdbc_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def table(self, address: str) -> DataFrame:
+        """A path, or ``jdbc:...#table``; with ``jdbc:...#table:key`` it is read in parallel ranges of the key."""
+        if not address.startswith("jdbc:"):
+            return self.spark.read.parquet(address)
+        url, _, name = address.rpartition("#")
+        if not url:
+            raise ValueError("a JDBC address must end with #table or #table:key")
+        table, _, key = name.partition(":")
+        return jdbc.read_table(self.spark, url, table, key or None, self.jdbc_options)
+
+    def topics(self, address: str) -> Topics:
+        """A path, or ``kafka://servers``."""
+        if address.startswith(_KAFKA):
+            return KafkaTopics(self.spark, address.removeprefix(_KAFKA), self.kafka_options)
+        return StoredTopics(self.spark, address)
+
+    def change_records(self, address: str, streaming: bool = True) -> DataFrame:
+        """A path, or ``kafka://servers/pattern`` with a regular expression for the topics."""
+        if address.startswith(_KAFKA):
+            servers, _, pattern = address.removeprefix(_KAFKA).partition("/")
+            topics = self.topics(_KAFKA + servers)
+            return kafka.as_change_records(topics.stream(pattern) if streaming else topics.read(pattern))
+        if streaming:
+            return parquet_stream(self.spark, address, layouts.CHANGE_RECORDS)
+        return self.spark.read.schema(layouts.CHANGE_RECORDS).parquet(address)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.plans.staging import spread
 from wakeline.sinks.files import escape_glob
 from wakeline.sources import layouts
+from wakeline.sources.parquet import parquet_stream
 
 _LAYOUTS = {
     "change_log": layouts.CHANGE_RECORDS,
@@ -24,19 +25,18 @@ class DataFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = escape_glob(str(path).rstrip("/"))
+        self.path = str(path).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
         """A table in its known layout. Source tables have none and bring their own schema."""
         reader = self.spark.read.schema(_LAYOUTS[name]) if name in _LAYOUTS else self.spark.read
-        return reader.parquet(f"{self.path}/{name}.parquet")
+        return reader.parquet(escape_glob(f"{self.path}/{name}.parquet"))
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream. The path is a pattern because a file stream cannot name a single file."""
-        return self.spark.readStream.schema(_LAYOUTS[name]).parquet(f"{self.path}/{{{name}.parquet}}")
+        return parquet_stream(self.spark, f"{self.path}/{name}.parquet", _LAYOUTS[name])
 
     def change_log(self) -> DataFrame:
         return spread(self.table("change_log"), "record_no")
