@@ -196,7 +196,7 @@ class OddTables(random.Random):
     def route(self):
         return {
             "source_table": self.choice([*_LOGGED_ONLY, "cart_info", "user_info", "Brand", None]),
-            "sink_table": self.choice(["dim_a", "dim_b", "dim_c", "dim_d", "dim_user", "维 /{%41}*", "", None]),
+            "sink_table": self.choice(["dim_a", "dim_b", "dim_b ", "dim_d", "dim_user", "维 /{%41}*", "", None]),
             "sink_columns": self.choice([None, None, "", "id,name,name,sku_id,", "name, id,nick_name,nothing"]),
             "sink_family": self.choice([None, "info", "base", ""]),
             "sink_row_key": self.usually("id", "ID", "name", None),

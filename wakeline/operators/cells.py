@@ -100,7 +100,7 @@ def cell_writes(routed: DataFrame, policy: CellPolicy = WRITE_EVERYTHING) -> Dat
     """
     shaped = row_writes(routed, policy).selectExpr("*", "to_json(sort_array(map_keys(image))) AS shape")
     deciding = last_per_key(shaped, [*DIMENSION_ROW, "cell_family", "shape"], "seq").drop("shape")
-    return fold_cells(to_cells(deciding, policy.null_text))
+    return fold_cells(to_cells(deciding.repartition(*DIMENSION_ROW), policy.null_text))
 
 
 def fold_cells(writes: DataFrame) -> DataFrame:
@@ -108,14 +108,16 @@ def fold_cells(writes: DataFrame) -> DataFrame:
 
     A row's writes meet in one task, so they must be few per cell: use this on reduced writes only.
     """
-    latest = aggregate(
-        writes.repartition(*DIMENSION_ROW), CELL, "max_by(cell_value, seq) AS cell_value", "max(seq) AS seq"
-    )
-    erased_at = "max(CASE WHEN qualifier IS NULL THEN seq END) OVER (PARTITION BY target_table, row_key)"
+    by_row = "PARTITION BY target_table, row_key ORDER BY cell_family NULLS FIRST, qualifier, seq DESC"
+    cell, erasure = "struct(cell_family, qualifier)", "IF(qualifier IS NULL, seq, NULL)"
     return (
-        latest.selectExpr("*", f"{erased_at} AS erased_at")
-        .where("erased_at IS NULL OR seq >= erased_at")
-        .drop("erased_at")
+        writes.selectExpr(
+            "*",
+            f"lag({cell}) OVER ({by_row}) <=> {cell} AS is_overwritten",
+            f"first({erasure}) OVER ({by_row} ROWS UNBOUNDED PRECEDING) > seq AS is_erased",
+        )
+        .where("NOT is_overwritten AND is_erased IS NOT TRUE")
+        .selectExpr(*CELL, "cell_value", "seq")
     )
 
 

@@ -61,7 +61,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         db_name=ENVELOPE.string("source", "db"),
         table_name=ENVELOPE.string("source", "table"),
         key_text=f"coalesce(_plain_key, {key_text(document('_key').fields())})",
-        _file_no=f"try_cast({file_digits} AS BIGINT)",
+        _file_no=f"bigint(nullif({file_digits}, ''))",
         _pos=ENVELOPE.integer("source", "pos"),
         _row_no=ENVELOPE.integer("source", "row"),
         _commit_ms=ENVELOPE.integer("source", "ts_ms"),
@@ -106,19 +106,21 @@ def row_changes(records: DataFrame) -> DataFrame:
 
 def table_changes(records: DataFrame, database: str, tables: Sequence[str]) -> DataFrame:
     """The row changes of some tables of one database. Most other records are skipped unparsed."""
-    changes = row_changes(_mentioning(records, tables))
+    changes = row_changes(skim(records, "table", tables))
     return changes.where(f"db_name = {literal(database)} AND {is_among('table_name', tables)}")
 
 
-def _mentioning(records: DataFrame, strings: Sequence[str]) -> DataFrame:
-    """Drop records whose envelope cannot hold any of the JSON ``strings``.
+def skim(records: DataFrame, field: str, values: Sequence[str] | None = None) -> DataFrame:
+    """Drop records whose envelope cannot have a string ``field``, or not with one of the given ``values``.
 
-    A string of word characters appears either verbatim or with a Unicode escape, so nothing is missed.
+    Searching the text costs a small fraction of parsing it. ASCII word characters appear in JSON either as they
+    are or as an escape, and envelopes with such escapes are kept, so no wanted record is lost. Unwanted ones may
+    remain: the parsed records still need the real filter.
     """
-    if not all(re.fullmatch(r"\w+", text) for text in strings):
+    if not all(re.fullmatch(r"\w*", text, re.ASCII) for text in [field, *(values or [])]):
         return records
-    needles = [f'"{text}"' for text in strings] + ["\\u"]
-    return records.where(" OR ".join(f"contains(envelope, {literal(needle)})" for needle in needles))
+    pattern = rf'"{field}"\s*:\s*"' + ("" if values is None else f'(?:{"|".join(values)})"')
+    return records.where(rf"envelope RLIKE r'{pattern}' OR envelope RLIKE r'\\u00[3-7]'")
 
 
 def is_captured(databases: Sequence[str] = (), tables: Sequence[str] = ()) -> str:
@@ -174,7 +176,7 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 def schema_changes(records: DataFrame) -> DataFrame:
     """The history of table definitions: each distinct schema change with its DDL text."""
-    found = parse_records(_mentioning(records, ["historyRecord"])).where("kind = 'schema_change'")
+    found = parse_records(skim(records, "historyRecord")).where("kind = 'schema_change'")
     with_history = with_document(found, ENVELOPE.text("historyRecord"), "history")
     details = [*SOURCE_TABLE, "file_no", "pos", "commit_ms"]
     distinct = aggregate(

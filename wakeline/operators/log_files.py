@@ -7,6 +7,7 @@ from wakeline.operators.json_lines import mark_objects
 from wakeline.operators.messages import distinct_messages, message_lines
 from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate
+from wakeline.plans.staging import spread
 
 IS_DUE = "(cursor_ms IS NULL OR modified_ms > cursor_ms)"
 
@@ -17,12 +18,13 @@ _DIGEST = "unhex(sha2(line, 256)) AS digest"
 def parse_cursors(cursor_files: DataFrame) -> DataFrame:
     """``cursor_ms`` from the first line of each ``cursor_text``; null unless that is just a number."""
     digits = r"regexp_extract(cursor_text, r'\A([0-9]{1,18})(?:[\r\n]|\z)')"
-    return cursor_files.selectExpr("file_path", f"try_cast({digits} AS BIGINT) AS cursor_ms")
+    return cursor_files.selectExpr("file_path", f"bigint(nullif({digits}, '')) AS cursor_ms")
 
 
 def file_lines(files: DataFrame) -> DataFrame:
     """One ``line`` per line of each ``file_text``."""
-    return files.selectExpr("* EXCEPT (file_text)", f"posexplode({lines('file_text')}) AS (line_no, line)")
+    split = files.selectExpr("* EXCEPT (file_text)", f"posexplode({lines('file_text')}) AS (line_no, line)")
+    return spread(split, "file_path", "line_no")
 
 
 def due_files(files: DataFrame, cursors: DataFrame) -> DataFrame:

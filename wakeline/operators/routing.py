@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from wakeline.functions.images import IMAGE, row_key
 from wakeline.functions.positions import POSITION
 from wakeline.functions.quoting import literal
-from wakeline.operators.envelopes import POSITION_COLUMNS, drop_deletes, row_changes
+from wakeline.operators.envelopes import POSITION_COLUMNS, drop_deletes, row_changes, skim
 from wakeline.plans.reduce import aggregate, last_per_key
 
 DEFAULT_NAMESPACE = "dw"
+MAX_SKIMMED_TABLES = 500
 SINK_FIELDS = ["sink_table", "sink_columns", "sink_family", "sink_row_key"]
 
 
@@ -100,6 +101,14 @@ def live_routes(startup: DataFrame, changes: DataFrame, namespace: str = DEFAULT
     )
 
 
+def skim_routed(records: DataFrame, routes: DataFrame) -> DataFrame:
+    """Drop most records of tables that have no route, before they are parsed."""
+    tables = routes.select("source_table").distinct().limit(MAX_SKIMMED_TABLES + 1).collect()
+    if len(tables) > MAX_SKIMMED_TABLES:
+        return records
+    return skim(records, "table", sorted(row.source_table for row in tables))
+
+
 def attach_route(changes: DataFrame, routes: DataFrame, how: str = "inner", name: str = "route") -> DataFrame:
     """Give each change the route of its table; from a live route table, the one in force at its position."""
     condition = "table_name = source_table"

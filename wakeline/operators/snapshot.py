@@ -5,9 +5,9 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from wakeline.functions.codec import encode_image, encode_struct
+from wakeline.functions.codec import decode, encode_image, encode_struct
 from wakeline.functions.images import key_text
 from wakeline.functions.positions import SNAPSHOT_POSITION, make_seq
 from wakeline.functions.quoting import literal
@@ -73,9 +73,7 @@ class Snapshot:
             **{column: f"{value}L" for column, value in SNAPSHOT_POSITION._asdict().items()},
             "commit_ms": "0L",
             "capture_ms": "0L",
-            "seq": make_seq(
-                stage, *SNAPSHOT_POSITION, f"coalesce(try_cast({text} AS BIGINT), xxhash64({text}))"
-            ),
+            "seq": make_seq(stage, *SNAPSHOT_POSITION, f"coalesce({decode(text, LongType())}, xxhash64({text}))"),
             "before": "CAST(NULL AS MAP<STRING, STRING>)",
             "after": encode_image(schema),
         }

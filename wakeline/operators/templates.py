@@ -16,7 +16,7 @@ MASKS = (
     (r"\b[a-z]{2,8}://[^ ]++", "<url>"),
     (r"""(?<!\w)(?:'[^']*+'|"[^"]*+")(?!\w)""", "<text>"),
     (r"(?<![\w/>])(?:/[\w.%-]++)++/?", "<path>"),
-    (r"\b(?=[A-Za-z_]*+[0-9])\w++(?:[.:-]\w++)*+", "<num>"),
+    (r"\b(?=[A-Za-z_]*+[0-9])\w++(?:[.:-]\w++)*+|\b[a-f]{8,}+\b", "<num>"),
 )
 WILDCARD = "<*>"
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions.quoting import identifier
 
@@ -12,14 +13,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     No broadcast is forced. Spark broadcasts ``table`` if its size is under the session's threshold, and
     otherwise shuffles both sides and splits the partitions of hot keys over many tasks. It splits only where
-    the join has a shuffle of its own on both sides and no later step relies on its partitioning. Joining on
-    the keys packed into one struct ensures both, even next to an aggregation on the same keys.
+    the join has a shuffle of its own on both sides and no later step relies on its partitioning. Null-safe
+    equality ensures both, even next to an aggregation on the same keys, as it partitions differently.
     """
-    names = ", ".join(map(identifier, keys))
-    packed = f"struct({names}) AS _lookup_key"
-    values = [identifier(name) for name in table.columns if name not in keys]
-    joined = rows.selectExpr("*", packed).join(table.selectExpr(packed, *values), "_lookup_key", how)
-    return joined.drop("_lookup_key")
+    aliases = {key: f"_lookup_{number}" for number, key in enumerate(keys)}
+    condition = " AND ".join(f"{identifier(key)} <=> {alias}" for key, alias in aliases.items())
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
 def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -100,11 +100,13 @@ def with_quantile(rows: DataFrame, number: str, name: str, count: int = 1024) ->
     return Bucketizer(splits=splits, inputCol=number, outputCol=name).transform(rows)
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``, numbering each key's rows from 0 without gaps. This needs no segments.
+def with_numbers(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, starts: DataFrame | None = None
+) -> DataFrame:
+    """Add ``name``, numbering each key's rows without gaps: from its ``start`` in ``starts``, else from 0.
 
-    Rows are sorted across the cluster and stored. Each sorted slice numbers its own rows, and only the
-    slices' row counts meet to tell where each slice starts.
+    This needs no segments. Rows are sorted across the cluster and stored. Each sorted slice numbers its own
+    rows, and only the slices' row counts meet to tell where each slice begins.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     sliced = materialize(
@@ -112,8 +114,9 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     )
     slice_keys = [*keys, "_slice"]
     sizes = aggregate(sliced, slice_keys, "count(*) AS size", "min(_serial) AS first_serial")
+    sizes = sizes.selectExpr("*", "0 AS start") if starts is None else lookup(sizes, starts, keys)
     earlier = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice) - size"
-    shifts = sizes.selectExpr(*slice_keys, f"{earlier} - first_serial AS _shift")
+    shifts = materialize(sizes.selectExpr(*slice_keys, f"coalesce(start, 0) + {earlier} - first_serial AS _shift"))
     return lookup(sliced, shifts, slice_keys).selectExpr(
         "* EXCEPT (_slice, _serial, _shift)", f"_serial + _shift AS {name}"
     )

@@ -13,6 +13,8 @@ from pathlib import Path
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+MAX_TASKS_PER_SPLIT = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, as named by ``spark.checkpoint.dir``.
@@ -61,11 +63,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Let all cores share the parsing of a scan that has too few splits. Larger scans are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    """Let more cores share the parsing of a scan that would leave most of them idle. Others are left alone."""
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if not 0 < 2 * splits <= cores:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(min(cores, MAX_TASKS_PER_SPLIT * splits), *keys)
 
 
 def collect_small(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.times import epoch_ms
 from wakeline.jobs.landing import export_flat_changes
 from wakeline.operators import audit
+from wakeline.operators.envelopes import row_changes, skim
 from wakeline.plans.staging import scratch_folder
 from wakeline.queries.shop import DATABASE, Shop, run_to_end
 from wakeline.sinks.audit_table import AuditTable
@@ -44,7 +45,7 @@ def audit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which field of which row each update changed, from what to what."""
-    return audit.field_changes(Shop(spark, data_dir).changes())
+    return audit.field_changes(row_changes(skim(Shop(spark, data_dir).change_log(), "op", ["u"])))
 
 
 def audit_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

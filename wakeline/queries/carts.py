@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.times import epoch_ms
 from wakeline.operators import order_model
 from wakeline.operators.carts import Link, inserts_as_of
+from wakeline.operators.envelopes import skim, table_changes
 from wakeline.plans.staging import materialize, scratch_folder
 from wakeline.queries.shop import (
     CARTS,
@@ -44,7 +45,8 @@ def cart_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         Link("sku", "sku_id", PRODUCTS, columns("price decimal(16,2), category_id bigint")),
         Link("user", "user_id", USERS, columns("user_level int")),
     ]
-    return inserts_as_of(shop.changes_of(CARTS), shop.whole_history(PRODUCTS, USERS), links)
+    inserts = table_changes(skim(shop.change_log(), "op", ["c"]), DATABASE, [CARTS])
+    return inserts_as_of(inserts, shop.whole_history(PRODUCTS, USERS), links)
 
 
 def stream_cart_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

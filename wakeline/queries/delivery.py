@@ -11,6 +11,7 @@ from wakeline.plans.reduce import aggregate, last_per_key
 from wakeline.plans.staging import scratch_folder
 from wakeline.queries.shop import LOG_TOPIC, WINDOW_COLUMNS, WINDOW_TOPIC, Shop, columns
 from wakeline.sinks.delivery import BrokerProxy, ExternalStore, Spool, StreamLoad, Transport, WideColumnGateway
+from wakeline.sinks.files import Folder
 from wakeline.sinks.table import Batch, Table
 
 AUDIT_TABLE, WINDOW_TABLE = "dw.change_audit", "dw.cart_window"
@@ -20,7 +21,7 @@ def shipments(
     shop: Shop, wide_column: Transport, warehouse: Transport, broker: Transport
 ) -> dict[str, tuple[ExternalStore, DataFrame]]:
     """What each store gets: dimension cells, audit and window rows, and log lines."""
-    final_cells = cells.plain_cells(cells.cell_writes(attach_route(shop.changes(), shop.startup_routes())))
+    final_cells = cells.plain_cells(cells.cell_writes(attach_route(shop.routable_changes(), shop.startup_routes())))
     audit_rows = last_per_key(audit.edit_rows(shop.changes()), ["id"], "seq")
     window_schema = columns(WINDOW_COLUMNS)
     checked = json_lines.check_messages(of_topic(shop.table("topic_messages"), WINDOW_TOPIC), window_schema)
@@ -28,7 +29,7 @@ def shipments(
     table_lines = warehouse_lines(audit_rows, AUDIT_TABLE, "id", *audit.AUDIT_COLUMNS).unionByName(
         warehouse_lines(windows, WINDOW_TABLE, "origin", *window_schema.names)
     )
-    log_lines = json_lines.mark_objects(file_lines(shop.log_files())).where("is_object")
+    log_lines = json_lines.mark_objects(file_lines(shop.table("log_files"))).where("is_object")
     return {
         "wide_column": (ExternalStore(WideColumnGateway(), wide_column), cell_puts(final_cells)),
         "warehouse": (ExternalStore(StreamLoad(), warehouse), table_lines),
@@ -42,7 +43,8 @@ def external_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     The requests are built and buffered as for live stores, and written to a folder. To send them, give
     :func:`shipments` the stores' ``Http`` transports.
     """
-    spool, receipts = Spool(scratch_folder(spark, "requests")), Table(spark, scratch_folder(spark, "receipts"))
+    spool = Spool(Folder(spark, scratch_folder(spark, "requests")).path)
+    receipts = Table(spark, scratch_folder(spark, "receipts"))
     deliver_all(shipments(Shop(spark, data_dir), spool, spool, spool), receipts, Batch("backlog"))
     return aggregate(
         receipts.read(),

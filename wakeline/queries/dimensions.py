@@ -70,7 +70,7 @@ def config_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def config_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each start-up route checked against the changes it would receive."""
     shop = Shop(spark, data_dir)
-    return dimension_checks.validate_routes(shop.startup_routes(), shop.changes())
+    return dimension_checks.validate_routes(shop.startup_routes(), shop.routable_changes())
 
 
 def dim_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def dim_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each writing change with its target, its row key and the number of cells it would write."""
     shop = Shop(spark, data_dir)
-    return routing.route_writes(shop.changes(), shop.startup_routes()).selectExpr(
+    return routing.route_writes(shop.routable_changes(), shop.startup_routes()).selectExpr(
         "record_no", *SOURCE_TABLE, *cells.DIMENSION_ROW, "IF(row_key IS NULL, 0L, size(after)) AS cell_count"
     )
 
@@ -92,7 +92,7 @@ def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each writing change's row key, next to the field it comes from and the source's own primary key."""
     shop = Shop(spark, data_dir)
-    return routing.route_writes(shop.changes(), shop.startup_routes()).selectExpr(
+    return routing.route_writes(shop.routable_changes(), shop.startup_routes()).selectExpr(
         "record_no", "target_table", "route.sink_row_key AS key_field", "row_key", "key_text"
     )
 
@@ -100,7 +100,7 @@ def dim_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that each change writes, before any merging."""
     shop = Shop(spark, data_dir)
-    routed = routing.attach_route(shop.changes(), shop.startup_routes())
+    routed = routing.attach_route(shop.routable_changes(), shop.startup_routes())
     writes = cells.row_writes(routed, cells.WRITE_EVERYTHING, "record_no")
     return cells.to_cells(writes).selectExpr("record_no", *cells.CELL, "cell_value")
 
@@ -114,7 +114,7 @@ def dim_route_live(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each route's configured columns, in its configured family."""
     shop = Shop(spark, data_dir)
-    routed = routing.attach_route(shop.changes(), shop.startup_routes())
+    routed = routing.attach_route(shop.routable_changes(), shop.startup_routes())
     return cells.plain_cells(cells.cell_writes(routed, cells.CellPolicy(select_columns=True)))
 
 
@@ -135,25 +135,26 @@ def dim_sync_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that really change when the log is merged into the stored dimensions."""
     shop = Shop(spark, data_dir)
-    return dimensions.merge_backlog(_seeded_store(shop), shop.changes(), shop.startup_routes())
+    return dimensions.merge_backlog(_seeded_store(shop), shop.routable_changes(), shop.startup_routes())
 
 
 def dim_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension rows that were purged because their source row was deleted or rekeyed."""
-    shop, target = Shop(spark, data_dir), scratch_folder(spark, "purged")
-    return dimensions.purge_stale_rows(shop.table("dim_store"), shop.changes(), shop.startup_routes(), target)
+    shop = Shop(spark, data_dir)
+    changes, routes = shop.routable_changes(), shop.startup_routes()
+    return dimensions.purge_stale_rows(shop.table("dim_store"), changes, routes, scratch_folder(spark, "purged"))
 
 
 def dim_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension rows that several source rows overwrite."""
     shop = Shop(spark, data_dir)
-    return dimension_checks.key_collisions(shop.changes(), shop.startup_routes())
+    return dimension_checks.key_collisions(shop.routable_changes(), shop.startup_routes())
 
 
 def dim_key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of row keys that renames connect, each with its latest key."""
     shop = Shop(spark, data_dir)
-    return dimension_checks.key_lineage(shop.changes(), shop.startup_routes())
+    return dimension_checks.key_lineage(shop.routable_changes(), shop.startup_routes())
 
 
 def dim_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,12 @@ def log_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log file, the lines that the log topic lacks or holds too often."""
     shop = Shop(spark, data_dir)
     delivered = messages.of_topic(shop.topic_messages(), LOG_TOPIC)
-    return log_files.check_delivery(shop.log_files(), shop.cursors(), delivered)
+    return log_files.check_delivery(shop.table("log_files"), shop.cursors(), delivered)
 
 
 def log_error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring templates of the logs' error messages, with new ones marked."""
-    return error_templates(events(log_files.file_lines(Shop(spark, data_dir).log_files())))
+    return error_templates(events(log_files.file_lines(Shop(spark, data_dir).table("log_files"))))
 
 
 def topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON lines of all log files as published to a new topic, each file's lines in order in one partition."""
     topics = StoredTopics(spark, scratch_folder(spark, "topics"))
-    lines = json_lines.mark_objects(log_files.file_lines(Shop(spark, data_dir).log_files()))
+    lines = json_lines.mark_objects(log_files.file_lines(Shop(spark, data_dir).table("log_files")))
     publish_lines(lines.where("is_object"), "line_no", topics, LOG_TOPIC)
     return topics.read().selectExpr(*messages.MESSAGE, "string(msg_key) AS file_path", "string(msg_value) AS message")
 

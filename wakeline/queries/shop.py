@@ -38,6 +38,10 @@ class Shop(DataFolder):
         """Every delivery of a row change of some tables of the shop's own database."""
         return table_changes(self.change_log(), DATABASE, tables)
 
+    def routable_changes(self) -> DataFrame:
+        """The row changes of all tables with a start-up route, and few others."""
+        return row_changes(routing.skim_routed(self.change_log(), self.startup_routes()))
+
     def snapshot(self, *tables: str) -> Snapshot:
         return Snapshot(DATABASE, self.tables(*tables or SNAPSHOT_TABLES))
 

@@ -59,12 +59,12 @@ class Http:
 
 @dataclass(frozen=True)
 class Spool:
-    """Writes requests to files in a shared folder instead of sending them, for a dry run."""
+    """Writes requests to files instead of sending them, for a dry run. ``folder`` is a shared path with scheme."""
 
     folder: str
 
     def __call__(self, request: Request) -> None:
-        files, folder = FileSystem.from_uri(self.folder)
+        files, folder = FileSystem.from_uri(quote(self.folder, safe=":/@"))
         files.create_dir(folder)
         head = [f"{request.method} {request.path}", *(f"{name}: {it}" for name, it in request.headers.items())]
         with files.open_output_stream(f"{folder}/{request.label}.request") as output:

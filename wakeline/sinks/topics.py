@@ -14,7 +14,7 @@ from wakeline.functions.text import matches_any
 from wakeline.operators.messages import TOPIC_PARTITION
 from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate
-from wakeline.plans.sequences import with_rank
+from wakeline.plans.sequences import with_numbers
 from wakeline.sinks.files import Folder, escape_glob
 from wakeline.sources import kafka, layouts
 from wakeline.sources.parquet import parquet_stream
@@ -52,13 +52,9 @@ class StoredTopics:
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         placed = _as_sent(messages).selectExpr("*", f"pmod(xxhash64(msg_key), {self.partitions:d}) AS partition_no")
-        ends = aggregate(self.read(), TOPIC_PARTITION, "max(msg_offset) + 1 AS next_offset")
-        numbered = lookup(with_rank(placed, TOPIC_PARTITION, order, "place"), ends, TOPIC_PARTITION)
-        self.load(
-            numbered.selectExpr(
-                "*", "coalesce(next_offset, 0) + place AS msg_offset", "current_timestamp() AS sent_at"
-            )
-        )
+        ends = aggregate(self.read(), TOPIC_PARTITION, "max(msg_offset) + 1 AS start")
+        numbered = with_numbers(placed, TOPIC_PARTITION, order, "msg_offset", starts=ends)
+        self.load(numbered.selectExpr("*", "current_timestamp() AS sent_at"))
 
     def read(self, pattern: str = ".*") -> DataFrame:
         stored = self.spark.read.schema(_STORED_LAYOUT).parquet(escape_glob(self._folder.path))

@@ -41,8 +41,5 @@ class DataFolder:
     def change_log(self) -> DataFrame:
         return spread(self.table("change_log"), "record_no")
 
-    def log_files(self) -> DataFrame:
-        return spread(self.table("log_files"), "file_path")
-
     def topic_messages(self) -> DataFrame:
         return spread(self.table("topic_messages"))

@@ -74,29 +74,31 @@ class DimensionSync(StreamJob):
         self.store.apply_actions(table_actions(config_changes, self.namespace))
 
     def _write(self, parsed: DataFrame, batch: Batch) -> None:
+        with cached(self._route(parsed).where("route IS NOT NULL OR set_aside IS NOT NULL")) as records:
+            self._upsert(records, batch)
+
+    def _route(self, parsed: DataFrame) -> DataFrame:
+        """The chosen changes with their ``route`` if any, and the records to set aside."""
         chosen = parsed.where(f"NOT ({IS_ROW_CHANGE}) OR {self._is_captured}")
         is_ignored = "route IS NULL" if self.policy.apply_deletes else "route IS NULL OR op = 'd'"
-        judged = attach_route(chosen, self.routes.read(), how="left").selectExpr(
+        images = ["before", "after"] if self.policy.apply_deletes else ["after"]
+        return attach_route(chosen, self.routes.read(), how="left").selectExpr(
+            "table_name",
+            "op",
+            "seq",
+            *images,
             f"{IS_ROW_CHANGE} AS is_change",
             "route",
             set_aside_unless(f"{is_ignored} OR {routed_key(IMAGE)} IS NOT NULL"),
-            *self._change_columns(),
         )
-        with cached(judged.where(self._is_needed())) as records:
-            concurrently(self.spark, *self._writes(records, batch))
-
-    def _change_columns(self) -> list[str]:
-        return ["table_name", "op", "seq", "after", *(["before"] if self.policy.apply_deletes else [])]
-
-    def _is_needed(self) -> str:
-        return "route IS NOT NULL OR set_aside IS NOT NULL"
 
-    def _writes(self, records: DataFrame, batch: Batch) -> list[Callable[[], None]]:
+    def _upsert(self, records: DataFrame, batch: Batch) -> None:
         routed = records.where("is_change AND route IS NOT NULL")
-        return [
+        concurrently(
+            self.spark,
             lambda: self.store.write(cell_writes(routed, self.policy), batch),
             lambda: self.set_aside.take(records, batch),
-        ]
+        )
 
 
 class LiveDimensionSync(DimensionSync):
@@ -154,12 +156,10 @@ class LiveDimensionSync(DimensionSync):
             routed = attach_route(self._journal.read(), new.where(is_among("route.target_table", targets)))
             self.store.rebuild(targets, cell_writes(routed, self.policy))
 
-    def _is_needed(self) -> str:
-        return "true"
-
-    def _writes(self, records: DataFrame, batch: Batch) -> list[Callable[[], None]]:
-        changes = records.where("is_change").selectExpr(*self._change_columns())
-        return [*super()._writes(records, batch), lambda: self._journal.append(changes, batch)]
+    def _write(self, parsed: DataFrame, batch: Batch) -> None:
+        with cached(self._route(parsed)) as records:
+            changes = records.where("is_change").drop("is_change", "route", "set_aside")
+            concurrently(self.spark, lambda: self._upsert(records, batch), lambda: self._journal.append(changes, batch))
 
 
 def _first_difference(old: DataFrame, new: DataFrame) -> int | None:

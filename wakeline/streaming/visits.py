@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.quoting import literal
 from wakeline.functions.times import DAY_MS, MINUTE_MS
-from wakeline.operators.envelopes import CHANGE_IDENTITY, RECORD, table_changes
+from wakeline.operators.envelopes import CHANGE_IDENTITY, RECORD, skim, table_changes
 from wakeline.operators.events import events
 from wakeline.operators.messages import MESSAGE, message_lines, of_topic
 from wakeline.operators.visits import SHOPPER_PRODUCT, credit_views, sessions
@@ -118,18 +118,23 @@ class ViewToCart(StreamJob):
             concurrently(
                 self.spark, lambda: self.inserts.append(inserts, batch), lambda: self.views.append(views, batch)
             )
+            if self.matches.table.version == 0:
+                self._answer(inserts, views, batch)
+                return
             reached = self.inserts.read(among=_slots(views, "slot + 1"))
             keys = inserts.unionByName(reached).selectExpr(*CHANGE_IDENTITY)
             with cached(keys), cached(self.inserts.read(among=keys)) as affected:
-                nearby = self.views.read(among=_slots(affected, "slot - 1"))
-                credited = credit_views(affected, nearby, self.window_ms)
-                self.matches.upsert(credited.drop(*SHOPPER_PRODUCT, "slot", "commit_ms"), batch)
+                self._answer(affected, self.views.read(among=_slots(affected, "slot - 1")), batch)
 
     def read(self) -> DataFrame:
         return self.matches.read().drop(*CHANGE_IDENTITY)
 
+    def _answer(self, inserts: DataFrame, views: DataFrame, batch: Batch) -> None:
+        credited = credit_views(inserts, views, self.window_ms)
+        self.matches.upsert(credited.drop(*SHOPPER_PRODUCT, "slot", "commit_ms"), batch)
+
     def _inserts_in(self, records: DataFrame) -> DataFrame:
-        inserts = table_changes(records, self.database, [self.table_name]).where("op = 'c'")
+        inserts = table_changes(skim(records, "op", ["c"]), self.database, [self.table_name]).where("op = 'c'")
         fields = (f"after['{name}'] AS {name}" for name in SHOPPER_PRODUCT)
         return self.inserts.fold(inserts.selectExpr("*", *fields, f"commit_ms DIV {self.window_ms} AS slot"))
 
