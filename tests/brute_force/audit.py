@@ -67,8 +67,12 @@ def audit_id_collisions(data):
             yield audit_id, len(changes), len({change[:2] for change in changes}), records[-1].number
 
 
-def audit_retention(data):
-    timed = [row for row in _stored(data) if _time(row) is not None]
+def retained(rows):
+    timed = [row for row in rows if _time(row) is not None]
     subjects = grouped(timed, lambda row: (row[2], row[5], row[0].rsplit("_", 1)[0]))
-    newest = {max(rows, key=lambda row: (_time(row), row[0])) for rows in subjects.values()}
-    return [row for row in _with_day(_stored(data)) if not row[7] or row[7] >= date(2025, 2, 28) or row[:7] in newest]
+    newest = {max(entries, key=lambda row: (_time(row), row[0])) for entries in subjects.values()}
+    return [row for row in _with_day(rows) if not row[7] or row[7] >= date(2025, 2, 28) or row[:7] in newest]
+
+
+def audit_retention(data):
+    return retained(_stored(data))

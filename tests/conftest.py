@@ -54,7 +54,7 @@ def empty(tmp_path_factory):
 
 
 @pytest.fixture
-def settings(spark):
+def sql_settings(spark):
     """Sets Spark SQL settings for the length of one test."""
     earlier = {}
 

@@ -2,8 +2,10 @@
 
 import io
 import json
+import os
 from collections import Counter
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -52,3 +54,10 @@ def schema_change(pos, ddl, database="shop"):
 def records(spark, changes, first_number=0):
     """Change records that arrive in the given order."""
     return frame(spark, [(n, None, *it) for n, it in enumerate(changes, first_number)], layouts.CHANGE_RECORDS)
+
+
+def write_log_file(folder, name, text, modified_ms):
+    file = Path(folder, name)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(text.encode())
+    os.utime(file, ns=(modified_ms * 10**6, modified_ms * 10**6))

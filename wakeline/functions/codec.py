@@ -7,11 +7,11 @@ Base64, and decimals are Base64 of the shortest big-endian two's-complement form
 from pyspark.sql import types as T
 
 from wakeline.functions.quoting import identifier, literal
-from wakeline.functions.times import floor_to
 
 # The years 1 to 9999, which is what Spark's dates and timestamps are defined for.
 _TIMESTAMP_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
 _DATE_RANGE_DAYS = (-719_162, 2_932_896)
+_LOCAL_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 _DIGIT = "[A-Za-z0-9+/]"
 _BASE64_OF_1_TO_8_BYTES = (
@@ -28,8 +28,7 @@ def encode(value: str, data_type: T.DataType) -> str:
         case T.TimestampType():
             return f"unix_millis({value})"
         case T.TimestampNTZType():
-            micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {value})"
-            return f"({floor_to(micros, 1000)} DIV 1000)"
+            return f"bigint(floor(CAST({value} - {_LOCAL_EPOCH} AS DECIMAL(20, 6)) * 1000))"
         case T.DateType():
             return f"unix_date({value})"
         case T.BinaryType():
@@ -55,7 +54,7 @@ def decode(text: str, data_type: T.DataType) -> str:
             return f"timestamp_millis({_bounded_number(text, *_TIMESTAMP_RANGE_MS)})"
         case T.TimestampNTZType():
             seconds = f"{_bounded_number(text, *_TIMESTAMP_RANGE_MS)} * 0.001"
-            return f"(TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {seconds}))"
+            return f"({_LOCAL_EPOCH} + make_dt_interval(0, 0, 0, {seconds}))"
         case T.DateType():
             return f"date_from_unix_date(CAST({_bounded_number(text, *_DATE_RANGE_DAYS)} AS INT))"
         case T.BinaryType():

@@ -21,7 +21,7 @@ _QUOTED = r"'(?:[^'\\]|\\.|'')*'"
 _COLUMN = (
     r"(?:COLUMN\s+|(?!(?:INDEX|KEY|PRIMARY|UNIQUE|FOREIGN|CONSTRAINT|CHECK|FULLTEXT|SPATIAL|PARTITION)\b))"
 )
-_DEFINITION = rf"(?P<new>{_NAME})\s+(?P<type>\w+)\s*(?:\((?P<size>[^)]*)\))?(?P<options>.*)"
+_DEFINITION = rf"(?P<new>{_NAME})\s+(?P<type>\w+)\s*(?:\((?P<size>(?:{_QUOTED}|[^)'])*)\))?(?P<options>.*)"
 _CLAUSES = {
     "add": rf"ADD\s+{_COLUMN}{_DEFINITION}",
     "drop": rf"DROP\s+{_COLUMN}(?P<old>{_NAME})",

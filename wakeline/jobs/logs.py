@@ -1,6 +1,6 @@
 """Moving application logs from files to topics and tables."""
 
-from itertools import batched
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,18 +41,18 @@ class LogPublisher:
     def run(self, files_per_step: int = FILES_PER_STEP) -> int:
         """Publish the due files and return their number.
 
-        Spark opens only the files that a plan names, so their paths are fetched in steps of bounded size. Each
-        step stores its cursors, and a run that is stopped resumes after the last finished step.
+        Spark opens only the files that a plan names, so their paths are fetched in steps of about ``files_per_step``.
+        Each step stores its cursors, and a run that is stopped resumes after the last finished step.
         """
-        logs, sent = LogFolder(self.spark, self.folder), 0
-        with cached(due_files(logs.files(), self.cursors.read())) as due:
-            steps = due.select("uri").repartition(due.count() // files_per_step + 1, "uri")
-            for uris in batched((row.uri for row in steps.toLocalIterator()), files_per_step):
-                self._publish(logs.lines(uris))
-                done = due.where(is_among("uri", uris))
-                self.cursors.merge(done.selectExpr("file_path", "modified_ms AS cursor_ms"))
-                sent += len(uris)
-        return sent
+        logs = LogFolder(self.spark, self.folder)
+        due = materialize(due_files(logs.files(), self.cursors.read()).hint("rebalance"))
+        due_count = due.count()
+        steps = math.ceil(due_count / files_per_step)
+        for step in range(steps):
+            files = due.where(f"pmod(xxhash64(uri), {steps}) = {step}")
+            self._publish(logs.lines([row.uri for row in files.select("uri").collect()]))
+            self.cursors.append(files.selectExpr("file_path", "modified_ms AS cursor_ms"))
+        return due_count
 
     def _publish(self, lines: DataFrame) -> None:
         with cached(mark_objects(lines)) as marked:

@@ -57,8 +57,9 @@ def _observed_schemas(records: DataFrame, database: str, until: dict[str, Positi
         return {}
     is_early = " OR ".join(f"table_name = {literal(name)} AND {POSITION} < {it.sql()}" for name, it in until.items())
     profile = schema_profile(table_changes(records, database, list(until)).where(is_early))
-    schemas = {name: T.StructType() for name in until}
-    for field in sorted(collect_small(profile, MAX_FIELDS, "fields"), key=lambda row: row.field_name):
-        is_integer = field.integer_count > 0 and field.string_count + field.other_count == 0
-        schemas[field.table_name].add(field.field_name, T.LongType() if is_integer else T.StringType())
-    return schemas
+    fields = {name: {} for name in until}
+    for seen in sorted(collect_small(profile, MAX_FIELDS, "fields"), key=lambda row: row.field_name):
+        is_integer = seen.integer_count > 0 and seen.string_count + seen.other_count == 0
+        field = T.StructField(seen.field_name, T.LongType() if is_integer else T.StringType())
+        fields[seen.table_name].setdefault(seen.field_name.lower(), field)
+    return {name: T.StructType(list(found.values())) for name, found in fields.items()}

@@ -79,13 +79,10 @@ def parse_records(records: DataFrame) -> DataFrame:
         f"{as_time('_commit_ms')} AS commit_ms",
         f"{as_time('_capture_ms')} AS capture_ms",
     )
-    return placed.selectExpr(
+    judged = evaluate_once(placed, reason=f"IF(op IS NULL AND _has_history, NULL, {_FAULT})")
+    return judged.selectExpr(
         "* EXCEPT (_has_before, _has_after, _has_history)",
-        f"IF(op IS NULL AND _has_history, NULL, {_FAULT}) AS reason",
-    ).selectExpr(
-        "*",
-        "CASE WHEN reason IS NOT NULL THEN 'reject' WHEN op IS NULL THEN 'schema_change' "
-        "ELSE 'row_change' END AS kind",
+        "CASE WHEN reason IS NOT NULL THEN 'reject' WHEN op IS NULL THEN 'schema_change' ELSE 'row_change' END AS kind",
         f"{LOG_SEQ} AS seq",
         f"{ENVELOPE.fields('before')} AS before",
         f"{ENVELOPE.fields('after')} AS after",

@@ -6,24 +6,17 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from wakeline.functions.times import DAY_MS
+from wakeline.functions.times import DAY_MS, HOUR_MS
 from wakeline.operators.carts import IS_ORDER, price, quantity
 from wakeline.operators.envelopes import edits, keyed
 from wakeline.plans.reduce import aggregate
 
-_DAY_ANGLE = f"2 * pi() * (added_ms % {DAY_MS}) / {DAY_MS}"
-
-# Only what is known when the line is inserted. A missing value is 0, with a flag of its own.
+# Only what is known when the line is inserted. Few features keep the model steady on little training data.
 FEATURES = {
-    "log_price": "coalesce(signum(price) * log1p(abs(price)), 0)",
-    "no_price": "double(price IS NULL)",
-    "quantity_size": "coalesce(signum(quantity) * sqrt(abs(double(quantity))), 0)",
-    "no_quantity": "double(quantity IS NULL)",
+    "log_price": "signum(price) * log1p(abs(price))",
+    "units": "signum(quantity) * sqrt(abs(double(quantity)))",
     "is_guest": r"double((user_id RLIKE r'\A[0-9]+\z') IS NOT TRUE)",
-    "day_sine": f"sin({_DAY_ANGLE})",
-    "day_cosine": f"cos({_DAY_ANGLE})",
-    "half_day_sine": f"sin(2 * {_DAY_ANGLE})",
-    "half_day_cosine": f"cos(2 * {_DAY_ANGLE})",
+    "is_evening": f"double(added_ms % {DAY_MS} >= {18 * HOUR_MS})",
 }
 
 
@@ -47,13 +40,15 @@ def examples(cart_changes: DataFrame) -> DataFrame:
 def train(labelled: DataFrame) -> PipelineModel:
     """Fit a logistic regression. The model computes its own features, so a stored one is self-contained.
 
-    Without examples of both outcomes there is nothing to learn, and it scores every line at the smoothed rate.
+    A missing value counts as the training mean. Without examples of both outcomes there is nothing to learn,
+    and the model scores every line at the smoothed rate.
     """
-    total, ordered = labelled.selectExpr("count(*)", "count_if(ordered)").first()
+    averages = (f"coalesce(avg({expression}), 0)" for expression in FEATURES.values())
+    total, ordered, *means = labelled.selectExpr("count(*)", "count_if(ordered)", *averages).first()
     if ordered in (0, total):
         rate = (ordered + 1) / (total + 2)
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {rate:.17f}D AS score FROM __THIS__")])
-    features = ", ".join(f"{expression} AS {name}" for name, expression in FEATURES.items())
+    features = ", ".join(f"coalesce({FEATURES[name]}, {mean:.17f}D) AS {name}" for name, mean in zip(FEATURES, means))
     stages = [
         SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),

@@ -42,15 +42,21 @@ class TableHistory:
                 self._apply(change, position)
 
     def _apply(self, change: ColumnChange, position: Position) -> None:
-        wanted = (change.old_name or change.new_name).lower()
-        column = next((it for it in self.columns if it.eras[-1].name.lower() == wanted), None)
+        """Follow one change. A log can have holes, so one that does not fit the known columns is no error."""
+        column = self._find(change.old_name or change.new_name)
         if column is None:
-            if change.data_type is not None:
-                self.columns.append(ColumnHistory([Era(position, change.new_name, change.data_type)], change.default))
-        elif change.new_name is None:
-            self.columns.remove(column)
-        else:
+            column = self._find(change.new_name)
+        if change.new_name is None:
+            self.columns = [it for it in self.columns if it is not column]
+        elif column is not None:
+            displaced = self._find(change.new_name)
+            self.columns = [it for it in self.columns if it is column or it is not displaced]
             column.eras.append(Era(position, change.new_name, change.data_type or column.eras[-1].data_type))
+        elif change.data_type is not None:
+            self.columns.append(ColumnHistory([Era(position, change.new_name, change.data_type)], change.default))
+
+    def _find(self, name: str | None) -> ColumnHistory | None:
+        return next((it for it in self.columns if name and it.eras[-1].name.lower() == name.lower()), None)
 
 
 def evolved_replica(rows: DataFrame, history: TableHistory) -> DataFrame:

@@ -39,7 +39,7 @@ def error_templates(
     messages behind a template and ``example`` the shortest. ``is_new`` marks templates first seen within
     ``new_within_ms`` of the latest error.
     """
-    errors = one_per_id(parsed_events.where("err.msg IS NOT NULL"), "err.msg AS message")
+    errors = one_per_id(parsed_events, "err.msg AS message").where("message IS NOT NULL")
     messages = aggregate(
         errors,
         ["message"],

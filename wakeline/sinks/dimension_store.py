@@ -30,9 +30,8 @@ class DimensionStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._cells = _CellTable(
-            spark, f"{path}/cells", f"{layouts.CELLS}, seq {SEQ_TYPE}", CELL, partition_by=["target_table"]
-        )
+        layout = f"{layouts.CELLS}, seq {SEQ_TYPE}"
+        self._cells = _CellTable(spark, f"{path}/cells", layout, CELL, partition_by=["target_table"], gather=False)
         self._catalog = Table(
             spark, f"{path}/catalog", f"target_table string, dropped_at {POSITION_TYPE}, created_at {POSITION_TYPE}"
         )
@@ -60,6 +59,10 @@ class DimensionStore:
             held = self._cells.read().where(is_among("target_table", targets))
             self.rebuild(targets, self._since(held, "dropped_at"))
 
+    def compact(self) -> None:
+        """Rewrite the cells as one write, after which reading them needs no shuffle."""
+        self._cells.compact()
+
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The cells of all targets, or those that match ``among``. Filter on ``target_table`` for one table."""
         return plain_cells(self._since(self._cells.read(among), "created_at"))

@@ -56,7 +56,7 @@ class Table:
     ``schema`` is needed only to read the table before its first write. ``cluster_by`` names an integer column
     in which a batch has few different values, such as a log file number. Files are sorted by it, so a lookup
     that gives its values skips the rest of the table by Parquet's statistics. ``gather`` shuffles rows to
-    their partitions for the sake of fewer, larger files; bulk loads of unreduced data are better off without.
+    their partitions for the sake of fewer, larger files; a table with few partitions can do without.
     """
 
     def __init__(
@@ -99,7 +99,7 @@ class Table:
     def append(self, rows: DataFrame, batch: Batch | None = None, **properties: Any) -> None:
         """Add rows, unless the table has taken ``batch`` already."""
         if not self.has_taken(batch):
-            self._commit(rows, (), batch, properties)
+            self._commit(self._gathered(rows) if self.gather else rows, (), batch, properties)
             self._merge_similar_writes()
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
@@ -118,7 +118,7 @@ class Table:
             column = self.partition_by[0]
             names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in only}
             replaced = [folder for folder in replaced if unquote(folder.split("/")[0]) in names]
-        self._commit(rows, replaced, batch)
+        self._commit(self._gathered(rows) if self.gather else rows, replaced, batch)
 
     def compact(self) -> None:
         """Rewrite the table as a single write."""
@@ -176,7 +176,11 @@ class Table:
                 self._merge([folder for write in writes for folder in write])
 
     def _merge(self, folders: Collection[str]) -> None:
-        self._commit(self.fold(self._scan(folders)), folders)
+        self._commit(self._gathered(self.fold(self._scan(folders))), folders)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing brings small partitions together in few files and still splits large ones over tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _commit(
         self,
@@ -200,9 +204,6 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, int]:
         write_id = f"w{uuid.uuid4().hex}"
         layout = [*self.partition_by, "write_id"]
-        if self.partition_by and self.gather:
-            # Rebalancing gathers small partitions into few files and still splits large ones over tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         rows = rows.selectExpr("*", f"'{write_id}' AS write_id")
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*layout, self.cluster_by)
