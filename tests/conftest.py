@@ -33,7 +33,7 @@ def sample():
 
 @pytest.fixture(scope="session")
 def large_sample():
-    """Realistic tables with enough rows to judge estimates and models by."""
+    """Realistic tables with enough rows to measure estimates and models by."""
     return Data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

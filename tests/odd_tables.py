@@ -26,7 +26,8 @@ _TYPES = {
 _AUDITED = "create_time:time operate_time:time"
 LAYOUTS = {
     "change_log": "record_no:long received_at:time topic record_key envelope",
-    "sku_info": f"id:long sku_name price:money stock:int brand_id:long category_id:long is_sale:int sku_desc {_AUDITED}",
+    "sku_info": "id:long sku_name price:money stock:int brand_id:long category_id:long is_sale:int sku_desc "
+    + _AUDITED,
     "user_info": f"id:long login_name nick_name user_level:int balance:money legacy_tag {_AUDITED}",
     "cart_info": f"id:long user_id sku_id:long cart_price:money sku_num:int sku_name is_ordered:int {_AUDITED} "
     "order_time:time",
@@ -168,7 +169,8 @@ class OddTables(random.Random):
             return self.dumps(envelope)
         broken = copy.deepcopy(envelope)
         part = self.choice([broken, broken["source"], broken["source"]])
-        part[self.choice(list(part))] = self.choice([*ODD_VALUES, "U", -1, 10**13, "log.", "12", "a.1\n", "a." + "1" * 19])
+        odd_files = ["log.", "12", "a.1\n", "a." + "1" * 19]
+        part[self.choice(list(part))] = self.choice([*ODD_VALUES, *odd_files, "U", -1, 10**13])
         history = self.choice(['{"ddl":"ALTER TABLE t\\nADD c INT"}', '{"ddl":7}', "{", 7])
         schema_change = json.dumps({"source": broken["source"], "historyRecord": history, "op": None})
         texts = [self.dumps(broken)] * 5 + [schema_change] * 2

@@ -63,6 +63,12 @@ def test_log_commands(spark, tmp_path, run):
     assert_same_rows(Table(spark, f"{tmp_path}/split/tables").read().select("event_id", "kind"), [("e", "page")])
 
 
+def test_change_stream(spark, sample, tmp_path, run):
+    run("change-stream --changes @change_log --tables shop.brand --after 999500 0 0 --target ~target --checkpoint ~a")
+    chosen = [(it.number,) for it in sample.changes if it.is_of("brand") and it.position > (999_500, 0, 0)]
+    assert_same_rows(Table(spark, f"{tmp_path}/target").read().select("record_no"), chosen)
+
+
 def test_change_publish(spark, tmp_path, run):
     run("change-publish --changes @change_log --config @route_config --database shop --topics ~topics --prefix raw.")
     assert not StoredTopics(spark, f"{tmp_path}/topics").read(r"raw\.cart_info").isEmpty()

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 import pytest
 
 from tests.brute_force import audit, dimensions, logs
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, rows_of
 from wakeline.jobs.external_delivery import deliver_all
 from wakeline.queries.delivery import external_store_delivery, shipments
 from wakeline.queries.shop import Shop

@@ -97,7 +97,8 @@ def test_table_actions_create_keep_empty_and_drop_stored_tables(spark, tmp_path)
         return ROUTE | {"sink_table": name}
 
     store = DimensionStore(spark, str(tmp_path))
-    store.seed(frame(spark, [(f"dw:{name}", "1", "info", "a", "x") for name in ("kept", "reset", "gone")], layouts.CELLS))
+    cells = [(f"dw:{name}", "1", "info", "a", "x") for name in ("kept", "reset", "gone")]
+    store.seed(frame(spark, cells, layouts.CELLS))
     log = [
         change("c", 1, route("kept")),
         change("c", 2, route("new")),

@@ -129,7 +129,10 @@ def test_lines_end_at_any_ending_and_blank_ones_do_not_count(spark):
             "ALTER TABLE t\n MODIFY p DECIMAL(10, 3) DEFAULT 1.5, ADD INDEX i (a, b), ADD key_no INT, DROP KEY k",
             [("p", "p", T.DecimalType(10, 3), "1.5"), (None, "key_no", T.LongType(), None)],
         ),
-        ("ALTER TABLE t ADD e ENUM('a)', 'b') COMMENT 'default 1' DEFAULT 'a'',b'", [(None, "e", T.StringType(), "a',b")]),
+        (
+            "ALTER TABLE t ADD e ENUM('a)', 'b') COMMENT 'default 1' DEFAULT 'a'',b'",
+            [(None, "e", T.StringType(), "a',b")],
+        ),
         ("CREATE TABLE t (a INT)", []),
     ],
 )

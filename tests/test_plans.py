@@ -47,7 +47,8 @@ def test_segmented_windows_equal_plain_ones(spark, series, segment):
 def test_numbers_run_without_gaps_across_tasks(spark, series, sql_settings):
     sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = frame(spark, series, "key string, place int, value int")
-    numbered = sequences.with_numbers(rows, ["key"], ["place"], "n", frame(spark, [("a", 50)], "key string, start long"))
+    starts = frame(spark, [("a", 50)], "key string, start long")
+    numbered = sequences.with_numbers(rows, ["key"], ["place"], "n", starts)
     groups = grouped(series, lambda row: row[0])
     expected = [(*row, n) for key, group in groups.items() for n, row in enumerate(group, 50 if key == "a" else 0)]
     assert_same_rows(numbered, expected)

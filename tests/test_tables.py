@@ -71,11 +71,11 @@ def test_lookups_by_other_columns_see_only_current_rows(spark, path):
     table.merge(frame(spark, [("moved", 1), ("stayed", 1)], LAYOUT))
     table.merge(frame(spark, [("moved", 2), ("stayed", 0)], LAYOUT))
     assert_same_rows(table.read(among=frame(spark, [(1,), (1,)], "amount bigint")), [("stayed", 1)])
-    assert_same_rows(table.read_where("amount < 2"), [("stayed", 1)])
+    assert_same_rows(table.read(where="amount < 2"), [("stayed", 1)])
 
 
 def test_a_lookup_pushes_its_cluster_values_down_to_the_files(spark, path):
-    table = Table(spark, path, cluster_by="block")
+    table = Table(spark, path, cluster_by=["block"])
     table.append(spark.range(100).selectExpr("id", "id DIV 10 AS block"))
     found = table.read(among=frame(spark, [(42, 4)], "id bigint, block bigint"))
     assert_same_rows(found, [(42, 4)])
@@ -85,9 +85,9 @@ def test_a_lookup_pushes_its_cluster_values_down_to_the_files(spark, path):
 def test_results_can_be_removed_and_written_again(spark, path):
     table = ResultTable(spark, path, LAYOUT, ["key"])
     table.upsert(frame(spark, [("a", 5), ("b", 5), ("c", 5)], LAYOUT))
-    table.upsert(frame(spark, [("a", 1)], LAYOUT), remove=table.read())
+    table.upsert(frame(spark, [("a", 1)], LAYOUT), remove=table.current())
     table.upsert(frame(spark, [("b", 2)], LAYOUT))
-    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+    assert_same_rows(table.current(), [("a", 1), ("b", 2)])
 
 
 def test_a_commit_file_is_never_replaced(spark, path):

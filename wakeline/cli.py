@@ -16,6 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wakeline.functions.positions import Position
 from wakeline.functions.text import exactly
 from wakeline.functions.times import epoch_ms
 from wakeline.jobs.change_publish import TOPIC_PREFIX, publish_changes
@@ -27,6 +28,7 @@ from wakeline.queries.catalog import all_queries
 from wakeline.sources.addresses import Addresses
 from wakeline.sources.log_folder import LogFolder
 from wakeline.streaming.audit_log import AuditLog
+from wakeline.streaming.change_feeds import ChangeStream
 from wakeline.streaming.dimension_sync import DimensionSync, LiveDimensionSync
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.topics import TopicArchive, TopicLoad
@@ -59,6 +61,13 @@ def audit_expire(inputs: Addresses, args: Namespace) -> None:
     AuditLog(inputs.spark, args.target).table.expire(epoch_ms(args.before))
 
 
+def change_stream(inputs: Addresses, args: Namespace) -> None:
+    """Append the change records of chosen databases and tables to a table."""
+    after = Position(*args.after) if args.after else None
+    job = ChangeStream(inputs.spark, args.target, args.databases, args.tables, after)
+    _follow(job, inputs.change_records(args.changes), args)
+
+
 def change_publish(inputs: Addresses, args: Namespace) -> None:
     """Publish the changes that no dimension takes to one topic per table."""
     records, routes = inputs.change_records(args.changes, streaming=False), startup_routes(inputs.table(args.config))
@@ -128,6 +137,7 @@ _OPTIONS = {
     "select-columns": dict(action=_SWITCH, help="write only the configured columns, in the configured family"),
     "apply-deletes": dict(action=_SWITCH, help="erase deleted and rekeyed rows"),
     "seed": dict(metavar="TABLE", help="the cells, audit rows or cursors of an earlier system, taken over once"),
+    "after": dict(metavar=("FILE", "POS", "ROW"), nargs=3, type=int, help="the log position to start after"),
     "before": dict(metavar="TIME", type=datetime.fromisoformat, required=True, help="the cutoff, in UTC by default"),
     "logs": dict(metavar="PATH", required=True, help="the folder of log files"),
     "cursors": dict(metavar="PATH", required=True, help="where the files' cursors are kept"),
@@ -148,6 +158,7 @@ _COMMANDS: dict[Callable[[Addresses, Namespace], None], str] = {
     f"apply-deletes seed {_STREAM}",
     audit_log: f"changes databases tables seed {_STREAM}",
     audit_expire: "target before",
+    change_stream: f"changes databases tables after {_STREAM}",
     change_publish: "changes config database topics prefix",
     log_publish: "logs cursors seed topics topic",
     log_to_warehouse: "logs cursors seed topics topic target checkpoint",

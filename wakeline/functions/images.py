@@ -20,6 +20,15 @@ def key_text(key_image: str) -> str:
     return f"CASE WHEN {is_complete} THEN array_join(sort_array(map_entries({key_image})).value, ',') END"
 
 
+def key_block(key: str) -> str:
+    """A number that neighbouring integer keys share; other keys are hashed.
+
+    Databases hand out rising keys and mostly change recent rows, so the changes of a batch fall in few blocks.
+    """
+    number = rf"bigint(regexp_substr({key}, r'\A[0-9]{{1,18}}\z'))"
+    return f"coalesce(shiftright({number}, 16), -1 - pmod(xxhash64({key}), 1024))"
+
+
 def row_key(image: str, field_name: str) -> str:
     """The value of the field that ``field_name`` names; null if that is missing, null or empty."""
     return f"nullif(try_element_at({image}, {field_name}), '')"

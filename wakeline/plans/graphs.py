@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def _best_reached_in_task(edges: DataFrame, seed: int) -> DataFrame:
     """For each node of a task's edges, the best-ranked node that those edges connect it to."""
 
-    def contract(batches):
+    def merge_nodes(batches):
         batches = list(batches)
         if not batches:
             return
@@ -78,7 +78,7 @@ def _best_reached_in_task(edges: DataFrame, seed: int) -> DataFrame:
 
     node_type = edges.schema["a"].dataType.simpleString()
     ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
-    return ranked.mapInArrow(contract, f"node {node_type}, component {node_type}")
+    return ranked.mapInArrow(merge_nodes, f"node {node_type}, component {node_type}")
 
 
 def walk_to_roots(nodes: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from wakeline.streaming.visits import VisitSessions
 
 def log_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which log files need reading, and their cursors after the run."""
-    shop = Shop(spark, data_dir)
-    return advance_cursors(shop.table("log_files"), shop.cursors(), CursorTable(spark, scratch_folder(spark, "cursors")))
+    shop, new_cursors = Shop(spark, data_dir), CursorTable(spark, scratch_folder(spark, "cursors"))
+    return advance_cursors(shop.table("log_files"), shop.cursors(), new_cursors)
 
 
 def log_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:

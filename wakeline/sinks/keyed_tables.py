@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wakeline.plans.joins import with_keys_in
 from wakeline.plans.reduce import aggregate, first_per_key, last_per_key
 from wakeline.plans.staging import cached
 from wakeline.sinks.table import Batch, Table
@@ -32,19 +33,18 @@ class KeyedTable(Table):
         """Fold ``rows`` into the table, unless it has taken ``batch`` already."""
         self.append(self.fold(rows), batch, **properties)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that equal some row of ``among`` in all of its columns."""
-        rows = super().read(among)
+    def read(self, among: DataFrame | None = None, where: str | None = None) -> DataFrame:
+        """The current rows, or only those that equal some row of ``among`` and meet the condition ``where``.
+
+        Only the keys that have such a row in some write are folded.
+        """
+        rows = super().read(among).where(where or "true")
         if len(self._writes()) <= 1:
             return rows
-        if among is None or set(among.columns) <= set(self.keys):
+        if where is None and (among is None or set(among.columns) <= set(self.keys)):
             return self.fold(rows)
-        return self._narrow(self._settle(rows), among)
-
-    def read_where(self, condition: str) -> DataFrame:
-        """The current rows that meet ``condition``, folding only keys that have a stored row meeting it."""
-        rows = super().read().where(condition)
-        return rows if len(self._writes()) <= 1 else self._settle(rows).where(condition)
+        current = self.read(among=rows.selectExpr(*self.keys)).where(where or "true")
+        return current if among is None else with_keys_in(current, among)
 
     @contextmanager
     def revising(self, rows: DataFrame, batch: Batch) -> Iterator[DataFrame]:
@@ -63,14 +63,11 @@ class KeyedTable(Table):
         before = self.read(among=folded.selectExpr(*self.keys))
         return weigh(before, self.fold(before.unionByName(folded)))
 
-    def _settle(self, candidates: DataFrame) -> DataFrame:
-        return self.fold(super().read(among=candidates.selectExpr(*self.keys)))
-
 
 class LatestTable(KeyedTable):
     """Keeps the row with the greatest ``order``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: str, **layout):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: str, **layout: Any):
         super().__init__(spark, path, schema, keys, **layout)
         self.order = order
 
@@ -81,7 +78,7 @@ class LatestTable(KeyedTable):
 class EarliestTable(KeyedTable):
     """Keeps the row with the least ``order``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: str, **layout):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: str, **layout: Any):
         super().__init__(spark, path, schema, keys, **layout)
         self.order = order
 
@@ -108,23 +105,24 @@ class SumTable(KeyedTable):
         return aggregate(rows, self.keys, *sums).where(" OR ".join(f"{it.name} != 0" for it in amounts))
 
 
-class ResultTable:
+class ResultTable(LatestTable):
     """Rows that a job recomputes: whatever was written or removed last for a key holds."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        stored = f"{schema}, written_in bigint, is_present boolean"
-        self.table = LatestTable(spark, path, stored, keys, order="struct(written_in, is_present)")
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **layout: Any):
+        stamped = f"{schema}, written_in bigint, is_present boolean"
+        super().__init__(spark, path, stamped, keys, order="struct(written_in, is_present)", **layout)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        return self.table.read(among).where("is_present").drop("written_in", "is_present")
+    def current(self, among: DataFrame | None = None, where: str | None = None) -> DataFrame:
+        """As :meth:`read`, without the markers of removed rows."""
+        return self.read(among, where).where("is_present").drop("written_in", "is_present")
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, remove: DataFrame | None = None, **properties: Any
     ) -> None:
         """In one commit, remove the keys of ``remove`` and write ``rows``, which must be unique by key."""
-        stamp = f"{self.table.version + 1}L AS written_in"
+        stamp = f"{self.version + 1}L AS written_in"
         rows = rows.selectExpr("*", stamp, "true AS is_present")
-        if remove is not None and self.table.has_files():
-            removals = remove.selectExpr(*self.table.keys, stamp, "false AS is_present")
-            rows = self.table.fold(rows.unionByName(removals, allowMissingColumns=True))
-        self.table.append(rows, batch, **properties)
+        if remove is not None and self.has_files():
+            removals = remove.selectExpr(*self.keys, stamp, "false AS is_present")
+            rows = self.fold(rows.unionByName(removals, allowMissingColumns=True))
+        self.append(rows, batch, **properties)

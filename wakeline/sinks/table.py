@@ -53,10 +53,10 @@ class _Version:
 class Table:
     """A Parquet table with atomic, repeatable appends and replacements.
 
-    ``schema`` is needed only to read the table before its first write. ``cluster_by`` names an integer column
-    in which a batch has few different values, such as a log file number. Files are sorted by it, so a lookup
-    that gives its values skips the rest of the table by Parquet's statistics. ``gather`` shuffles rows to
-    their partitions for the sake of fewer, larger files; a table with few partitions can do without.
+    ``schema`` is needed only to read the table before its first write. ``cluster_by`` names integer columns in
+    which a batch has few different values, such as a log file number. Files are sorted by them, so a lookup that
+    gives their values skips the rest of the table by Parquet's statistics. ``gather`` shuffles rows to their
+    partitions for the sake of fewer, larger files; a table with few partitions can do without.
     """
 
     def __init__(
@@ -65,12 +65,12 @@ class Table:
         path: str,
         schema: str | None = None,
         partition_by: Sequence[str] = (),
-        cluster_by: str | None = None,
+        cluster_by: Sequence[str] = (),
         gather: bool = True,
     ):
         self.spark = spark
         self.partition_by = list(partition_by)
-        self.cluster_by = cluster_by
+        self.cluster_by = list(cluster_by)
         self.gather = gather
         self._declared_schema = schema
         self._folder = Folder(spark, path)
@@ -137,11 +137,10 @@ class Table:
     def _narrow(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
         if among is None or not self.has_files():
             return rows
-        if self.cluster_by in among.columns:
-            found = among.selectExpr(self.cluster_by).distinct().limit(MAX_PRUNING_VALUES + 1).collect()
-            values = [value for (value,) in found]
+        for column in set(self.cluster_by) & set(among.columns):
+            values = [value for (value,) in among.select(column).distinct().limit(MAX_PRUNING_VALUES + 1).collect()]
             if len(values) <= MAX_PRUNING_VALUES and None not in values:
-                rows = rows.where(f"{self.cluster_by} IN ({', '.join(map(str, values)) or 'NULL'})")
+                rows = rows.where(f"{column} IN ({', '.join(map(str, values)) or 'NULL'})")
         return with_keys_in(rows, among)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
@@ -206,7 +205,7 @@ class Table:
         layout = [*self.partition_by, "write_id"]
         rows = rows.selectExpr("*", f"'{write_id}' AS write_id")
         if self.cluster_by:
-            rows = rows.sortWithinPartitions(*layout, self.cluster_by)
+            rows = rows.sortWithinPartitions(*layout, *self.cluster_by)
         rows.write.mode("append").partitionBy(*layout).parquet(self._folder.path)
         folders = self._folder.find("*/" * len(self.partition_by) + f"write_id={write_id}")
         return {folder: self._folder.size(folder) for folder in folders}

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.text import matches_any
 from wakeline.operators.messages import TOPIC_PARTITION
-from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate
 from wakeline.plans.sequences import with_numbers
 from wakeline.sinks.files import Folder, escape_glob

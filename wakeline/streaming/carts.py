@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wakeline.functions.images import IMAGE
+from wakeline.functions.images import IMAGE, key_block
 from wakeline.functions.quoting import literal
 from wakeline.functions.times import DAY_MS, SECOND_MS
 from wakeline.operators import carts
 from wakeline.operators.cells import wide_view
-from wakeline.operators.envelopes import LOG_SEQ, SOURCE_ROW, drop_reads, keyed, row_changes, table_changes
+from wakeline.operators.envelopes import CHANGE_IDENTITY, LOG_SEQ, drop_reads, edits, keyed, row_changes, table_changes
 from wakeline.plans.joins import lookup
-from wakeline.plans.staging import cached, materialize
-from wakeline.sinks.keyed_tables import ResultTable, SumTable, weigh
+from wakeline.plans.staging import cached, concurrently, materialize
+from wakeline.sinks.keyed_tables import EarliestTable, ResultTable, SumTable, weigh
 from wakeline.sinks.table import Batch, Table
-from wakeline.streaming.change_feeds import ChangeLedger, TableMirror
+from wakeline.streaming.change_feeds import IDENTITY_LAYOUT, ChangeLedger, TableMirror
 from wakeline.streaming.job import StreamJob
 
 
@@ -83,7 +83,7 @@ class CartAddUsers(StreamJob):
             f"{target}/additions",
             "user_id string, day_no bigint, commit_ms bigint, additions bigint",
             ["user_id", "day_no", "commit_ms"],
-            cluster_by="day_no",
+            cluster_by=["day_no"],
         )
         self.windows = SumTable(
             spark,
@@ -113,37 +113,52 @@ class CartAddUsers(StreamJob):
 class CartOutcomes(StreamJob):
     """Follows each new cart line until it is ordered, removed, or abandoned after ``patience_ms``.
 
-    Time is the latest commit time of any table, so a quiet or stalled feed abandons nothing. A batch judges
+    Time is the latest commit time of any table, so a quiet or stalled feed abandons nothing. A batch settles
     the lines it has edits for, and those whose deadline that time has just crossed.
     """
 
     def __init__(self, spark: SparkSession, target: str, database: str, table: str, patience_ms: int = DAY_MS):
-        self.patience_ms = patience_ms
+        self.spark, self.patience_ms = spark, patience_ms
         self._is_cart = f"db_name = {literal(database)} AND table_name = {literal(table)}"
-        self.edits = ChangeLedger(spark, f"{target}/edits", "commit_ms bigint, is_order boolean")
+        self.edits = ChangeLedger(spark, f"{target}/edits", "commit_ms bigint")
+        self.line_edits = EarliestTable(
+            spark,
+            f"{target}/line_edits",
+            f"{IDENTITY_LAYOUT}, record_no bigint, commit_ms bigint, is_order boolean, block bigint",
+            [*CHANGE_IDENTITY, "block"],
+            order="record_no",
+            cluster_by=["block"],
+        )
         layout = "key_text string, added_ms bigint, outcome string, wait_ms bigint"
         self.outcomes = ResultTable(spark, f"{target}/outcomes", layout, ["key_text"])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        is_order = f"{self._is_cart} AND {carts.IS_ORDER} AS is_order"
-        with cached(self.edits.fold(drop_reads(row_changes(rows)).selectExpr("*", is_order))) as arrived:
-            self.edits.append(arrived, batch)
-            judged_at = self.outcomes.table.properties.get("now_ms")
-            now = self._latest_commit(since=judged_at or 0)
-            if judged_at is not None:
-                first, last = sorted([judged_at - self.patience_ms, now - self.patience_ms])
-                crossed = self.edits.read_where(f"op = 'c' AND commit_ms BETWEEN {first} AND {last}")
-                arrived = arrived.unionByName(crossed)
-            lines = keyed(arrived).where(self._is_cart).select(*SOURCE_ROW)
-            history = self.edits.read(among=lines).where(self._is_cart).selectExpr("*", f"{LOG_SEQ} AS seq")
-            self.outcomes.upsert(carts.line_outcomes(history, self.patience_ms, now), batch, now_ms=now)
+        changes = row_changes(rows).selectExpr("*", f"{self._is_cart} AND {carts.IS_ORDER} AS is_order")
+        with cached(edits(changes, "commit_ms", "is_order").drop("seq")) as arrived:
+            of_lines = keyed(arrived).where(self._is_cart).selectExpr("*", f"{key_block('key_text')} AS block")
+            concurrently(
+                self.spark,
+                lambda: self.edits.append(arrived.drop("is_order"), batch),
+                lambda: self.line_edits.append(of_lines, batch),
+            )
+            self._settle(of_lines.select("key_text", "block"), batch)
 
     def read(self) -> DataFrame:
-        return self.outcomes.read()
+        return self.outcomes.current()
+
+    def _settle(self, lines: DataFrame, batch: Batch) -> None:
+        then = self.outcomes.properties.get("now_ms")
+        now = self._latest_commit(since=then or 0)
+        if then is not None:
+            first, last = sorted([then - self.patience_ms, now - self.patience_ms])
+            crossed = self.line_edits.read(where=f"op = 'c' AND commit_ms BETWEEN {first} AND {last}")
+            lines = lines.unionByName(crossed.select(*lines.columns))
+        history = self.line_edits.read(among=lines).selectExpr("*", f"{LOG_SEQ} AS seq")
+        self.outcomes.upsert(carts.line_outcomes(history, self.patience_ms, now), batch, now_ms=now)
 
     def _latest_commit(self, since: int) -> int:
         """The greatest commit time. It falls below ``since`` only if an earlier delivery corrects that one."""
-        latest = self.edits.read_where(f"commit_ms >= {since}").selectExpr("max(commit_ms)").first()[0]
+        latest = self.edits.read(where=f"commit_ms >= {since}").selectExpr("max(commit_ms)").first()[0]
         if latest is None:
             return self._latest_commit(0) if since else 0
         return latest

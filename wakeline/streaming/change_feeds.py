@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wakeline.functions.codec import decode_fields
+from wakeline.functions.images import key_block
 from wakeline.functions.positions import SEQ_TYPE, Position
 from wakeline.operators.envelopes import (
     CHANGE_IDENTITY,
@@ -35,9 +36,9 @@ class ChangeLedger(KeyedTable):
     A repeated delivery has the position of the original, so a lookup reads only the log files of its batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, payload: str):
+    def __init__(self, spark: SparkSession, path: str, payload: str, cluster_by: Sequence[str] = ()):
         schema = f"{IDENTITY_LAYOUT}, record_no bigint, {payload}"
-        super().__init__(spark, path, schema, CHANGE_IDENTITY, cluster_by="file_no")
+        super().__init__(spark, path, schema, CHANGE_IDENTITY, cluster_by=["file_no", *cluster_by])
         self._payload = StructType.fromDDL(payload).names
 
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ class ChangeDedup(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         schema = f"{IDENTITY_LAYOUT}, record_no bigint, capture_ms bigint, deliveries bigint"
-        self.table = _DeliveryCounts(spark, target, schema, CHANGE_IDENTITY, cluster_by="file_no")
+        self.table = _DeliveryCounts(spark, target, schema, CHANGE_IDENTITY, cluster_by=["file_no"])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.table.merge(row_changes(rows).selectExpr("*", "1L AS deliveries"), batch)
@@ -101,8 +102,8 @@ class TableMirror(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str, database: str, table: str, schema: StructType):
         self.database, self.table_name, self.schema = database, table, schema
-        layout = f"key_text string, _seq {SEQ_TYPE}, _is_alive boolean, {schema.toDDL()}"
-        self.table = LatestTable(spark, target, layout, ["key_text"], order="_seq")
+        layout = f"key_text string, _block bigint, _seq {SEQ_TYPE}, _is_alive boolean, {schema.toDDL()}"
+        self.table = LatestTable(spark, target, layout, ["key_text", "_block"], order="_seq", cluster_by=["_block"])
 
     def load_snapshot(self, rows: DataFrame, key: Sequence[str] = DEFAULT_KEY) -> None:
         """Load the table as it stood before the log began. Only the first call has effect."""
@@ -113,11 +114,11 @@ class TableMirror(StreamJob):
         self._merge(self._typed(table_changes(rows, self.database, [self.table_name])), batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().where("_is_alive").drop("_seq", "_is_alive")
+        return self.table.read().where("_is_alive").drop("_block", "_seq", "_is_alive")
 
     def _typed(self, changes: DataFrame) -> DataFrame:
-        fields = decode_fields("after", self.schema)
-        return keyed(changes).selectExpr("key_text", "seq AS _seq", "op != 'd' AS _is_alive", *fields)
+        marks = f"{key_block('key_text')} AS _block", "seq AS _seq", "op != 'd' AS _is_alive"
+        return keyed(changes).selectExpr("key_text", *marks, *decode_fields("after", self.schema))
 
     def _merge(self, typed: DataFrame, batch: Batch) -> None:
         self.table.merge(typed, batch)

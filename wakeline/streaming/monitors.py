@@ -73,8 +73,8 @@ class TableSilences(StreamJob):
             self.edits.append(arrived, batch)
             files = arrived.select("file_no")
             spans = activity_spans(self.edits.read(among=files), self.gap_ms, "file_no")
-            self.spans.upsert(spans, batch, remove=self.spans.read(among=files))
-        self.alerts.replace(silences(self.spans.read(), self.gap_ms), batch)
+            self.spans.upsert(spans, batch, remove=self.spans.current(among=files))
+        self.alerts.replace(silences(self.spans.current(), self.gap_ms), batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

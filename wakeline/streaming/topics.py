@@ -30,7 +30,7 @@ class MessageTable:
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
         schema = f"partition_no bigint, msg_offset bigint, {columns}, offset_block bigint"
-        self._table = Table(spark, path, schema, cluster_by="offset_block")
+        self._table = Table(spark, path, schema, cluster_by=["offset_block"])
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         blocked = rows.selectExpr("*", f"{OFFSET_BLOCK} AS offset_block")

@@ -32,13 +32,14 @@ class VisitSessions(StreamJob):
             spark,
             f"{target}/events",
             "device_id string, ts bigint, event_id string, has_error boolean, day_no bigint",
-            cluster_by="day_no",
+            cluster_by=["day_no"],
         )
         self.sessions = ResultTable(
             spark,
             f"{target}/sessions",
-            "device_id string, start_ms bigint, end_ms bigint, event_count bigint, error_count bigint",
-            ["device_id", "start_ms"],
+            "device_id string, start_ms bigint, end_ms bigint, event_count bigint, error_count bigint, day_no bigint",
+            ["device_id", "start_ms", "day_no"],
+            cluster_by=["day_no"],
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -47,18 +48,22 @@ class VisitSessions(StreamJob):
         )
         with cached(parsed.distinct()) as arrived:
             self.events.append(arrived, batch)
-            if not self.sessions.table.has_files():
-                self.sessions.upsert(sessions(arrived, self.gap_ms), batch)
+            if not self.sessions.has_files():
+                self.sessions.upsert(self._cut(arrived), batch)
                 return
             with cached(self._visits_near(arrived)) as reopened:
                 with cached(self._events_spanning(arrived, reopened)) as affected:
-                    self.sessions.upsert(sessions(affected, self.gap_ms), batch, remove=reopened)
+                    self.sessions.upsert(self._cut(affected), batch, remove=reopened)
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.current().drop("day_no")
+
+    def _cut(self, device_events: DataFrame) -> DataFrame:
+        return sessions(device_events, self.gap_ms).selectExpr("*", f"start_ms DIV {DAY_MS} AS day_no")
 
     def _visits_near(self, arrived: DataFrame) -> DataFrame:
-        stored = self.sessions.read(among=arrived.select("device_id"))
+        earliest = arrived.selectExpr("coalesce(min(ts), 0)").first()[0]
+        stored = self.sessions.current(arrived.select("device_id"), where=f"end_ms >= {earliest - self.gap_ms}")
         return lookup(stored, _time_spans(arrived), ["device_id"]).where(
             f"end_ms >= from_ms - {self.gap_ms} AND start_ms <= to_ms + {self.gap_ms}"
         )
@@ -94,9 +99,9 @@ class ViewToCart(StreamJob):
         self.spark, self.database, self.table_name = spark, database, table
         self.topic, self.window_ms = topic, window_ms
         place = "user_id string, sku_id string, slot bigint"
-        self.inserts = ChangeLedger(spark, f"{target}/inserts", f"{place}, commit_ms bigint")
+        self.inserts = ChangeLedger(spark, f"{target}/inserts", f"{place}, commit_ms bigint", cluster_by=["slot"])
         self.views = DistinctTable(
-            spark, f"{target}/views", f"{place}, ts bigint, event_id string", cluster_by="slot"
+            spark, f"{target}/views", f"{place}, ts bigint, event_id string", cluster_by=["slot"]
         )
         self.matches = ResultTable(
             spark,
@@ -118,7 +123,7 @@ class ViewToCart(StreamJob):
             concurrently(
                 self.spark, lambda: self.inserts.append(inserts, batch), lambda: self.views.append(views, batch)
             )
-            if self.matches.table.version == 0:
+            if self.matches.version == 0:
                 self._answer(inserts, views, batch)
                 return
             reached = self.inserts.read(among=_slots(views, "slot + 1"))
@@ -127,7 +132,7 @@ class ViewToCart(StreamJob):
                 self._answer(affected, self.views.read(among=_slots(affected, "slot - 1")), batch)
 
     def read(self) -> DataFrame:
-        return self.matches.read().drop(*CHANGE_IDENTITY)
+        return self.matches.current().drop(*CHANGE_IDENTITY)
 
     def _answer(self, inserts: DataFrame, views: DataFrame, batch: Batch) -> None:
         credited = credit_views(inserts, views, self.window_ms)
