@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -6,6 +8,27 @@ from pyspark.sql import SparkSession
 from tests.brute_force.data import Data
 from tests.odd_tables import OddTables, write_tables
 
+_OUTCOME = pytest.StashKey()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all selected cases of a test marked ``side_by_side`` when the first is reached, and report each in turn.
+
+    Small Spark queries spend their time planning on one core. Such a test must use only fixtures that its cases share.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    test = pyfuncitem.function
+    if _OUTCOME not in pyfuncitem.stash:
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(5) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **fixtures | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +36,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

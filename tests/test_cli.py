@@ -3,12 +3,13 @@
 import pytest
 
 from tests.brute_force import audit, dimensions, logs
-from tests.helpers import assert_same_rows, write_log_file
+from tests.helpers import assert_same_rows, frame, write_log_file
 from wakeline.cli import main
 from wakeline.queries.shop import SNAPSHOT_TABLES, WINDOW_COLUMNS
 from wakeline.sinks.dimension_store import DimensionStore
 from wakeline.sinks.table import Table
 from wakeline.sinks.topics import StoredTopics
+from wakeline.sources import layouts
 from wakeline.streaming.audit_log import AuditLog
 
 
@@ -63,10 +64,23 @@ def test_log_commands(spark, tmp_path, run):
     assert_same_rows(Table(spark, f"{tmp_path}/split/tables").read().select("event_id", "kind"), [("e", "page")])
 
 
-def test_change_stream(spark, sample, tmp_path, run):
-    run("change-stream --changes @change_log --tables shop.brand --after 999500 0 0 --target ~target --checkpoint ~a")
-    chosen = [(it.number,) for it in sample.changes if it.is_of("brand") and it.position > (999_500, 0, 0)]
-    assert_same_rows(Table(spark, f"{tmp_path}/target").read().select("record_no"), chosen)
+def test_change_stream_from_a_snapshot_and_a_position(spark, sample, tmp_path, run):
+    run(
+        "change-stream --changes @change_log --tables shop.sku_info --snapshot shop sku_info @sku_info "
+        "--after 999500 0 0 --target ~target --checkpoint ~checkpoint"
+    )
+    changes = sample.snapshot + [it for it in sample.changes if it.position > (999_500, 0, 0)]
+    expected = [(it.op, it.key, it.position[0]) for it in changes if it.is_of("sku_info")]
+    assert_same_rows(Table(spark, f"{tmp_path}/target").read().select("op", "key_text", "file_no"), expected)
+
+
+def test_topic_load_from_the_latest_offsets_of_its_first_start(spark, tmp_path, run):
+    topics = StoredTopics(spark, f"{tmp_path}/topics")
+    command = "topic-load --topics ~topics --topic t --start-offsets latest --target ~t --checkpoint ~checkpoint"
+    for number in (1, 2):
+        topics.load(frame(spark, [("t", 0, number, None, None, b'{"n":%d}' % number)], layouts.MESSAGES))
+        run(command, "--schema", "n int")
+    assert_same_rows(Table(spark, f"{tmp_path}/t/rows").read().select("n"), [(2,)])
 
 
 def test_change_publish(spark, tmp_path, run):

@@ -10,6 +10,7 @@ import pytest
 
 from tests.brute_force import audit, dimensions, logs
 from tests.helpers import assert_same_rows, rows_of
+from wakeline.addresses import Addresses
 from wakeline.jobs.external_delivery import deliver_all
 from wakeline.queries.delivery import external_store_delivery, shipments
 from wakeline.queries.shop import Shop
@@ -18,7 +19,6 @@ from wakeline.sinks.retry import Retry
 from wakeline.sinks.table import Batch, Table
 from wakeline.sinks.topics import KafkaTopics, producer_records
 from wakeline.sources import jdbc, kafka
-from wakeline.sources.addresses import Addresses
 
 REQUEST = Request("label", "PUT", "/path", {"format": "json"}, b"{}")
 

@@ -10,6 +10,7 @@ import pytest
 from tests.brute_force import logs as expected
 from tests.brute_force.data import DAY, events_in, grouped, json_object, lines_of
 from tests.helpers import assert_same_rows, frame, rows_of, write_log_file
+from wakeline.files import Folder
 from wakeline.jobs.logs import LogPublisher, advance_cursors, logs_to_warehouse, split_log_tables
 from wakeline.operators.events import events
 from wakeline.operators.json_lines import check_lines
@@ -17,7 +18,6 @@ from wakeline.operators.templates import error_templates
 from wakeline.queries import logs
 from wakeline.queries.shop import Shop, columns
 from wakeline.sinks.cursors import CursorTable
-from wakeline.sinks.files import Folder
 from wakeline.sinks.retry import Retry
 from wakeline.sinks.table import Batch, Table
 from wakeline.sinks.topics import StoredTopics

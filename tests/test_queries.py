@@ -28,6 +28,7 @@ EXACT = [
 ]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("query, brute_force", EXACT)
 def test_query_matches_brute_force(spark, odd, query, brute_force):
     expected = list(brute_force(odd))
@@ -35,6 +36,7 @@ def test_query_matches_brute_force(spark, odd, query, brute_force):
     assert_same_rows(query(spark, odd.folder), expected)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "query",
     [

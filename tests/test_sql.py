@@ -18,8 +18,11 @@ def database(sample):
         yield connection
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", sql.names())
 def test_query_matches_its_sql(spark, sample, database, name):
-    expected, result = database.sql(sql.statement(name)), all_queries()[name](spark, sample.folder)
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    result = all_queries()[name](spark, sample.folder)
+    with database.cursor() as cursor:
+        expected = cursor.sql(sql.statement(name))
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())

@@ -5,7 +5,6 @@ every table's commit fails once, so the job has to resume from each state that a
 """
 
 import random
-from contextlib import nullcontext
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -14,10 +13,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import audit, carts, changes, dimensions, logs, monitoring
 from tests.helpers import assert_same_rows
+from wakeline.files import Folder
 from wakeline.operators.carts import Link
 from wakeline.queries.changes import FOLLOW_AFTER, FOLLOWED_DATABASES, FOLLOWED_TABLES
 from wakeline.queries.shop import SYNCED_DATABASES, WINDOW_COLUMNS, Shop, columns
-from wakeline.sinks.files import Folder
 from wakeline.sinks.retry import Retry
 from wakeline.sources.data_folder import DataFolder
 from wakeline.streaming.audit_log import AuditLog
@@ -109,42 +108,51 @@ def deliver_portion(data, name, inbox, portion, portions):
     pq.write_table(table.take(order[portion::portions]), inbox / f"{name}.parquet" / f"{portion}.parquet")
 
 
-def first_commits_failing(failed_tables):
-    """Makes the next commit of every table fail that is not yet in ``failed_tables``."""
-    publish_text = Folder.publish_text
+@pytest.fixture(scope="module")
+def workspace(tmp_path_factory):
+    return tmp_path_factory.mktemp("streams")
 
-    def publish_or_fail(folder, name, text):
-        if folder.path not in failed_tables:
-            failed_tables.add(folder.path)
-            raise OSError("made-up storage failure")
-        publish_text(folder, name, text)
 
-    return patch.object(Folder, "publish_text", publish_or_fail)
+@pytest.fixture(scope="module")
+def outages():
+    """Folders in which each table's next commit fails, with the tables that have had their failure."""
+    failed_under, publish_text = {}, Folder.publish_text
 
+    def publish_or_fail(table, name, text):
+        for folder, failed in list(failed_under.items()):
+            if f"{folder}/" in table.path and table.path not in failed:
+                failed.add(table.path)
+                raise OSError("made-up storage failure")
+        publish_text(table, name, text)
 
-def run_in_portions(spark, data, folder, make_job, inputs, portions=3):
-    inbox, failed_tables = DataFolder(spark, folder / "inbox"), set()
+    with patch.object(Folder, "publish_text", publish_or_fail):
+        yield failed_under
 
-    def run(job):
-        streams = [inbox.stream(name) for name in inputs]
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("brute_force, make_job, inputs", JOBS, ids=[job[0].__name__ for job in JOBS])
+def test_batches_restarts_and_failures_do_not_matter(spark, odd, outages, workspace, brute_force, make_job, inputs):
+    folder, failed = workspace / brute_force.__name__, set()
+
+    def restart():
+        job = make_job(Shop(spark, odd.folder), str(folder / "target"))
+        streams = [DataFolder(spark, folder / "inbox").stream(name) for name in inputs]
         return job.run(job.inputs(*streams) if len(streams) > 1 else streams[0], folder / "checkpoint")
 
-    for portion in range(portions):
+    def catch_up(portion):
         for name in inputs:
-            deliver_portion(data, name, folder / "inbox", portion, portions)
-        result = None
-        while result is None:
-            job, failures = make_job(Shop(spark, data.folder), str(folder / "target")), len(failed_tables)
+            deliver_portion(odd, name, folder / "inbox", portion, portions=3)
+        while True:
+            failures = len(failed)
             try:
-                with first_commits_failing(failed_tables) if portion == 1 else nullcontext():
-                    result = run(job)
-            except StreamingQueryException:
-                if len(failed_tables) == failures:
+                return restart()
+            except (OSError, StreamingQueryException):
+                if len(failed) == failures:
                     raise
-    assert failed_tables
-    return result
 
-
-@pytest.mark.parametrize("brute_force, make_job, inputs", JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_batches_restarts_and_failures_do_not_matter(spark, odd, tmp_path, brute_force, make_job, inputs):
-    assert_same_rows(run_in_portions(spark, odd, tmp_path, make_job, inputs), brute_force(odd))
+    catch_up(0)
+    outages[folder] = failed
+    catch_up(1)
+    del outages[folder]
+    assert failed
+    assert_same_rows(catch_up(2), brute_force(odd))

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from tests.helpers import assert_same_rows, frame, plan_of
-from wakeline.sinks.files import Folder
+from wakeline.files import Folder
 from wakeline.sinks.keyed_tables import LatestTable, ResultTable, SumTable
 from wakeline.sinks.table import MERGE_FAN_IN, Batch, Table
 

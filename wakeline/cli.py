@@ -8,6 +8,7 @@ import argparse
 import inspect
 import json
 from argparse import ArgumentParser, Namespace
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -16,16 +17,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wakeline.addresses import Addresses
 from wakeline.functions.positions import Position
 from wakeline.functions.text import exactly
 from wakeline.functions.times import epoch_ms
 from wakeline.jobs.change_publish import TOPIC_PREFIX, publish_changes
 from wakeline.jobs.logs import LogPublisher, logs_to_warehouse, split_log_tables
 from wakeline.operators.cells import FOLLOW_CONFIG, WRITE_EVERYTHING
+from wakeline.operators.messages import end_offsets
 from wakeline.operators.routing import DEFAULT_NAMESPACE, startup_routes
 from wakeline.operators.snapshot import Snapshot
 from wakeline.queries.catalog import all_queries
-from wakeline.sources.addresses import Addresses
+from wakeline.sinks.table import Batch, Table
 from wakeline.sources.log_folder import LogFolder
 from wakeline.streaming.audit_log import AuditLog
 from wakeline.streaming.change_feeds import ChangeStream
@@ -42,9 +45,8 @@ def dim_sync(inputs: Addresses, args: Namespace) -> None:
     job = job_class(inputs.table(args.config), args.target, args.databases, args.tables, args.namespace, policy)
     if args.seed:
         job.store.seed(inputs.table(args.seed))
-    for database in sorted({database for database, _, _ in args.snapshot}):
-        tables = {name: inputs.table(address) for owner, name, address in args.snapshot if owner == database}
-        job.load_snapshot(Snapshot(database, tables, {name: key.split(",") for name, key in args.primary_key}))
+    for snapshot in _snapshots(inputs, args):
+        job.load_snapshot(snapshot)
     _follow(job, job.inputs(inputs.change_records(args.changes), inputs.change_records(args.config_changes)), args)
 
 
@@ -65,6 +67,8 @@ def change_stream(inputs: Addresses, args: Namespace) -> None:
     """Append the change records of chosen databases and tables to a table."""
     after = Position(*args.after) if args.after else None
     job = ChangeStream(inputs.spark, args.target, args.databases, args.tables, after)
+    for snapshot in _snapshots(inputs, args):
+        job.load_snapshot(snapshot)
     _follow(job, inputs.change_records(args.changes), args)
 
 
@@ -91,8 +95,7 @@ def log_split(inputs: Addresses, args: Namespace) -> None:
 
 def topic_load(inputs: Addresses, args: Namespace) -> None:
     """Load the JSON lines of a topic into a typed table."""
-    offsets = inputs.table(args.start_offsets) if args.start_offsets else None
-    job = TopicLoad(inputs.spark, args.target, args.topic, StructType.fromDDL(args.schema), offsets)
+    job = TopicLoad(inputs.spark, args.target, args.topic, StructType.fromDDL(args.schema), _offsets(inputs, args))
     _follow(job, inputs.topics(args.topics).stream(exactly(args.topic)), args)
 
 
@@ -115,6 +118,22 @@ def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
     job.start(stream, args.checkpoint, args.interval).awaitTermination()
 
 
+def _snapshots(inputs: Addresses, args: Namespace) -> list[Snapshot]:
+    tables = defaultdict(dict)
+    for database, name, address in args.snapshot:
+        tables[database][name] = inputs.table(address)
+    keys = {name: key.split(",") for name, key in args.primary_key}
+    return [Snapshot(database, its_tables, keys) for database, its_tables in tables.items()]
+
+
+def _offsets(inputs: Addresses, args: Namespace) -> DataFrame | None:
+    if args.start_offsets != "latest":
+        return inputs.table(args.start_offsets) if args.start_offsets else None
+    first_start = Table(inputs.spark, f"{args.target}/start_offsets")
+    first_start.replace(end_offsets(inputs.topics(args.topics).read(exactly(args.topic))), Batch("first start"))
+    return first_start.read()
+
+
 def _publisher(inputs: Addresses, args: Namespace) -> LogPublisher:
     publisher = LogPublisher(inputs.spark, args.logs, args.cursors, inputs.topics(args.topics), args.topic)
     if args.seed:
@@ -145,7 +164,7 @@ _OPTIONS = {
     "topic": dict(required=True, help="the topic's name"),
     "prefix": dict(default=TOPIC_PREFIX, help="prefix of the topic names (default: %(default)s)"),
     "schema": dict(metavar="DDL", required=True, help="the table's columns, such as 'id bigint, day date'"),
-    "start-offsets": dict(metavar="TABLE", help="topic, partition_no and start_offset (default: the earliest)"),
+    "start-offsets": dict(metavar="TABLE", help="offsets by topic and partition, or 'latest' (default: earliest)"),
     "target": dict(metavar="PATH", required=True, help="the folder for the job's tables"),
     "checkpoint": dict(metavar="PATH", required=True, help="where the job keeps its progress for a restart"),
     "interval": dict(help="keep running with a batch this often, such as '1 minute' (default: stop when caught up)"),
@@ -158,7 +177,7 @@ _COMMANDS: dict[Callable[[Addresses, Namespace], None], str] = {
     f"apply-deletes seed {_STREAM}",
     audit_log: f"changes databases tables seed {_STREAM}",
     audit_expire: "target before",
-    change_stream: f"changes databases tables after {_STREAM}",
+    change_stream: f"changes databases tables snapshot primary-key after {_STREAM}",
     change_publish: "changes config database topics prefix",
     log_publish: "logs cursors seed topics topic",
     log_to_warehouse: "logs cursors seed topics topic target checkpoint",

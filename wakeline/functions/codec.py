@@ -4,6 +4,8 @@ Envelopes follow the Debezium conventions: timestamps are epoch milliseconds, da
 Base64, and decimals are Base64 of the shortest big-endian two's-complement form of their unscaled value.
 """
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wakeline.functions.quoting import identifier, literal
@@ -74,12 +76,11 @@ def display(value: str, data_type: T.DataType) -> str:
             return f"string({value})"
 
 
-def decode_fields(image: str, schema: T.StructType) -> list[str]:
-    """Select expressions that read each field of ``schema`` from an image, under its own name."""
-    return [
-        f"{decode(f'{image}[{literal(field.name)}]', field.dataType)} AS {identifier(field.name)}"
-        for field in schema
-    ]
+def select_typed(rows: DataFrame, image: str, schema: T.StructType, *leading: str) -> DataFrame:
+    """The ``leading`` select expressions, followed by each field of ``schema`` as decoded from an image."""
+    # Texts are looked up in a step of their own, because decoding uses each of them several times.
+    texts = rows.selectExpr(*leading, *(f"{image}[{literal(name)}] AS {identifier(name)}" for name in schema.names))
+    return texts.withColumns({it.name: F.expr(decode(identifier(it.name), it.dataType)) for it in schema})
 
 
 def encode_image(schema: T.StructType) -> str:

@@ -10,9 +10,6 @@ from wakeline.plans.staging import concurrently, materialize
 from wakeline.sinks.set_aside import entries, set_aside_unless
 from wakeline.sinks.table import store, store_by_source_table
 
-# Snapshot records are numbered from here, so that they sort before the records of any log.
-_FIRST_SNAPSHOT_RECORD = -(2**62)
-
 
 def land_changes(records: DataFrame, target: str) -> DataFrame:
     """Store the row changes parsed and split by source table, with their images as maps."""
@@ -27,11 +24,7 @@ def split_by_kind(records: DataFrame, target: str) -> DataFrame:
 
 def export_snapshot(snapshot: Snapshot, folder: str) -> DataFrame:
     """Write a snapshot as change records with JSON envelopes, and return them as written."""
-    records = snapshot.changes("topic", "record_key", "envelope").selectExpr(
-        f"{_FIRST_SNAPSHOT_RECORD} + monotonically_increasing_id() AS record_no",
-        "current_timestamp() AS received_at",
-        "*",
-    )
+    records = snapshot.records()
     records.write.parquet(folder)
     return records.sparkSession.read.schema(records.schema).parquet(folder)
 

@@ -9,7 +9,7 @@ from wakeline.functions.text import exactly
 from wakeline.operators.events import parse_events, split_events
 from wakeline.operators.json_lines import mark_objects
 from wakeline.operators.log_files import due_files, plan_ingest
-from wakeline.plans.staging import cached, concurrently, materialize
+from wakeline.plans.staging import cached, collect_small, concurrently, materialize
 from wakeline.sinks.cursors import CursorTable
 from wakeline.sinks.table import Table, store
 from wakeline.sinks.topics import Topics
@@ -50,7 +50,8 @@ class LogPublisher:
         steps = math.ceil(due_count / files_per_step)
         for step in range(steps):
             files = due.where(f"pmod(xxhash64(uri), {steps}) = {step}")
-            self._publish(logs.lines([row.uri for row in files.select("uri").collect()]))
+            uris = collect_small(files.select("uri"), files_per_step + FILES_PER_STEP, "files in one step")
+            self._publish(logs.lines([row.uri for row in uris]))
             self.cursors.append(files.selectExpr("file_path", "modified_ms AS cursor_ms"))
         return due_count
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wakeline.functions.codec import decode_fields
+from wakeline.functions.codec import select_typed
 from wakeline.functions.positions import LEAST_TIE, LOG_STAGE, POSITION, make_seq
 from wakeline.functions.quoting import is_among, literal
 from wakeline.operators.envelopes import POSITION_COLUMNS
@@ -170,6 +170,5 @@ def wide_view(cells: DataFrame, target: str, schema: StructType, family: str = D
     """One dimension as a typed table of ``row_key``, the columns of ``schema`` and ``cell_count``."""
     rows = gather_rows(family_cells(cells, target, family), schema.names)
     with_nulls = f"transform_values(image, (name, value) -> nullif(value, {literal(NULL_TEXT)})) AS image"
-    return rows.selectExpr("row_key", with_nulls, "cell_count").selectExpr(
-        "row_key", *decode_fields("image", schema), "cell_count"
-    )
+    typed = select_typed(rows.selectExpr("* EXCEPT (image)", with_nulls), "image", schema, "row_key", "cell_count")
+    return typed.selectExpr("* EXCEPT (cell_count)", "cell_count")

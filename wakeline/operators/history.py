@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wakeline.functions.codec import decode, decode_fields
+from wakeline.functions.codec import decode, select_typed
 from wakeline.functions.positions import LOG_SEGMENT, POSITION
 from wakeline.functions.quoting import identifier, literal
 from wakeline.functions.times import date_array, utc_day
@@ -60,9 +60,8 @@ def daily_copies(changes: DataFrame, days: Sequence[date], schema: StructType) -
         f"max_by(struct(day, op, after), seq) {by_day} AS state",
     )
     covered = f"filter({date_array(days)}, it -> it >= day AND (next_day IS NULL OR it < next_day))"
-    typed = spans.where("state.op != 'd'").selectExpr(
-        f"{covered} AS _days", "state.day AS _changed_on", "key_text", *decode_fields("state.after", schema)
-    )
+    leading = f"{covered} AS _days", "state.day AS _changed_on", "key_text"
+    typed = select_typed(spans.where("state.op != 'd'"), "state.after", schema, *leading)
     return typed.selectExpr("explode(_days) AS snapshot_day", "* EXCEPT (_days)").selectExpr(
         "* EXCEPT (_changed_on)", "_changed_on = snapshot_day AS changed_today"
     )

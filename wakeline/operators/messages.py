@@ -12,8 +12,8 @@ TOPIC_PARTITION = ["topic", "partition_no"]
 MESSAGE = [*TOPIC_PARTITION, "msg_offset"]
 
 MESSAGE_TEXT = utf8_text("msg_value")
-# About a million consecutive offsets.
-OFFSET_BLOCK = "shiftright(msg_offset, 20)"
+# 65,536 consecutive offsets.
+OFFSET_BLOCK = "shiftright(msg_offset, 16)"
 
 
 def of_topic(messages: DataFrame, topic: str) -> DataFrame:
@@ -30,6 +30,11 @@ def message_lines(messages: DataFrame) -> DataFrame:
     return messages.selectExpr(*MESSAGE, f"posexplode({lines(MESSAGE_TEXT)}) AS (line_no, line)")
 
 
+def end_offsets(messages: DataFrame) -> DataFrame:
+    """The ``start_offset`` of each partition for a reader that wants only what comes after ``messages``."""
+    return aggregate(messages, TOPIC_PARTITION, "max(msg_offset) + 1 AS start_offset")
+
+
 def from_offsets(messages: DataFrame, start_offsets: DataFrame) -> DataFrame:
     """The messages from their partition's ``start_offset`` on. A partition without one counts whole."""
     started = lookup(messages, start_offsets, TOPIC_PARTITION)
@@ -37,10 +42,22 @@ def from_offsets(messages: DataFrame, start_offsets: DataFrame) -> DataFrame:
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The runs of offsets that are missing between the messages of each partition."""
-    offsets = distinct_messages(messages)
-    neighbours = with_previous(offsets, TOPIC_PARTITION, ["msg_offset"], OFFSET_BLOCK, "msg_offset")
-    return neighbours.where("previous + 1 < msg_offset").selectExpr(
+    """The runs of offsets that are missing between the messages of each partition.
+
+    Offsets are packed into 64-bit words before the shuffle, and only the ends of each word's runs are sorted.
+    """
+    words = aggregate(
+        messages,
+        [*TOPIC_PARTITION, "msg_offset & -64 AS base"],
+        "bit_or(shiftleft(1L, int(msg_offset & 63))) AS present",
+    ).selectExpr("*", "present & ~shiftleft(present, 1) AS starts", "present & ~shiftrightunsigned(present, 1) AS ends")
+    run_ends = (
+        words.selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("bit_get(starts | ends, place) = 1")
+        .selectExpr(*TOPIC_PARTITION, "base + place AS msg_offset", "bit_get(starts, place) = 1 AS starts_run")
+    )
+    neighbours = with_previous(run_ends, TOPIC_PARTITION, ["msg_offset"], OFFSET_BLOCK, "msg_offset")
+    return neighbours.where("starts_run AND previous + 1 < msg_offset").selectExpr(
         *TOPIC_PARTITION,
         "previous + 1 AS first_missing",
         "msg_offset - 1 AS last_missing",

@@ -14,6 +14,7 @@ from wakeline.functions.quoting import literal
 
 DEFAULT_KEY = ("id",)
 
+_FIRST_RECORD_NO = -(2**62)
 _KEEP_NULLS = "map('ignoreNullFields', 'false')"
 
 
@@ -41,6 +42,14 @@ class Snapshot:
             parts.append(self.tables[name].selectExpr(*chosen))
         return reduce(DataFrame.unionByName, parts)
 
+    def records(self) -> DataFrame:
+        """Every row as a change record with a JSON envelope, numbered ahead of the records of any log."""
+        return self.changes("topic", "record_key", "envelope").selectExpr(
+            f"{_FIRST_RECORD_NO} + monotonically_increasing_id() AS record_no",
+            "current_timestamp() AS received_at",
+            "*",
+        )
+
     def followed_by(self, changes: DataFrame, *columns: str) -> DataFrame:
         """The given columns of the snapshot's changes and of logged ``changes`` together."""
         return self.changes(*columns).unionByName(changes.selectExpr(*columns))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.files import Folder
 from wakeline.jobs.external_delivery import broker_records, cell_puts, deliver_all, warehouse_lines
 from wakeline.operators import audit, cells, json_lines
 from wakeline.operators.log_files import file_lines
@@ -11,7 +12,6 @@ from wakeline.plans.reduce import aggregate, last_per_key
 from wakeline.plans.staging import scratch_folder
 from wakeline.queries.shop import LOG_TOPIC, WINDOW_COLUMNS, WINDOW_TOPIC, Shop, columns
 from wakeline.sinks.delivery import BrokerProxy, ExternalStore, Spool, StreamLoad, Transport, WideColumnGateway
-from wakeline.sinks.files import Folder
 from wakeline.sinks.table import Batch, Table
 
 AUDIT_TABLE, WINDOW_TABLE = "dw.change_audit", "dw.cart_window"

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.files import Folder, escape_glob
 from wakeline.functions.quoting import identifier
 from wakeline.plans.joins import with_keys_in, with_keys_not_in
-from wakeline.sinks.files import Folder, escape_glob
 
 # Writes are merged once this many have a similar size, so a row is rewritten a logarithmic number of times.
 MERGE_FAN_IN = 8

@@ -10,11 +10,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.files import Folder, escape_glob
 from wakeline.functions.text import matches_any
-from wakeline.operators.messages import TOPIC_PARTITION
-from wakeline.plans.reduce import aggregate
+from wakeline.operators.messages import TOPIC_PARTITION, end_offsets
 from wakeline.plans.sequences import with_numbers
-from wakeline.sinks.files import Folder, escape_glob
 from wakeline.sources import kafka, layouts
 from wakeline.sources.parquet import parquet_stream
 
@@ -51,7 +50,7 @@ class StoredTopics:
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         placed = _as_sent(messages).selectExpr("*", f"pmod(xxhash64(msg_key), {self.partitions:d}) AS partition_no")
-        ends = aggregate(self.read(), TOPIC_PARTITION, "max(msg_offset) + 1 AS start")
+        ends = end_offsets(self.read()).withColumnRenamed("start_offset", "start")
         numbered = with_numbers(placed, TOPIC_PARTITION, order, "msg_offset", starts=ends)
         self.load(numbered.selectExpr("*", "current_timestamp() AS sent_at"))
 

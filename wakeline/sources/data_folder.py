@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.files import escape_glob
 from wakeline.plans.staging import spread
-from wakeline.sinks.files import escape_glob
 from wakeline.sources import layouts
 from wakeline.sources.parquet import parquet_stream
 

@@ -5,9 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.files import Folder, escape_glob
 from wakeline.functions.quoting import is_among
 from wakeline.functions.text import is_not_blank
-from wakeline.sinks.files import Folder, escape_glob
 
 
 class LogFolder:

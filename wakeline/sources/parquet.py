@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.sinks.files import escape_glob
+from wakeline.files import escape_glob
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 

@@ -12,9 +12,9 @@ from wakeline.operators import carts
 from wakeline.operators.cells import wide_view
 from wakeline.operators.envelopes import CHANGE_IDENTITY, LOG_SEQ, drop_reads, edits, keyed, row_changes, table_changes
 from wakeline.plans.joins import lookup
-from wakeline.plans.staging import cached, concurrently, materialize
+from wakeline.plans.staging import cached, concurrently
 from wakeline.sinks.keyed_tables import EarliestTable, ResultTable, SumTable, weigh
-from wakeline.sinks.table import Batch, Table
+from wakeline.sinks.table import Batch, Table, store
 from wakeline.streaming.change_feeds import IDENTITY_LAYOUT, ChangeLedger, TableMirror
 from wakeline.streaming.job import StreamJob
 
@@ -28,18 +28,18 @@ class CartLookup(StreamJob):
     def __init__(self, cells: DataFrame, target: str, database: str, table: str, links: Sequence[carts.Link]):
         self.database, self.table_name, self.links = database, table, links
         self._dimensions = {
-            f"{link.name}_key": materialize(wide_view(cells, link.table, link.columns).drop("cell_count"))
+            f"{link.name}_key": store(wide_view(cells, link.table, link.columns), f"{target}/dimensions/{link.name}")
             for link in links
         }
         columns = [f"{key} string" for key in self._dimensions] + [link.columns.toDDL() for link in links]
-        self.table = Table(cells.sparkSession, target, f"record_no bigint, op string, {', '.join(columns)}")
+        self.table = Table(cells.sparkSession, f"{target}/rows", f"record_no bigint, op string, {', '.join(columns)}")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         changes = drop_reads(table_changes(rows, self.database, [self.table_name]))
         keys = (f"image[{literal(link.field)}] AS {link.name}_key" for link in self.links)
         enriched = changes.selectExpr("*", f"{IMAGE} AS image").selectExpr("record_no", "op", *keys)
         for key, dimension in self._dimensions.items():
-            enriched = lookup(enriched, dimension.withColumnRenamed("row_key", key), [key])
+            enriched = lookup(enriched, dimension.drop("cell_count").withColumnRenamed("row_key", key), [key])
         self.table.append(enriched, batch)
 
     def read(self) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wakeline.functions.codec import decode_fields
+from wakeline.functions.codec import select_typed
 from wakeline.functions.images import key_block
 from wakeline.functions.positions import SEQ_TYPE, Position
 from wakeline.operators.envelopes import (
@@ -59,15 +59,21 @@ class ChangeStream(StreamJob):
         self.databases, self.tables, self.after = databases, tables, after
         self.table = Table(spark, target, f"{layouts.CHANGE_RECORDS}, {IDENTITY_LAYOUT}")
 
+    def load_snapshot(self, snapshot: Snapshot) -> None:
+        """Begin the table with a snapshot's rows as reads. Only the first call has effect."""
+        self._append(row_changes(snapshot.records()), Batch(f"snapshot {snapshot.database}"))
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        chosen = filter_tables(row_changes(rows), self.databases, self.tables)
-        if self.after is not None:
-            chosen = after_position(chosen, self.after)
-        self.table.append(chosen.selectExpr(*RECORD, *CHANGE_IDENTITY), batch)
+        changes = row_changes(rows)
+        self._append(changes if self.after is None else after_position(changes, self.after), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _append(self, changes: DataFrame, batch: Batch) -> None:
+        chosen = filter_tables(changes, self.databases, self.tables)
+        self.table.append(chosen.selectExpr(*RECORD, *CHANGE_IDENTITY), batch)
+
 
 class _DeliveryCounts(KeyedTable):
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -118,7 +124,7 @@ class TableMirror(StreamJob):
 
     def _typed(self, changes: DataFrame) -> DataFrame:
         marks = f"{key_block('key_text')} AS _block", "seq AS _seq", "op != 'd' AS _is_alive"
-        return keyed(changes).selectExpr("key_text", *marks, *decode_fields("after", self.schema))
+        return select_typed(keyed(changes), "after", self.schema, "key_text", *marks)
 
     def _merge(self, typed: DataFrame, batch: Batch) -> None:
         self.table.merge(typed, batch)
