@@ -4,13 +4,15 @@ import io
 import json
 import os
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wakeline.files import Folder
 from wakeline.sources import layouts
 
 
@@ -61,3 +63,19 @@ def write_log_file(folder, name, text, modified_ms):
     file.parent.mkdir(parents=True, exist_ok=True)
     file.write_bytes(text.encode())
     os.utime(file, ns=(modified_ms * 10**6, modified_ms * 10**6))
+
+
+@contextmanager
+def failing_commits(table_name, times):
+    """Makes the next commits of the table in a folder of that name fail. Gives the list of attempted commits."""
+    publish_text, attempts = Folder.publish_text, []
+
+    def publish_or_fail(folder, name, text):
+        if folder.path.endswith(f"/{table_name}"):
+            attempts.append(name)
+            if len(attempts) <= times:
+                raise OSError("made-up storage failure")
+        publish_text(folder, name, text)
+
+    with patch.object(Folder, "publish_text", publish_or_fail):
+        yield attempts

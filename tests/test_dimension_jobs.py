@@ -7,7 +7,7 @@ import pytest
 
 from tests.brute_force import dimensions as expected
 from tests.brute_force.data import DAY
-from tests.helpers import assert_same_rows, change, frame, records, rows_of, schema_change
+from tests.helpers import assert_same_rows, change, failing_commits, frame, records, rows_of, schema_change
 from wakeline.jobs import dimensions
 from wakeline.operators.envelopes import row_changes
 from wakeline.operators.lifecycle import table_actions
@@ -24,16 +24,17 @@ MOVED = ROUTE | {"sink_table": "goods"}
 
 
 class Sync:
-    """A sync job that is fed by hand, one batch per call."""
+    """A sync job that is fed by hand."""
 
     def __init__(self, spark, folder, job_class, routes=(ROUTE,)):
         config = frame(spark, [tuple(route.values()) for route in routes], layouts.ROUTE_CONFIG)
         self.spark, self.job, self.batches = spark, job_class(config, str(folder), namespace="ns"), 0
 
     def feed(self, changes=(), config=()):
-        inputs = (records(self.spark, part, first_number=100 * self.batches) for part in (changes, config))
-        self.job.apply(self.job.inputs(*inputs), Batch("test", self.batches))
-        self.batches += 1
+        for handler, log in ((self.job.apply_config, config), (self.job.apply, changes)):
+            if log:
+                handler(records(self.spark, log, first_number=100 * self.batches), Batch("test", self.batches))
+                self.batches += 1
 
     def cells(self):
         return {(target, key, name): value for target, key, _, name, value in rows_of(self.job.read()) if name != "id"}
@@ -81,6 +82,18 @@ def test_a_late_config_change_reroutes_what_was_already_written(spark, tmp_path)
     assert sync.cells() == {("ns:items", "1", "a"): "before", ("ns:goods", "2", "a"): "at"}
 
 
+@pytest.mark.parametrize("failing_table", ["journal", "cells"])
+def test_a_config_change_between_a_failed_batch_and_its_repetition_loses_nothing(spark, tmp_path, failing_table):
+    sync = Sync(spark, tmp_path, LiveDimensionSync)
+    sync.feed([change("c", 11, {"id": 1, "a": "x"})])
+    batch = records(spark, [change("c", 5, {"id": 2, "a": "x"}), change("c", 12, {"id": 3, "a": "x"})]), Batch("data")
+    with failing_commits(failing_table, times=1), pytest.raises(OSError):
+        sync.job.apply(*batch)
+    sync.feed(config=[change("c", 10, MOVED)])
+    sync.job.apply(*batch)
+    assert sync.cells().keys() == {("ns:goods", "1", "a"), ("ns:items", "2", "a"), ("ns:goods", "3", "a")}
+
+
 def test_backfilled_rows_survive_the_creation_and_lose_to_routed_changes(spark, tmp_path):
     history = [change("c", key, {"id": key, "a": "old", "b": "old"}) for key in (1, 2, 3)]
     later = [change("u", 10, {"id": 1, "a": "new"}), change("d", 11, before={"id": 2})]

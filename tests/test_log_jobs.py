@@ -9,8 +9,7 @@ import pytest
 
 from tests.brute_force import logs as expected
 from tests.brute_force.data import DAY, events_in, grouped, json_object, lines_of
-from tests.helpers import assert_same_rows, frame, rows_of, write_log_file
-from wakeline.files import Folder
+from tests.helpers import assert_same_rows, failing_commits, frame, rows_of, write_log_file
 from wakeline.jobs.logs import LogPublisher, advance_cursors, logs_to_warehouse, split_log_tables
 from wakeline.operators.events import events
 from wakeline.operators.json_lines import check_lines
@@ -124,16 +123,7 @@ def test_publishing_keeps_each_file_in_order_in_one_partition(spark, odd):
 @pytest.mark.parametrize("failures", [3, 4])
 def test_a_failed_load_is_retried_three_times(spark, tmp_path, failures):
     job = TopicLoad(spark, str(tmp_path), "t", columns("n int"), retry=Retry(first_pause_seconds=0))
-    publish_text, attempts = Folder.publish_text, []
-
-    def flaky(folder, name, text):
-        if folder.path.endswith("/rows"):
-            attempts.append(name)
-            if len(attempts) <= failures:
-                raise OSError("made-up outage")
-        publish_text(folder, name, text)
-
-    with patch.object(Folder, "publish_text", flaky), pytest.raises(OSError) if failures > 3 else nullcontext():
+    with failing_commits("rows", failures) as attempts, pytest.raises(OSError) if failures > 3 else nullcontext():
         job.apply(frame(spark, [("t", 0, 5, None, None, b'{"n":1}')], layouts.MESSAGES), Batch("test"))
     assert len(attempts) == 4
     assert_same_rows(job.read(), [] if failures > 3 else [(0, 5, 1)])

@@ -24,6 +24,7 @@ from wakeline.streaming.carts import CartAddUsers, CartLookup, CartOutcomes, Car
 from wakeline.streaming.change_feeds import ChangeDedup, ChangeStream, TableMirror
 from wakeline.streaming.config import ConfigState
 from wakeline.streaming.dimension_sync import DimensionSync, LiveDimensionSync
+from wakeline.streaming.job import await_all
 from wakeline.streaming.monitors import ChangeRates, TableSilences
 from wakeline.streaming.topics import EventLoad, TopicArchive, TopicLoad
 from wakeline.streaming.visits import ViewToCart, VisitSessions
@@ -80,8 +81,8 @@ def topic_load(shop, target):
 
 
 JOBS = [
-    (dimensions.dim_sync_job, dimension_sync, [CHANGES, CONFIG]),
-    (dimensions.dim_sync_live_job, live_dimension_sync, [CHANGES, CONFIG]),
+    (dimensions.dim_sync_job, dimension_sync, [CONFIG, CHANGES]),
+    (dimensions.dim_sync_live_job, live_dimension_sync, [CONFIG, CHANGES]),
     (dimensions.config_state, plain(ConfigState), [CONFIG]),
     (audit.audit_log_job, audit_log, [CHANGES]),
     (changes.followed_records, plain(ChangeStream, FOLLOWED_DATABASES, FOLLOWED_TABLES, FOLLOW_AFTER), [CHANGES]),
@@ -93,7 +94,7 @@ JOBS = [
     (carts.stream_cart_lookup, cart_lookup, [CHANGES]),
     (carts.stream_cart_add_users, plain(CartAddUsers, *CART), [CHANGES]),
     (carts.stream_cart_outcomes, plain(CartOutcomes, *CART), [CHANGES]),
-    (carts.stream_view_to_cart, plain(ViewToCart, *CART, "app_log"), [CHANGES, MESSAGES]),
+    (carts.stream_view_to_cart, plain(ViewToCart, *CART, "app_log"), [MESSAGES, CHANGES]),
     (logs.topic_read, plain(TopicArchive, "app_log"), [MESSAGES]),
     (logs.topic_load_job, topic_load, [MESSAGES]),
     (logs.topic_events, plain(EventLoad, "app_log"), [MESSAGES]),
@@ -104,8 +105,10 @@ JOBS = [
 def deliver_portion(data, name, inbox, portion, portions):
     table = pq.read_table(f"{data.folder}/{name}.parquet")
     order = random.Random(name).sample(range(len(table)), len(table))
-    (inbox / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(table.take(order[portion::portions]), inbox / f"{name}.parquet" / f"{portion}.parquet")
+    folder = inbox / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table.take(order[portion::portions]), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{portion}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -137,7 +140,7 @@ def test_batches_restarts_and_failures_do_not_matter(spark, odd, outages, worksp
     def restart():
         job = make_job(Shop(spark, odd.folder), str(folder / "target"))
         streams = [DataFolder(spark, folder / "inbox").stream(name) for name in inputs]
-        return job.run(job.inputs(*streams) if len(streams) > 1 else streams[0], folder / "checkpoint")
+        return job.run(*streams, checkpoint=folder / "checkpoint")
 
     def catch_up(portion):
         for name in inputs:
@@ -156,3 +159,19 @@ def test_batches_restarts_and_failures_do_not_matter(spark, odd, outages, worksp
     del outages[folder]
     assert failed
     assert_same_rows(catch_up(2), brute_force(odd))
+
+
+def test_a_running_job_follows_both_its_streams_and_stops_as_a_whole(spark, odd, tmp_path):
+    job, inbox = live_dimension_sync(Shop(spark, odd.folder), f"{tmp_path}/target"), DataFolder(spark, tmp_path)
+    for name in (CONFIG, CHANGES):
+        (tmp_path / f"{name}.parquet").mkdir()
+    config, data = job.start(inbox.stream(CONFIG), inbox.stream(CHANGES), checkpoint=tmp_path, interval="1 second")
+    try:
+        for name, query in ((CHANGES, data), (CONFIG, config)):
+            deliver_portion(odd, name, tmp_path, portion=0, portions=1)
+            query.processAllAvailable()
+    finally:
+        data.stop()
+        await_all([config, data])
+    assert not config.isActive
+    assert_same_rows(job.read(), dimensions.dim_sync_live_job(odd))

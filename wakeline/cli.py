@@ -33,7 +33,7 @@ from wakeline.sources.log_folder import LogFolder
 from wakeline.streaming.audit_log import AuditLog
 from wakeline.streaming.change_feeds import ChangeStream
 from wakeline.streaming.dimension_sync import DimensionSync, LiveDimensionSync
-from wakeline.streaming.job import StreamJob
+from wakeline.streaming.job import StreamJob, await_all
 from wakeline.streaming.topics import TopicArchive, TopicLoad
 
 
@@ -47,7 +47,7 @@ def dim_sync(inputs: Addresses, args: Namespace) -> None:
         job.store.seed(inputs.table(args.seed))
     for snapshot in _snapshots(inputs, args):
         job.load_snapshot(snapshot)
-    _follow(job, job.inputs(inputs.change_records(args.changes), inputs.change_records(args.config_changes)), args)
+    _follow(job, args, inputs.change_records(args.config_changes), inputs.change_records(args.changes))
 
 
 def audit_log(inputs: Addresses, args: Namespace) -> None:
@@ -55,7 +55,7 @@ def audit_log(inputs: Addresses, args: Namespace) -> None:
     job = AuditLog(inputs.spark, args.target, args.databases, args.tables)
     if args.seed:
         job.table.seed(inputs.table(args.seed))
-    _follow(job, inputs.change_records(args.changes), args)
+    _follow(job, args, inputs.change_records(args.changes))
 
 
 def audit_expire(inputs: Addresses, args: Namespace) -> None:
@@ -69,7 +69,7 @@ def change_stream(inputs: Addresses, args: Namespace) -> None:
     job = ChangeStream(inputs.spark, args.target, args.databases, args.tables, after)
     for snapshot in _snapshots(inputs, args):
         job.load_snapshot(snapshot)
-    _follow(job, inputs.change_records(args.changes), args)
+    _follow(job, args, inputs.change_records(args.changes))
 
 
 def change_publish(inputs: Addresses, args: Namespace) -> None:
@@ -96,13 +96,13 @@ def log_split(inputs: Addresses, args: Namespace) -> None:
 def topic_load(inputs: Addresses, args: Namespace) -> None:
     """Load the JSON lines of a topic into a typed table."""
     job = TopicLoad(inputs.spark, args.target, args.topic, StructType.fromDDL(args.schema), _offsets(inputs, args))
-    _follow(job, inputs.topics(args.topics).stream(exactly(args.topic)), args)
+    _follow(job, args, inputs.topics(args.topics).stream(exactly(args.topic)))
 
 
 def topic_archive(inputs: Addresses, args: Namespace) -> None:
     """Archive the messages of a topic as text."""
     job = TopicArchive(inputs.spark, args.target, args.topic)
-    _follow(job, inputs.topics(args.topics).stream(exactly(args.topic)), args)
+    _follow(job, args, inputs.topics(args.topics).stream(exactly(args.topic)))
 
 
 def query(inputs: Addresses, args: Namespace) -> None:
@@ -114,8 +114,11 @@ def query(inputs: Addresses, args: Namespace) -> None:
         result.show()
 
 
-def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
-    job.start(stream, args.checkpoint, args.interval).awaitTermination()
+def _follow(job: StreamJob, args: Namespace, *streams: DataFrame) -> None:
+    if args.interval:
+        await_all(job.start(*streams, checkpoint=args.checkpoint, interval=args.interval))
+    else:
+        job.run(*streams, checkpoint=args.checkpoint)
 
 
 def _snapshots(inputs: Addresses, args: Namespace) -> list[Snapshot]:

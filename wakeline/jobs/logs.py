@@ -72,7 +72,7 @@ def logs_to_warehouse(publisher: LogPublisher, target: str, checkpoint: str) ->
     """
     publisher.run()
     messages = publisher.topics.stream(exactly(publisher.topic))
-    return EventLoad(publisher.spark, target, publisher.topic).run(messages, checkpoint)
+    return EventLoad(publisher.spark, target, publisher.topic).run(messages, checkpoint=checkpoint)
 
 
 def split_log_tables(lines: DataFrame, target: str) -> DataFrame:

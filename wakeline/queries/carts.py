@@ -83,7 +83,7 @@ def stream_view_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart insert with the product views of the half hour before it."""
     shop = Shop(spark, data_dir)
     job = ViewToCart(spark, scratch_folder(spark, "view-to-cart"), DATABASE, CARTS, LOG_TOPIC)
-    return run_to_end(job, job.inputs(shop.stream("change_log"), shop.stream("topic_messages")))
+    return run_to_end(job, shop.stream("topic_messages"), shop.stream("change_log"))
 
 
 def cart_order_model(spark: SparkSession, data_dir: str) -> DataFrame:

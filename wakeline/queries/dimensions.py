@@ -47,7 +47,7 @@ def dim_sync_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sync(job: DimensionSync, shop: Shop) -> DataFrame:
     job.load_snapshot(shop.snapshot())
-    return run_to_end(job, job.inputs(shop.stream("change_log"), shop.stream("route_changes")))
+    return run_to_end(job, shop.stream("route_changes"), shop.stream("change_log"))
 
 
 def config_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,6 @@ class Shop(DataFolder):
         return parse_cursors(self.table("log_cursors"))
 
 
-def run_to_end(job: StreamJob, stream: DataFrame) -> DataFrame:
+def run_to_end(job: StreamJob, *streams: DataFrame) -> DataFrame:
     """Run a streaming job from a new checkpoint until it has caught up."""
-    return job.run(stream, scratch_folder(stream.sparkSession, "checkpoint"))
+    return job.run(*streams, checkpoint=scratch_folder(streams[0].sparkSession, "checkpoint"))

@@ -25,7 +25,7 @@ class ConfigLog(EarliestTable):
     def take(self, records: DataFrame, batch: Batch) -> DataFrame:
         """Add ``records``, and return all config changes that are known now."""
         self.merge(records.selectExpr("record_no", "envelope"), batch)
-        return config_changes(self.read())
+        return config_changes(self.read()).drop("doc")
 
 
 class ConfigState(StreamJob):
@@ -40,7 +40,7 @@ class ConfigState(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(self.log.take(rows, batch).drop("doc")) as changes:
+        with cached(self.log.take(rows, batch)) as changes:
             concurrently(
                 self.spark,
                 lambda: self.cleaned.replace(clean_config_changes(changes), batch),

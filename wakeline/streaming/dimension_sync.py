@@ -8,7 +8,7 @@ from wakeline.functions.images import IMAGE
 from wakeline.functions.positions import POSITION_TYPE
 from wakeline.functions.quoting import is_among
 from wakeline.operators.cells import FOLLOW_CONFIG, WRITE_EVERYTHING, CellPolicy, cell_writes
-from wakeline.operators.envelopes import IS_ROW_CHANGE, RECORD, is_captured, parse_records
+from wakeline.operators.envelopes import IS_ROW_CHANGE, is_captured, parse_records
 from wakeline.operators.lifecycle import table_actions
 from wakeline.operators.routing import DEFAULT_NAMESPACE, attach_route, live_routes, routed_key, startup_routes
 from wakeline.operators.snapshot import Snapshot
@@ -19,14 +19,15 @@ from wakeline.sinks.keyed_tables import weigh
 from wakeline.sinks.set_aside import SetAside, set_aside_unless
 from wakeline.sinks.table import Batch, Table
 from wakeline.streaming.config import ConfigLog
-from wakeline.streaming.job import StreamJob, combine, part
+from wakeline.streaming.job import Handler, StreamJob
 
 
 class DimensionSync(StreamJob):
     """Routes changes by the config as it stood at start-up, and upserts them into dimension tables.
 
-    The config log creates and drops targets but reroutes nothing; a new route takes a restart. Feed the job
-    with :meth:`inputs`. ``databases`` and ``tables`` are lists of regular expressions that choose the changes.
+    It reads two streams: the config log, and the change log. The config log creates and drops targets but
+    reroutes nothing; a new route takes a restart. ``databases`` and ``tables`` are lists of regular expressions
+    that choose the changes.
     """
 
     def __init__(
@@ -48,21 +49,20 @@ class DimensionSync(StreamJob):
         self._is_captured = is_captured(databases, tables)
         self._load_routes(startup_routes(config, namespace))
 
-    @staticmethod
-    def inputs(change_records: DataFrame, config_records: DataFrame) -> DataFrame:
-        """The change log and the config log as the one stream that the job reads."""
-        return combine(changes=change_records, config=config_records)
+    def handlers(self) -> list[Handler]:
+        return [self.apply_config, self.apply]
 
     def load_snapshot(self, snapshot: Snapshot) -> None:
         """Write the rows that the source tables held before the log began. Only the first call has effect."""
         self._write(snapshot.changes(), Batch(f"snapshot {snapshot.database}"))
 
+    def apply_config(self, rows: DataFrame, batch: Batch) -> None:
+        """Process one batch of the config log."""
+        with cached(self._config_log.take(rows, batch)) as config_changes:
+            self._follow_config(config_changes)
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(part(rows, "config", "record_no", "envelope")) as config_records:
-            if config_records.count():
-                with cached(self._config_log.take(config_records, batch).drop("doc")) as config_changes:
-                    self._follow_config(config_changes)
-        self._write(parse_records(part(rows, "changes", *RECORD)), batch)
+        self._write(parse_records(rows), batch)
 
     def read(self) -> DataFrame:
         return self.store.read()
@@ -158,8 +158,9 @@ class LiveDimensionSync(DimensionSync):
 
     def _write(self, parsed: DataFrame, batch: Batch) -> None:
         with cached(self._route(parsed)) as records:
-            changes = records.where("is_change").drop("is_change", "route", "set_aside")
-            concurrently(self.spark, lambda: self._upsert(records, batch), lambda: self._journal.append(changes, batch))
+            # The journal commits first: a rebuild after a failure must find every change that the store took.
+            self._journal.append(records.where("is_change").drop("is_change", "route", "set_aside"), batch)
+            self._upsert(records, batch)
 
 
 def _first_difference(old: DataFrame, new: DataFrame) -> int | None:

@@ -1,57 +1,74 @@
 """What all streaming jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.quoting import literal
 from wakeline.plans.staging import spread
 from wakeline.sinks.table import Batch
 
+Handler = Callable[[DataFrame, Batch], None]
+
 
 class StreamJob(ABC):
-    """A job that folds a stream into stored tables, one micro-batch at a time.
+    """A job that folds one or more streams into stored tables, one micro-batch at a time.
 
-    After a failure Spark repeats the unfinished batch. Tables remember which batches they took, so ``apply``
+    After a failure Spark repeats the unfinished batch. Tables remember which batches they took, so a handler
     only has to commit in an order that lets it pick up after any of its writes.
     """
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Process one batch of the stream. Applying it again changes nothing."""
+        """Process one batch of the job's main stream. Applying it again changes nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as it stands."""
 
-    def start(self, stream: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        """Start or resume at ``checkpoint``: a batch every ``interval``, or without one, until caught up."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", str(checkpoint)).start()
+    def handlers(self) -> list[Handler]:
+        """What processes the batches of each of the job's streams. Handlers take turns and never overlap."""
+        return [self.apply]
 
-    def run(self, stream: DataFrame, checkpoint: str) -> DataFrame:
-        """Process all that the stream holds now, and return the result."""
-        self.start(stream, checkpoint).awaitTermination()
+    def run(self, *streams: DataFrame, checkpoint: str) -> DataFrame:
+        """Start or resume at ``checkpoint``, process all that the streams hold now, and return the result."""
+        for query in self._start(streams, checkpoint, availableNow=True):
+            query.awaitTermination()
         return self.read()
 
-    def _on_batch(self, rows: DataFrame, number: int) -> None:
+    def start(self, *streams: DataFrame, checkpoint: str, interval: str) -> list[StreamingQuery]:
+        """Start or resume at ``checkpoint``, and keep taking a batch every ``interval`` in the background."""
+        return list(self._start(streams, checkpoint, processingTime=interval))
+
+    def _start(self, streams: Sequence[DataFrame], checkpoint: str, **trigger) -> Iterator[StreamingQuery]:
+        turn = threading.Lock()
+        for number, (stream, handler) in enumerate(list(zip(streams, self.handlers(), strict=True))):
+            writer = stream.writeStream.foreachBatch(_for_each_batch(handler, turn)).trigger(**trigger)
+            yield writer.option("checkpointLocation", f"{checkpoint}/stream-{number}").start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until one of a job's queries is stopped or fails, and then stop the others."""
+    try:
+        for query in cycle(queries):
+            if query.awaitTermination(timeout=1):
+                return
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _for_each_batch(handler: Handler, turn: threading.Lock) -> Callable[[DataFrame, int], None]:
+    def handle(rows: DataFrame, number: int) -> None:
         session = rows.sparkSession
         # The session is the stream's own copy. Without this, a small cached batch is written as many tiny files.
         session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         # Batch numbers start over with a new checkpoint, and so does the query id.
         query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.apply(spread(rows), Batch(f"stream {query_id}", number))
-
-
-def combine(**streams: DataFrame) -> DataFrame:
-    """Several inputs as one, so that they share their batches and a checkpoint."""
-    tagged = [stream.selectExpr("*", f"{literal(name)} AS _input") for name, stream in streams.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-
+        with turn:
+            handler(spread(rows), Batch(f"stream {query_id}", number))
 
-def part(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-    """The given columns of one of the inputs that :func:`combine` merged."""
-    return rows.where(f"_input = {literal(name)}").selectExpr(*columns)
+    return handle

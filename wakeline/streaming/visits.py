@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.quoting import literal
 from wakeline.functions.times import DAY_MS, MINUTE_MS
-from wakeline.operators.envelopes import CHANGE_IDENTITY, RECORD, skim, table_changes
+from wakeline.operators.envelopes import CHANGE_IDENTITY, skim, table_changes
 from wakeline.operators.events import events
-from wakeline.operators.messages import MESSAGE, message_lines, of_topic
+from wakeline.operators.messages import message_lines, of_topic
 from wakeline.operators.visits import SHOPPER_PRODUCT, credit_views, sessions
 from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate
-from wakeline.plans.staging import cached, concurrently
+from wakeline.plans.staging import cached
 from wakeline.sinks.keyed_tables import DistinctTable, ResultTable
 from wakeline.sinks.table import Batch
 from wakeline.streaming.change_feeds import IDENTITY_LAYOUT, ChangeLedger
-from wakeline.streaming.job import StreamJob, combine, part
+from wakeline.streaming.job import Handler, StreamJob
 
 PRODUCT_PAGE = "detail"
 
@@ -83,8 +83,8 @@ def _time_spans(times: DataFrame) -> DataFrame:
 class ViewToCart(StreamJob):
     """Credits each cart insert to the views of its product that its user had in the ``window_ms`` before.
 
-    Either side may arrive first: both are stored, and a batch answers its own inserts and those that its views
-    could concern. Feed the job with :meth:`inputs`.
+    It reads two streams: the topic messages, and the change log. Either side may arrive first. Both are stored,
+    and a batch of views answers again the stored inserts that they could concern.
     """
 
     def __init__(
@@ -96,7 +96,7 @@ class ViewToCart(StreamJob):
         topic: str,
         window_ms: int = 30 * MINUTE_MS,
     ):
-        self.spark, self.database, self.table_name = spark, database, table
+        self.database, self.table_name = database, table
         self.topic, self.window_ms = topic, window_ms
         place = "user_id string, sku_id string, slot bigint"
         self.inserts = ChangeLedger(spark, f"{target}/inserts", f"{place}, commit_ms bigint", cluster_by=["slot"])
@@ -110,33 +110,30 @@ class ViewToCart(StreamJob):
             CHANGE_IDENTITY,
         )
 
-    @staticmethod
-    def inputs(change_records: DataFrame, messages: DataFrame) -> DataFrame:
-        """The change log and the topic messages as the one stream that the job reads."""
-        return combine(changes=change_records, messages=messages)
+    def handlers(self) -> list[Handler]:
+        return [self.apply_messages, self.apply]
+
+    def apply_messages(self, rows: DataFrame, batch: Batch) -> None:
+        """Process one batch of the topic messages."""
+        with cached(self._views_in(rows)) as views:
+            self.views.append(views, batch)
+            if self.inserts.has_files():
+                self._answer(self.inserts.read(among=_slots(views, "slot + 1")), batch)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        with (
-            cached(self._inserts_in(part(rows, "changes", *RECORD))) as inserts,
-            cached(self._views_in(part(rows, "messages", *MESSAGE, "msg_value"))) as views,
-        ):
-            concurrently(
-                self.spark, lambda: self.inserts.append(inserts, batch), lambda: self.views.append(views, batch)
-            )
-            if self.matches.version == 0:
-                self._answer(inserts, views, batch)
-                return
-            reached = self.inserts.read(among=_slots(views, "slot + 1"))
-            keys = inserts.unionByName(reached).selectExpr(*CHANGE_IDENTITY)
-            with cached(keys), cached(self.inserts.read(among=keys)) as affected:
-                self._answer(affected, self.views.read(among=_slots(affected, "slot - 1")), batch)
+        with cached(self._inserts_in(rows)) as arrived:
+            may_repeat = self.inserts.has_files()
+            self.inserts.append(arrived, batch)
+            keys = arrived.selectExpr(*CHANGE_IDENTITY)
+            self._answer(self.inserts.read(among=keys) if may_repeat else arrived, batch)
 
     def read(self) -> DataFrame:
         return self.matches.current().drop(*CHANGE_IDENTITY)
 
-    def _answer(self, inserts: DataFrame, views: DataFrame, batch: Batch) -> None:
-        credited = credit_views(inserts, views, self.window_ms)
-        self.matches.upsert(credited.drop(*SHOPPER_PRODUCT, "slot", "commit_ms"), batch)
+    def _answer(self, inserts: DataFrame, batch: Batch) -> None:
+        with cached(inserts), cached(self.views.read(among=_slots(inserts, "slot - 1"))) as views:
+            credited = credit_views(inserts, views, self.window_ms)
+            self.matches.upsert(credited.drop(*SHOPPER_PRODUCT, "slot", "commit_ms"), batch)
 
     def _inserts_in(self, records: DataFrame) -> DataFrame:
         inserts = table_changes(skim(records, "op", ["c"]), self.database, [self.table_name]).where("op = 'c'")
