@@ -81,6 +81,21 @@ def test_other_types_come_back(spark, data_type, value):
     assert evaluate(spark, [value, None], data_type.simpleString(), decoded) == [(value,), (None,)]
 
 
+@pytest.mark.parametrize(
+    "value, old_type, new_type, converted",
+    [
+        (datetime(2025, 3, 9, 1, tzinfo=timezone.utc), T.TimestampType(), T.DateType(), date(2025, 3, 9)),
+        (date(2025, 3, 9), T.DateType(), T.TimestampType(), datetime(2025, 3, 9, tzinfo=timezone.utc)),
+        (2**40, T.LongType(), T.IntegerType(), None),
+        (7, T.LongType(), T.DateType(), None),
+        (1, T.IntegerType(), T.BooleanType(), True),
+        (b"text", T.BinaryType(), T.StringType(), "text"),
+    ],
+)
+def test_conversion_between_column_types(spark, value, old_type, new_type, converted):
+    assert evaluate(spark, [value], old_type.simpleString(), codec.convert("it", old_type, new_type)) == [(converted,)]
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_text_that_does_not_convert_is_null(spark, sql_settings, ansi):
     sql_settings({"spark.sql.ansi.enabled": ansi})

@@ -5,7 +5,7 @@ import pytest
 from tests.helpers import assert_same_rows, frame, plan_of
 from wakeline.files import Folder
 from wakeline.sinks.keyed_tables import LatestTable, ResultTable, SumTable
-from wakeline.sinks.table import MERGE_FAN_IN, Batch, Table
+from wakeline.sinks.table import MAX_PRUNING_VALUES, MERGE_FAN_IN, Batch, Table
 
 LAYOUT = "key string, amount bigint"
 
@@ -74,12 +74,14 @@ def test_lookups_by_other_columns_see_only_current_rows(spark, path):
     assert_same_rows(table.read(where="amount < 2"), [("stayed", 1)])
 
 
-def test_a_lookup_pushes_its_cluster_values_down_to_the_files(spark, path):
+@pytest.mark.parametrize("count, pushed", [(1, "EqualTo(block,40)"), (MAX_PRUNING_VALUES + 1, "OrEqual(block,40)")])
+def test_a_lookup_pushes_its_cluster_values_down_to_the_files(spark, path, sql_settings, count, pushed):
+    sql_settings({"spark.sql.maxMetadataStringLength": "1000"})
     table = Table(spark, path, cluster_by=["block"])
-    table.append(spark.range(100).selectExpr("id", "id DIV 10 AS block"))
-    found = table.read(among=frame(spark, [(42, 4)], "id bigint, block bigint"))
-    assert_same_rows(found, [(42, 4)])
-    assert "EqualTo(block,4)" in plan_of(found)
+    table.append(spark.range(10_000).selectExpr("id AS block"))
+    found = table.read(among=spark.range(40, 40 + count).selectExpr("id AS block"))
+    assert_same_rows(found, zip(range(40, 40 + count)))
+    assert pushed in plan_of(found)
 
 
 def test_results_can_be_removed_and_written_again(spark, path):

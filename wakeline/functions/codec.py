@@ -76,6 +76,17 @@ def display(value: str, data_type: T.DataType) -> str:
             return f"string({value})"
 
 
+def convert(value: str, old_type: T.DataType, new_type: T.DataType) -> str:
+    """A typed value as another type; null if it does not convert. Times are taken as UTC."""
+    if old_type == new_type:
+        return value
+    if not all(isinstance(it, (T.NumericType, T.BooleanType)) for it in (old_type, new_type)):
+        value = f"string({value})" if old_type == T.BinaryType() else display(value, old_type)
+    if new_type == T.TimestampType():
+        return f"timestamp_millis({encode(f'try_cast({value} AS TIMESTAMP_NTZ)', T.TimestampNTZType())})"
+    return f"try_cast({value} AS {new_type.simpleString()})"
+
+
 def select_typed(rows: DataFrame, image: str, schema: T.StructType, *leading: str) -> DataFrame:
     """The ``leading`` select expressions, followed by each field of ``schema`` as decoded from an image."""
     # Texts are looked up in a step of their own, because decoding uses each of them several times.

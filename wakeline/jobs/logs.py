@@ -81,13 +81,12 @@ def split_log_tables(lines: DataFrame, target: str) -> DataFrame:
     The tables are ``tables/kind=...``, each partitioned by event day. Other lines go to ``quarantine``.
     """
     tables = Table(lines.sparkSession, f"{target}/tables", partition_by=["kind", "event_day"])
-    with cached(parse_events(lines.select("file_path", "line")).drop("user_id", "channel")) as parsed:
-        others = parsed.where("NOT is_event").select("file_path", "line").hint("rebalance")
-        concurrently(
-            lines.sparkSession,
-            lambda: tables.replace(split_events(parsed.where("is_event"))),
-            lambda: store(others, f"{target}/quarantine"),
-        )
+    parsed = materialize(parse_events(lines.select("file_path", "line")).drop("user_id", "channel"))
+    concurrently(
+        lines.sparkSession,
+        lambda: tables.replace(split_events(parsed.where("is_event"))),
+        lambda: store(parsed.where("NOT is_event").select("file_path", "line"), f"{target}/quarantine"),
+    )
     return tables.read()
 
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
-from wakeline.functions.codec import decode
+from wakeline.functions.codec import convert, decode
 from wakeline.functions.ddl import ColumnChange, column_changes, empties_table
 from wakeline.functions.positions import POSITION, Position
 from wakeline.functions.quoting import identifier, literal
@@ -71,9 +71,10 @@ def evolved_replica(rows: DataFrame, history: TableHistory) -> DataFrame:
 
 
 def _present_value(column: ColumnHistory) -> str:
-    value = literal(column.default)
+    value, value_type = literal(column.default), StringType()
     for era in column.eras:
         read = decode(f"after[{literal(era.name)}]", era.data_type)
-        converted = f"try_cast({value} AS {era.data_type.simpleString()})"
+        converted = convert(value, value_type, era.data_type)
         value = read if era.since is None else f"IF({POSITION} >= {era.since.sql()}, {read}, {converted})"
+        value_type = era.data_type
     return f"{value} AS {identifier(column.eras[-1].name)}"

@@ -53,10 +53,10 @@ class _Version:
 class Table:
     """A Parquet table with atomic, repeatable appends and replacements.
 
-    ``schema`` is needed only to read the table before its first write. ``cluster_by`` names integer columns in
-    which a batch has few different values, such as a log file number. Files are sorted by them, so a lookup that
-    gives their values skips the rest of the table by Parquet's statistics. ``gather`` shuffles rows to their
-    partitions for the sake of fewer, larger files; a table with few partitions can do without.
+    ``schema`` is needed only to read the table before its first write. ``cluster_by`` names integer columns
+    without nulls in which a batch has few different values, such as a log file number. Files are sorted by them,
+    so a lookup that gives their values skips the rest of the table by Parquet's statistics. ``gather`` shuffles
+    rows to their partitions for the sake of fewer, larger files; a table with few partitions can do without.
     """
 
     def __init__(
@@ -138,9 +138,7 @@ class Table:
         if among is None or not self.has_files():
             return rows
         for column in set(self.cluster_by) & set(among.columns):
-            values = [value for (value,) in among.select(column).distinct().limit(MAX_PRUNING_VALUES + 1).collect()]
-            if len(values) <= MAX_PRUNING_VALUES and None not in values:
-                rows = rows.where(f"{column} IN ({', '.join(map(str, values)) or 'NULL'})")
+            rows = rows.where(_could_match(among, column))
         return with_keys_in(rows, among)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
@@ -223,6 +221,16 @@ class Table:
         return self._known
 
 
+def _could_match(among: DataFrame, column: str) -> str:
+    """A filter that Parquet can apply: the values of an integer column if they are few, else their range."""
+    distinct = among.select(column).dropna().distinct()
+    values = [value for (value,) in distinct.limit(MAX_PRUNING_VALUES + 1).collect()]
+    if len(values) <= MAX_PRUNING_VALUES:
+        return f"{column} IN ({', '.join(map(str, values)) or 'NULL'})"
+    least, greatest = distinct.selectExpr(f"min({column})", f"max({column})").first()
+    return f"{column} BETWEEN {least} AND {greatest}"
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:012d}.json"
 
