@@ -101,10 +101,23 @@ def row_changes(records: DataFrame) -> DataFrame:
     return parse_records(records).where(IS_ROW_CHANGE)
 
 
-def table_changes(records: DataFrame, database: str, tables: Sequence[str]) -> DataFrame:
-    """The row changes of some tables of one database. Most other records are skipped unparsed."""
+def table_changes(
+    records: DataFrame, database: str, tables: Sequence[str], fields: Sequence[str] | None = None
+) -> DataFrame:
+    """The row changes of some tables of one database. Most other records are skipped unparsed.
+
+    Given ``fields``, the images hold just those, null where missing, and no other field is converted or shuffled.
+    """
     changes = row_changes(skim(records, "table", tables))
-    return changes.where(f"db_name = {literal(database)} AND {is_among('table_name', tables)}")
+    changes = changes.where(f"db_name = {literal(database)} AND {is_among('table_name', tables)}")
+    if fields is None:
+        return changes
+
+    def narrowed(image: str) -> str:
+        entries = ", ".join(f"{literal(name)}, {ENVELOPE.text(image, name)}" for name in dict.fromkeys(fields))
+        return f"IF({ENVELOPE.is_object(image)}, map({entries}), NULL) AS {image}"
+
+    return changes.selectExpr("* EXCEPT (before, after)", narrowed("before"), narrowed("after"))
 
 
 def skim(records: DataFrame, field: str, values: Sequence[str] | None = None) -> DataFrame:

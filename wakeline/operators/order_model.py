@@ -11,6 +11,8 @@ from wakeline.operators.carts import IS_ORDER, price, quantity
 from wakeline.operators.envelopes import edits, keyed
 from wakeline.plans.reduce import aggregate
 
+FIELDS = ("cart_price", "sku_num", "user_id", "is_ordered")
+
 # Only what is known when the line is inserted. Few features keep the model steady on little training data.
 FEATURES = {
     "log_price": "signum(price) * log1p(abs(price))",

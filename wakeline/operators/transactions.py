@@ -33,26 +33,35 @@ def transactions(changes: DataFrame) -> DataFrame:
 def replay_groups(changes: DataFrame) -> DataFrame:
     """Split the edits into groups that share no source row and no transaction, and so replay independently.
 
-    A source row is known by its least ``record_no``. Each transaction links its rows to the least of them, so
-    the graph has one edge per row of a transaction rather than one per pair.
+    Source rows are the nodes. Each transaction links its rows to the least of them, so the graph has one edge per
+    row of a transaction rather than one per pair, and none for the many transactions of a single row.
     """
     row_edits = edits(keyed(changes).selectExpr("*", _TRANSACTION_ID), "transaction_id")
-    touches = materialize(row_edits.selectExpr(*SOURCE_ROW, "transaction_id", "record_no"))
-    rows = aggregate(touches, SOURCE_ROW, "min(record_no) AS node", "count(*) AS edit_count")
-    in_transactions = lookup(touches.where("transaction_id IS NOT NULL"), rows, SOURCE_ROW)
-    members = materialize(in_transactions.selectExpr("transaction_id", "node"))
-    anchors = aggregate(members, ["transaction_id"], "min(node) AS anchor")
-    components = connected_components(
-        lookup(members, anchors, ["transaction_id"]).selectExpr("node AS a", "anchor AS b")
+    node = f"to_json(array({', '.join(SOURCE_ROW)})) AS node"
+    touches = materialize(row_edits.selectExpr(node, "transaction_id", "record_no"))
+    members = touches.where("transaction_id IS NOT NULL")
+    anchors = materialize(
+        aggregate(members, ["transaction_id"], "min(node) AS anchor", "min(node) != max(node) AS links_rows")
     )
-    parts = rows.selectExpr("node", "edit_count", "true AS is_row").unionByName(
-        anchors.selectExpr("anchor AS node", "0L AS edit_count", "false AS is_row")
+    links = lookup(members, anchors.where("links_rows"), ["transaction_id"], "inner")
+    components = connected_components(links.selectExpr("node AS a", "anchor AS b"))
+
+    # A transaction is counted at its anchor, by an entry without a record.
+    entries = touches.select("node", "record_no").unionByName(
+        anchors.selectExpr("anchor AS node"), allowMissingColumns=True
+    )
+    rows = aggregate(
+        entries,
+        ["node"],
+        "min(record_no) AS record_no",
+        "count(record_no) AS edit_count",
+        "count_if(record_no IS NULL) AS transaction_count",
     )
     return aggregate(
-        lookup(parts, components, ["node"]),
+        lookup(rows, components, ["node"]),
         ["coalesce(component, node) AS component"],
-        "min(node) AS group_no",
+        "min(record_no) AS group_no",
         "sum(edit_count) AS edit_count",
-        "count_if(is_row) AS row_count",
-        "count_if(NOT is_row) AS transaction_count",
+        "count(*) AS row_count",
+        "sum(transaction_count) AS transaction_count",
     ).drop("component")

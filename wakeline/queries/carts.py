@@ -45,8 +45,9 @@ def cart_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         Link("sku", "sku_id", PRODUCTS, columns("price decimal(16,2), category_id bigint")),
         Link("user", "user_id", USERS, columns("user_level int")),
     ]
-    inserts = table_changes(skim(shop.change_log(), "op", ["c"]), DATABASE, [CARTS])
-    return inserts_as_of(inserts, shop.whole_history(PRODUCTS, USERS), links)
+    inserts = table_changes(skim(shop.change_log(), "op", ["c"]), DATABASE, [CARTS], [link.field for link in links])
+    linked = shop.whole_history([PRODUCTS, USERS], [name for link in links for name in link.columns.names])
+    return inserts_as_of(inserts, linked, links)
 
 
 def stream_cart_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def stream_view_to_cart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_order_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent cart lines with their chance of being ordered, scored by a stored model of the earlier ones."""
-    lines = materialize(order_model.examples(Shop(spark, data_dir).changes_of(CARTS)))
+    lines = materialize(order_model.examples(Shop(spark, data_dir).changes_of([CARTS], order_model.FIELDS)))
     is_training, model_path = f"added_ms < {epoch_ms(TRAINING_END)}", scratch_folder(spark, "order-model")
     order_model.train(lines.where(is_training)).save(model_path)
     scored = order_model.score(PipelineModel.load(model_path), lines.where(f"NOT {is_training}"))

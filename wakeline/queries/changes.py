@@ -134,7 +134,8 @@ def cdc_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicated rows that point to a row that is deleted or never arrived."""
     tables = sorted({name for key in FOREIGN_KEYS for name in (key.table, key.parent_table)})
-    return feed_checks.orphan_rows(Shop(spark, data_dir).whole_history(*tables), FOREIGN_KEYS)
+    history = Shop(spark, data_dir).whole_history(tables, [key.field for key in FOREIGN_KEYS])
+    return feed_checks.orphan_rows(history, FOREIGN_KEYS)
 
 
 def cdc_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def cdc_replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category tree flattened to roots and paths, with loops and missing parents flagged."""
-    return tree_paths(Shop(spark, data_dir).changes_of("category"), "parent_id")
+    return tree_paths(Shop(spark, data_dir).changes_of(["category"], ["parent_id"]), "parent_id")
 
 
 def change_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:

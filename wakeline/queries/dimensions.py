@@ -173,15 +173,16 @@ def dim_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each product with its period of validity."""
-    versions = history.versions(Shop(spark, data_dir).distinct_history(PRODUCTS), columns(TRACKED_PRODUCT_COLUMNS))
+    tracked = columns(TRACKED_PRODUCT_COLUMNS)
+    versions = history.versions(Shop(spark, data_dir).distinct_history(PRODUCTS, tracked.names), tracked)
     return store(versions, scratch_folder(spark, "product-history"))
 
 
 def dim_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full copy of the users at the end of every day on which anything was committed."""
-    shop = Shop(spark, data_dir)
+    shop, schema = Shop(spark, data_dir), columns(DAILY_USER_COLUMNS)
     days, target = volume.commit_days(shop.changes()), scratch_folder(spark, "daily-users")
-    return dimensions.write_daily_copies(shop.distinct_history(USERS), days, columns(DAILY_USER_COLUMNS), target)
+    return dimensions.write_daily_copies(shop.distinct_history(USERS, schema.names), days, schema, target)
 
 
 def _seeded_store(shop: Shop) -> DimensionStore:

@@ -1,5 +1,7 @@
 """The shop's names and settings, and the inputs that many of its queries share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -34,9 +36,9 @@ class Shop(DataFolder):
         """Every delivery of a row change, of any database."""
         return row_changes(self.change_log())
 
-    def changes_of(self, *tables: str) -> DataFrame:
-        """Every delivery of a row change of some tables of the shop's own database."""
-        return table_changes(self.change_log(), DATABASE, tables)
+    def changes_of(self, tables: Sequence[str], fields: Sequence[str]) -> DataFrame:
+        """Every delivery of a row change of some tables of the shop's own database, with the given fields."""
+        return table_changes(self.change_log(), DATABASE, tables, fields)
 
     def routable_changes(self) -> DataFrame:
         """The row changes of all tables with a start-up route, and few others."""
@@ -45,14 +47,14 @@ class Shop(DataFolder):
     def snapshot(self, *tables: str) -> Snapshot:
         return Snapshot(DATABASE, self.tables(*tables or SNAPSHOT_TABLES))
 
-    def whole_history(self, *tables: str) -> DataFrame:
+    def whole_history(self, tables: Sequence[str], fields: Sequence[str]) -> DataFrame:
         """The snapshot rows, where there are any, and the row changes of some tables."""
         snapshot = self.snapshot(*(name for name in tables if name in SNAPSHOT_TABLES))
-        return snapshot.followed_by(self.changes_of(*tables), *SOURCE_ROW, "op", "seq", "after")
+        return snapshot.followed_by(self.changes_of(tables, fields), *SOURCE_ROW, "op", "seq", "after")
 
-    def distinct_history(self, table: str) -> DataFrame:
+    def distinct_history(self, table: str, fields: Sequence[str]) -> DataFrame:
         """The snapshot rows and the distinct changes of one table."""
-        distinct = distinct_changes(self.changes_of(table), "commit_ms", "after")
+        distinct = distinct_changes(self.changes_of([table], fields), "commit_ms", "after")
         return self.snapshot(table).followed_by(distinct, "key_text", "op", "seq", "commit_ms", "after")
 
     def startup_routes(self) -> DataFrame:

@@ -35,7 +35,7 @@ class CartLookup(StreamJob):
         self.table = Table(cells.sparkSession, f"{target}/rows", f"record_no bigint, op string, {', '.join(columns)}")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        changes = drop_reads(table_changes(rows, self.database, [self.table_name]))
+        changes = drop_reads(table_changes(rows, self.database, [self.table_name], [link.field for link in self.links]))
         keys = (f"image[{literal(link.field)}] AS {link.name}_key" for link in self.links)
         enriched = changes.selectExpr("*", f"{IMAGE} AS image").selectExpr("record_no", "op", *keys)
         for key, dimension in self._dimensions.items():
@@ -93,7 +93,7 @@ class CartAddUsers(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        changes = drop_reads(table_changes(rows, self.database, [self.table_name]))
+        changes = drop_reads(table_changes(rows, self.database, [self.table_name], ["user_id", "sku_num"]))
         changes = changes.selectExpr("*", f"IF({carts.IS_ADDITION}, after['user_id'], NULL) AS added_by")
         with self.edits.revising(changes, batch) as revisions:
             news = revisions.where("added_by IS NOT NULL").selectExpr(

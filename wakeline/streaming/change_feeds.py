@@ -117,7 +117,7 @@ class TableMirror(StreamJob):
         self._merge(self._typed(snapshot.changes("key_text", "seq", "op", "after")), Batch("snapshot"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._merge(self._typed(table_changes(rows, self.database, [self.table_name])), batch)
+        self._merge(self._typed(table_changes(rows, self.database, [self.table_name], self.schema.names)), batch)
 
     def read(self) -> DataFrame:
         return self.table.read().where("_is_alive").drop("_block", "_seq", "_is_alive")

@@ -136,9 +136,10 @@ class ViewToCart(StreamJob):
             self.matches.upsert(credited.drop(*SHOPPER_PRODUCT, "slot", "commit_ms"), batch)
 
     def _inserts_in(self, records: DataFrame) -> DataFrame:
-        inserts = table_changes(skim(records, "op", ["c"]), self.database, [self.table_name]).where("op = 'c'")
+        changes = table_changes(skim(records, "op", ["c"]), self.database, [self.table_name], SHOPPER_PRODUCT)
         fields = (f"after['{name}'] AS {name}" for name in SHOPPER_PRODUCT)
-        return self.inserts.fold(inserts.selectExpr("*", *fields, f"commit_ms DIV {self.window_ms} AS slot"))
+        slot = f"commit_ms DIV {self.window_ms} AS slot"
+        return self.inserts.fold(changes.where("op = 'c'").selectExpr("*", *fields, slot))
 
     def _views_in(self, messages: DataFrame) -> DataFrame:
         views = events(message_lines(of_topic(messages, self.topic))).where(
