@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from wakeline.plans import sequences
 from wakeline.plans.graphs import connected_components, walk_to_roots
 from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate, last_per_key
-from wakeline.plans.staging import collect_small, concurrently, materialize
+from wakeline.plans.staging import collect_small, concurrently, materialize, staged
 from wakeline.queries import changes, dimensions, logs
 
 
@@ -48,10 +49,10 @@ def test_numbers_run_without_gaps_across_tasks(spark, series, sql_settings):
     sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = frame(spark, series, "key string, place int, value int")
     starts = frame(spark, [("a", 50)], "key string, start long")
-    numbered = sequences.with_numbers(rows, ["key"], ["place"], "n", starts)
     groups = grouped(series, lambda row: row[0])
     expected = [(*row, n) for key, group in groups.items() for n, row in enumerate(group, 50 if key == "a" else 0)]
-    assert_same_rows(numbered, expected)
+    with sequences.numbering(rows, ["key"], ["place"], "n", starts) as numbered:
+        assert_same_rows(numbered, expected)
 
 
 def test_quantiles_balance_an_uneven_order(spark):
@@ -125,9 +126,16 @@ def test_unused_columns_and_images_are_not_read(spark, sample):
     assert '["after"], MapType' not in plan_of(changes.cdc_transactions(spark, sample.folder))
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+def test_intermediate_results_go_to_the_shared_folder_and_staged_ones_leave_it_again(spark):
+    def stored_files():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+    at_first = stored_files()
+    materialize(spark.range(3))
+    lasting = stored_files()
+    with staged(spark.range(3)):
+        assert at_first < lasting < stored_files()
+    assert stored_files() == lasting
 
 
 def test_a_result_that_should_be_small_is_never_cut_short(spark):

@@ -92,6 +92,13 @@ def test_results_can_be_removed_and_written_again(spark, path):
     assert_same_rows(table.current(), [("a", 1), ("b", 2)])
 
 
+def test_a_table_refuses_a_writer_that_does_not_know_its_keys_or_partitions(spark, path):
+    SumTable(spark, path, LAYOUT, ["key"], partition_by=["key"]).merge(frame(spark, [("a", 1)], LAYOUT))
+    for stranger in (Table(spark, path, partition_by=["key"]), SumTable(spark, path, LAYOUT, ["key"])):
+        with pytest.raises(ValueError, match="partitioned by"):
+            stranger.compact()
+
+
 def test_a_commit_file_is_never_replaced(spark, path):
     folder = Folder(spark, path)
     folder.publish_text("1.json", "first")

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,5 +63,15 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Create a subfolder with a new random name, and remove just that when the ``with`` block ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")

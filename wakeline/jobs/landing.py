@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from wakeline.files import escape_glob
 from wakeline.operators.audit import flatten
 from wakeline.operators.envelopes import CHANGE_IDENTITY, RECORD, parse_records, row_changes
 from wakeline.operators.replay import compact
@@ -26,7 +27,7 @@ def export_snapshot(snapshot: Snapshot, folder: str) -> DataFrame:
     """Write a snapshot as change records with JSON envelopes, and return them as written."""
     records = snapshot.records()
     records.write.parquet(folder)
-    return records.sparkSession.read.schema(records.schema).parquet(folder)
+    return records.sparkSession.read.schema(records.schema).parquet(escape_glob(folder))
 
 
 def export_flat_changes(records: DataFrame, folder: str) -> DataFrame:

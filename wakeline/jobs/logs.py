@@ -9,7 +9,7 @@ from wakeline.functions.text import exactly
 from wakeline.operators.events import parse_events, split_events
 from wakeline.operators.json_lines import mark_objects
 from wakeline.operators.log_files import due_files, plan_ingest
-from wakeline.plans.staging import cached, collect_small, concurrently, materialize
+from wakeline.plans.staging import cached, collect_small, concurrently, materialize, staged
 from wakeline.sinks.cursors import CursorTable
 from wakeline.sinks.table import Table, store
 from wakeline.sinks.topics import Topics
@@ -45,14 +45,14 @@ class LogPublisher:
         Each step stores its cursors, and a run that is stopped resumes after the last finished step.
         """
         logs = LogFolder(self.spark, self.folder)
-        due = materialize(due_files(logs.files(), self.cursors.read()).hint("rebalance"))
-        due_count = due.count()
-        steps = math.ceil(due_count / files_per_step)
-        for step in range(steps):
-            files = due.where(f"pmod(xxhash64(uri), {steps}) = {step}")
-            uris = collect_small(files.select("uri"), files_per_step + FILES_PER_STEP, "files in one step")
-            self._publish(logs.lines([row.uri for row in uris]))
-            self.cursors.append(files.selectExpr("file_path", "modified_ms AS cursor_ms"))
+        with staged(due_files(logs.files(), self.cursors.read()).hint("rebalance")) as due:
+            due_count = due.count()
+            steps = math.ceil(due_count / files_per_step)
+            for step in range(steps):
+                files = due.where(f"pmod(xxhash64(uri), {steps}) = {step}")
+                uris = collect_small(files.select("uri"), files_per_step + FILES_PER_STEP, "files in one step")
+                self._publish(logs.lines([row.uri for row in uris]))
+                self.cursors.append(files.selectExpr("file_path", "modified_ms AS cursor_ms"))
         return due_count
 
     def _publish(self, lines: DataFrame) -> None:
@@ -81,12 +81,12 @@ def split_log_tables(lines: DataFrame, target: str) -> DataFrame:
     The tables are ``tables/kind=...``, each partitioned by event day. Other lines go to ``quarantine``.
     """
     tables = Table(lines.sparkSession, f"{target}/tables", partition_by=["kind", "event_day"])
-    parsed = materialize(parse_events(lines.select("file_path", "line")).drop("user_id", "channel"))
-    concurrently(
-        lines.sparkSession,
-        lambda: tables.replace(split_events(parsed.where("is_event"))),
-        lambda: store(parsed.where("NOT is_event").select("file_path", "line"), f"{target}/quarantine"),
-    )
+    with staged(parse_events(lines.select("file_path", "line")).drop("user_id", "channel")) as parsed:
+        concurrently(
+            lines.sparkSession,
+            lambda: tables.replace(split_events(parsed.where("is_event"))),
+            lambda: store(parsed.where("NOT is_event").select("file_path", "line"), f"{target}/quarantine"),
+        )
     return tables.read()
 
 

@@ -100,7 +100,8 @@ def cell_writes(routed: DataFrame, policy: CellPolicy = WRITE_EVERYTHING) -> Dat
     """
     shaped = row_writes(routed, policy).selectExpr("*", "to_json(sort_array(map_keys(image))) AS shape")
     deciding = last_per_key(shaped, [*DIMENSION_ROW, "cell_family", "shape"], "seq").drop("shape")
-    return fold_cells(to_cells(deciding.repartition(*DIMENSION_ROW), policy.null_text))
+    latest = last_per_key(to_cells(deciding, policy.null_text).selectExpr(*CELL, "cell_value", "seq"), CELL, "seq")
+    return fold_cells(latest) if policy.apply_deletes else latest
 
 
 def fold_cells(writes: DataFrame) -> DataFrame:

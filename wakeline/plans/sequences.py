@@ -7,7 +7,8 @@ is processed on its own, and only the first and last row of each meet in one pla
 ``order`` must be unique within a key. ``segment`` must not be null and must not decrease along ``order``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate
-from wakeline.plans.staging import materialize
+from wakeline.plans.staging import staged
 
 _THROUGH_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -100,23 +101,23 @@ def with_quantile(rows: DataFrame, number: str, name: str, count: int = 1024) ->
     return Bucketizer(splits=splits, inputCol=number, outputCol=name).transform(rows)
 
 
-def with_numbers(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, starts: DataFrame | None = None
-) -> DataFrame:
-    """Add ``name``, numbering each key's rows without gaps: from its ``start`` in ``starts``, else from 0.
+@contextmanager
+def numbering(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, starts: DataFrame
+) -> Iterator[DataFrame]:
+    """Give a ``with`` block the rows with ``name`` numbering each key's without gaps, from its ``start`` or from 0.
 
     This needs no segments. Rows are sorted across the cluster and stored. Each sorted slice numbers its own
     rows, and only the slices' row counts meet to tell where each slice begins.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    sliced = materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
-    )
+    marks = "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
     slice_keys = [*keys, "_slice"]
-    sizes = aggregate(sliced, slice_keys, "count(*) AS size", "min(_serial) AS first_serial")
-    sizes = sizes.selectExpr("*", "0 AS start") if starts is None else lookup(sizes, starts, keys)
     earlier = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice) - size"
-    shifts = materialize(sizes.selectExpr(*slice_keys, f"coalesce(start, 0) + {earlier} - first_serial AS _shift"))
-    return lookup(sliced, shifts, slice_keys).selectExpr(
-        "* EXCEPT (_slice, _serial, _shift)", f"_serial + _shift AS {name}"
-    )
+    shift = f"coalesce(start, 0) + {earlier} - first_serial AS _shift"
+    with staged(ordered.selectExpr("*", *marks)) as sliced:
+        sizes = aggregate(sliced, slice_keys, "count(*) AS size", "min(_serial) AS first_serial")
+        with staged(lookup(sizes, starts, keys).selectExpr(*slice_keys, shift)) as shifts:
+            yield lookup(sliced, shifts, slice_keys).selectExpr(
+                "* EXCEPT (_slice, _serial, _shift)", f"_serial + _shift AS {name}"
+            )

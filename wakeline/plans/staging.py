@@ -13,8 +13,12 @@ from pathlib import Path
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from wakeline.files import Folder, escape_glob
+
 MAX_TASKS_PER_SPLIT = 8
 
+_SUBFOLDER = "wakeline"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, as named by ``spark.checkpoint.dir``.
@@ -38,7 +42,7 @@ def _temporary_folder() -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/wakeline/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_SUBFOLDER}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,9 +51,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are stored as Parquet rather than checkpointed, so that later steps read only the columns they need
     and Spark plans joins with the real size instead of an estimate.
     """
-    path = scratch_folder(rows.sparkSession, "stage")
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for rows that are needed only inside a ``with`` block. They leave no files behind."""
+    spark = rows.sparkSession
+    with Folder(spark, f"{shared_folder(spark)}/{_SUBFOLDER}").temporary_subfolder() as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 @contextmanager

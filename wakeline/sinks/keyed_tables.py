@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from wakeline.plans.joins import with_keys_in
 from wakeline.plans.reduce import aggregate, first_per_key, last_per_key
 from wakeline.plans.staging import cached
-from wakeline.sinks.table import Batch, Table
+from wakeline.sinks.table import Batch, Table, writes_of
 
 
 def weigh(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -38,8 +38,9 @@ class KeyedTable(Table):
 
         Only the keys that have such a row in some write are folded.
         """
-        rows = super().read(among).where(where or "true")
-        if len(self._writes()) <= 1:
+        folders = self._latest().folder_bytes
+        rows = self._narrow(self._scan(folders), among).where(where or "true")
+        if len(writes_of(folders)) <= 1:
             return rows
         if where is None and (among is None or set(among.columns) <= set(self.keys)):
             return self.fold(rows)

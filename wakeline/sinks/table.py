@@ -45,6 +45,8 @@ class _Version:
 
     number: int = 0
     schema: dict | None = None
+    partition_by: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
     folder_bytes: dict[str, int] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
@@ -69,6 +71,7 @@ class Table:
         gather: bool = True,
     ):
         self.spark = spark
+        self.keys: list[str] = []
         self.partition_by = list(partition_by)
         self.cluster_by = list(cluster_by)
         self.gather = gather
@@ -126,9 +129,9 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and failed writes. They can be removed while no job or reader is running."""
-        written = self._folder.find("*/" * len(self.partition_by) + "write_id=*")
-        in_use = self._latest().folder_bytes
-        return [f"{self._folder.path}/{folder}" for folder in written if folder not in in_use]
+        version = self._latest()
+        written = self._folder.find("*/" * len(version.partition_by) + "write_id=*")
+        return [f"{self._folder.path}/{folder}" for folder in written if folder not in version.folder_bytes]
 
     def fold(self, rows: DataFrame) -> DataFrame:
         """Reduce the rows of several writes to what they mean together. A plain table keeps them all."""
@@ -156,16 +159,9 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self._folder.path}")
         return StructType.fromDDL(self._declared_schema)
 
-    def _writes(self) -> list[dict[str, int]]:
-        """The table's folders with their sizes, grouped by the write that made them."""
-        writes = defaultdict(dict)
-        for folder, size in self._latest().folder_bytes.items():
-            writes[folder.rpartition("=")[2]][folder] = size
-        return list(writes.values())
-
     def _merge_similar_writes(self) -> None:
         by_size = defaultdict(list)
-        for write in self._writes():
+        for write in writes_of(self._latest().folder_bytes):
             scale = max(1, sum(write.values()) / SMALL_WRITE_BYTES)
             by_size[math.ceil(math.log(scale, MERGE_FAN_IN))].append(write)
         for writes in by_size.values():
@@ -187,13 +183,17 @@ class Table:
         properties: Mapping[str, Any] | None = None,
     ) -> None:
         base, replaced = self._latest(), set(replaced)
+        if base.number and (base.partition_by, base.keys) != (self.partition_by, self.keys):
+            raise ValueError(f"{self._folder.path} is partitioned by {base.partition_by} and keyed by {base.keys}")
         kept = {folder: size for folder, size in base.folder_bytes.items() if folder not in replaced}
         version = _Version(
-            base.number + 1,
-            rows.schema.toNullable().jsonValue(),
-            kept | self._write(rows),
-            base.last_batches | ({batch.writer: batch.number} if batch else {}),
-            base.properties | dict(properties or {}),
+            number=base.number + 1,
+            schema=rows.schema.toNullable().jsonValue(),
+            partition_by=self.partition_by,
+            keys=self.keys,
+            folder_bytes=kept | self._write(rows),
+            last_batches=base.last_batches | ({batch.writer: batch.number} if batch else {}),
+            properties=base.properties | dict(properties or {}),
         )
         self._folder.publish_text(_commit_file(version.number), json.dumps(asdict(version)))
         self._known = version
@@ -221,6 +221,14 @@ class Table:
         return self._known
 
 
+def writes_of(folder_bytes: Mapping[str, int]) -> list[dict[str, int]]:
+    """A table's folders with their sizes, grouped by the write that made them."""
+    writes = defaultdict(dict)
+    for folder, size in folder_bytes.items():
+        writes[folder.rpartition("=")[2]][folder] = size
+    return list(writes.values())
+
+
 def _could_match(among: DataFrame, column: str) -> str:
     """A filter that Parquet can apply: the values of an integer column if they are few, else their range."""
     distinct = among.select(column).dropna().distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wakeline.files import Folder, escape_glob
 from wakeline.functions.text import matches_any
 from wakeline.operators.messages import TOPIC_PARTITION, end_offsets
-from wakeline.plans.sequences import with_numbers
+from wakeline.plans.sequences import numbering
 from wakeline.sources import kafka, layouts
 from wakeline.sources.parquet import parquet_stream
 
@@ -51,8 +51,8 @@ class StoredTopics:
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         placed = _as_sent(messages).selectExpr("*", f"pmod(xxhash64(msg_key), {self.partitions:d}) AS partition_no")
         ends = end_offsets(self.read()).withColumnRenamed("start_offset", "start")
-        numbered = with_numbers(placed, TOPIC_PARTITION, order, "msg_offset", starts=ends)
-        self.load(numbered.selectExpr("*", "current_timestamp() AS sent_at"))
+        with numbering(placed, TOPIC_PARTITION, order, "msg_offset", starts=ends) as numbered:
+            self.load(numbered.selectExpr("*", "current_timestamp() AS sent_at"))
 
     def read(self, pattern: str = ".*") -> DataFrame:
         stored = self.spark.read.schema(_STORED_LAYOUT).parquet(escape_glob(self._folder.path))
