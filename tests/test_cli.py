@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.brute_force import audit, dimensions, logs
+from tests.brute_force import audit, carts, changes, dimensions, logs, monitoring
 from tests.helpers import assert_same_rows, frame, write_log_file
 from wakeline.cli import main
 from wakeline.queries.shop import SNAPSHOT_TABLES, WINDOW_COLUMNS
@@ -11,6 +11,8 @@ from wakeline.sinks.table import Table
 from wakeline.sinks.topics import StoredTopics
 from wakeline.sources import layouts
 from wakeline.streaming.audit_log import AuditLog
+from wakeline.streaming.change_feeds import ChangeDedup, TableMirror
+from wakeline.streaming.monitors import ChangeRates, TableSilences
 
 
 @pytest.fixture
@@ -69,8 +71,8 @@ def test_change_stream_from_a_snapshot_and_a_position(spark, sample, tmp_path, r
         "change-stream --changes @change_log --tables shop.sku_info --snapshot shop sku_info @sku_info "
         "--after 999500 0 0 --target ~target --checkpoint ~checkpoint"
     )
-    changes = sample.snapshot + [it for it in sample.changes if it.position > (999_500, 0, 0)]
-    expected = [(it.op, it.key, it.position[0]) for it in changes if it.is_of("sku_info")]
+    streamed = sample.snapshot + [it for it in sample.changes if it.position > (999_500, 0, 0)]
+    expected = [(it.op, it.key, it.position[0]) for it in streamed if it.is_of("sku_info")]
     assert_same_rows(Table(spark, f"{tmp_path}/target").read().select("op", "key_text", "file_no"), expected)
 
 
@@ -83,6 +85,26 @@ def test_topic_load_from_the_latest_offsets_of_its_first_start(spark, tmp_path,
     assert_same_rows(Table(spark, f"{tmp_path}/t/rows").read().select("n"), [(2,)])
 
 
+@pytest.mark.parametrize(
+    "command, job_class, brute_force",
+    [
+        ("change-dedup", ChangeDedup, changes.stream_change_dedup),
+        ("change-rates", ChangeRates, monitoring.stream_change_rates),
+        ("table-silences", TableSilences, monitoring.stream_table_silences),
+    ],
+)
+def test_commands_that_watch_the_change_stream(spark, sample, tmp_path, run, command, job_class, brute_force):
+    run(f"{command} --changes @change_log --target ~target --checkpoint ~checkpoint")
+    assert_same_rows(job_class(spark, f"{tmp_path}/target").read(), brute_force(sample))
+
+
+def test_mirror(spark, sample, tmp_path, run):
+    run("mirror --changes @change_log --source shop cart_info @cart_info --target ~target --checkpoint ~checkpoint")
+    schema = spark.read.parquet(f"{sample.folder}/cart_info.parquet").schema
+    replica = TableMirror(spark, f"{tmp_path}/target", "shop", "cart_info", schema).read()
+    assert_same_rows(replica.drop("id"), carts.cart_mirror(sample))
+
+
 def test_change_publish(spark, tmp_path, run):
     run("change-publish --changes @change_log --config @route_config --database shop --topics ~topics --prefix raw.")
     assert not StoredTopics(spark, f"{tmp_path}/topics").read(r"raw\.cart_info").isEmpty()

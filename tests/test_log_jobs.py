@@ -150,7 +150,9 @@ def test_error_messages_fall_into_the_templates_that_made_them(spark):
         "timeout after <num> ms calling <path>": [f"timeout after {n} ms calling /api/{words[n]}" for n in range(3)],
         "image <*> failed (status <num>)": [f"image {word}.png  failed (status 404)" for word in words],
         "session <num> expired": ["session 3ba5d079ac expired", "session abcdefabcd expired"] * 2,
-        "can't read <text> <stack>": ["can't read 'a b'" + "\n  at some.frame" * 5000, "can't read 'c'\n\tat x"],
+        "can't read <text>": ["can't read 'a b'" + "\r\n  at some.frame" * 5000, "can't read 'c'"],
+        "user <*> may not open <*>": [f"user {user} may not open {name}" for user in words for name in words],
+        "host <*> lost its link to <*>": [f"host {word} lost its link to {word[::-1]}" for word in words],
         "disk is full": ["disk is full"],
         "disk is slow": ["disk is slow"],
         "通道 <num> 繁忙": ["通道 8316 繁忙"],
@@ -164,6 +166,7 @@ def test_error_messages_fall_into_the_templates_that_made_them(spark):
         templates.select("template", "event_count", "message_count", "is_new"),
         [(template, len(messages), len(set(messages)), "通" in template) for template, messages in sources.items()],
     )
+    assert_same_rows(templates.where("traced_count > 0").select("template", "traced_count"), [("can't read <text>", 1)])
 
 
 def test_templates_cover_every_error_message(spark, odd):

@@ -31,9 +31,10 @@ from wakeline.queries.catalog import all_queries
 from wakeline.sinks.table import Batch, Table
 from wakeline.sources.log_folder import LogFolder
 from wakeline.streaming.audit_log import AuditLog
-from wakeline.streaming.change_feeds import ChangeStream
+from wakeline.streaming.change_feeds import ChangeDedup, ChangeStream, TableMirror
 from wakeline.streaming.dimension_sync import DimensionSync, LiveDimensionSync
 from wakeline.streaming.job import StreamJob, await_all
+from wakeline.streaming.monitors import ChangeRates, TableSilences
 from wakeline.streaming.topics import TopicArchive, TopicLoad
 
 
@@ -72,6 +73,30 @@ def change_stream(inputs: Addresses, args: Namespace) -> None:
     _follow(job, args, inputs.change_records(args.changes))
 
 
+def change_dedup(inputs: Addresses, args: Namespace) -> None:
+    """Keep a table that holds each change of an at-least-once feed exactly once."""
+    _follow(ChangeDedup(inputs.spark, args.target), args, inputs.change_records(args.changes))
+
+
+def change_rates(inputs: Addresses, args: Namespace) -> None:
+    """Count each table's inserts, updates and deletes in sliding windows."""
+    _follow(ChangeRates(inputs.spark, args.target), args, inputs.change_records(args.changes))
+
+
+def table_silences(inputs: Addresses, args: Namespace) -> None:
+    """Keep an alert for every period in which a table's feed was silent."""
+    _follow(TableSilences(inputs.spark, args.target), args, inputs.change_records(args.changes))
+
+
+def mirror(inputs: Addresses, args: Namespace) -> None:
+    """Keep a typed replica of one source table, starting from its snapshot."""
+    (database, name, address), key = args.source, args.key.split(",")
+    rows = inputs.table(address)
+    job = TableMirror(inputs.spark, args.target, database, name, rows.schema)
+    job.load_snapshot(rows, key)
+    _follow(job, args, inputs.change_records(args.changes))
+
+
 def change_publish(inputs: Addresses, args: Namespace) -> None:
     """Publish the changes that no dimension takes to one topic per table."""
     records, routes = inputs.change_records(args.changes, streaming=False), startup_routes(inputs.table(args.config))
@@ -154,6 +179,8 @@ _OPTIONS = {
     "tables": dict(metavar="REGEX", nargs="*", default=[], help="the database.table names to take (default: all)"),
     "snapshot": dict(metavar=("DATABASE", "NAME", "TABLE"), nargs=3, action="append", default=[], help="load once"),
     "primary-key": dict(metavar=("NAME", "COLUMNS"), nargs=2, action="append", default=[], help="if it is not id"),
+    "source": dict(metavar=("DATABASE", "NAME", "TABLE"), nargs=3, required=True, help="the table to replicate"),
+    "key": dict(metavar="COLUMNS", default="id", help="its primary key (default: %(default)s)"),
     "namespace": dict(default=DEFAULT_NAMESPACE, help="prefix of the dimension tables (default: %(default)s)"),
     "live": dict(action="store_true", help="reroute without a restart, keep real nulls, and turn on the next two"),
     "select-columns": dict(action=_SWITCH, help="write only the configured columns, in the configured family"),
@@ -181,6 +208,10 @@ _COMMANDS: dict[Callable[[Addresses, Namespace], None], str] = {
     audit_log: f"changes databases tables seed {_STREAM}",
     audit_expire: "target before",
     change_stream: f"changes databases tables snapshot primary-key after {_STREAM}",
+    change_dedup: f"changes {_STREAM}",
+    change_rates: f"changes {_STREAM}",
+    table_silences: f"changes {_STREAM}",
+    mirror: f"changes source key {_STREAM}",
     change_publish: "changes config database topics prefix",
     log_publish: "logs cursors seed topics topic",
     log_to_warehouse: "logs cursors seed topics topic target checkpoint",

@@ -9,9 +9,11 @@ from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate
 from wakeline.plans.staging import materialize
 
+STACK_FRAME = r"[\r\n][ \t]++at [^\r\n]*+"
+
 # Parts of a message that vary by their very form, and what replaces them. Applied in this order.
 MASKS = (
-    (r"(?:(?:\r\n|[\r\n])[ \t]++at [^\r\n]*+)++", " <stack>"),
+    (STACK_FRAME, ""),
     (r"\s++", " "),
     (r"\b[a-z]{2,8}://[^ ]++", "<url>"),
     (r"""(?<!\w)(?:'[^']*+'|"[^"]*+")(?!\w)""", "<text>"),
@@ -23,21 +25,20 @@ WILDCARD = "<*>"
 _TOTALS = (
     "sum(event_count) AS event_count",
     "sum(message_count) AS message_count",
+    "sum(traced_count) AS traced_count",
     "min(first_seen) AS first_seen",
     "max(last_seen) AS last_seen",
     "min(example) AS example",
 )
 
 
-def error_templates(
-    parsed_events: DataFrame, min_variants: int = 4, new_within_ms: int = DAY_MS
-) -> DataFrame:
+def error_templates(parsed_events: DataFrame, min_variants: int = 4, new_within_ms: int = DAY_MS) -> DataFrame:
     """One row per template of the events' error messages. Each event counts once.
 
-    Numbers, ids, paths, quoted text and stack traces are masked first. Then a word becomes a wildcard where at
-    least ``min_variants`` messages differ in that word alone. ``message_count`` is the number of different
-    messages behind a template and ``example`` the shortest. ``is_new`` marks templates first seen within
-    ``new_within_ms`` of the latest error.
+    Stack frames are left out, and numbers, ids, paths and quoted text are masked. Then words become wildcards where
+    at least ``min_variants`` messages differ in just those. ``message_count`` is the number of different messages
+    behind a template, ``example`` the shortest, and ``traced_count`` the number of events with a stack trace.
+    ``is_new`` marks templates first seen within ``new_within_ms`` of the latest error.
     """
     errors = one_per_id(parsed_events, "err.msg AS message").where("message IS NOT NULL")
     messages = aggregate(
@@ -45,19 +46,14 @@ def error_templates(
         ["message"],
         "count(*) AS event_count",
         "1L AS message_count",
+        f"count_if(message RLIKE {literal(STACK_FRAME)}) AS traced_count",
         "min(event_time) AS first_seen",
         "max(event_time) AS last_seen",
         "struct(length(message) AS length, message) AS example",
     )
-    shapes = materialize(aggregate(messages, [f"{_masked('message')} AS shape"], *_TOTALS))
-    shapes = shapes.selectExpr("*", "unhex(sha2(shape, 256)) AS shape_id", "split(shape, ' ') AS words")
-    template = f"transform(words, (word, place) -> IF(array_contains(variable, place), '{WILDCARD}', word))"
-    templates = aggregate(
-        lookup(shapes, _variable_places(shapes, min_variants), ["shape_id"]),
-        [f"array_join({template}, ' ') AS template"],
-        *_TOTALS,
-    )
-    return templates.withColumn("latest", shapes.selectExpr("max(last_seen)").scalar()).selectExpr(
+    masked = materialize(aggregate(messages, [f"{_masked('message')} AS template"], *_TOTALS))
+    templates = _merge_alternatives(materialize(_merge_rare_words(masked, min_variants)), min_variants)
+    return templates.withColumn("latest", masked.selectExpr("max(last_seen)").scalar()).selectExpr(
         "* EXCEPT (latest, example)",
         f"unix_millis(latest) - unix_millis(first_seen) < {new_within_ms:d} AS is_new",
         "example.message AS example",
@@ -70,19 +66,49 @@ def _masked(text: str) -> str:
     return f"trim({text})"
 
 
-def _variable_places(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """Per shape, the places at which enough other shapes differ from it in nothing else.
+def _merge_rare_words(templates: DataFrame, min_variants: int) -> DataFrame:
+    """Merge templates that differ only in rare words, such as file names, in any number of places.
 
-    Shapes are not compared in pairs. A shape's hash is the XOR of its placed words' hashes, so XOR-ing one word
-    out again gives a hash of the rest, and shapes that differ in just that word meet under it.
+    This follows Vaarandi, "A data clustering algorithm for mining patterns from event logs" (2003). A word is rare
+    if few templates of that length have it in that place. A template with its rare words blanked out is a candidate
+    if most of its words are left, and it is adopted if enough templates share it.
     """
+    split, placed_word = _with_words(templates), ["length", "place", "word"]
+    words = split.selectExpr("id", "size(words) AS length", "posexplode(words) AS (place, word)")
+    common = aggregate(words, placed_word, "count(*) AS uses").where(f"uses >= {min_variants:d}")
+    candidates = _blanked(split, lookup(words, common, placed_word, "left_anti")).selectExpr(
+        "*", "IF(2 * array_size(places) < size(words), blanked, template) AS candidate"
+    )
+    support = aggregate(candidates, ["candidate"], "count(*) AS variants")
+    adopted = f"IF(variants >= {min_variants:d}, candidate, template) AS template"
+    return aggregate(lookup(candidates, support, ["candidate"]), [adopted], *_TOTALS)
+
+
+def _merge_alternatives(templates: DataFrame, min_variants: int) -> DataFrame:
+    """Merge templates where enough of them differ in one word and nothing else, however common those words are.
+
+    Templates are not compared in pairs. A template's hash is the XOR of its placed words' hashes, so XOR-ing one
+    word out again gives a hash of the rest, and templates that differ in just that word meet under it.
+    """
+    split = _with_words(templates)
     whole = "aggregate(transform(words, (word, place) -> xxhash64(place, word)), 0L, (all, it) -> all ^ it)"
     contexts = (
-        shapes.where("size(words) > 2")
-        .selectExpr("shape_id", "words", f"{whole} AS whole")
-        .selectExpr("shape_id", "whole", "posexplode(words) AS (place, word)")
-        .selectExpr("shape_id", "place", "whole ^ xxhash64(place, word) AS context")
+        split.where("size(words) > 2")
+        .selectExpr("id", "words", f"{whole} AS whole")
+        .selectExpr("id", "whole", "posexplode(words) AS (place, word)")
+        .selectExpr("id", "place", "whole ^ xxhash64(place, word) AS context")
     )
-    shared = aggregate(contexts, ["place", "context"], "count(*) AS variants")
-    varying = lookup(contexts, shared.where(f"variants >= {min_variants:d}"), ["place", "context"], "left_semi")
-    return aggregate(varying, ["shape_id"], "collect_list(place) AS variable")
+    shared = aggregate(contexts, ["place", "context"], "count(*) AS variants").where(f"variants >= {min_variants:d}")
+    varying = lookup(contexts, shared, ["place", "context"], "left_semi")
+    return aggregate(_blanked(split, varying), ["blanked AS template"], *_TOTALS)
+
+
+def _with_words(templates: DataFrame) -> DataFrame:
+    return templates.selectExpr("*", "unhex(sha2(template, 256)) AS id", "split(template, ' ') AS words")
+
+
+def _blanked(split: DataFrame, variable_words: DataFrame) -> DataFrame:
+    """Add each template's ``places`` among ``variable_words``, and its text with wildcards there."""
+    places = aggregate(variable_words, ["id"], "collect_list(place) AS places")
+    words = f"transform(words, (word, place) -> IF(array_contains(places, place), '{WILDCARD}', word))"
+    return lookup(split, places, ["id"]).selectExpr("*", f"array_join({words}, ' ') AS blanked")

@@ -7,6 +7,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate
@@ -111,7 +112,9 @@ def walk_to_roots(nodes: DataFrame) -> DataFrame:
                 "IF(status = 'open', coalesce(above.status, 'orphaned'), status) AS status",
                 "IF(status = 'open', concat(above.path, path), path) AS path",
             )
-        walks = materialize(walks)
+        # A walk that met a node twice is in a loop. Only walks that may yet reach a root carry their path on.
+        walks = walks.withColumn("status", F.expr("IF(array_distinct(path) != path, 'cyclic', status)"))
+        walks = materialize(walks.withColumn("path", F.expr("IF(status IN ('open', 'rooted'), path, NULL)")))
     return reduce(DataFrame.unionByName, ended, walks).selectExpr(
         "node",
         "IF(status = 'open', 'cyclic', status) AS status",
