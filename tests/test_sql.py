@@ -1,4 +1,4 @@
-"""The core queries agree with their SQL on the realistic tables."""
+"""The queries agree with their SQL on the realistic tables."""
 
 from pathlib import Path
 

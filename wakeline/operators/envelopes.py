@@ -41,14 +41,15 @@ IS_ROW_CHANGE = "kind = 'row_change'"
 LOG_SEQ = make_seq(LOG_STAGE, *POSITION_COLUMNS, "record_no")
 
 _INTEGER_KEY = r'\A\{"\w+":([1-9][0-9]*)\}\z'
-_FAULT = """CASE
+_FAULT = f"""CASE
     WHEN envelope IS NULL THEN 'no_envelope'
     WHEN doc IS NULL THEN 'not_object'
+    WHEN op IS NULL AND {ENVELOPE.string("historyRecord")} IS NOT NULL THEN NULL
     WHEN op IS NULL OR op NOT IN ('r', 'c', 'u', 'd') THEN 'bad_op'
     WHEN db_name IS NULL OR table_name IS NULL THEN 'bad_source'
     WHEN commit_ms IS NULL OR capture_ms IS NULL THEN 'bad_time'
     WHEN file_no IS NULL OR pos IS NULL OR row_no IS NULL THEN 'bad_position'
-    WHEN NOT IF(op = 'd', _has_before, _has_after) THEN 'no_image'
+    WHEN NOT IF(op = 'd', {ENVELOPE.is_object("before")}, {ENVELOPE.is_object("after")}) THEN 'no_image'
 END"""
 
 
@@ -66,9 +67,6 @@ def parse_records(records: DataFrame) -> DataFrame:
         _row_no=ENVELOPE.integer("source", "row"),
         _commit_ms=ENVELOPE.integer("source", "ts_ms"),
         _capture_ms=ENVELOPE.integer("ts_ms"),
-        _has_before=ENVELOPE.is_object("before"),
-        _has_after=ENVELOPE.is_object("after"),
-        _has_history=f"{ENVELOPE.string('historyRecord')} IS NOT NULL",
     )
     is_unplaced_read = "op = 'r' AND (_file_no IS NULL OR _pos IS NULL)"
     placed = extracted.selectExpr(
@@ -79,9 +77,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         f"{as_time('_commit_ms')} AS commit_ms",
         f"{as_time('_capture_ms')} AS capture_ms",
     )
-    judged = evaluate_once(placed, reason=f"IF(op IS NULL AND _has_history, NULL, {_FAULT})")
-    return judged.selectExpr(
-        "* EXCEPT (_has_before, _has_after, _has_history)",
+    return evaluate_once(placed, reason=_FAULT).selectExpr(
+        "*",
         "CASE WHEN reason IS NOT NULL THEN 'reject' WHEN op IS NULL THEN 'schema_change' ELSE 'row_change' END AS kind",
         f"{LOG_SEQ} AS seq",
         f"{ENVELOPE.fields('before')} AS before",

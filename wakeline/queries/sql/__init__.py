@@ -1,4 +1,4 @@
-"""The results of the core queries, stated in DuckDB's SQL over views named like the input tables.
+"""The results of many of the queries, stated in DuckDB's SQL over views named like the input tables.
 
 They say what a job must produce without its streams, stores and defences against skew, and the tests hold the
 jobs to them. DuckDB reads JSON more leniently than the jobs do, so they do not cover repeated field names.

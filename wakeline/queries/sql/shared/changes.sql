@@ -58,6 +58,15 @@ parsed_records AS (
 row_changes AS (
     SELECT * FROM parsed_records WHERE kind = 'row_change'
 ),
+distinct_changes AS (
+    SELECT *, count(*) OVER same_change AS deliveries
+    FROM row_changes
+    WINDOW same_change AS (PARTITION BY db_name, table_name, key_text, op, place)
+    QUALIFY record_no = min(record_no) OVER same_change
+),
+edits AS (
+    SELECT *, DATE '1970-01-01' + (commit_ms // 86400000)::INT AS commit_day FROM distinct_changes WHERE op <> 'r'
+),
 followed_changes AS (
     SELECT * FROM row_changes
     WHERE regexp_full_match(db_name, 'shop|shop_[0-9]+')
