@@ -35,12 +35,12 @@ def export_flat_changes(records: DataFrame, folder: str) -> DataFrame:
 
     Returns the flat changes with their ``record_no``.
     """
-    judged = materialize(flatten(parse_records(records), "record_no", set_aside_unless("key_text IS NOT NULL")))
-    flat = judged.where("set_aside IS NULL").drop("set_aside")
+    marked = materialize(flatten(parse_records(records), "record_no", set_aside_unless("key_text IS NOT NULL")))
+    flat = marked.where("set_aside IS NULL").drop("set_aside")
     concurrently(
         records.sparkSession,
         lambda: flat.drop("record_no").write.json(f"{folder}/messages", ignoreNullFields=True),
-        lambda: entries(judged).write.parquet(f"{folder}/set_aside"),
+        lambda: entries(marked).write.parquet(f"{folder}/set_aside"),
     )
     return flat
 

@@ -63,14 +63,14 @@ def sync_ledger(parsed: DataFrame, routes: DataFrame, databases: Sequence[str])
         WHEN {routed_key("after")} IS NULL THEN 'keyless'
         ELSE 'written'
     END"""
-    judged = attach_route(parsed, routes, how="left").selectExpr(
+    marked = attach_route(parsed, routes, how="left").selectExpr(
         f"{utc_day('unix_millis(received_at)')} AS arrival_day",
         f"IF({IS_ROW_CHANGE}, table_name, '') AS table_name",
         f"{outcome} AS outcome",
         "size(after) AS field_count",
     )
     return aggregate(
-        judged,
+        marked,
         ["arrival_day", "table_name", "outcome"],
         "count(*) AS record_count",
         "sum(IF(outcome = 'written', field_count, 0)) AS cell_count",

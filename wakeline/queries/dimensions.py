@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.functions.images import image_text
 from wakeline.jobs import dimensions
 from wakeline.operators import cells, dimension_checks, history, lifecycle, routing, volume
-from wakeline.operators.envelopes import SOURCE_ROW, SOURCE_TABLE, parse_records
+from wakeline.operators.envelopes import SOURCE_ROW, SOURCE_TABLE, parse_records, row_changes, skim
 from wakeline.plans.staging import materialize, scratch_folder
 from wakeline.queries.shop import (
     PRODUCT_DIMENSION,
@@ -154,7 +154,8 @@ def dim_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of row keys that renames connect, each with its latest key."""
     shop = Shop(spark, data_dir)
-    return dimension_checks.key_lineage(shop.routable_changes(), shop.startup_routes())
+    routes, updates = shop.startup_routes(), skim(shop.change_log(), "op", ["u"])
+    return dimension_checks.key_lineage(row_changes(routing.skim_routed(updates, routes)), routes)
 
 
 def dim_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

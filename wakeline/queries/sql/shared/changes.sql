@@ -36,7 +36,7 @@ placed_records AS (
         ), ', ') || '}') AS image_texts
     FROM record_fields
 ),
-judged_records AS (
+marked_records AS (
     SELECT *, [file_no, pos, row_no] AS place, [0, file_no, pos, row_no, record_no] AS log_order,
         image_texts[1] AS before_text, image_texts[2] AS after_text,
         CASE
@@ -53,7 +53,7 @@ judged_records AS (
     FROM placed_records
 ),
 parsed_records AS (
-    SELECT * FROM judged_records WHERE log_name = 'data'
+    SELECT * FROM marked_records WHERE log_name = 'data'
 ),
 row_changes AS (
     SELECT * FROM parsed_records WHERE kind = 'row_change'
@@ -73,5 +73,5 @@ followed_changes AS (
         AND regexp_full_match(db_name || '.' || table_name, '.*\.(sku|user)_info|shop\.cart_info')
 ),
 config_changes AS (
-    SELECT * FROM judged_records WHERE log_name = 'config' AND kind = 'row_change'
+    SELECT * FROM marked_records WHERE log_name = 'config' AND kind = 'row_change'
 )
