@@ -22,27 +22,27 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     A component is named after an arbitrary one of its nodes. The method is randomised contraction (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020): each pass gives the nodes fresh random
-    ranks and merges every node into the best-ranked one it is known to reach. Edges are dealt evenly to tasks
-    whatever their nodes, so a hub costs no more than any other node, and each task follows its own edges to
-    any depth. The graph shrinks with every pass until the edges that are left fit one task.
+    ranks and merges every node into the best-ranked one it is known to reach. Each edge goes to a task at both of
+    its ends, a hub's edges being dealt over as many tasks as the whole graph would fill, and each task follows
+    its own edges to any depth. The passes are the same at every size, and go on until no edge is left.
     """
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     merges = []
     for seed in itertools.count():
-        edges = materialize(
-            edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        reached = _best_reached_in_task(edges.repartition(tasks, "a", "b"), seed)
-        if tasks == 1:
+        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        shares = math.ceil(2 * edges.count() / edges_per_task)
+        if not shares:
             break
+        both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+        dealt = both_ways.repartition(max(cores, shares), "a", F.pmod(F.xxhash64("b"), shares))
         best = f"min_by(component, xxhash64(component, {seed})) AS component"
-        merged = materialize(aggregate(reached, ["node"], best))
+        merged = materialize(aggregate(_best_reached_in_task(dealt, seed), ["node"], best))
         merges.append(merged)
         for end in ("a", "b"):
             renamed = lookup(edges, merged.withColumnRenamed("node", end), [end])
             edges = renamed.drop(end).withColumnRenamed("component", end)
 
-    components = reached
+    components = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
     for merged in reversed(merges):
         later = components.selectExpr("node AS component", "component AS final")
         components = lookup(merged, later, ["component"]).selectExpr(
