@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -30,11 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _temporary_folder()
+    return _local_folder()
 
 
 @cache
-def _temporary_folder() -> str:
+def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="wakeline-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return Path(folder).as_uri()
@@ -45,6 +45,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{_SUBFOLDER}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared one, which is removed when the ``with`` block ends."""
+    return Folder(spark, f"{shared_folder(spark)}/{_SUBFOLDER}").temporary_subfolder()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors.
 
@@ -57,8 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """As :func:`materialize`, for rows that are needed only inside a ``with`` block. They leave no files behind."""
-    spark = rows.sparkSession
-    with Folder(spark, f"{shared_folder(spark)}/{_SUBFOLDER}").temporary_subfolder() as folder:
+    with temporary_folder(rows.sparkSession) as folder:
         yield _written(rows, f"{folder}/rows")
 
 
