@@ -26,6 +26,7 @@ _TYPES = {
 _AUDITED = "create_time:time operate_time:time"
 LAYOUTS = {
     "change_log": "record_no:long received_at:time topic record_key envelope",
+    "migration_log": "record_no:long received_at:time topic record_key envelope",
     "sku_info": "id:long sku_name price:money stock:int brand_id:long category_id:long is_sale:int sku_desc "
     + _AUDITED,
     "user_info": f"id:long login_name nick_name user_level:int balance:money legacy_tag {_AUDITED}",
@@ -84,7 +85,7 @@ class OddTables(random.Random):
             "route_changes": self.numbered(self.route_changes()),
             "dim_store": self.dim_store(),
             "audit_store": self.audit_store(),
-            "log_files": files,
+            "log_files": files + self.unusual_log_files(),
             "log_cursors": self.log_cursors(files),
             "topic_messages": self.topic_messages(lines),
             "topic_offsets": [("cart_window", 0, 2**20), ("cart_window", 9, 5), ("app_log", 1, 2**40)],
@@ -275,6 +276,13 @@ class OddTables(random.Random):
         files = [(name, START + place, self.joined(self.choices(lines, k=30))) for place, name in enumerate(names)]
         return files + [("empty.log", START, ""), ("blank.log", START, " \n\t\r\n")]
 
+    @staticmethod
+    def unusual_log_files():
+        """Files that Spark's own sources would skip, fail on or alter."""
+        event = '{{"event_id":"{}","ts":1,"common":{{"device_id":"d"}},"page":{{}}}}'.format
+        names = ["_b.log", ".c.log", "_old/d.log", "a/b/c/.d/e.log", "app-2025-03-03T10:00.log", "x.log._COPYING_"]
+        return [(name, START, event(name)) for name in names] + [("bom.log", START, f"\ufeff{event('m')}\n{event('n')}")]
+
     def log_cursors(self, files):
         def cursor(ms):
             return self.choice([f"{ms}", f"{ms}\r\nx", f"{ms + 1}\n", f"{ms - 1}", f"{ms} ", f"\n{ms}", "1" * 19, None])

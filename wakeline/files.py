@@ -1,12 +1,28 @@
-"""Small-file operations on any storage that Spark can reach, through Hadoop's file system client."""
+"""Small-file operations on any storage that Spark can reach: through Hadoop's client, and through Arrow's in tasks."""
 
 import re
+import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# The code that runs in tasks travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Hadoop's names for the schemes that Arrow calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a path with a scheme, as Hadoop spells it."""
+    scheme, rest = path.split(":", 1)
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches exactly ``path``. Spark's readers take every path as a pattern."""
@@ -23,11 +39,7 @@ class Folder:
         self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(location)
         self.path: str = self._root.toString().rstrip("/")
-
-    @property
-    def path_in_storage(self) -> str:
-        """The folder's absolute path without scheme and host."""
-        return self._root.toUri().getPath().rstrip("/")
+        self._coined: set[str] = set()
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
@@ -63,15 +75,25 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def coin_name(self, prefix: str) -> str:
+        """A name that nothing has yet. Only what bears such a name can be removed again, and only by this object."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._coined.add(name)
+        return name
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a subfolder, at any depth, if this object coined its name. Says whether it did."""
+        return name.rpartition("/")[2] in self._coined and self._files.delete(self._child(name), True)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Create a subfolder with a new random name, and remove just that when the ``with`` block ends."""
-        name = f"temporary-{uuid.uuid4().hex}"
+        name = self.coin_name("temporary-")
         self._files.mkdirs(self._child(name))
         try:
             yield f"{self.path}/{name}"
         finally:
-            self._files.delete(self._child(name), True)
+            self.remove_own(name)
 
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")

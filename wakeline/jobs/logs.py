@@ -9,7 +9,7 @@ from wakeline.functions.text import exactly
 from wakeline.operators.events import parse_events, split_events
 from wakeline.operators.json_lines import mark_objects
 from wakeline.operators.log_files import due_files, plan_ingest
-from wakeline.plans.staging import cached, collect_small, concurrently, materialize, staged
+from wakeline.plans.staging import cached, concurrently, materialize, staged
 from wakeline.sinks.cursors import CursorTable
 from wakeline.sinks.table import Table, store
 from wakeline.sinks.topics import Topics
@@ -18,6 +18,8 @@ from wakeline.streaming.topics import EventLoad
 
 FILES_PER_STEP = 50_000
 
+_LOTS = 2**32
+
 
 def publish_lines(lines: DataFrame, order: str, topics: Topics, topic: str) -> None:
     """Send each ``line`` keyed by its ``file_path``, so that a file's lines keep their ``order``."""
@@ -41,17 +43,17 @@ class LogPublisher:
     def run(self, files_per_step: int = FILES_PER_STEP) -> int:
         """Publish the due files and return their number.
 
-        Spark opens only the files that a plan names, so their paths are fetched in steps of about ``files_per_step``.
-        Each step stores its cursors, and a run that is stopped resumes after the last finished step.
+        The folder is listed once, and the due files are sent in steps of about ``files_per_step``. Each step stores its
+        cursors, and a run that is stopped resumes after the last finished step.
         """
         logs = LogFolder(self.spark, self.folder)
-        with staged(due_files(logs.files(), self.cursors.read()).hint("rebalance")) as due:
+        drawn = due_files(logs.files(), self.cursors.read()).selectExpr("*", f"pmod(xxhash64(file_path), {_LOTS}) AS lot")
+        with staged(drawn.sortWithinPartitions("lot")) as due:
             due_count = due.count()
             steps = math.ceil(due_count / files_per_step)
             for step in range(steps):
-                files = due.where(f"pmod(xxhash64(uri), {steps}) = {step}")
-                uris = collect_small(files.select("uri"), files_per_step + FILES_PER_STEP, "files in one step")
-                self._publish(logs.lines([row.uri for row in uris]))
+                files = due.where(f"lot >= {_LOTS * step // steps} AND lot < {_LOTS * (step + 1) // steps}")
+                self._publish(logs.lines(files))
                 self.cursors.append(files.selectExpr("file_path", "modified_ms AS cursor_ms"))
         return due_count
 

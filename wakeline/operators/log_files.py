@@ -1,14 +1,15 @@
 """Log files and their cursors. A cursor is the modification time that a file had when it was last sent."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions.text import lines
 from wakeline.operators.json_lines import mark_objects
 from wakeline.operators.messages import distinct_messages, message_lines
 from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate
-from wakeline.plans.staging import spread
 
+LINES_PER_SHARE = 1024
 IS_DUE = "(cursor_ms IS NULL OR modified_ms > cursor_ms)"
 
 # Lines are compared by digest, so that their text need not be shuffled.
@@ -22,9 +23,10 @@ def parse_cursors(cursor_files: DataFrame) -> DataFrame:
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """One ``line`` per line of each ``file_text``."""
+    """One ``line`` per line of each ``file_text``. The lines of a large file are dealt to many tasks for parsing."""
     split = files.selectExpr("* EXCEPT (file_text)", f"posexplode({lines('file_text')}) AS (line_no, line)")
-    return spread(split, "file_path", "line_no")
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    return split.repartition(tasks, "file_path", F.expr(f"line_no DIV {LINES_PER_SHARE}"))
 
 
 def due_files(files: DataFrame, cursors: DataFrame) -> DataFrame:

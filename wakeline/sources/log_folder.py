@@ -1,55 +1,126 @@
-"""A folder tree of line-oriented log files."""
+"""A folder tree of line-oriented log files.
 
-from collections.abc import Sequence
-from functools import cached_property
+Spark's own file sources will not do for logs. They pass over names that start with ``.`` or ``_``, fail on a colon in a
+name, strip byte order marks, and hold the whole listing in one process. Here tasks list the folders and fetch the bytes,
+and Spark cuts those into lines.
+"""
 
+import io
+import math
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.files import Folder, escape_glob
-from wakeline.functions.quoting import is_among
+from wakeline.files import Folder, locate
 from wakeline.functions.text import is_not_blank
+from wakeline.plans.staging import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-class LogFolder:
-    """Reads the files under a folder with Spark's text source, which splits large files over tasks.
+SPLIT_BYTES = 128 * 2**20
+# The levels of the tree after each of which its folders are dealt to the tasks anew. Deeper ones are walked in place.
+DEALT_LEVELS = 2
+# Such files are unpacked while they are read, and cannot be split.
+COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
+
+_CHUNK_BYTES = 2**20
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 2**18
+_ENTRIES = "file_path string, is_folder boolean, modified_ms bigint, size bigint"
+_CHUNKS = "file_path string, modified_ms bigint, start bigint, content binary"
 
-    As everywhere in Spark, empty files and names that start with ``.`` or ``_`` are passed over. The folder is
-    listed once for its lines; make a new instance to see later changes.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._folder = Folder(spark, path)
+class LogFolder:
+    """Reads every file under a folder, whatever its name. Files above ``split_bytes`` are shared by several tasks."""
+
+    def __init__(self, spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES):
+        self.spark, self.split_bytes = spark, split_bytes
+        self._root = Folder(spark, path).path
 
     def files(self) -> DataFrame:
-        """Each file's relative ``file_path``, ``modified_ms`` and ``uri``. No file is opened."""
-        return self._open("binaryFile").selectExpr(
-            self._file_path(), "unix_millis(modificationTime) AS modified_ms", "_metadata.file_path AS uri"
+        """Each file's relative ``file_path``, ``modified_ms`` and ``size``. Computing this lists the folder."""
+        entries = self.spark.range(0, 1, numPartitions=1).selectExpr(
+            "'' AS file_path", "true AS is_folder", "0L AS modified_ms", "0L AS size"
         )
+        for _ in range(DEALT_LEVELS):
+            entries = entries.mapInArrow(partial(_open_folders, self._root, False), _ENTRIES)
+            entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        return entries.mapInArrow(partial(_open_folders, self._root, True), _ENTRIES).drop("is_folder")
 
-    def lines(self, uris: Sequence[str] | None = None) -> DataFrame:
-        """Each ``line`` that is not blank, with its ``file_path`` and a ``line_order`` within that file.
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """Each ``line`` that is not blank, with its ``file_path``, ``modified_ms`` and a ``line_order`` within that file.
 
-        Given ``uris``, only those files are opened.
+        Given stored rows of :meth:`files`, only those are opened and the folder is not listed again.
         """
-        text = self._text if uris is None else self._text.where(is_among("_metadata.file_path", uris))
-        order = "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS serial)"
-        return text.where(is_not_blank("value")).selectExpr(
-            self._file_path(),
-            "unix_millis(_metadata.file_modification_time) AS modified_ms",
-            f"{order} AS line_order",
-            "value AS line",
+        files = materialize(self.files()) if files is None else files
+        work = files.selectExpr(f"coalesce(sum(size + {_OPENING_BYTES}), 0)").first()[0]
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(work / self.split_bytes))
+        is_compressed = " OR ".join(f"endswith(file_path, '{suffix}')" for suffix in COMPRESSED)
+        splits = (
+            files.selectExpr("*", f"IF({is_compressed}, 0, greatest(size - 1, 0) DIV {self.split_bytes}) AS last")
+            .selectExpr("*", "explode(sequence(0, last)) AS split")
+            .selectExpr(
+                "file_path",
+                "modified_ms",
+                f"split * {self.split_bytes} AS start",
+                f"IF(split < last, (split + 1) * {self.split_bytes}, NULL) AS end",
+            )
+        )
+        chunks = splits.repartition(tasks, "file_path", "start").mapInArrow(partial(_fetch, self._root), _CHUNKS)
+        pieces = chunks.selectExpr("*", r"posexplode(split(string(content), r'[\r\n]')) AS (place, line)")
+        return pieces.where(is_not_blank("line")).selectExpr(
+            "file_path", "modified_ms", "start + place AS line_order", "line"
         )
 
-    @cached_property
-    def _text(self) -> DataFrame:
-        return self._open("text")
 
-    def _open(self, source: str) -> DataFrame:
-        return self.spark.read.format(source).load(escape_glob(self._folder.path), recursiveFileLookup=True)
+def _open_folders(root: str, to_any_depth: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the entries of each folder in its place."""
+    storage, base = locate(root)
+
+    def entries_of(folder: str) -> Iterator[dict]:
+        for info in storage.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"))):
+            path = info.path[len(base) + 1 :]
+            if info.type == FileType.File:
+                yield dict(file_path=path, is_folder=False, modified_ms=info.mtime_ns // 10**6, size=info.size)
+            elif info.type == FileType.Directory and to_any_depth:
+                yield from entries_of(path)
+            elif info.type == FileType.Directory:
+                yield dict(file_path=path, is_folder=True, modified_ms=0, size=0)
+
+    given = (entry for batch in batches for entry in batch.to_pylist())
+    found = (it for entry in given for it in (entries_of(entry["file_path"]) if entry["is_folder"] else [entry]))
+    return (pa.RecordBatch.from_pylist(list(entries)) for entries in batched(found, 10_000))
+
+
+def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The content of splits, in chunks of whole lines."""
+    (storage, base), rows, held = locate(root), [], 0
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        path, end = f"{base}/{split['file_path']}", split.pop("end") or sys.maxsize
+        with storage.open_input_stream(path) if path.endswith(COMPRESSED) else storage.open_input_file(path) as file:
+            for start, content in _chunks(file, split["start"], end):
+                rows.append(split | {"start": start, "content": content})
+                held += len(content)
+                if held >= _CHUNK_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows)
+                    rows, held = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
 
-    def _file_path(self) -> str:
-        # Spark gives the path as a URI, in which a plus sign stands for itself.
-        without_host = "regexp_replace(_metadata.file_path, '^[^:/]+:(//[^/]*)?', '')"
-        decoded = f"url_decode(replace({without_host}, '+', '%2B'))"
-        return f"substring({decoded}, {len(self._folder.path_in_storage) + 2}) AS file_path"
+def _chunks(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[int, bytes]]:
+    """A split finishes the line that its last byte lies in, and the next split skips just that."""
+    if start:
+        file.seek(start - 1)
+    # Latin-1 has one character for every byte, so this finds all kinds of line end and alters nothing.
+    text = io.TextIOWrapper(file, "latin-1", newline="")
+    position = start - 1 + len(text.readline()) if start else 0
+    while position < end and (chunk := text.read(min(_CHUNK_BYTES, end - 1 - position)) + text.readline()):
+        yield position, chunk.encode("latin-1")
+        position += len(chunk)
