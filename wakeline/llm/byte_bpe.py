@@ -11,17 +11,15 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.quoting import identifier
 from wakeline.llm.arrays import PairTable, offsets_of, portions, ranges
+from wakeline.llm.pre_tokens import split_texts
 from wakeline.llm.tasks import readable_text, with_computed
 from wakeline.llm.texts import binary_array, flat_bytes
 
-# The pre-tokens of GPT-2: contractions, then runs of letters, digits or other signs after an optional space, then spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 CELLS_PER_MATRIX = 2**18
 
@@ -39,19 +37,14 @@ class BytePairEncoding:
             for cut in range(1, len(token))
             if token[:cut] in ids and token[cut:] in ids
         ]
-        self.pattern = regex.compile(SPLIT_PATTERN)
         self._tokens = pa.array(tokens, pa.large_binary())
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         self._merges = PairTable(*np.array(merges, np.int32).reshape(-1, 3).T)
         self._padding = len(tokens)
 
-    def split(self, texts: pa.Array) -> pa.ListArray:
-        """The pre-tokens of each text."""
-        return pa.array(map(self.pattern.findall, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        pre_tokens = self.split(texts)
+        pre_tokens = split_texts(texts)
         encoded = self.encode_pre_tokens(pre_tokens.values)
         return pa.ListArray.from_arrays(encoded.offsets.take(pre_tokens.offsets), encoded.values)
 

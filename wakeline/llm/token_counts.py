@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.quoting import identifier
 from wakeline.llm.arrays import offsets_of
 from wakeline.llm.byte_bpe import BytePairEncoding
+from wakeline.llm.pre_tokens import SPLIT_PATTERN, split_texts
 from wakeline.llm.tasks import readable_text, with_computed
 
 PRE_TOKENS_PER_LEAF = 16
@@ -103,7 +104,7 @@ def count_tokens(docs: DataFrame, tokenizer: BytePairEncoding) -> DataFrame:
     """
 
     def build(texts: pa.Array):
-        pre_tokens = tokenizer.split(texts)
+        pre_tokens = split_texts(texts)
         encoded = _EncodedPreTokens(tokenizer, pre_tokens.values)
         spans = pairwise(pre_tokens.offsets.to_pylist())
         return _tree_columns([SegmentTree.over(*encoded.as_leaves(start, end)) for start, end in spans])
@@ -130,7 +131,7 @@ def apply_edits(counted: DataFrame, tokenizer: BytePairEncoding, edits: str = "e
             new_texts.append(new_text)
             trees.append(tree)
             regions.append([])
-            for leaves, found in _touched_regions(tree, changes, new_text, tokenizer):
+            for leaves, found in _touched_regions(tree, changes, new_text):
                 regions[-1].append((leaves, len(pre_tokens), len(pre_tokens) + len(found)))
                 pre_tokens += found
 
@@ -161,15 +162,13 @@ def _edited(text: str, edits: list[_Edit]) -> str:
     return "".join(parts) + text[done:]
 
 
-def _touched_regions(
-    tree: SegmentTree, edits: list[_Edit], new_text: str, tokenizer: BytePairEncoding
-) -> Iterator[tuple[range, list[str]]]:
+def _touched_regions(tree: SegmentTree, edits: list[_Edit], new_text: str) -> Iterator[tuple[range, list[str]]]:
     """The runs of leaves that the edits may change, each with the pre-tokens that now stand in its place."""
     waiting, shift = edits[::-1], 0
     while waiting:
         first, border = tree.leaf_at(waiting[-1].start - LOOKAHEAD)
         position, leaf, edited_until, found = border + shift, first, 0, []
-        matches = tokenizer.pattern.finditer(new_text, position)
+        matches = SPLIT_PATTERN.finditer(new_text, position)
         while True:
             border += tree.chars[leaf]
             leaf += 1
