@@ -23,8 +23,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.files import Folder
-from wakeline.llm.shared_files import locate, written_whole
+from wakeline.files import Folder, locate
+from wakeline.llm.shared_files import written_whole
 from wakeline.llm.tasks import map_batches
 from wakeline.plans.reduce import aggregate
 from wakeline.plans.staging import cached, materialize

@@ -3,19 +3,10 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
-# Hadoop's names for the schemes that Arrow calls otherwise.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a path with a scheme, as Hadoop spells it."""
-    scheme, rest = path.split(":", 1)
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+from wakeline.files import locate
 
 
 @contextmanager

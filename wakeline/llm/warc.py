@@ -12,8 +12,7 @@ from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.files import Folder, escape_glob
-from wakeline.llm.shared_files import locate
+from wakeline.files import Folder, escape_glob, locate
 from wakeline.llm.tasks import BATCH_BYTES, map_batches
 from wakeline.llm.warc_format import format_record, labelled_digest, read_archive, start_archive
 from wakeline.plans.joins import lookup
