@@ -40,8 +40,12 @@ class Recipe:
 
 def weights_by_name(weights: Mapping[str | None, float], others: float = 0) -> Weights:
     """A weight for each named source, ``None`` naming the null source, and one for each of the others."""
-    cases = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
-    return lambda sources: sources.withColumn("weight", F.coalesce(*cases, F.lit(float(others))))
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        cases = [F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items()]
+        return sources.withColumn("weight", F.coalesce(*cases, F.lit(float(others))))
+
+    return weigh
 
 
 def weights_in_turn(cycle: Sequence[float]) -> Weights:
