@@ -5,15 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.files import escape_glob
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
+# Spark skips files that are this much older than the newest, by default a week. Restored and backfilled files can be.
+_ANY_FILE_AGE = "3650000d"
 
 
 def parquet_stream(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Stream a folder to which Parquet files are added, or a single file.
 
     A backlog is taken in batches that grow with the cluster, so what a job caches per batch stays bounded per core.
+    No file is too old to be taken.
     """
     parent, slash, name = str(path).rstrip("/").rpartition("/")
     # A file stream refuses the path of a single file, but takes a pattern that matches only that.
     pattern = f"{escape_glob(parent)}{slash}{{{escape_glob(name)}}}"
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(layout).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(layout).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    return reader.parquet(pattern)
