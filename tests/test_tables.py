@@ -1,11 +1,12 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.helpers import assert_same_rows, frame, plan_of
 from wakeline.files import Folder
 from wakeline.sinks.keyed_tables import LatestTable, ResultTable, SumTable
-from wakeline.sinks.table import MAX_PRUNING_VALUES, MERGE_FAN_IN, Batch, Table
+from wakeline.sinks.table import MAX_PRUNING_VALUES, MERGE_FAN_IN, Batch, Table, store_by_source_table
 
 LAYOUT = "key string, amount bigint"
 
@@ -105,3 +106,24 @@ def test_a_commit_file_is_never_replaced(spark, path):
     with pytest.raises(FileExistsError):
         folder.publish_text("1.json", "second")
     assert folder.read_text("1.json") == "first"
+
+
+def test_a_vacuum_removes_only_replaced_folders_that_the_same_object_wrote(spark, path):
+    Table(spark, path).append(spark.range(1))
+    Path(path, "write_id=foreign").mkdir()
+    Path(path, "notes.txt").touch()
+    others = set(Path(path).iterdir())
+    table = Table(spark, path)
+    for size in (2, 3):
+        table.replace(spark.range(size))
+    assert table.vacuum() == table.unused_folders() and len(table.unused_folders()) == 2
+    assert all(it.exists() for it in others) and len(set(Path(path).iterdir()) - others) == 1
+    assert table.read().count() == 3
+
+
+def test_long_table_names_get_a_folder_each(spark, tmp_path):
+    rows = [("shop", "表" * 100 + ending) for ending in "ab"]
+    assert_same_rows(
+        store_by_source_table(frame(spark, rows, "db_name string, table_name string"), str(tmp_path)), rows
+    )
+    assert len(list(tmp_path.glob("source=*"))) == 2

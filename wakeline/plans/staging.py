@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from wakeline.files import Folder, escape_glob
 
 MAX_TASKS_PER_SPLIT = 8
+MAX_CONCURRENT_ACTIONS = 8
 
 _SUBFOLDER = "wakeline"
 
@@ -102,7 +103,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
 
     All of them have ended when this returns or raises.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for future in futures:
         future.result()

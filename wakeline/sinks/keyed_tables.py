@@ -47,6 +47,10 @@ class KeyedTable(Table):
         current = self.read(among=rows.selectExpr(*self.keys)).where(where or "true")
         return current if among is None else with_keys_in(current, among)
 
+    def versions(self, among: DataFrame) -> DataFrame:
+        """The stored rows that match ``among``, including any that later writes superseded. Nothing is folded."""
+        return super().read(among)
+
     @contextmanager
     def revising(self, rows: DataFrame, batch: Batch) -> Iterator[DataFrame]:
         """Merge ``rows`` at the end of a ``with`` block, which is given the revisions that this will make.

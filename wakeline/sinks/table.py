@@ -3,20 +3,20 @@
 Plain Parquet folders cannot be updated safely: an overwrite that fails destroys the table, and a repeated
 micro-batch appends twice. Here Spark writes each change to new ``<partition>/write_id=<id>`` folders, and a
 small numbered file in ``_commits`` then lists the folders that make up the table. A write that was never
-committed is invisible. Nothing is overwritten or deleted, so a DataFrame keeps reading the version it was made
-from. A table has one writer at a time.
+committed is invisible. Nothing is overwritten, and nothing is deleted unless asked for, so a DataFrame keeps
+reading the version it was made from. A table has one writer at a time, whose threads take turns to append.
 """
 
 import json
 import math
-import uuid
+import threading
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,7 @@ from wakeline.plans.joins import with_keys_in, with_keys_not_in
 MERGE_FAN_IN = 8
 SMALL_WRITE_BYTES = 16 * 2**20
 MAX_PRUNING_VALUES = 4096
+MAX_LABEL_LENGTH = 128
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -78,6 +79,7 @@ class Table:
         self._declared_schema = schema
         self._folder = Folder(spark, path)
         self._known = _Version()
+        self._turn = threading.RLock()
 
     @property
     def version(self) -> int:
@@ -89,6 +91,11 @@ class Table:
         """Small values that were committed together with the rows."""
         return self._latest().properties
 
+    def set_properties(self, **properties: Any) -> None:
+        """Commit small values without any rows."""
+        base = self._latest()
+        self._publish(base, properties=base.properties | properties)
+
     def has_files(self) -> bool:
         return bool(self._latest().folder_bytes)
 
@@ -101,9 +108,10 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **properties: Any) -> None:
         """Add rows, unless the table has taken ``batch`` already."""
-        if not self.has_taken(batch):
-            self._commit(self._gathered(rows) if self.gather else rows, (), batch, properties)
-            self._merge_similar_writes()
+        with self._turn:
+            if not self.has_taken(batch):
+                self._commit(self._gathered(rows) if self.gather else rows, (), batch, properties)
+                self._merge_similar_writes()
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Add the rows whose ``keys`` the table does not hold yet."""
@@ -129,19 +137,29 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and failed writes. They can be removed while no job or reader is running."""
-        version = self._latest()
-        written = self._folder.find("*/" * len(version.partition_by) + "write_id=*")
-        return [f"{self._folder.path}/{folder}" for folder in written if folder not in version.folder_bytes]
+        return [f"{self._folder.path}/{folder}" for folder in self._unused()]
+
+    def vacuum(self) -> list[str]:
+        """Remove the unused folders that this very object wrote, and return the other unused ones.
+
+        DataFrames of earlier versions can no longer be computed afterwards. No write may be under way.
+        """
+        return [f"{self._folder.path}/{folder}" for folder in self._unused() if not self._folder.remove_own(folder)]
 
     def fold(self, rows: DataFrame) -> DataFrame:
         """Reduce the rows of several writes to what they mean together. A plain table keeps them all."""
         return rows
 
+    def _unused(self) -> list[str]:
+        version = self._latest()
+        written = self._folder.find("*/" * len(version.partition_by) + "write_id=*")
+        return [folder for folder in written if folder not in version.folder_bytes]
+
     def _narrow(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
         if among is None or not self.has_files():
             return rows
-        for column in set(self.cluster_by) & set(among.columns):
-            rows = rows.where(_could_match(among, column))
+        for condition in _could_match(among, [it for it in self.partition_by + self.cluster_by if it in among.columns]):
+            rows = rows.where(condition)
         return with_keys_in(rows, among)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
@@ -183,11 +201,11 @@ class Table:
         properties: Mapping[str, Any] | None = None,
     ) -> None:
         base, replaced = self._latest(), set(replaced)
-        if base.number and (base.partition_by, base.keys) != (self.partition_by, self.keys):
+        if base.schema and (base.partition_by, base.keys) != (self.partition_by, self.keys):
             raise ValueError(f"{self._folder.path} is partitioned by {base.partition_by} and keyed by {base.keys}")
         kept = {folder: size for folder, size in base.folder_bytes.items() if folder not in replaced}
-        version = _Version(
-            number=base.number + 1,
+        self._publish(
+            base,
             schema=rows.schema.toNullable().jsonValue(),
             partition_by=self.partition_by,
             keys=self.keys,
@@ -195,11 +213,14 @@ class Table:
             last_batches=base.last_batches | ({batch.writer: batch.number} if batch else {}),
             properties=base.properties | dict(properties or {}),
         )
+
+    def _publish(self, base: _Version, **changes: Any) -> None:
+        version = replace(base, number=base.number + 1, **changes)
         self._folder.publish_text(_commit_file(version.number), json.dumps(asdict(version)))
         self._known = version
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
-        write_id = f"w{uuid.uuid4().hex}"
+        write_id = self._folder.coin_name("write_id=w").removeprefix("write_id=")
         layout = [*self.partition_by, "write_id"]
         rows = rows.selectExpr("*", f"'{write_id}' AS write_id")
         if self.cluster_by:
@@ -210,15 +231,16 @@ class Table:
 
     def _latest(self) -> _Version:
         """The newest version. Commits are numbered without gaps, so it is found by probing, not listing."""
-        number, step = self._known.number, 1
-        while step:
-            if self._folder.exists(_commit_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number > self._known.number:
-            self._known = _Version(**json.loads(self._folder.read_text(_commit_file(number))))
-        return self._known
+        with self._turn:
+            number, step = self._known.number, 1
+            while step:
+                if self._folder.exists(_commit_file(number + step)):
+                    number, step = number + step, step * 2
+                else:
+                    step //= 2
+            if number > self._known.number:
+                self._known = _Version(**json.loads(self._folder.read_text(_commit_file(number))))
+            return self._known
 
 
 def writes_of(folder_bytes: Mapping[str, int]) -> list[dict[str, int]]:
@@ -229,14 +251,20 @@ def writes_of(folder_bytes: Mapping[str, int]) -> list[dict[str, int]]:
     return list(writes.values())
 
 
-def _could_match(among: DataFrame, column: str) -> str:
-    """A filter that Parquet can apply: the values of an integer column if they are few, else their range."""
-    distinct = among.select(column).dropna().distinct()
-    values = [value for (value,) in distinct.limit(MAX_PRUNING_VALUES + 1).collect()]
-    if len(values) <= MAX_PRUNING_VALUES:
-        return f"{column} IN ({', '.join(map(str, values)) or 'NULL'})"
-    least, greatest = distinct.selectExpr(f"min({column})", f"max({column})").first()
-    return f"{column} BETWEEN {least} AND {greatest}"
+def _could_match(among: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Filters that folder names and Parquet can apply: the values of each column if they are few, else their range."""
+    if not columns:
+        return []
+    distinct = among.select(*columns).distinct()
+    found = distinct.limit(MAX_PRUNING_VALUES + 1).collect()
+    if len(found) <= MAX_PRUNING_VALUES:
+        values = {column: {row[column] for row in found} for column in columns}
+        return [F.col(it).isin(values[it] - {None}) | (F.isnull(it) & (None in values[it])) for it in columns]
+    if len(columns) > 1:
+        return [condition for column in columns for condition in _could_match(among, [column])]
+    column = F.col(columns[0])
+    least, greatest, has_null = distinct.select(F.min(column), F.max(column), F.bool_or(column.isNull())).first()
+    return [column.between(least, greatest) | (column.isNull() & has_null)]
 
 
 def _commit_file(number: int) -> str:
@@ -250,10 +278,13 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), gather:
     return table.read()
 
 
-def store_by_source_table(rows: DataFrame, path: str, gather: bool = True) -> DataFrame:
-    """As :func:`store`, with one partition per ``db_name`` and ``table_name``.
+def folder_label(name: str) -> str:
+    """A partition value for any name, as a folder cannot carry an empty or very long one, which ends in its hash."""
+    label = f"coalesce(nullif(url_encode({name}), ''), '%')"
+    return f"IF(length({label}) > {MAX_LABEL_LENGTH}, concat(left({label}, {MAX_LABEL_LENGTH}), md5({name})), {label})"
 
-    The partition is a label of its own, as a folder name cannot carry an empty or very long name unharmed.
-    """
-    labelled = rows.selectExpr("*", "left(url_encode(concat(db_name, '.', table_name)), 128) AS source")
-    return store(labelled, path, ["source"], gather).drop("source")
+
+def store_by_source_table(rows: DataFrame, path: str, gather: bool = True) -> DataFrame:
+    """As :func:`store`, with one partition per ``db_name`` and ``table_name``."""
+    label = folder_label("concat(db_name, '.', table_name)")
+    return store(rows.selectExpr("*", f"{label} AS source"), path, ["source"], gather).drop("source")
