@@ -1,11 +1,13 @@
 """The jobs that work on a folder of log files or on a topic."""
 
+import gzip
 import json
 import os
 from contextlib import nullcontext
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import logs as expected
 from tests.brute_force.data import DAY, events_in, grouped, json_object, lines_of
@@ -46,7 +48,7 @@ def published(publisher):
 
 def test_due_files_are_published_whole_and_only_once(odd, odd_publisher):
     due = list(filter(odd.is_due, odd.table("log_files")))
-    assert odd_publisher.run(files_per_step=5) == sum(file["file_text"] != "" for file in due)
+    assert odd_publisher.run(files_per_step=5) == len(due)
     assert odd_publisher.run() == 0
     assert_same_rows(published(odd_publisher), expected.published_lines(odd))
     others = [(file["file_path"], it) for file in due for it in lines_of(file["file_text"]) if json_object(it) is None]
@@ -75,15 +77,54 @@ def test_cursors_move_only_after_the_topic_has_the_lines(publisher):
     assert_same_rows(published(publisher), [("app_log", "a.log", "{}")])
 
 
-def test_a_large_file_is_read_by_several_tasks_and_keeps_its_order(spark, publisher, sql_settings):
-    sql_settings({"spark.sql.files.maxPartitionBytes": "4KB"})
-    lines = [json.dumps({"n": -number}) for number in range(2000)]
-    write_log_file(publisher.folder, "large.log", "\r\n".join(lines), 1000)
-    assert LogFolder(spark, publisher.folder).lines().selectExpr("spark_partition_id()").distinct().count() > 4
+@pytest.mark.parametrize("split_bytes", [1, 7, 200])
+def test_a_large_file_is_read_by_several_tasks_and_keeps_its_order(spark, tmp_path, split_bytes):
+    lines = ["é" * (number % 5) + str(number) for number in range(300)]
+    text = "".join(line + ["\r\n", "\n", "\r", "\n\n"][len(line) % 4] for line in lines).rstrip()
+    write_log_file(tmp_path, "large.log", text, 1000)
+    found = LogFolder(spark, str(tmp_path), split_bytes).lines().selectExpr(
+        "line_order", "line", "spark_partition_id()"
+    )
+    _, in_order, tasks = zip(*sorted(rows_of(found)), strict=True)
+    assert list(in_order) == lines and len(set(tasks)) == spark.sparkContext.defaultParallelism
+
+
+def test_a_long_compressed_file_is_published_in_order(publisher, tmp_path):
+    lines = [json.dumps({"n": -number, "filler": "x" * 1000}) for number in range(2500)]
+    (tmp_path / "logs/large.log.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
     publisher.run()
     assert_same_rows(publisher.topics.read().selectExpr("msg_offset", "string(msg_value)"), enumerate(lines))
 
 
+def numbered_messages(spark, start, end):
+    return spark.range(start, end).selectExpr("'t' AS topic", "'k' AS msg_key", "string(id) AS msg_value", "id")
+
+
+def test_publishing_computes_its_input_once_and_opens_no_earlier_message(spark, tmp_path):
+    StoredTopics(spark, str(tmp_path)).publish(numbered_messages(spark, 0, 5), ["id"])
+    earlier = {file: file.read_bytes() for file in tmp_path.glob("*.parquet")}
+    for file, content in earlier.items():
+        # Spoiled on purpose, so that reading it would fail.
+        file.write_bytes(bytes(len(content)))
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: computed.add(1) or value)("msg_value")
+    StoredTopics(spark, str(tmp_path)).publish(numbered_messages(spark, 5, 50).withColumn("msg_value", counted), ["id"])
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    assert computed.value == 45
+    stored = StoredTopics(spark, str(tmp_path)).read().selectExpr("msg_offset", "string(msg_value)")
+    assert_same_rows(stored, enumerate(map(str, range(50))))
+
+
+def test_offsets_stay_gapless_after_a_failure_between_the_messages_and_their_end_offsets(spark, tmp_path):
+    topics = StoredTopics(spark, str(tmp_path))
+    topics.publish(numbered_messages(spark, 0, 3), ["id"])
+    with patch.object(Table, "replace", side_effect=OSError("made-up outage")), pytest.raises(OSError):
+        topics.publish(numbered_messages(spark, 3, 6), ["id"])
+    StoredTopics(spark, str(tmp_path)).publish(numbered_messages(spark, 6, 9), ["id"])
+    assert_same_rows(topics.read().select("msg_offset"), zip(range(9)))
+
+
 def test_resent_files_leave_each_event_in_the_warehouse_once(spark, odd, odd_publisher, tmp_path):
     odd_publisher.topics.load(Shop(spark, odd.folder).table("topic_messages"))
     for _ in range(2):

@@ -7,6 +7,7 @@ from wakeline.functions.text import exactly
 from wakeline.operators.envelopes import POSITION_COLUMNS, distinct_changes, row_changes
 from wakeline.operators.routing import unrouted
 from wakeline.plans.joins import lookup
+from wakeline.plans.staging import cached
 from wakeline.sinks.topics import Topics
 
 TOPIC_PREFIX = "ods_"
@@ -18,7 +19,8 @@ def publish_changes(
     """Send each distinct unrouted change of a database to its table's topic, keyed by row and in log order.
 
     The ``change`` header identifies it there, so a rerun or an overlapping run adds only what the topics lack.
-    The ``record_no`` header names the delivery that was sent.
+    The ``segment`` header is its log file, so only the messages from the files of ``records`` are compared. The
+    ``record_no`` header names the delivery that was sent.
     """
     changes = unrouted(row_changes(records).where(f"db_name = {literal(database)}"), routes)
     order = [*POSITION_COLUMNS, "record_no"]
@@ -29,7 +31,10 @@ def publish_changes(
         "concat_ws(':', op, file_no, pos, row_no) AS change",
         *order,
     )
-    sent = topics.read(f"{exactly(prefix)}.*").selectExpr("topic", "msg_key", "headers['change'] AS change")
-    unsent = lookup(messages, sent, sent.columns, "left_anti")
-    headers = "map('change', change, 'record_no', string(record_no)) AS headers"
-    topics.publish(unsent.selectExpr("* EXCEPT (change)", headers), order)
+    with cached(messages):
+        first, last = messages.selectExpr("coalesce(min(file_no), 0)", "coalesce(max(file_no), 0)").first()
+        sent = topics.read(f"{exactly(prefix)}.*").where(f"segment BETWEEN {first} AND {last}")
+        identities = sent.selectExpr("topic", "msg_key", "headers['change'] AS change")
+        unsent = lookup(messages, identities, identities.columns, "left_anti")
+        headers = "map('change', change, 'segment', string(file_no), 'record_no', string(record_no)) AS headers"
+        topics.publish(unsent.selectExpr("* EXCEPT (change)", headers), order)

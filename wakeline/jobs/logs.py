@@ -47,7 +47,8 @@ class LogPublisher:
         cursors, and a run that is stopped resumes after the last finished step.
         """
         logs = LogFolder(self.spark, self.folder)
-        drawn = due_files(logs.files(), self.cursors.read()).selectExpr("*", f"pmod(xxhash64(file_path), {_LOTS}) AS lot")
+        lot = f"pmod(xxhash64(file_path), {_LOTS}) AS lot"
+        drawn = due_files(logs.files(), self.cursors.read()).selectExpr("*", lot)
         with staged(drawn.sortWithinPartitions("lot")) as due:
             due_count = due.count()
             steps = math.ceil(due_count / files_per_step)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate
-from wakeline.plans.staging import staged
+from wakeline.plans.staging import cached, staged
 
 _THROUGH_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -108,14 +108,15 @@ def numbering(
     """Give a ``with`` block the rows with ``name`` numbering each key's without gaps, from its ``start`` or from 0.
 
     This needs no segments. Rows are sorted across the cluster and stored. Each sorted slice numbers its own
-    rows, and only the slices' row counts meet to tell where each slice begins.
+    rows, and only the slices' row counts meet to tell where each slice begins. The input is cached, as sorting
+    reads it twice.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     marks = "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
     slice_keys = [*keys, "_slice"]
     earlier = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice) - size"
     shift = f"coalesce(start, 0) + {earlier} - first_serial AS _shift"
-    with staged(ordered.selectExpr("*", *marks)) as sliced:
+    with cached(rows), staged(ordered.selectExpr("*", *marks)) as sliced:
         sizes = aggregate(sliced, slice_keys, "count(*) AS size", "min(_serial) AS first_serial")
         with staged(lookup(sizes, starts, keys).selectExpr(*slice_keys, shift)) as shifts:
             yield lookup(sliced, shifts, slice_keys).selectExpr(

@@ -2,6 +2,9 @@
 
 Both take rows of ``topic``, ``msg_key``, ``msg_value`` and optionally a string map ``headers``, and both give
 messages in the layout ``MESSAGES`` with their headers. Publishing is at least once.
+
+A header ``segment`` may hold a number that rises with time, such as that of a log file. Messages then come with a
+column of that name, and a filter on it skips the rest of a stored topic.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,13 +16,16 @@ from pyspark.sql import functions as F
 from wakeline.files import Folder, escape_glob
 from wakeline.functions.text import matches_any
 from wakeline.operators.messages import TOPIC_PARTITION, end_offsets
+from wakeline.plans.reduce import aggregate
 from wakeline.plans.sequences import numbering
+from wakeline.sinks.table import Table
 from wakeline.sources import kafka, layouts
 from wakeline.sources.parquet import parquet_stream
 
 DEFAULT_PARTITIONS = 12
 
-_STORED_LAYOUT = f"{layouts.MESSAGES}, headers map<string,string>"
+_STORED_LAYOUT = f"{layouts.MESSAGES}, headers map<string,string>, segment bigint"
+_SEGMENT = "try_cast(headers['segment'] AS BIGINT) AS segment"
 
 
 class Topics(Protocol):
@@ -34,7 +40,11 @@ class Topics(Protocol):
 
 
 class StoredTopics:
-    """Topics as a Parquet folder, with partitions and offsets assigned as a broker would."""
+    """Topics as a Parquet folder, with partitions and offsets assigned as a broker would. They have one writer.
+
+    The end offsets are kept in a small table, so publishing reads no earlier message. That table is marked as outdated
+    while messages are being added, and is worked out from the messages again if a failure leaves it so.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS):
         self.spark = spark
@@ -42,15 +52,24 @@ class StoredTopics:
         self._folder = Folder(spark, path)
         if not self._folder.exists():
             self._folder.create()
+        self._ends = Table(spark, f"{self._folder.path}/_offsets", layouts.START_OFFSETS)
 
     def load(self, messages: DataFrame) -> None:
         """Add messages that already have their partitions and offsets."""
-        columns = [*TOPIC_PARTITION, "msg_offset", "sent_at", "msg_key", "msg_value", "headers"]
+        columns = [*TOPIC_PARTITION, "msg_offset", "sent_at", "msg_key", "msg_value", "headers", _SEGMENT]
+        ends = self.end_offsets().unionByName(end_offsets(messages))
+        self._ends.set_properties(is_current=False)
         _as_sent(messages).selectExpr(*columns).write.mode("append").parquet(self._folder.path)
+        self._ends.replace(aggregate(ends, TOPIC_PARTITION, "max(start_offset) AS start_offset"))
+        self._ends.set_properties(is_current=True)
+
+    def end_offsets(self) -> DataFrame:
+        """The offset that the next message of each partition gets, as ``start_offset``."""
+        return self._ends.read() if self._ends.properties.get("is_current") else end_offsets(self.read())
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
         placed = _as_sent(messages).selectExpr("*", f"pmod(xxhash64(msg_key), {self.partitions:d}) AS partition_no")
-        ends = end_offsets(self.read()).withColumnRenamed("start_offset", "start")
+        ends = self.end_offsets().withColumnRenamed("start_offset", "start")
         with numbering(placed, TOPIC_PARTITION, order, "msg_offset", starts=ends) as numbered:
             self.load(numbered.selectExpr("*", "current_timestamp() AS sent_at"))
 
@@ -73,10 +92,13 @@ class KafkaTopics:
         producer_records(messages, order).write.format("kafka").options(**self.options).save()
 
     def read(self, pattern: str = ".*") -> DataFrame:
-        return kafka.read_messages(self.spark.read, pattern, self.options)
+        return kafka.read_messages(self.spark.read, pattern, self.options).selectExpr("*", _SEGMENT)
 
     def stream(self, pattern: str = ".*") -> DataFrame:
-        return kafka.read_messages(self.spark.readStream, pattern, self.options)
+        """A backlog is taken in batches that grow with the cluster, unless the options name a size."""
+        batch_size = kafka.BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {"maxOffsetsPerTrigger": str(batch_size), **self.options}
+        return kafka.read_messages(self.spark.readStream, pattern, options).selectExpr("*", _SEGMENT)
 
 
 def producer_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wakeline.functions.text import utf8_text
 
+BATCH_MESSAGES_PER_CORE = 250_000
+
 _PARTITION_BITS = 16
 
 

@@ -1,8 +1,8 @@
 """A folder tree of line-oriented log files.
 
 Spark's own file sources will not do for logs. They pass over names that start with ``.`` or ``_``, fail on a colon in a
-name, strip byte order marks, and hold the whole listing in one process. Here tasks list the folders and fetch the bytes,
-and Spark cuts those into lines.
+name, strip byte order marks, and hold the whole listing in one process. Here tasks list the folders and fetch the
+bytes, and Spark cuts those into lines.
 """
 
 import io
@@ -23,7 +23,7 @@ from wakeline.plans.staging import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SPLIT_BYTES = 128 * 2**20
+TASK_BYTES = 128 * 2**20
 # The levels of the tree after each of which its folders are dealt to the tasks anew. Deeper ones are walked in place.
 DEALT_LEVELS = 2
 # Such files are unpacked while they are read, and cannot be split.
@@ -39,7 +39,7 @@ _CHUNKS = "file_path string, modified_ms bigint, start bigint, content binary"
 class LogFolder:
     """Reads every file under a folder, whatever its name. Files above ``split_bytes`` are shared by several tasks."""
 
-    def __init__(self, spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES):
+    def __init__(self, spark: SparkSession, path: str, split_bytes: int = TASK_BYTES):
         self.spark, self.split_bytes = spark, split_bytes
         self._root = Folder(spark, path).path
 
@@ -54,13 +54,13 @@ class LogFolder:
         return entries.mapInArrow(partial(_open_folders, self._root, True), _ENTRIES).drop("is_folder")
 
     def lines(self, files: DataFrame | None = None) -> DataFrame:
-        """Each ``line`` that is not blank, with its ``file_path``, ``modified_ms`` and a ``line_order`` within that file.
+        """Each ``line`` that is not blank, with its ``file_path``, ``modified_ms`` and ``line_order`` in that file.
 
         Given stored rows of :meth:`files`, only those are opened and the folder is not listed again.
         """
         files = materialize(self.files()) if files is None else files
         work = files.selectExpr(f"coalesce(sum(size + {_OPENING_BYTES}), 0)").first()[0]
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(work / self.split_bytes))
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(work / TASK_BYTES))
         is_compressed = " OR ".join(f"endswith(file_path, '{suffix}')" for suffix in COMPRESSED)
         splits = (
             files.selectExpr("*", f"IF({is_compressed}, 0, greatest(size - 1, 0) DIV {self.split_bytes}) AS last")
