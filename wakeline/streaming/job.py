@@ -8,7 +8,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.plans.staging import spread
+from wakeline.operators.messages import of_topic
+from wakeline.plans.staging import concurrently, spread
 from wakeline.sinks.table import Batch
 
 Handler = Callable[[DataFrame, Batch], None]
@@ -33,10 +34,19 @@ class StreamJob(ABC):
         """What processes the batches of each of the job's streams. Handlers take turns and never overlap."""
         return [self.apply]
 
-    def run(self, *streams: DataFrame, checkpoint: str) -> DataFrame:
-        """Start or resume at ``checkpoint``, process all that the streams hold now, and return the result."""
-        for query in self._start(streams, checkpoint, availableNow=True):
-            query.awaitTermination()
+    def wanted(self, *streams: DataFrame) -> Sequence[DataFrame]:
+        """The parts of its streams that the job needs. Unlike a handler's filter, one made here reaches the source."""
+        return streams
+
+    def run(self, *streams: DataFrame, checkpoint: str, alongside: Sequence[Callable[[], None]] = ()) -> DataFrame:
+        """Start or resume at ``checkpoint``, process all that the streams hold now, and return the result.
+
+        The streams are taken in turn. The actions ``alongside`` run together with the last, so their order must not
+        matter.
+        """
+        for number, query in enumerate(self._start(streams, checkpoint, availableNow=True), start=1):
+            others = alongside if number == len(streams) else ()
+            concurrently(streams[0].sparkSession, query.awaitTermination, *others)
         return self.read()
 
     def start(self, *streams: DataFrame, checkpoint: str, interval: str) -> list[StreamingQuery]:
@@ -45,11 +55,20 @@ class StreamJob(ABC):
 
     def _start(self, streams: Sequence[DataFrame], checkpoint: str, **trigger) -> Iterator[StreamingQuery]:
         turn = threading.Lock()
-        for number, (stream, handler) in enumerate(list(zip(streams, self.handlers(), strict=True))):
+        for number, (stream, handler) in enumerate(list(zip(self.wanted(*streams), self.handlers(), strict=True))):
             writer = stream.writeStream.foreachBatch(_for_each_batch(handler, turn)).trigger(**trigger)
             yield writer.option("checkpointLocation", f"{checkpoint}/stream-{number}").start()
 
 
+class TopicJob(StreamJob):
+    """A job whose first stream has the messages of any topics, of which it takes those of ``topic``."""
+
+    topic: str
+
+    def wanted(self, messages: DataFrame, *others: DataFrame) -> Sequence[DataFrame]:
+        return of_topic(messages, self.topic), *others
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until one of a job's queries is stopped or fails, and then stop the others."""
     try:

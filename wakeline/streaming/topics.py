@@ -17,7 +17,7 @@ from wakeline.plans.staging import cached, concurrently
 from wakeline.sinks.keyed_tables import EarliestTable
 from wakeline.sinks.retry import Retry
 from wakeline.sinks.table import Batch, Table
-from wakeline.streaming.job import StreamJob
+from wakeline.streaming.job import TopicJob
 
 _ORIGIN = ["partition_no", "msg_offset"]
 
@@ -40,7 +40,7 @@ class MessageTable:
         return self._table.read().drop("offset_block")
 
 
-class TopicArchive(StreamJob):
+class TopicArchive(TopicJob):
     """Archives the messages of a topic as text, each once. A value that is not UTF-8 is archived as null."""
 
     def __init__(self, spark: SparkSession, target: str, topic: str):
@@ -56,7 +56,7 @@ class TopicArchive(StreamJob):
         return self.table.read()
 
 
-class TopicLoad(StreamJob):
+class TopicLoad(TopicJob):
     """Loads the JSON lines of a topic into a table of ``schema``, and the lines that fail into ``quarantine``.
 
     ``start_offsets`` says where each partition begins for this loader. Rows are only ever appended.
@@ -93,7 +93,7 @@ class TopicLoad(StreamJob):
         return self.table.read()
 
 
-class EventLoad(StreamJob):
+class EventLoad(TopicJob):
     """Merges the events of a log topic into a table by day that holds each event once, however often it comes."""
 
     def __init__(self, spark: SparkSession, target: str, topic: str):

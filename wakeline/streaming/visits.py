@@ -14,12 +14,12 @@ from wakeline.plans.staging import cached
 from wakeline.sinks.keyed_tables import DistinctTable, ResultTable
 from wakeline.sinks.table import Batch
 from wakeline.streaming.change_feeds import IDENTITY_LAYOUT, ChangeLedger
-from wakeline.streaming.job import Handler, StreamJob
+from wakeline.streaming.job import Handler, TopicJob
 
 PRODUCT_PAGE = "detail"
 
 
-class VisitSessions(StreamJob):
+class VisitSessions(TopicJob):
     """Groups each device's events into visits, which a pause of more than ``gap_ms`` ends.
 
     A batch reopens the stored visits that its events come near, and cuts that stretch of time anew. A late
@@ -80,7 +80,7 @@ def _time_spans(times: DataFrame) -> DataFrame:
     return aggregate(times, ["device_id"], "min(ts) AS from_ms", "max(ts) AS to_ms")
 
 
-class ViewToCart(StreamJob):
+class ViewToCart(TopicJob):
     """Credits each cart insert to the views of its product that its user had in the ``window_ms`` before.
 
     It reads two streams: the topic messages, and the change log. Either side may arrive first. Both are stored,
