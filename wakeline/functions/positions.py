@@ -1,20 +1,29 @@
 """Log order.
 
 Records arrive late and clocks disagree, so changes are ordered by where the database logged them. Every
-change carries ``seq``, a struct of ``(stage, file_no, pos, row_no, tie)`` that sorts in that order. ``stage``
-puts previously stored data before the snapshot, and the snapshot before the log. ``tie`` separates deliveries
-at one position by their arrival.
+change carries ``seq``, a struct of ``(stage, file_no, pos, row_no, origin, tie)`` that sorts in that order.
+``stage`` puts previously stored data before a snapshot from before the log, and that before the log. At one
+position, ``origin`` puts the tables of a snapshot in order of name and before logged changes. ``tie`` separates
+deliveries by their arrival, and snapshot rows by their key.
 """
 
 from typing import NamedTuple
 
+from wakeline.functions.quoting import literal
+
 LOG_STAGE = 0
+BEFORE_LOG_STAGE = -1
 STORED_STAGE = -(2**31)
 LEAST_TIE = -(2**63)
 
 POSITION_TYPE = "struct<file_no:bigint,pos:bigint,row_no:bigint>"
-SEQ_TYPE = "struct<stage:int,file_no:bigint,pos:bigint,row_no:bigint,tie:bigint>"
+SEQ_TYPE = "struct<stage:int,file_no:bigint,pos:bigint,row_no:bigint,origin:string,tie:bigint>"
 
+_IN_SNAPSHOT, _LOGGED = "0", "1"
+# Where the row with a ``seq`` came from, in words.
+ORIGIN = (
+    f"CASE WHEN seq.stage = {STORED_STAGE} THEN 'stored' WHEN seq.origin = '{_LOGGED}' THEN 'log' ELSE 'snapshot' END"
+)
 POSITION = "struct(seq.file_no, seq.pos, seq.row_no)"
 
 # 16 MiB of one log file: it holds few enough changes for a task, and a petabyte has few enough such segments.
@@ -36,6 +45,9 @@ class Position(NamedTuple):
 SNAPSHOT_POSITION = Position(0, 0, -1)
 
 
-def make_seq(stage: int, file_no: str | int, pos: str | int, row_no: str | int, tie: str | int) -> str:
-    """A ``seq`` value from numbers or expressions."""
-    return f"CAST(struct({stage}, {file_no}, {pos}, {row_no}, {tie}) AS {SEQ_TYPE})"
+def make_seq(
+    stage: int, file_no: str | int, pos: str | int, row_no: str | int, tie: str | int, snapshot_of: str | None = None
+) -> str:
+    """A ``seq`` value from numbers or expressions. ``snapshot_of`` names the table of a snapshot row."""
+    origin = literal(_LOGGED if snapshot_of is None else _IN_SNAPSHOT + snapshot_of)
+    return f"CAST(struct({stage}, {file_no}, {pos}, {row_no}, {origin}, {tie}) AS {SEQ_TYPE})"

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wakeline.operators.cells import DIMENSION_ROW, backfill_writes, cell_writes, changed_cells
+from wakeline.operators.cells import DIMENSION_ROW, backfill_writes, cell_writes
 from wakeline.operators.dimension_checks import stale_rows
 from wakeline.operators.history import daily_copies
 from wakeline.operators.routing import attach_route
@@ -18,11 +18,7 @@ from wakeline.sinks.table import Table, store
 
 def merge_backlog(dimensions: DimensionStore, changes: DataFrame, routes: DataFrame) -> DataFrame:
     """Upsert a backlog of changes in one commit, and return the cells that this inserted or altered."""
-    writes = materialize(cell_writes(attach_route(changes, routes)))
-    written_rows = writes.selectExpr(*DIMENSION_ROW)
-    before = dimensions.read(among=written_rows)
-    dimensions.write(writes)
-    return changed_cells(before, dimensions.read(among=written_rows))
+    return dimensions.revise(materialize(cell_writes(attach_route(changes, routes))))
 
 
 def backfill(dimensions: DimensionStore, changes: DataFrame, live_routes: DataFrame) -> None:

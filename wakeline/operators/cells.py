@@ -122,9 +122,9 @@ def fold_cells(writes: DataFrame) -> DataFrame:
     )
 
 
-def plain_cells(writes: DataFrame) -> DataFrame:
+def plain_cells(writes: DataFrame, *carried: str) -> DataFrame:
     """Folded cell writes as cells, without erasures and ``seq``."""
-    return writes.where("qualifier IS NOT NULL").selectExpr(*CELL, "cell_value")
+    return writes.where("qualifier IS NOT NULL").selectExpr(*CELL, "cell_value", *carried)
 
 
 def changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:

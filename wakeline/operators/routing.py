@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.images import IMAGE, row_key
-from wakeline.functions.positions import POSITION
+from wakeline.functions.positions import POSITION, Position
 from wakeline.functions.quoting import literal
 from wakeline.operators.envelopes import POSITION_COLUMNS, drop_deletes, row_changes, skim
 from wakeline.plans.reduce import aggregate, last_per_key
@@ -78,6 +78,14 @@ def config_entries(changes: DataFrame) -> DataFrame:
     )
 
 
+def config_at(config: DataFrame, changes: DataFrame, position: Position) -> DataFrame:
+    """The config as a job would load it at ``position``: the start-up config after the changes up to there."""
+    steps = config_steps(changes).where(f"source_table IS NOT NULL AND {POSITION} <= {position.sql()}")
+    history = settle_config(config).unionByName(steps, allowMissingColumns=True)
+    latest = last_per_key(history, ["source_table"], "struct(step_order)")
+    return latest.where("is_set IS NOT FALSE").select("source_table", *SINK_FIELDS)
+
+
 def live_routes(startup: DataFrame, changes: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The live route table: the ``startup`` routes, altered by each config change from its position on.
 

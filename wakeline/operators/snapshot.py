@@ -1,7 +1,7 @@
 """Existing source rows as snapshot-read changes, so that a table's past and its log are processed alike."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructType
 
 from wakeline.functions.codec import decode, encode_image, encode_struct
 from wakeline.functions.images import key_text
-from wakeline.functions.positions import SNAPSHOT_POSITION, make_seq
+from wakeline.functions.positions import BEFORE_LOG_STAGE, LOG_STAGE, SNAPSHOT_POSITION, Position, make_seq
 from wakeline.functions.quoting import literal
 
 DEFAULT_KEY = ("id",)
@@ -20,24 +20,37 @@ _KEEP_NULLS = "map('ignoreNullFields', 'false')"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Tables of one database as they stood before its log began.
+    """Tables of one database as they stood at a log ``position``, by default before the log began.
 
     ``tables`` may be any DataFrames, such as partitioned JDBC reads. ``keys`` names the primary key columns
-    of tables that are not keyed by ``id``.
+    of tables that are not keyed by ``id``. Take the position before reading the tables: the changes from there on
+    win over the snapshot, and it wins over all earlier ones.
     """
 
     database: str
     tables: Mapping[str, DataFrame]
     keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    position: Position = SNAPSHOT_POSITION
+
+    @property
+    def markers(self) -> list[str]:
+        """For each table, a name by which a job can remember that it has taken that part of the snapshot."""
+        return [f"{self.database}.{name} at {self.position.file_no}:{self.position.pos}" for name in self.tables]
+
+    def without(self, markers: Collection[str]) -> "Snapshot":
+        """The tables that are still to be taken."""
+        parts = zip(self.markers, self.tables.items(), strict=True)
+        return replace(self, tables=dict(table for marker, table in parts if marker not in markers))
 
     def changes(self, *columns: str) -> DataFrame:
         """Every row as an ``r`` change with the given columns of a parsed record, or with all of them.
 
-        The rows precede the whole log, by table name and key. They have no ``record_no``, and both times are 0.
+        The rows precede the changes at their position, by table name and key. They have no ``record_no``, and both
+        times are 0.
         """
         parts = []
-        for stage, name in enumerate(sorted(self.tables), start=-len(self.tables)):
-            available = self._expressions(name, stage)
+        for name in self.tables:
+            available = self._expressions(name)
             chosen = (f"{available[column]} AS {column}" for column in columns or available)
             parts.append(self.tables[name].selectExpr(*chosen))
         return reduce(DataFrame.unionByName, parts)
@@ -54,14 +67,17 @@ class Snapshot:
         """The given columns of the snapshot's changes and of logged ``changes`` together."""
         return self.changes(*columns).unionByName(changes.selectExpr(*columns))
 
-    def _expressions(self, name: str, stage: int) -> dict[str, str]:
+    def _expressions(self, name: str) -> dict[str, str]:
         schema = self.tables[name].schema
         key = StructType([schema[column] for column in self.keys.get(name, DEFAULT_KEY)])
         text = key_text(encode_image(key))
         database, table = literal(self.database), literal(name)
+        position = self.position._replace(row_no=SNAPSHOT_POSITION.row_no)
+        stage, file = (BEFORE_LOG_STAGE, "") if position == SNAPSHOT_POSITION else (LOG_STAGE, f".{position.file_no:d}")
+        tie = f"coalesce({decode(text, LongType())}, xxhash64({text}))"
         source = (
             f"named_struct('db', {database}, 'table', {table}, 'snapshot', 'true', "
-            "'file', '', 'pos', 0, 'row', 0, 'ts_ms', 0)"
+            f"'file', '{file}', 'pos', {position.pos:d}, 'row', 0, 'ts_ms', 0)"
         )
         envelope = (
             f"named_struct('before', {literal(None)}, 'after', {encode_struct(schema)}, "
@@ -79,10 +95,10 @@ class Snapshot:
             "db_name": database,
             "table_name": table,
             "key_text": text,
-            **{column: f"{value}L" for column, value in SNAPSHOT_POSITION._asdict().items()},
+            **{column: f"{value}L" for column, value in position._asdict().items()},
             "commit_ms": "0L",
             "capture_ms": "0L",
-            "seq": make_seq(stage, *SNAPSHOT_POSITION, f"coalesce({decode(text, LongType())}, xxhash64({text}))"),
+            "seq": make_seq(stage, *position, tie, snapshot_of=name),
             "before": "CAST(NULL AS MAP<STRING, STRING>)",
             "after": encode_image(schema),
         }

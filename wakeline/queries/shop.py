@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from wakeline.functions.positions import SNAPSHOT_POSITION, Position
 from wakeline.operators import routing
 from wakeline.operators.envelopes import SOURCE_ROW, distinct_changes, row_changes, table_changes
 from wakeline.operators.log_files import parse_cursors
@@ -44,8 +45,8 @@ class Shop(DataFolder):
         """The row changes of all tables with a start-up route, and few others."""
         return row_changes(routing.skim_routed(self.change_log(), self.startup_routes()))
 
-    def snapshot(self, *tables: str) -> Snapshot:
-        return Snapshot(DATABASE, self.tables(*tables or SNAPSHOT_TABLES))
+    def snapshot(self, *tables: str, position: Position = SNAPSHOT_POSITION) -> Snapshot:
+        return Snapshot(DATABASE, self.tables(*tables or SNAPSHOT_TABLES), position=position)
 
     def whole_history(self, tables: Sequence[str], fields: Sequence[str]) -> DataFrame:
         """The snapshot rows, where there are any, and the row changes of some tables."""
@@ -70,6 +71,6 @@ class Shop(DataFolder):
         return parse_cursors(self.table("log_cursors"))
 
 
-def run_to_end(job: StreamJob, *streams: DataFrame) -> DataFrame:
+def run_to_end(job: StreamJob, *streams: DataFrame, **options) -> DataFrame:
     """Run a streaming job from a new checkpoint until it has caught up."""
-    return job.run(*streams, checkpoint=scratch_folder(streams[0].sparkSession, "checkpoint"))
+    return job.run(*streams, checkpoint=scratch_folder(streams[0].sparkSession, "checkpoint"), **options)

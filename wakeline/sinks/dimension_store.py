@@ -4,12 +4,13 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions.positions import POSITION, POSITION_TYPE, SEQ_TYPE, STORED_STAGE, make_seq
+from wakeline.functions.images import key_block
+from wakeline.functions.positions import ORIGIN, POSITION, POSITION_TYPE, SEQ_TYPE, STORED_STAGE, make_seq
 from wakeline.functions.quoting import is_among
-from wakeline.operators.cells import CELL, fold_cells, plain_cells
+from wakeline.operators.cells import CELL, DIMENSION_ROW, changed_cells, fold_cells, plain_cells
 from wakeline.operators.lifecycle import table_states
 from wakeline.plans.joins import lookup, with_keys_not_in
-from wakeline.plans.staging import collect_small
+from wakeline.plans.staging import collect_small, materialize
 from wakeline.sinks.keyed_tables import KeyedTable
 from wakeline.sinks.table import Batch, Table
 from wakeline.sources import layouts
@@ -17,9 +18,13 @@ from wakeline.sources import layouts
 MAX_TARGETS = 100_000
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{key_block('row_key')} AS block")
+
+
 class _CellTable(KeyedTable):
     def fold(self, rows: DataFrame) -> DataFrame:
-        return fold_cells(rows)
+        return _in_blocks(fold_cells(rows))
 
 
 class DimensionStore:
@@ -27,11 +32,20 @@ class DimensionStore:
 
     Every cell keeps the log position that wrote it. A target that was dropped shows only the cells from its
     next creation on, so it does not matter whether the config log runs ahead of the changes or behind them.
+    Cells are sorted by blocks of row keys, so looking up some rows reads only their targets and blocks.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        layout = f"{layouts.CELLS}, seq {SEQ_TYPE}"
-        self._cells = _CellTable(spark, f"{path}/cells", layout, CELL, partition_by=["target_table"], gather=False)
+        layout = f"{layouts.CELLS}, seq {SEQ_TYPE}, block bigint"
+        self._cells = _CellTable(
+            spark,
+            f"{path}/cells",
+            layout,
+            [*CELL, "block"],
+            partition_by=["target_table"],
+            cluster_by=["block"],
+            gather=False,
+        )
         self._catalog = Table(
             spark, f"{path}/catalog", f"target_table string, dropped_at {POSITION_TYPE}, created_at {POSITION_TYPE}"
         )
@@ -39,24 +53,34 @@ class DimensionStore:
     def seed(self, cells: DataFrame) -> None:
         """Take over the cells of an earlier store, once. Every later write wins over them."""
         stamped = cells.selectExpr(*CELL, "cell_value", f"{make_seq(STORED_STAGE, 0, 0, 0, 0)} AS seq")
-        self._cells.append(stamped, Batch("seed"))
+        self.write(stamped, Batch("seed"))
 
     def write(self, cell_writes: DataFrame, batch: Batch | None = None) -> None:
-        """Upsert cell writes, at most one per cell, in a single commit."""
-        self._cells.append(cell_writes, batch)
+        """Upsert cell writes, at most one per cell, in a single commit. Those that a known drop undoes are left out."""
+        if not self._cells.has_taken(batch):
+            self._cells.append(_in_blocks(self._since(cell_writes, "dropped_at")), batch)
+
+    def revise(self, cell_writes: DataFrame) -> DataFrame:
+        """As :meth:`write`, for stored cell writes. Returns the cells that this inserted or altered."""
+        before = materialize(self._rows(among=cell_writes.selectExpr(*DIMENSION_ROW)))
+        self.write(cell_writes)
+        after = fold_cells(before.unionByName(cell_writes))
+        return changed_cells(*(plain_cells(self._since(cells, "created_at")) for cells in (before, after)))
 
     def rebuild(self, targets: Collection[str], cell_writes: DataFrame) -> None:
         """Replace all that ``targets`` hold by the given cell writes."""
-        self._cells.replace(cell_writes, only=targets)
+        self._cells.replace(_in_blocks(cell_writes), only=targets)
 
     def apply_actions(self, actions: DataFrame) -> None:
         """Create and drop targets, given every table action so far. Dropping an unknown target is no error."""
         known_drops = self._catalog.read().selectExpr("target_table", "dropped_at")
         self._catalog.replace(table_states(actions))
+        if not self._cells.has_files():
+            return
         drops = with_keys_not_in(self._catalog.read().where("dropped_at IS NOT NULL"), known_drops)
         targets = [row.target_table for row in collect_small(drops, MAX_TARGETS, "dropped targets")]
         if targets:
-            held = self._cells.read().where(is_among("target_table", targets))
+            held = self._rows().where(is_among("target_table", targets))
             self.rebuild(targets, self._since(held, "dropped_at"))
 
     def compact(self) -> None:
@@ -65,13 +89,21 @@ class DimensionStore:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The cells of all targets, or those that match ``among``. Filter on ``target_table`` for one table."""
-        return plain_cells(self._since(self._cells.read(among), "created_at"))
+        return plain_cells(self._since(self._rows(among), "created_at"))
+
+    def read_with_origins(self) -> DataFrame:
+        """All cells, each with the ``origin`` of its value: ``stored``, ``snapshot`` or ``log``."""
+        return plain_cells(self._since(self._rows(), "created_at"), f"{ORIGIN} AS origin")
 
     def targets(self) -> DataFrame:
         """The names of the tables that exist, whether or not they hold cells."""
         created = self._catalog.read().where("created_at IS NOT NULL")
         return created.select("target_table").union(self.read().select("target_table")).distinct()
 
+    def _rows(self, among: DataFrame | None = None) -> DataFrame:
+        has_keys = among is not None and "row_key" in among.columns
+        return self._cells.read(_in_blocks(among) if has_keys else among).drop("block")
+
     def _since(self, cells: DataFrame, bound: str) -> DataFrame:
         """Of targets that were ever dropped, keep only the cells written from the catalog's ``bound`` on."""
         if not self._catalog.has_files():

@@ -60,8 +60,10 @@ class ChangeStream(StreamJob):
         self.table = Table(spark, target, f"{layouts.CHANGE_RECORDS}, {IDENTITY_LAYOUT}")
 
     def load_snapshot(self, snapshot: Snapshot) -> None:
-        """Begin the table with a snapshot's rows as reads. Only the first call has effect."""
-        self._append(row_changes(snapshot.records()), Batch(f"snapshot {snapshot.database}"))
+        """Begin the table with a snapshot's rows as reads. Each source table's are added once."""
+        taken = self.table.properties.get("snapshots", [])
+        if (new := snapshot.without(taken)).tables:
+            self._append(row_changes(new.records()), snapshots=taken + new.markers)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         changes = row_changes(rows)
@@ -70,9 +72,9 @@ class ChangeStream(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _append(self, changes: DataFrame, batch: Batch) -> None:
+    def _append(self, changes: DataFrame, batch: Batch | None = None, **properties) -> None:
         chosen = filter_tables(changes, self.databases, self.tables)
-        self.table.append(chosen.selectExpr(*RECORD, *CHANGE_IDENTITY), batch)
+        self.table.append(chosen.selectExpr(*RECORD, *CHANGE_IDENTITY), batch, **properties)
 
 
 class _DeliveryCounts(KeyedTable):

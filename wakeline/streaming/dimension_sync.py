@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions.images import IMAGE
-from wakeline.functions.positions import POSITION_TYPE
+from wakeline.functions.positions import POSITION_TYPE, Position
 from wakeline.functions.quoting import is_among
 from wakeline.operators.cells import FOLLOW_CONFIG, WRITE_EVERYTHING, CellPolicy, cell_writes
 from wakeline.operators.envelopes import IS_ROW_CHANGE, is_captured, parse_records
@@ -17,7 +18,7 @@ from wakeline.plans.staging import cached, collect_small, concurrently
 from wakeline.sinks.dimension_store import MAX_TARGETS, DimensionStore
 from wakeline.sinks.keyed_tables import weigh
 from wakeline.sinks.set_aside import SetAside, set_aside_unless
-from wakeline.sinks.table import Batch, Table
+from wakeline.sinks.table import Batch, Table, folder_label
 from wakeline.streaming.config import ConfigLog
 from wakeline.streaming.job import Handler, StreamJob
 
@@ -27,7 +28,8 @@ class DimensionSync(StreamJob):
 
     It reads two streams: the config log, and the change log. The config log creates and drops targets but
     reroutes nothing; a new route takes a restart. ``databases`` and ``tables`` are lists of regular expressions
-    that choose the changes.
+    that choose the changes. With ``restarted_at``, the config holds from that position on, and late changes from
+    before it still take the routes of the earlier runs.
     """
 
     def __init__(
@@ -38,6 +40,7 @@ class DimensionSync(StreamJob):
         tables: Sequence[str] = (),
         namespace: str = DEFAULT_NAMESPACE,
         policy: CellPolicy = WRITE_EVERYTHING,
+        restarted_at: Position | None = None,
     ):
         self.spark = config.sparkSession
         self.namespace = namespace
@@ -47,14 +50,17 @@ class DimensionSync(StreamJob):
         self.routes = Table(self.spark, f"{target}/routes")
         self._config_log = ConfigLog(self.spark, f"{target}/config_log")
         self._is_captured = is_captured(databases, tables)
-        self._load_routes(startup_routes(config, namespace))
+        self._load_routes(_valid_from(startup_routes(config, namespace), restarted_at), restarted_at)
 
     def handlers(self) -> list[Handler]:
         return [self.apply_config, self.apply]
 
     def load_snapshot(self, snapshot: Snapshot) -> None:
-        """Write the rows that the source tables held before the log began. Only the first call has effect."""
-        self._write(snapshot.changes(), Batch(f"snapshot {snapshot.database}"))
+        """Write the rows that the source tables held at the snapshot's position. Each table is taken once."""
+        taken = self.routes.properties.get("snapshots", [])
+        if (new := snapshot.without(taken)).tables:
+            self._write(new.changes(), Batch(f"snapshot of {', '.join(sorted(new.markers))}"))
+            self.routes.set_properties(snapshots=taken + new.markers)
 
     def apply_config(self, rows: DataFrame, batch: Batch) -> None:
         """Process one batch of the config log."""
@@ -67,8 +73,11 @@ class DimensionSync(StreamJob):
     def read(self) -> DataFrame:
         return self.store.read()
 
-    def _load_routes(self, startup: DataFrame) -> None:
-        self.routes.replace(startup)
+    def _load_routes(self, routes: DataFrame, since: Position | None) -> None:
+        if since is not None and self.routes.has_files():
+            earlier = self.routes.read().where(f"valid_from IS NULL OR valid_from < {since.sql()}")
+            routes = routes.unionByName(earlier.withColumn("valid_to", F.least("valid_to", F.expr(since.sql()))))
+        self.routes.replace(routes)
 
     def _follow_config(self, config_changes: DataFrame) -> None:
         self.store.apply_actions(table_actions(config_changes, self.namespace))
@@ -105,7 +114,7 @@ class LiveDimensionSync(DimensionSync):
     """The dimension sync with routes that change while it runs: each change takes the route at its position.
 
     A config change may arrive after changes that it should have governed. The job therefore keeps a journal of
-    the parsed changes, from which it rebuilds the targets that such changes went to or should have gone to.
+    the parsed changes by table, from which it rebuilds the targets that such changes went to or should have gone to.
     The start-up config counts on the first start only; from then on the config log tells the whole story.
     """
 
@@ -119,16 +128,10 @@ class LiveDimensionSync(DimensionSync):
         policy: CellPolicy = FOLLOW_CONFIG,
     ):
         super().__init__(config, target, databases, tables, namespace, policy)
-        self._journal = Table(self.spark, f"{target}/journal")
-
-    def _load_routes(self, startup: DataFrame) -> None:
-        open_ended = startup.selectExpr(
-            "*",
-            f"CAST(NULL AS {POSITION_TYPE}) AS valid_from",
-            f"CAST(NULL AS {POSITION_TYPE}) AS valid_to",
-            "CAST(NULL AS STRING) AS set_by",
-        )
-        self.routes.replace(open_ended, Batch("start-up"))
+        self._journal = Table(self.spark, f"{target}/journal", partition_by=["source"])
+
+    def _load_routes(self, routes: DataFrame, since: Position | None) -> None:
+        self.routes.replace(routes, Batch("start-up"))
 
     def _follow_config(self, config_changes: DataFrame) -> None:
         old = self.routes.read()
@@ -153,16 +156,28 @@ class LiveDimensionSync(DimensionSync):
         )
         targets = [row.target_table for row in collect_small(affected, MAX_TARGETS, "rerouted targets")]
         if targets:
-            routed = attach_route(self._journal.read(), new.where(is_among("route.target_table", targets)))
-            self.store.rebuild(targets, cell_writes(routed, self.policy))
+            routes = new.where(is_among("route.target_table", targets))
+            history = self._journal.read(among=routes.selectExpr(f"{folder_label('source_table')} AS source"))
+            self.store.rebuild(targets, cell_writes(attach_route(history, routes), self.policy))
 
     def _write(self, parsed: DataFrame, batch: Batch) -> None:
         with cached(self._route(parsed)) as records:
             # The journal commits first: a rebuild after a failure must find every change that the store took.
-            self._journal.append(records.where("is_change").drop("is_change", "route", "set_aside"), batch)
+            changes = records.where("is_change").drop("is_change", "route", "set_aside")
+            self._journal.append(changes.selectExpr("*", f"{folder_label('table_name')} AS source"), batch)
             self._upsert(records, batch)
 
 
+def _valid_from(routes: DataFrame, since: Position | None) -> DataFrame:
+    """A live route table in which the routes hold from a position on, or always."""
+    return routes.selectExpr(
+        "*",
+        f"CAST({since.sql() if since else 'NULL'} AS {POSITION_TYPE}) AS valid_from",
+        f"CAST(NULL AS {POSITION_TYPE}) AS valid_to",
+        "CAST(NULL AS STRING) AS set_by",
+    )
+
+
 def _first_difference(old: DataFrame, new: DataFrame) -> int | None:
     """The first log file in which a route starts or ends in one live route table but not in the other."""
     bounds = "inline(array(struct(1 AS step, valid_from AS position), struct(-1 AS step, valid_to AS position)))"
