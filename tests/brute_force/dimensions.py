@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from dataclasses import replace
 
 from tests.brute_force.changes import components
 from tests.brute_force.data import (
@@ -131,6 +132,36 @@ def dim_sync_job(data):
     return _rows(cells)
 
 
+def dim_resnapshot_job(data):
+    restart, reopenings = (1_000_700, 0, -1), _reopenings(data)
+    reloaded = _live_entries(data, [it for it in data.config_changes if it.position <= restart])
+    later = [replace(it, position=restart) for it in data.snapshot]
+    later += [it for it in data.changes if it.position >= restart]
+    writes = _routed(data, [it for it in data.changes if it.position < restart])
+    writes += [(it, reloaded[it.table][0]) for it in later if it.table in reloaded and it.op != "d"]
+    cells = {cell: (value, "stored") for cell, value in _stored(data).items() if cell[0] not in reopenings}
+    for change, route in writes:
+        if _is_synced(change) and _survives(change, _target(route), reopenings):
+            origin = "snapshot" if change.number is None else "log"
+            cells |= {cell: (value, origin) for cell, value in _all_cells(change, route).items()}
+    return [(*cell, *content) for cell, content in cells.items()]
+
+
+def wide_products(data):
+    states = {(it.table, it.key): it.after for it in alive(data.snapshot + data.changes) if it.db == "shop"}
+    for (table, key), product in states.items():
+        if table == "sku_info":
+            keys = product.get("brand_id"), product.get("category_id")
+            brand, category = states.get(("brand", keys[0]), {}), states.get(("category", keys[1]), {})
+            parent = states.get(("category", category.get("parent_id")), {})
+            joined = brand.get("brand_name"), category.get("name"), category.get("parent_id"), parent.get("name")
+            yield key, product.get("sku_name"), money(product.get("price")), *keys, *joined
+
+
+def product_wide_job(data):
+    return [(*row[:4], row[5], row[4], row[6], row[8]) for row in wide_products(data)]
+
+
 def dim_sync_live_job(data):
     reopenings, rows = _reopenings(data), {}
     for change, route in _with_live_route(data, data.snapshot + data.changes):

@@ -7,12 +7,14 @@ import pytest
 
 from tests.brute_force import dimensions as expected
 from tests.brute_force.data import DAY
-from tests.helpers import assert_same_rows, change, failing_commits, frame, records, rows_of, schema_change
+from tests.helpers import assert_same_rows, change, failing_commits, frame, plan_of, records, rows_of, schema_change
+from wakeline.functions.positions import Position
 from wakeline.jobs import dimensions
 from wakeline.operators.envelopes import row_changes
 from wakeline.operators.lifecycle import table_actions
 from wakeline.operators.routing import config_changes
 from wakeline.operators.snapshot import Snapshot
+from wakeline.queries import dimensions as queries
 from wakeline.queries.shop import Shop, columns
 from wakeline.sinks.dimension_store import DimensionStore
 from wakeline.sinks.table import Batch, Table
@@ -26,9 +28,9 @@ MOVED = ROUTE | {"sink_table": "goods"}
 class Sync:
     """A sync job that is fed by hand."""
 
-    def __init__(self, spark, folder, job_class, routes=(ROUTE,)):
+    def __init__(self, spark, folder, job_class, routes=(ROUTE,), **options):
         config = frame(spark, [tuple(route.values()) for route in routes], layouts.ROUTE_CONFIG)
-        self.spark, self.job, self.batches = spark, job_class(config, str(folder), namespace="ns"), 0
+        self.spark, self.job, self.batches = spark, job_class(config, str(folder), namespace="ns", **options), 0
 
     def feed(self, changes=(), config=()):
         for handler, log in ((self.job.apply_config, config), (self.job.apply, changes)):
@@ -66,6 +68,51 @@ def test_the_snapshot_is_loaded_once_and_loses_to_the_log(spark, tmp_path):
     assert sync.cells() == {("ns:items", "1", "a"): "logged", ("ns:items", "2", "a"): "first"}
 
 
+def test_a_table_added_at_a_restart_is_snapshotted_once_and_ranks_by_its_name(spark, tmp_path):
+    def snapshot(value, **keys):
+        tables = {
+            name: frame(spark, [(key, f"{name} {value}") for key in its], "id int, a string")
+            for name, its in keys.items()
+        }
+        return Snapshot("shop", tables)
+
+    routes = [ROUTE, ROUTE | {"source_table": "article"}]
+    for taken in (snapshot(1, item=[1]), snapshot(2, item=[1], article=[1, 2]), snapshot(3, item=[1], article=[2, 3])):
+        sync = Sync(spark, tmp_path, DimensionSync, routes)
+        sync.job.load_snapshot(taken)
+    assert sync.cells() == {("ns:items", "1", "a"): "item 1", ("ns:items", "2", "a"): "article 2"}
+
+
+def test_a_snapshot_at_a_restart_fills_a_recreated_target_and_beats_only_earlier_changes(spark, tmp_path):
+    restart, tags = Position(1, 20, -1), ROUTE | {"source_table": "tag", "sink_table": "tags"}
+    first = Sync(spark, tmp_path, DimensionSync, [ROUTE, tags])
+    first.job.load_snapshot(Snapshot("shop", {"item": frame(spark, [(9, "dropped")], "id int, a string")}))
+    sync = Sync(spark, tmp_path, DimensionSync, [ROUTE, tags | {"sink_table": "labels"}], restarted_at=restart)
+    items = frame(spark, [(1, "snapshot"), (2, "snapshot")], "id int, a string")
+    sync.job.load_snapshot(Snapshot("shop", {"item": items}, position=restart))
+    log = [change("u", pos, {"id": pos - 18, "a": "log"}, table=table) for pos in (19, 20) for table in ("item", "tag")]
+    sync.feed(log, config=[change("u", 10, ROUTE, before=ROUTE)])
+    logged = {(target, key, "a"): "log" for target, key in [("ns:items", "2"), ("ns:tags", "1"), ("ns:labels", "2")]}
+    assert sync.cells() == logged | {("ns:items", "1", "a"): "snapshot"}
+
+
+def test_looking_up_rows_reads_only_their_target_and_key_block(spark, tmp_path, sql_settings):
+    sql_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    store = DimensionStore(spark, str(tmp_path))
+    cells = [(target, str(key), "info", "a", "x") for target in ("dw:a", "dw:b") for key in (1, 2**17)]
+    store.seed(frame(spark, cells, layouts.CELLS))
+    found = store.read(among=frame(spark, [cells[3][:2]], "target_table string, row_key string"))
+    plan = plan_of(found)
+    assert "EqualTo(block,2)" in plan and "= dw:b)" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert_same_rows(found, cells[3:])
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", ["dim_resnapshot_job", "product_wide_job"])
+def test_restart_and_wide_table_on_realistic_tables(spark, sample, name):
+    assert_same_rows(getattr(queries, name)(spark, sample.folder), getattr(expected, name)(sample))
+
+
 def test_a_late_older_change_never_brings_back_an_erased_row(spark, tmp_path):
     sync = Sync(spark, tmp_path, LiveDimensionSync)
     erasures = [change("d", 10, before={"id": 1}), change("u", 11, {"id": 3, "a": "rekeyed"}, before={"id": 2})]

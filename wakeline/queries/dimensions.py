@@ -1,13 +1,18 @@
 """The shop's routing config and dimension tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.images import image_text
+from wakeline.functions.positions import Position
 from wakeline.jobs import dimensions
 from wakeline.operators import cells, dimension_checks, history, lifecycle, routing, volume
 from wakeline.operators.envelopes import SOURCE_ROW, SOURCE_TABLE, parse_records, row_changes, skim
+from wakeline.operators.snapshot import Snapshot
 from wakeline.plans.staging import materialize, scratch_folder
 from wakeline.queries.shop import (
+    DATABASE,
     PRODUCT_DIMENSION,
     PRODUCTS,
     SYNCED_DATABASES,
@@ -21,6 +26,7 @@ from wakeline.sinks.dimension_store import DimensionStore
 from wakeline.sinks.table import store
 from wakeline.streaming.config import ConfigState
 from wakeline.streaming.dimension_sync import DimensionSync, LiveDimensionSync
+from wakeline.streaming.wide_table import Join, WideTable
 
 PRODUCT_COLUMNS = (
     "sku_name string, price decimal(16,2), stock int, brand_id bigint, category_id bigint, is_sale int, "
@@ -28,26 +34,56 @@ PRODUCT_COLUMNS = (
 )
 TRACKED_PRODUCT_COLUMNS = "sku_name string, price decimal(16,2), brand_id bigint, category_id bigint, is_sale int"
 DAILY_USER_COLUMNS = "login_name string, nick_name string, user_level int, balance decimal(16,2)"
+RESTART_POSITION = Position(1_000_700, 0, -1)
+
+WIDE_PRODUCT_COLUMNS = "sku_name string, price decimal(16,2)"
+PRODUCT_KEYS = {"brand_key": "brand_id", "category_key": "category_id"}
+PRODUCT_JOINS = (
+    Join("brand", "brand_key", {"brand_name": "brand_name"}),
+    Join("category", "category_key", {"category_name": "name", "parent_key": "parent_id"}),
+    Join("category", "parent_key", {"parent_name": "name"}),
+)
 
 
 def dim_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension store after a snapshot and the whole change stream, routed by the start-up config."""
     shop = Shop(spark, data_dir)
     job = DimensionSync(shop.table("route_config"), scratch_folder(spark, "dimensions"), SYNCED_DATABASES)
-    job.store.seed(shop.table("dim_store"))
-    return _sync(job, shop)
+    return _sync(job, shop, shop.snapshot(), lambda: job.store.seed(shop.table("dim_store")))
 
 
 def dim_sync_live_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new dimension store after a sync with changing routes, configured columns and applied deletes."""
     shop = Shop(spark, data_dir)
     job = LiveDimensionSync(shop.table("route_config"), scratch_folder(spark, "dimensions"), SYNCED_DATABASES)
-    return _sync(job, shop)
+    return _sync(job, shop, shop.snapshot())
+
+
+def _sync(job: DimensionSync, shop: Shop, snapshot: Snapshot, *other_loads: Callable[[], None]) -> DataFrame:
+    """The config log comes first, so nothing is written to a target that it drops. All else can go in any order."""
+    loads = [lambda: job.load_snapshot(snapshot), *other_loads]
+    return run_to_end(job, shop.stream("route_changes"), shop.stream("change_log"), alongside=loads)
 
 
-def _sync(job: DimensionSync, shop: Shop) -> DataFrame:
-    job.load_snapshot(shop.snapshot())
-    return run_to_end(job, shop.stream("route_changes"), shop.stream("change_log"))
+def dim_resnapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension store, with each cell's origin, after a restart that reloads the routes and takes a snapshot."""
+    shop, target = Shop(spark, data_dir), scratch_folder(spark, "dimensions")
+    config = shop.table("route_config")
+    DimensionSync(config, target, SYNCED_DATABASES).store.seed(shop.table("dim_store"))
+    reloaded = routing.config_at(config, shop.config_changes(), RESTART_POSITION)
+    restarted = DimensionSync(reloaded, target, SYNCED_DATABASES, restarted_at=RESTART_POSITION)
+    _sync(restarted, shop, shop.snapshot(position=RESTART_POSITION))
+    return restarted.store.read_with_origins()
+
+
+def product_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product with the names of its brand, its category and that category's parent, after the change stream."""
+    shop, target = Shop(spark, data_dir), scratch_folder(spark, "wide-products")
+    job = WideTable(spark, target, DATABASE, PRODUCTS, columns(WIDE_PRODUCT_COLUMNS), PRODUCT_KEYS, PRODUCT_JOINS)
+    job.load_snapshot(shop.table(PRODUCTS))
+    return run_to_end(job, shop.stream("change_log")).select(
+        "key_text", "sku_name", "price", "brand_key", "brand_name", "category_key", "category_name", "parent_name"
+    )
 
 
 def config_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
