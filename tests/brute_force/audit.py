@@ -37,6 +37,18 @@ def audit_log_job(data):
     return _upserted(data, [it for it in _audited(data) if it.db == "shop"])
 
 
+def audit_trail_job(data):
+    last = {it.identity: it for it in _audited(data) if it.db == "shop" and it.position > (1_000_300, 0, 0)}
+    for change in last.values():
+        audit_id, op, *details = _audit_row(change)
+        yield change.table, change.key, *change.position, op, audit_id, *details, day_of(change.capture)
+
+
+def audited_changes(data):
+    """The rows of the audit trail as its table holds them."""
+    return [(row[6], row[5], *row[7:], "shop", *row[:5]) for row in audit_trail_job(data)]
+
+
 def audit_upsert(data):
     return _upserted(data, _audited(data))
 

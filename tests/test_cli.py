@@ -3,7 +3,7 @@
 import pytest
 
 from tests.brute_force import audit, carts, changes, dimensions, logs, monitoring
-from tests.helpers import assert_same_rows, frame, write_log_file
+from tests.helpers import assert_same_rows, change, frame, records, write_log_file
 from wakeline.cli import main
 from wakeline.queries.shop import SNAPSHOT_TABLES, WINDOW_COLUMNS
 from wakeline.sinks.dimension_store import DimensionStore
@@ -44,6 +44,22 @@ def test_audit_log_and_expiry(spark, sample, tmp_path, run):
     assert_same_rows(job.read(), audit.retained([row[:7] for row in rows]))
 
 
+def test_audit_log_from_where_the_log_ended_at_its_first_start(spark, tmp_path, run):
+    for number, positions in enumerate([(1, 5), (3, 6, 7)]):
+        log = records(spark, [change("u", pos, {"id": 1}) for pos in positions], first_number=10 * number)
+        log.write.mode("append").parquet(f"{tmp_path}/log")
+        run("audit-log --changes ~log --from-end --audit-key change --target ~target --checkpoint ~progress")
+    assert_same_rows(AuditLog(spark, f"{tmp_path}/target", key="change").read().select("pos"), [(6,), (7,)])
+
+
+def test_backfill(spark, sample, tmp_path, run):
+    snapshots = " ".join(f"--snapshot shop {name} @{name}" for name in SNAPSHOT_TABLES)
+    run(
+        f"backfill --changes @change_log --config @route_config --config-changes @route_changes {snapshots} --target ~t"
+    )
+    assert_same_rows(DimensionStore(spark, f"{tmp_path}/t").read(), dimensions.dim_route_backfill(sample))
+
+
 def test_topic_load_and_archive(spark, sample, tmp_path, run):
     source = "--topics @topic_messages --topic"
     run(

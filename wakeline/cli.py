@@ -12,22 +12,27 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wakeline.addresses import Addresses
-from wakeline.functions.positions import Position
+from wakeline.functions.positions import SNAPSHOT_POSITION, Position
 from wakeline.functions.text import exactly
 from wakeline.functions.times import epoch_ms
+from wakeline.jobs import dimensions
 from wakeline.jobs.change_publish import TOPIC_PREFIX, publish_changes
 from wakeline.jobs.logs import LogPublisher, logs_to_warehouse, split_log_tables
 from wakeline.operators.cells import FOLLOW_CONFIG, WRITE_EVERYTHING
+from wakeline.operators.envelopes import SOURCE_ROW, filter_tables, log_end, row_changes
 from wakeline.operators.messages import end_offsets
-from wakeline.operators.routing import DEFAULT_NAMESPACE, startup_routes
+from wakeline.operators.routing import DEFAULT_NAMESPACE, config_changes, live_routes, startup_routes
 from wakeline.operators.snapshot import Snapshot
 from wakeline.queries.catalog import all_queries
+from wakeline.sinks.audit_table import AuditKey
+from wakeline.sinks.dimension_store import DimensionStore
 from wakeline.sinks.table import Batch, Table
 from wakeline.sources.log_folder import LogFolder
 from wakeline.streaming.audit_log import AuditLog
@@ -40,7 +45,8 @@ from wakeline.streaming.topics import TopicArchive, TopicLoad
 
 def dim_sync(inputs: Addresses, args: Namespace) -> None:
     """Snapshot a database and follow its changes into dimension tables."""
-    job_class, policy = (LiveDimensionSync, FOLLOW_CONFIG) if args.live else (DimensionSync, WRITE_EVERYTHING)
+    restartable = partial(DimensionSync, restarted_at=args.at and _snapshot_position(args))
+    job_class, policy = (LiveDimensionSync, FOLLOW_CONFIG) if args.live else (restartable, WRITE_EVERYTHING)
     choices = {name: getattr(args, name) for name in ("select_columns", "apply_deletes")}
     policy = replace(policy, **{name: choice for name, choice in choices.items() if choice is not None})
     job = job_class(inputs.table(args.config), args.target, args.databases, args.tables, args.namespace, policy)
@@ -51,9 +57,27 @@ def dim_sync(inputs: Addresses, args: Namespace) -> None:
     _follow(job, args, inputs.change_records(args.config_changes), inputs.change_records(args.changes))
 
 
+def backfill(inputs: Addresses, args: Namespace) -> None:
+    """Fill newly routed and recreated dimension tables with the rows from before their route."""
+    needed = [*SOURCE_ROW, "op", "seq", "after"]
+    changes = row_changes(inputs.change_records(args.changes, streaming=False))
+    for snapshot in _snapshots(inputs, args):
+        changes = snapshot.followed_by(changes, *needed)
+    config_log = config_changes(inputs.change_records(args.config_changes, streaming=False))
+    routes = live_routes(startup_routes(inputs.table(args.config), args.namespace), config_log, args.namespace)
+    chosen = filter_tables(changes, args.databases, args.tables)
+    dimensions.backfill(DimensionStore(inputs.spark, args.target), chosen, routes)
+
+
 def audit_log(inputs: Addresses, args: Namespace) -> None:
     """Record every change in an audit table."""
-    job = AuditLog(inputs.spark, args.target, args.databases, args.tables)
+
+    def start() -> Position | None:
+        if args.after:
+            return Position(*args.after)
+        return log_end(inputs.change_records(args.changes, streaming=False)) if args.from_end else None
+
+    job = AuditLog(inputs.spark, args.target, args.databases, args.tables, args.audit_key, start)
     if args.seed:
         job.table.seed(inputs.table(args.seed))
     _follow(job, args, inputs.change_records(args.changes))
@@ -61,7 +85,7 @@ def audit_log(inputs: Addresses, args: Namespace) -> None:
 
 def audit_expire(inputs: Addresses, args: Namespace) -> None:
     """Expire old rows of an audit table, keeping the newest entry of every audited row."""
-    AuditLog(inputs.spark, args.target).table.expire(epoch_ms(args.before))
+    AuditLog(inputs.spark, args.target, key=args.audit_key).table.expire(epoch_ms(args.before))
 
 
 def change_stream(inputs: Addresses, args: Namespace) -> None:
@@ -151,7 +175,11 @@ def _snapshots(inputs: Addresses, args: Namespace) -> list[Snapshot]:
     for database, name, address in args.snapshot:
         tables[database][name] = inputs.table(address)
     keys = {name: key.split(",") for name, key in args.primary_key}
-    return [Snapshot(database, its_tables, keys) for database, its_tables in tables.items()]
+    return [Snapshot(database, its_tables, keys, _snapshot_position(args)) for database, its_tables in tables.items()]
+
+
+def _snapshot_position(args: Namespace) -> Position:
+    return Position(*args.at, SNAPSHOT_POSITION.row_no) if args.at else SNAPSHOT_POSITION
 
 
 def _offsets(inputs: Addresses, args: Namespace) -> DataFrame | None:
@@ -178,6 +206,7 @@ _OPTIONS = {
     "databases": dict(metavar="REGEX", nargs="*", default=[], help="the databases to take (default: all)"),
     "tables": dict(metavar="REGEX", nargs="*", default=[], help="the database.table names to take (default: all)"),
     "snapshot": dict(metavar=("DATABASE", "NAME", "TABLE"), nargs=3, action="append", default=[], help="load once"),
+    "at": dict(metavar=("FILE", "POS"), nargs=2, type=int, help="the log position of the snapshots and the config"),
     "primary-key": dict(metavar=("NAME", "COLUMNS"), nargs=2, action="append", default=[], help="if it is not id"),
     "source": dict(metavar=("DATABASE", "NAME", "TABLE"), nargs=3, required=True, help="the table to replicate"),
     "key": dict(metavar="COLUMNS", default="id", help="its primary key (default: %(default)s)"),
@@ -187,6 +216,8 @@ _OPTIONS = {
     "apply-deletes": dict(action=_SWITCH, help="erase deleted and rekeyed rows"),
     "seed": dict(metavar="TABLE", help="the cells, audit rows or cursors of an earlier system, taken over once"),
     "after": dict(metavar=("FILE", "POS", "ROW"), nargs=3, type=int, help="the log position to start after"),
+    "from-end": dict(action="store_true", help="without --after, start where the log ends at the first run"),
+    "audit-key": dict(type=AuditKey, choices=AuditKey, default=AuditKey.ID, help="the rows' key (default: id)"),
     "before": dict(metavar="TIME", type=datetime.fromisoformat, required=True, help="the cutoff, in UTC by default"),
     "logs": dict(metavar="PATH", required=True, help="the folder of log files"),
     "cursors": dict(metavar="PATH", required=True, help="where the files' cursors are kept"),
@@ -203,11 +234,12 @@ _OPTIONS = {
 }
 _STREAM = "target checkpoint interval"
 _COMMANDS: dict[Callable[[Addresses, Namespace], None], str] = {
-    dim_sync: "changes config config-changes databases tables snapshot primary-key namespace live select-columns "
+    dim_sync: "changes config config-changes databases tables snapshot at primary-key namespace live select-columns "
     f"apply-deletes seed {_STREAM}",
-    audit_log: f"changes databases tables seed {_STREAM}",
-    audit_expire: "target before",
-    change_stream: f"changes databases tables snapshot primary-key after {_STREAM}",
+    backfill: "changes config config-changes databases tables snapshot at primary-key namespace target",
+    audit_log: f"changes databases tables audit-key after from-end seed {_STREAM}",
+    audit_expire: "target audit-key before",
+    change_stream: f"changes databases tables snapshot at primary-key after {_STREAM}",
     change_dedup: f"changes {_STREAM}",
     change_rates: f"changes {_STREAM}",
     table_silences: f"changes {_STREAM}",

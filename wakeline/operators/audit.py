@@ -104,7 +104,9 @@ def mark_expired(rows: DataFrame, cutoff_ms: int) -> DataFrame:
         ["db_name", "t_name", r"regexp_replace(id, r'_[^_]*\z', '') AS audited_key"],
         "max(struct(_time, id)) AS entry",
     )
-    spared = newest.where(f"entry._time < {cutoff_ms:d}").selectExpr("entry.id", "true AS _is_newest")
-    return lookup(timed, spared, ["id"]).selectExpr(
+    spared = newest.where(f"entry._time < {cutoff_ms:d}").selectExpr(
+        "db_name", "t_name", "entry.id", "true AS _is_newest"
+    )
+    return lookup(timed, spared, ["db_name", "t_name", "id"]).selectExpr(
         "* EXCEPT (_time, _is_newest)", f"(_time < {cutoff_ms:d}) IS TRUE AND _is_newest IS NULL AS is_expired"
     )

@@ -149,6 +149,12 @@ def after_position(changes: DataFrame, start: Position) -> DataFrame:
     return changes.where(f"{POSITION} > {start.sql()}")
 
 
+def log_end(records: DataFrame) -> Position | None:
+    """The position of the last row change that was logged so far, if any was."""
+    last = row_changes(records).selectExpr(f"max({POSITION})").first()[0]
+    return last and Position(*last)
+
+
 def drop_deletes(changes: DataFrame) -> DataFrame:
     """Keep the changes that leave a row behind."""
     return changes.where("op != 'd'")

@@ -4,16 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.positions import Position
 from wakeline.functions.times import epoch_ms
 from wakeline.jobs.landing import export_flat_changes
 from wakeline.operators import audit
-from wakeline.operators.envelopes import row_changes, skim
+from wakeline.operators.envelopes import POSITION_COLUMNS, row_changes, skim
 from wakeline.plans.staging import scratch_folder
 from wakeline.queries.shop import DATABASE, Shop, run_to_end
-from wakeline.sinks.audit_table import AuditTable
+from wakeline.sinks.audit_table import AuditKey, AuditTable
 from wakeline.streaming.audit_log import AuditLog
 
 RETENTION_CUTOFF = datetime(2025, 2, 28)
+TRAIL_START = Position(1_000_300)
 
 
 def audit_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,14 @@ def audit_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_end(job, shop.stream("change_log"))
 
 
+def audit_trail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new audit table with every change of the shop after a start position, each exactly once."""
+    job = AuditLog(spark, scratch_folder(spark, "audit"), [DATABASE], key=AuditKey.CHANGE, start=TRAIL_START)
+    details = "id", "db_name", "log_before", "log_after", "t_name", "ts", "audit_day"
+    trail = run_to_end(job, Shop(spark, data_dir).stream("change_log"))
+    return trail.select("table_name", "key_text", *POSITION_COLUMNS, "op", *details)
+
+
 def cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every keyed change record as a flat message, also written out as JSON lines."""
     flat = export_flat_changes(Shop(spark, data_dir).change_log(), scratch_folder(spark, "flat"))
@@ -54,9 +64,10 @@ def audit_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit table after its rows from before the cutoff have expired."""
+    """The audit table after its rows from before the cutoff have expired and their files are gone."""
     table = _seeded_table(Shop(spark, data_dir))
     table.expire(epoch_ms(RETENTION_CUTOFF))
+    table.vacuum()
     return table.read()
 
 

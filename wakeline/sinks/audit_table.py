@@ -2,12 +2,14 @@
 
 from collections.abc import Collection
 from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.positions import SEQ_TYPE, STORED_STAGE, make_seq
 from wakeline.functions.times import MAX_DAYS, date_array, text_time, utc_day
 from wakeline.operators.audit import AUDIT_COLUMNS, AUDIT_DAY, mark_expired
+from wakeline.operators.envelopes import POSITION_COLUMNS
 from wakeline.plans.staging import collect_small
 from wakeline.sinks.keyed_tables import LatestTable
 from wakeline.sinks.table import Batch
@@ -18,40 +20,65 @@ from wakeline.sources import layouts
 _ID_TIME = text_time("substring_index(id, '_', -1)")
 _PARTITION = f"coalesce({utc_day(_ID_TIME)}, {AUDIT_DAY}) AS day"
 
+# Besides its op, what tells a change from all others.
+CHANGE_COLUMNS = ["source_db", "table_name", "key_text", *POSITION_COLUMNS]
+_CHANGE_LAYOUT = "source_db string, table_name string, key_text string, file_no bigint, pos bigint, row_no bigint"
+
+
+class AuditKey(StrEnum):
+    """What audit rows are unique by. Different changes can share an ``id``, and deliveries of one differ in it."""
+
+    ID = "id"
+    CHANGE = "change"
+
 
 class AuditTable:
-    """Audit rows, unique by ``id`` and partitioned by day."""
+    """Audit rows, unique by ``key`` and partitioned by day. Keyed by change, they also have the ``CHANGE_COLUMNS``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{layouts.AUDIT_ROWS}, seq {SEQ_TYPE}, day date"
-        self._rows = LatestTable(spark, path, schema, ["day", "id"], order="seq", partition_by=["day"])
+    def __init__(self, spark: SparkSession, path: str, key: AuditKey = AuditKey.ID):
+        self.key = AuditKey(key)
+        schema, keys, clustering = layouts.AUDIT_ROWS, ["day", "id"], []
+        self._extra_columns = []
+        if self.key is AuditKey.CHANGE:
+            schema, keys, clustering = f"{schema}, {_CHANGE_LAYOUT}", [*CHANGE_COLUMNS, "op"], ["file_no"]
+            self._extra_columns = CHANGE_COLUMNS
+        self._rows = LatestTable(
+            spark, path, f"{schema}, seq {SEQ_TYPE}, day date", keys, "seq", partition_by=["day"], cluster_by=clustering
+        )
 
     def seed(self, rows: DataFrame) -> None:
         """Take over the rows of an earlier audit table, once. Every later write wins over them."""
         stamp = f"{make_seq(STORED_STAGE, 0, 0, 0, 0)} AS seq"
-        self._rows.append(rows.selectExpr(*AUDIT_COLUMNS, stamp, _PARTITION), Batch("seed"))
+        self._rows.append(rows.selectExpr(*AUDIT_COLUMNS, *self._extra_columns, stamp, _PARTITION), Batch("seed"))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert audit rows or replace those with the same id. The one with the greatest ``seq`` stays."""
-        self._rows.merge(rows.selectExpr(*AUDIT_COLUMNS, "seq", _PARTITION), batch)
+        """Insert audit rows or replace those with the same key. The one with the greatest ``seq`` stays."""
+        self._rows.merge(rows.selectExpr(*AUDIT_COLUMNS, *self._extra_columns, "seq", _PARTITION), batch)
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """The audit rows with their ``audit_day``: all of them, or only those filed under ``days``."""
-        rows = self._rows.read() if days is None else self._rows.read().where(_is_filed_under(days))
-        return rows.selectExpr(*AUDIT_COLUMNS, f"{AUDIT_DAY} AS audit_day")
+        rows = self._rows.read(where=None if days is None else _is_filed_under(days))
+        return rows.selectExpr(*AUDIT_COLUMNS, f"{AUDIT_DAY} AS audit_day", *self._extra_columns)
 
     def expire(self, cutoff_ms: int) -> None:
         """Remove the rows from before the cutoff, but for the newest entry of every audited row.
 
-        Only partitions that lose a row are rewritten.
+        Only partitions that lose a row are rewritten. Their old files stay until :meth:`vacuum`.
         """
         marked = mark_expired(self._rows.read(), cutoff_ms)
-        affected = marked.where("is_expired").select("day").distinct()
-        days = [row.day for row in collect_small(affected, MAX_DAYS + 1, "days")]
+        expired = marked.where("is_expired")
+        if self.key is AuditKey.CHANGE:
+            # An earlier delivery may be filed under another day, and must not come back.
+            expired = self._rows.versions(among=expired.select(*self._rows.keys))
+        days = [row.day for row in collect_small(expired.select("day").distinct(), MAX_DAYS + 1, "days")]
         if days:
             kept = marked.where(f"{_is_filed_under(days)} AND NOT is_expired")
             self._rows.replace(kept.drop("is_expired"), only=days)
 
+    def vacuum(self) -> list[str]:
+        """See :meth:`Table.vacuum`."""
+        return self._rows.vacuum()
+
 
 def _is_filed_under(days: Collection[date | None]) -> str:
     dated = f"array_contains({date_array(day for day in days if day is not None)}, day)"

@@ -1,15 +1,16 @@
 """Recording every change in the audit table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.positions import POSITION, Position
 from wakeline.operators.audit import audit_rows, flatten
 from wakeline.operators.envelopes import IS_ROW_CHANGE, is_captured, parse_records
 from wakeline.plans.staging import cached, concurrently
-from wakeline.sinks.audit_table import AuditTable
+from wakeline.sinks.audit_table import CHANGE_COLUMNS, AuditKey, AuditTable
 from wakeline.sinks.set_aside import SetAside, set_aside_unless
-from wakeline.sinks.table import Batch
+from wakeline.sinks.table import Batch, Table
 from wakeline.streaming.job import StreamJob
 
 
@@ -17,22 +18,40 @@ class AuditLog(StreamJob):
     """Upserts one audit row per insert, update and delete of the chosen databases and tables.
 
     Snapshot reads are no changes and are skipped. Schema changes, rejects and keyless changes are set aside.
+
+    Records logged at or before ``start`` are passed over. It is a position, or a function that finds one, such as the
+    log's present end. The start of the first run holds for all later ones.
     """
 
     def __init__(
-        self, spark: SparkSession, target: str, databases: Sequence[str] = (), tables: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        target: str,
+        databases: Sequence[str] = (),
+        tables: Sequence[str] = (),
+        key: AuditKey = AuditKey.ID,
+        start: Position | Callable[[], Position | None] | None = None,
     ):
         self.spark = spark
-        self.table = AuditTable(spark, f"{target}/audit")
+        self.table = AuditTable(spark, f"{target}/audit", key)
         self.set_aside = SetAside(spark, f"{target}/set_aside")
         self._is_captured = is_captured(databases, tables)
+        settings = Table(spark, f"{target}/settings")
+        if "start" not in settings.properties:
+            settings.set_properties(start=start() if callable(start) else start)
+        self.start = settings.properties["start"] and Position(*settings.properties["start"])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         chosen = parse_records(rows).where(f"NOT ({IS_ROW_CHANGE}) OR op != 'r' AND {self._is_captured}")
-        with cached(flatten(chosen, "seq", set_aside_unless("key_text IS NOT NULL"))) as flat:
+        if self.start is not None:
+            chosen = chosen.where(f"file_no IS NULL OR pos IS NULL OR {POSITION} > {self.start.sql()}")
+        carried = [*CHANGE_COLUMNS, "seq"] if self.table.key is AuditKey.CHANGE else ["seq"]
+        named = chosen.selectExpr("*", "db_name AS source_db")
+        flat = flatten(named, *carried, set_aside_unless("key_text IS NOT NULL"))
+        with cached(flat):
             concurrently(
                 self.spark,
-                lambda: self.table.upsert(audit_rows(flat.where("set_aside IS NULL"), "seq"), batch),
+                lambda: self.table.upsert(audit_rows(flat.where("set_aside IS NULL"), *carried), batch),
                 lambda: self.set_aside.take(flat, batch),
             )
 
