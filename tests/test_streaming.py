@@ -4,7 +4,9 @@ Each job gets the odd tables in three random portions and is restarted for each.
 every table's commit fails once, so the job has to resume from each state that a crash can leave.
 """
 
+import os
 import random
+import time
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -12,10 +14,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import audit, carts, changes, dimensions, logs, monitoring
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, frame, plan_of
 from wakeline.files import Folder
 from wakeline.operators.carts import Link
+from wakeline.queries.audit import TRAIL_START
 from wakeline.queries.changes import FOLLOW_AFTER, FOLLOWED_DATABASES, FOLLOWED_TABLES
+from wakeline.queries.dimensions import PRODUCT_JOINS, PRODUCT_KEYS, WIDE_PRODUCT_COLUMNS
 from wakeline.queries.shop import SYNCED_DATABASES, WINDOW_COLUMNS, Shop, columns
 from wakeline.sinks.retry import Retry
 from wakeline.sources.data_folder import DataFolder
@@ -28,6 +32,7 @@ from wakeline.streaming.job import await_all
 from wakeline.streaming.monitors import ChangeRates, TableSilences
 from wakeline.streaming.topics import EventLoad, TopicArchive, TopicLoad
 from wakeline.streaming.visits import ViewToCart, VisitSessions
+from wakeline.streaming.wide_table import WideTable
 
 CHANGES, CONFIG, MESSAGES = "change_log", "route_changes", "topic_messages"
 CART = "shop", "cart_info"
@@ -76,6 +81,12 @@ def cart_lookup(shop, target):
     return CartLookup(shop.table("dim_store"), target, *CART, links)
 
 
+def wide_products(shop, target):
+    job = WideTable(shop.spark, target, "shop", "sku_info", columns(WIDE_PRODUCT_COLUMNS), PRODUCT_KEYS, PRODUCT_JOINS)
+    job.load_snapshot(shop.table("sku_info"))
+    return job
+
+
 def topic_load(shop, target):
     return TopicLoad(shop.spark, target, "cart_window", columns(WINDOW_COLUMNS), shop.table("topic_offsets"), Retry(0))
 
@@ -84,7 +95,9 @@ JOBS = [
     (dimensions.dim_sync_job, dimension_sync, [CONFIG, CHANGES]),
     (dimensions.dim_sync_live_job, live_dimension_sync, [CONFIG, CHANGES]),
     (dimensions.config_state, plain(ConfigState), [CONFIG]),
+    (dimensions.wide_products, wide_products, [CHANGES]),
     (audit.audit_log_job, audit_log, [CHANGES]),
+    (audit.audited_changes, plain(AuditLog, ["shop"], [], "change", TRAIL_START), [CHANGES]),
     (changes.followed_records, plain(ChangeStream, FOLLOWED_DATABASES, FOLLOWED_TABLES, FOLLOW_AFTER), [CHANGES]),
     (changes.stream_change_dedup, plain(ChangeDedup), [CHANGES]),
     (monitoring.stream_change_rates, plain(ChangeRates), [CHANGES]),
@@ -175,3 +188,32 @@ def test_a_running_job_follows_both_its_streams_and_stops_as_a_whole(spark, odd,
         await_all([config, data])
     assert not config.isActive
     assert_same_rows(job.read(), dimensions.dim_sync_live_job(odd))
+
+
+def test_a_file_dated_a_month_back_is_taken_at_a_restart(spark, odd, tmp_path):
+    for portion, age in enumerate([0, 30 * 86_400]):
+        deliver_portion(odd, CHANGES, tmp_path, portion, portions=2)
+        os.utime(tmp_path / f"{CHANGES}.parquet/{portion}.parquet", (time.time() - age,) * 2)
+        job = ChangeDedup(spark, f"{tmp_path}/target")
+        job.run(DataFolder(spark, tmp_path).stream(CHANGES), checkpoint=tmp_path / "checkpoint")
+    assert_same_rows(job.read(), changes.stream_change_dedup(odd))
+
+
+@pytest.mark.parametrize("make_job, inputs", [job[1:] for job in JOBS if MESSAGES in job[2]])
+def test_the_choice_of_topic_reaches_the_scan(spark, odd, tmp_path, make_job, inputs):
+    shop = Shop(spark, odd.folder)
+    job = make_job(shop, f"{tmp_path}/target")
+    with patch.object(job, "handlers", return_value=[lambda rows, batch: None] * len(inputs)):
+        queries = job.start(*map(shop.stream, inputs), checkpoint=tmp_path, interval="0 seconds")
+    try:
+        queries[0].processAllAvailable()
+        assert f"EqualTo(topic,{job.topic})" in plan_of(queries[0])
+    finally:
+        queries[0].stop()
+        await_all(queries)
+
+
+def test_the_cart_lookup_reads_only_the_key_blocks_of_its_batch(spark, odd, tmp_path):
+    job = cart_lookup(Shop(spark, odd.folder), str(tmp_path))
+    plan = plan_of(job.enrich(frame(spark, [("1", str(3 * 2**16))], "sku_key string, user_key string")))
+    assert "EqualTo(_block,0)" in plan and "EqualTo(_block,3)" in plan

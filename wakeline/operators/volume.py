@@ -88,19 +88,20 @@ def activity_spans(row_edits: DataFrame, gap_ms: int, *group: str) -> DataFrame:
     return aggregate(row_edits, keys, "min(commit_ms) AS first_ms", "max(commit_ms) AS last_ms")
 
 
-def silences(spans: DataFrame, gap_ms: int) -> DataFrame:
-    """Periods of more than ``gap_ms`` without an edit of a table, from :func:`activity_spans`.
-
-    A silence that lasts up to the latest edit of any table has no end yet.
-    """
+def pauses(spans: DataFrame, gap_ms: int) -> DataFrame:
+    """From :func:`activity_spans`: each table's pauses of over ``gap_ms``, and the open one after its last edit."""
     slots = aggregate(spans, [*SOURCE_TABLE, "slot"], "min(first_ms) AS first_ms", "max(last_ms) AS last_ms")
-    gaps = slots.selectExpr(
+    return slots.selectExpr(
         *SOURCE_TABLE,
         "last_ms AS silent_from_ms",
         "lead(first_ms) OVER (PARTITION BY db_name, table_name ORDER BY slot) AS silent_to_ms",
-    )
+    ).where(f"silent_to_ms IS NULL OR silent_to_ms - silent_from_ms > {gap_ms:d}")
+
+
+def silences(table_pauses: DataFrame, gap_ms: int) -> DataFrame:
+    """The :func:`pauses` that last more than ``gap_ms``, an open one counting up to the latest edit of any table."""
     return (
-        gaps.withColumn("now_ms", spans.selectExpr("max(last_ms)").scalar())
+        table_pauses.withColumn("now_ms", table_pauses.selectExpr("max(silent_from_ms)").scalar())
         .where(f"coalesce(silent_to_ms, now_ms) - silent_from_ms > {gap_ms:d}")
         .drop("now_ms")
     )

@@ -14,7 +14,7 @@ from wakeline.operators.envelopes import CHANGE_IDENTITY, LOG_SEQ, drop_reads, e
 from wakeline.plans.joins import lookup
 from wakeline.plans.staging import cached, concurrently
 from wakeline.sinks.keyed_tables import EarliestTable, ResultTable, SumTable, weigh
-from wakeline.sinks.table import Batch, Table, store
+from wakeline.sinks.table import Batch, Table
 from wakeline.streaming.change_feeds import IDENTITY_LAYOUT, ChangeLedger, TableMirror
 from wakeline.streaming.job import StreamJob
 
@@ -22,25 +22,34 @@ from wakeline.streaming.job import StreamJob
 class CartLookup(StreamJob):
     """Appends every cart change with attributes from the dimension tables that ``links`` name.
 
-    The dimensions are pivoted once, from ``cells`` as they stand at start-up. A failed lookup gives nulls.
+    The dimensions are pivoted once, from ``cells`` as they stand at start-up. A batch reads only the key blocks that
+    it refers to. A failed lookup gives nulls.
     """
 
     def __init__(self, cells: DataFrame, target: str, database: str, table: str, links: Sequence[carts.Link]):
         self.database, self.table_name, self.links = database, table, links
-        self._dimensions = {
-            f"{link.name}_key": store(wide_view(cells, link.table, link.columns), f"{target}/dimensions/{link.name}")
-            for link in links
-        }
+        self._dimensions = {}
+        for link in links:
+            dimension = Table(cells.sparkSession, f"{target}/dimensions/{link.name}", cluster_by=["_block"])
+            rows = wide_view(cells, link.table, link.columns)
+            dimension.replace(rows.selectExpr("* EXCEPT (cell_count)", f"{key_block('row_key')} AS _block"))
+            self._dimensions[f"{link.name}_key"] = dimension
         columns = [f"{key} string" for key in self._dimensions] + [link.columns.toDDL() for link in links]
         self.table = Table(cells.sparkSession, f"{target}/rows", f"record_no bigint, op string, {', '.join(columns)}")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         changes = drop_reads(table_changes(rows, self.database, [self.table_name], [link.field for link in self.links]))
         keys = (f"image[{literal(link.field)}] AS {link.name}_key" for link in self.links)
-        enriched = changes.selectExpr("*", f"{IMAGE} AS image").selectExpr("record_no", "op", *keys)
+        with cached(changes.selectExpr("*", f"{IMAGE} AS image").selectExpr("record_no", "op", *keys)) as referring:
+            self.table.append(self.enrich(referring), batch)
+
+    def enrich(self, referring: DataFrame) -> DataFrame:
+        """Add the dimensions' attributes to rows that have a ``<name>_key`` for each link."""
+        enriched = referring
         for key, dimension in self._dimensions.items():
-            enriched = lookup(enriched, dimension.drop("cell_count").withColumnRenamed("row_key", key), [key])
-        self.table.append(enriched, batch)
+            referred = dimension.read(among=referring.selectExpr(f"{key_block(key)} AS _block"))
+            enriched = lookup(enriched, referred.drop("_block").withColumnRenamed("row_key", key), [key])
+        return enriched
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions.times import HOUR_MS, MINUTE_MS, floor_to
 from wakeline.operators.envelopes import SOURCE_TABLE, drop_reads, row_changes
-from wakeline.operators.volume import activity_spans, silences
+from wakeline.operators.volume import activity_spans, pauses, silences
 from wakeline.plans.reduce import aggregate
 from wakeline.plans.staging import cached
 from wakeline.sinks.keyed_tables import ResultTable, SumTable
-from wakeline.sinks.table import Batch, Table
+from wakeline.sinks.table import Batch
 from wakeline.streaming.change_feeds import ChangeLedger
 from wakeline.streaming.job import StreamJob
 
@@ -52,8 +52,8 @@ class ChangeRates(StreamJob):
 class TableSilences(StreamJob):
     """Keeps an alert for every period of more than ``gap_ms`` in which a table had no edit.
 
-    Each batch sums up the log files it touched anew, and the alerts are derived again from those sums. So a
-    late edit shortens, splits or withdraws the alert that it disproves.
+    Each batch sums up the log files it touched anew, and derives the alerts again from the earliest commit in
+    those files on. So a late edit shortens, splits or withdraws the alert that it disproves.
     """
 
     def __init__(self, spark: SparkSession, target: str, gap_ms: int = 30 * MINUTE_MS):
@@ -65,16 +65,29 @@ class TableSilences(StreamJob):
             f"{target}/spans",
             f"file_no bigint, {table}, slot bigint, first_ms bigint, last_ms bigint",
             ["file_no", *SOURCE_TABLE, "slot"],
+            cluster_by=["file_no"],
         )
-        self.alerts = Table(spark, f"{target}/alerts", f"{table}, silent_from_ms bigint, silent_to_ms bigint")
+        layout = f"{table}, silent_from_ms bigint, silent_to_ms bigint"
+        self.alerts = ResultTable(spark, f"{target}/alerts", layout, [*SOURCE_TABLE, "silent_from_ms"])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         with cached(self.edits.fold(drop_reads(row_changes(rows)))) as arrived:
             self.edits.append(arrived, batch)
             files = arrived.select("file_no")
-            spans = activity_spans(self.edits.read(among=files), self.gap_ms, "file_no")
-            self.spans.upsert(spans, batch, remove=self.spans.current(among=files))
-        self.alerts.replace(silences(self.spans.current(), self.gap_ms), batch)
+            old = self.spans.current(among=files)
+            with cached(activity_spans(self.edits.read(among=files), self.gap_ms, "file_no")) as new:
+                first_slot = old.unionByName(new).selectExpr("min(slot)").first()[0]
+                self.spans.upsert(new, batch, remove=old, first_changed_slot=first_slot)
+        if (first_slot := self.spans.properties["first_changed_slot"]) is not None:
+            self._alert_from(first_slot - 1, batch)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return silences(self.alerts.current(), self.gap_ms)
+
+    def _alert_from(self, slot: int, batch: Batch) -> None:
+        """``slot`` is unchanged. A pause that reaches across all of it is long enough to be stored, with its start."""
+        reopened = self.alerts.current(where=f"silent_to_ms IS NULL OR silent_to_ms >= {slot * self.gap_ms}")
+        starts = activity_spans(reopened.withColumnRenamed("silent_from_ms", "commit_ms"), self.gap_ms)
+        recent = self.spans.current(where=f"slot >= {slot}").drop("file_no")
+        spans = recent.unionByName(starts.where(f"slot < {slot}"))
+        self.alerts.upsert(pauses(spans, self.gap_ms), batch, remove=reopened)
