@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from tests.brute_force import audit as expected_audit
 from tests.brute_force import changes as expected
-from tests.brute_force.data import Change, alive, classify, grouped
+from tests.brute_force.data import DAY, Change, alive, classify, grouped
 from tests.brute_force.dimensions import startup_routes
 from tests.helpers import assert_same_rows, change, frame, records, rows_of, schema_change
 from wakeline.functions.times import epoch_ms
@@ -17,8 +17,8 @@ from wakeline.jobs.replicas import replicate
 from wakeline.operators.snapshot import Snapshot
 from wakeline.queries import changes
 from wakeline.queries.shop import Shop
-from wakeline.sinks.audit_table import AuditTable
-from wakeline.sinks.table import Batch
+from wakeline.sinks.audit_table import AuditKey, AuditTable
+from wakeline.sinks.table import Batch, Table
 from wakeline.sinks.topics import StoredTopics
 from wakeline.streaming.audit_log import AuditLog
 
@@ -110,10 +110,66 @@ def test_retention_leaves_recent_days_untouched_and_removes_nothing_twice(spark,
     kept = expected_audit.audit_retention(sample)
     assert len(kept) < len(sample.table("audit_store"))
     assert_same_rows(table.read(), kept)
+    assert table.vacuum() == [] and spark.read.parquet(str(tmp_path)).count() == len(kept)
     one_day = table.read([date(2025, 3, 1)]).where("audit_day IS NOT NULL")
     assert_same_rows(one_day, [row for row in kept if row[7] == date(2025, 3, 1)])
 
 
+def test_an_expired_change_does_not_come_back_as_an_earlier_delivery(spark, tmp_path):
+    job = AuditLog(spark, str(tmp_path), key=AuditKey.CHANGE)
+    for number, (pos, day) in enumerate([(1, 9), (1, 2), (2, 8)]):
+        job.apply(records(spark, [change("c", pos, {"id": 1}, commit_ms=day * DAY)], number), Batch("test", number))
+    job.table.expire(5 * DAY)
+    assert_same_rows(job.read().select("pos"), [(2,)])
+
+
+def test_replicas_follow_created_renamed_emptied_and_dropped_tables_and_report_the_rest(spark, tmp_path):
+    def insert(table, key, **fields):
+        return lambda pos: change("c", pos, {"id": key, **fields}, table=table)
+
+    def statement(ddl):
+        return lambda pos: schema_change(pos, ddl)
+
+    unusable = [
+        "ALTER TABLE item CHANGE id", "ALTER TABLE item ADD x INT, DROP y", "RENAME TABLE item TO feed", "GRANT x"
+    ]
+    steps = [
+        statement("CREATE TABLE feed (id BIGINT, PRIMARY KEY (id))"),
+        insert("feed", 1),
+        statement("/* nightly */ truncate `shop`.`feed`"),
+        insert("feed", 2),
+        statement("create table next (id bigint, offer decimal(30, 2))"),
+        insert("next", 3),
+        statement("RENAME TABLE feed TO old, next TO feed"),
+        *[statement("TRUNCATE TABLE feed")] * 2000,
+        insert("feed", 4, offer="/wAAAAAAAAAAAA=="),
+        *(statement(f"CREATE TABLE IF NOT EXISTS {name} (id INT)") for name in ("a", "b", "feed")),
+        insert("b", 5),
+        statement("DROP TABLE a, b"),
+        statement("CREATE TABLE b (id INT)"),
+        statement("/* release */ ALTER TABLE item ADD COLUMN (n INT DEFAULT -1, code BIGINT UNSIGNED)"),
+        statement(too_wide := "ALTER TABLE item ADD wide DECIMAL(65, 0)"),
+        insert("item", 6, n=0, code=2**64 - 1, wide="AQ=="),
+        *map(statement, unusable),
+    ]
+    log = records(spark, [step(pos) for pos, step in enumerate(steps, 1)][::-1])
+    replicas = replicate(Snapshot("shop", {"item": frame(spark, [(0,)], "id long")}), log, str(tmp_path))
+    assert {name: sorted(rows_of(replica)) for name, replica in replicas.items()} == {
+        "item": [("0", 0, -1, None, None), ("6", 6, 0, Decimal(2**64 - 1), "AQ==")],
+        "old": [("2", 2)],
+        "feed": [("4", 4, Decimal(-(2**72)).scaleb(-2))],
+        "b": [],
+    }
+    assert_same_rows(Table(spark, f"{tmp_path}/set_aside").read().select("ddl"), zip([too_wide, *unusable]))
+
+
+def test_the_shop_replicas_follow_the_migration(spark, sample):
+    layout = changes.schema_migration_replay(spark, sample.folder).select("table_name", "column_name", "column_type")
+    types = {(table, column): kind for table, column, kind in rows_of(layout.distinct())}
+    assert (types["sku_info", "barcode"], types["cart_line", "user_id"]) == ("decimal(20,0)", "bigint")
+    assert {("cart_info", "id"), ("cart_line", "sku_name"), ("fix_done", "id")}.isdisjoint(types)
+
+
 def test_replicas_follow_added_dropped_renamed_and_retyped_columns(spark, tmp_path):
     items = frame(spark, [(1, "one", "12", Decimal("1.28"))], "id long, name string, code string, price decimal(16,2)")
     log = [
@@ -130,7 +186,7 @@ def test_replicas_follow_added_dropped_renamed_and_retyped_columns(spark, tmp_pa
         schema_change(11, "ALTER TABLE tag RENAME COLUMN old TO new"),
     ]
     replicas = replicate(Snapshot("shop", {"item": items}), records(spark, log[::-1] + log), str(tmp_path))
-    types = {"title": "string", "code": "bigint", "price": "decimal(16,3)", "level": "bigint", "name": "string"}
+    types = {"title": "string", "code": "bigint", "price": "decimal(16,3)", "level": "int", "name": "string"}
     assert dict(replicas["item"].dtypes) == {"key_text": "string", **types}
     assert_same_rows(
         replicas["item"],

@@ -1,3 +1,4 @@
+import base64
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 from tests.brute_force.data import encoded, image_text, json_object, money, small, timestamp, whole
 from tests.helpers import assert_same_rows, frame, rows_of
 from wakeline.functions import codec, images
-from wakeline.functions.ddl import ColumnChange, column_changes, empties_table
+from wakeline.functions.ddl import UnusableStatement, table_changes_in
 from wakeline.functions.quoting import identifier, literal
 from wakeline.functions.strict_json import document, with_document
 from wakeline.functions.text import exactly, lines, matches_any
@@ -142,15 +143,42 @@ def test_lines_end_at_any_ending_and_blank_ones_do_not_count(spark):
         ("ALTER TABLE t RENAME COLUMN a TO b", [("a", "b", None, None)]),
         (
             "ALTER TABLE t\n MODIFY p DECIMAL(10, 3) DEFAULT 1.5, ADD INDEX i (a, b), ADD key_no INT, DROP KEY k",
-            [("p", "p", T.DecimalType(10, 3), "1.5"), (None, "key_no", T.LongType(), None)],
+            [("p", "p", T.DecimalType(10, 3), "1.5"), (None, "key_no", T.IntegerType(), None)],
         ),
         (
             "ALTER TABLE t ADD e ENUM('a)', 'b') COMMENT 'default 1' DEFAULT 'a'',b'",
             [(None, "e", T.StringType(), "a',b")],
         ),
-        ("CREATE TABLE t (a INT)", []),
+        ("CREATE TABLE t (a INT(10) UNSIGNED, KEY k (a)) COMMENT='(b INT)'", [(None, "a", T.LongType(), None)]),
+        ("ALTER TABLE t COMMENT = 'later, DROP COLUMN c' /* , DROP d */", []),
     ],
 )
 def test_column_changes(ddl, expected):
-    assert column_changes(ddl) == [ColumnChange(*change) for change in expected]
-    assert not empties_table(ddl)
+    (table,) = table_changes_in(ddl, "db")
+    assert [(old, new, kind and kind.data_type, default) for old, new, kind, default in table.columns] == expected
+
+
+@pytest.mark.parametrize(
+    "ddl, expected",
+    [
+        ("DROP TABLE IF EXISTS a, `db`.`b c`, other.d", [("a", None), ("b c", None)]),
+        ("rename table a to b, c TO a, b TO other.b", [("a", "b"), ("c", "a"), ("b", None)]),
+        ("ALTER TABLE a RENAME TO b", [("a", "b")]),
+        ("CREATE UNIQUE INDEX i ON a (b)", []),
+    ],
+)
+def test_table_changes(ddl, expected):
+    assert [change[:2] for change in table_changes_in(ddl, "db")] == expected
+
+
+@pytest.mark.parametrize("ddl", ["", "CREATE TABLE t (a INT", "CREATE TABLE t LIKE u", "ALTER TABLE t ADD COLUMN c"])
+def test_statements_that_are_cut_off_or_unknown_are_refused(ddl):
+    with pytest.raises(UnusableStatement):
+        table_changes_in(ddl, "db")
+
+
+def test_decimals_of_up_to_sixteen_bytes_are_decoded(spark):
+    numbers = [0, -1, 2**64, -(2**64) - 1, 10**38 - 1, 1 - 10**38, 10**38, -(2**127)]
+    texts = [base64.b64encode(it.to_bytes(min(16, it.bit_length() // 8 + 1), signed=True)).decode() for it in numbers]
+    found = evaluate(spark, texts, "string", codec.decode("it", T.DecimalType(38, 3)))
+    assert found == [(Decimal(f"{it}E-3") if abs(it) < 10**38 else None,) for it in numbers]

@@ -19,6 +19,10 @@ _DIGIT = "[A-Za-z0-9+/]"
 _BASE64_OF_1_TO_8_BYTES = (
     rf"\A(?:(?:{_DIGIT}{{4}}){{1,2}}|(?:{_DIGIT}{{4}}){{0,2}}(?:{_DIGIT}{{2}}==|{_DIGIT}{{3}}=))\z"
 )
+_BASE64_OF_1_TO_16_BYTES = (
+    rf"\A(?:(?:{_DIGIT}{{4}}){{0,4}}(?:{_DIGIT}{{4}}|{_DIGIT}{{3}}=)|(?:{_DIGIT}{{4}}){{0,5}}{_DIGIT}{{2}}==)\z"
+)
+_DIGITS_IN_8_BYTES = 18
 _REDUNDANT_SIGN_BYTES = r"\A(?:(?:00)+(?=[0-7])|(?:FF)+(?=[89A-F]))"
 
 
@@ -45,7 +49,7 @@ def decode(text: str, data_type: T.DataType) -> str:
         case T.StringType():
             return text
         case T.IntegralType():
-            return _whole_number(text, data_type.simpleString())
+            return whole_number(text, data_type.simpleString())
         case T.DecimalType():
             return _decode_decimal(text, data_type)
         case T.FloatType() | T.DoubleType():
@@ -109,13 +113,14 @@ def encode_struct(schema: T.StructType) -> str:
     return f"named_struct({', '.join(entries)})"
 
 
-def _whole_number(text: str, sql_type: str) -> str:
+def whole_number(text: str, sql_type: str) -> str:
+    """An optional minus and digits as a number; null for any other text and if it does not fit."""
     return rf"CASE WHEN {text} RLIKE r'\A-?[0-9]+\z' THEN try_cast({text} AS {sql_type}) END"
 
 
 def _bounded_number(text: str, least: int, greatest: int) -> str:
     in_range = f"try_cast({text} AS BIGINT) BETWEEN {least} AND {greatest}"
-    return f"CASE WHEN {in_range} THEN {_whole_number(text, 'BIGINT')} END"
+    return f"CASE WHEN {in_range} THEN {whole_number(text, 'BIGINT')} END"
 
 
 def _encode_decimal(value: str, scale: int) -> str:
@@ -127,6 +132,17 @@ def _encode_decimal(value: str, scale: int) -> str:
 
 def _decode_decimal(text: str, data_type: T.DecimalType) -> str:
     digits = f"hex(unbase64({text}))"
+    if data_type.precision > _DIGITS_IN_8_BYTES:
+        sign_extended = f"lpad({digits}, 32, IF({digits} >= '8', 'F', '0'))"
+        high, low = f"conv(left({sign_extended}, 16), 16, -10)", f"conv(right({sign_extended}, 16), 16, 10)"
+        # A negative number is built downwards from zero, so that no step needs more digits than the result.
+        borrowed = f"int({digits} >= '8')"
+        unscaled = (
+            f"try_add(try_multiply(CAST({high} AS DECIMAL(19, 0)) + {borrowed}, {2**64}BD), "
+            f"CAST({low} AS DECIMAL(20, 0)) - {borrowed} * {2**64}BD)"
+        )
+        value = f"try_cast(concat({unscaled}, 'E-{data_type.scale}') AS {data_type.simpleString()})"
+        return f"CASE WHEN {text} RLIKE r'{_BASE64_OF_1_TO_16_BYTES}' THEN {value} END"
     sign_extended = f"lpad({digits}, 16, IF({digits} >= '8', 'F', '0'))"
     value = f"CAST(conv({sign_extended}, 16, -10) AS DECIMAL(19, 0)) * 1E-{data_type.scale}BD"
     return (

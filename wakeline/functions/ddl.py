@@ -1,40 +1,50 @@
-"""The column changes that MySQL DDL statements describe. Indexes, constraints and options are passed over."""
+"""What MySQL DDL statements do to tables and their columns. Indexes, constraints and options are passed over."""
 
 import re
 from typing import NamedTuple
 
 from pyspark.sql import types as T
 
-# MySQL's types that are not text, and the Spark types that hold all their values, signed or unsigned.
+MAX_DECIMAL_DIGITS = 38
+
+# MySQL's types that are not text, and the Spark types that hold all their values.
 _TYPES = {
     ("bool", "boolean"): T.BooleanType(),
-    ("tinyint", "smallint", "mediumint", "year"): T.IntegerType(),
-    ("int", "integer", "bigint"): T.LongType(),
+    ("tinyint", "smallint", "mediumint", "year", "int", "integer"): T.IntegerType(),
+    ("bigint",): T.LongType(),
     ("float", "double", "real"): T.DoubleType(),
     ("date",): T.DateType(),
     ("datetime", "timestamp"): T.TimestampType(),
     ("binary", "varbinary", "tinyblob", "blob", "mediumblob", "longblob"): T.BinaryType(),
 }
-
-_NAME = r"(?:`[^`]+`|\w+)"
-_QUOTED = r"'(?:[^'\\]|\\.|'')*'"
-_COLUMN = (
-    r"(?:COLUMN\s+|(?!(?:INDEX|KEY|PRIMARY|UNIQUE|FOREIGN|CONSTRAINT|CHECK|FULLTEXT|SPATIAL|PARTITION)\b))"
+_UNSIGNED_TYPES = {"int": T.LongType(), "integer": T.LongType(), "bigint": T.DecimalType(20, 0)}
+
+_NAME = r"(?:`[^`]+`|\w+\b)"
+_TABLE = rf"(?:{_NAME}\.)?{_NAME}"
+_QUOTED = r"""(?:'(?:[^'\\]|\\.|'')*+'|"(?:[^"\\]|\\.|"")*+")"""
+_NOT_A_COLUMN = r"(?:INDEX|KEY|PRIMARY|UNIQUE|FOREIGN|CONSTRAINT|CHECK|FULLTEXT|SPATIAL|PARTITION)\b"
+_TABLE_OPTION = (
+    r"(?:ALTER|COMMENT|ENGINE|AUTO_INCREMENT|ALGORITHM|LOCK|ROW_FORMAT|DEFAULT|CHARSET|CHARACTER|COLLATE|CONVERT|"
+    r"DISABLE|ENABLE|FORCE)\b"
 )
-_DEFINITION = rf"(?P<new>{_NAME})\s+(?P<type>\w+)\s*(?:\((?P<size>(?:{_QUOTED}|[^)'])*)\))?(?P<options>.*)"
-_CLAUSES = {
-    "add": rf"ADD\s+{_COLUMN}{_DEFINITION}",
-    "drop": rf"DROP\s+{_COLUMN}(?P<old>{_NAME})",
-    "change": rf"CHANGE\s+{_COLUMN}(?P<old>{_NAME})\s+{_DEFINITION}",
-    "modify": rf"MODIFY\s+{_COLUMN}(?=(?P<old>{_NAME})){_DEFINITION}",
-    "rename": rf"RENAME\s+COLUMN\s+(?P<old>{_NAME})\s+TO\s+(?P<new>{_NAME})",
-}
+_COLUMN = r"(?:COLUMN\b\s*)?+"
 _FLAGS = re.IGNORECASE | re.DOTALL
 
-# The start of a statement that alters or empties a table, with the table's name as its only group.
-TABLE_STATEMENT = (
-    rf"(?i)\A\s*(?:ALTER\s+TABLE|TRUNCATE(?:\s+TABLE)?|DROP\s+TABLE(?:\s+IF\s+EXISTS)?)\s+(?:{_NAME}\.)?({_NAME})"
-)
+# A statement that empties a table, for Spark to match. Its groups are the database, if named, and the table.
+_GAP = r"(?>\s|/\*.*?\*/)*+"
+TRUNCATION = rf"(?isU)\A{_GAP}TRUNCATE\b{_GAP}(?:TABLE\b{_GAP})?+(?:({_NAME})\.)?({_NAME}){_GAP};?{_GAP}\z"
+
+
+class UnusableStatement(ValueError):
+    """A statement that is malformed, of an unknown form, or at odds with the tables."""
+
+
+class ColumnType(NamedTuple):
+    """A column's Spark type. A decimal is in Base64 unless ``in_digits``; one that ``is_too_wide`` stays that text."""
+
+    data_type: T.DataType
+    in_digits: bool = False
+    is_too_wide: bool = False
 
 
 class ColumnChange(NamedTuple):
@@ -42,44 +52,119 @@ class ColumnChange(NamedTuple):
 
     old_name: str | None
     new_name: str | None
-    data_type: T.DataType | None = None
+    column_type: ColumnType | None = None
     default: str | None = None
 
 
-def empties_table(ddl: str) -> bool:
-    return re.match(r"\s*(?:TRUNCATE|DROP\s+TABLE)\b", ddl, _FLAGS) is not None
+class TableChange(NamedTuple):
+    """A created table has no old name and a dropped one no new name. ``if_possible`` stands for ``IF NOT EXISTS``."""
+
+    old_name: str | None
+    new_name: str | None
+    columns: tuple[ColumnChange, ...] = ()
+    if_possible: bool = False
+
+
+def table_changes_in(ddl: str, database: str) -> list[TableChange]:
+    """What a statement other than a ``TRUNCATION`` does to the tables of ``database``, in order."""
+    text = re.sub(rf"({_QUOTED}|`[^`]*`)|/\*.*?\*/|(?:--\s|#)[^\n]*", lambda it: it[1] or " ", ddl, flags=_FLAGS)
+    text = text.strip().removesuffix(";").strip()
+
+    def own(table: str) -> str | None:
+        prefix, name = _parts(rf"(?:({_NAME})\.)?({_NAME})", table)
+        return _bare(name) if _bare(prefix) in (None, database) else None
+
+    if found := _match(rf"CREATE\s+TABLE\s+(IF\s+NOT\s+EXISTS\s+)?({_TABLE})\s*(\(.*)", text):
+        changes = [TableChange(None, own(found[2]), _column_list(found[3]), bool(found[1]))]
+    elif found := _match(r"DROP\s+TABLE\s+(?:IF\s+EXISTS\s+)?(.+)", text):
+        changes = [TableChange(own(table), None) for table in _items(found[1])]
+    elif found := _match(r"RENAME\s+TABLE\s+(.+)", text):
+        changes = [TableChange(*map(own, _parts(rf"({_TABLE})\s+TO\s+({_TABLE})", it))) for it in _items(found[1])]
+    elif found := _match(rf"ALTER\s+TABLE\s+({_TABLE})(.+)", text):
+        new_name, columns = own(found[1]), []
+        for clause in _items(found[2]):
+            if renamed := _match(rf"RENAME\s+(?:TO\s+|AS\s+)?({_TABLE})", clause):
+                new_name = own(renamed[1])
+            else:
+                columns += _clause(clause)
+        changes = [TableChange(own(found[1]), new_name, tuple(columns))]
+    elif _match(r"(?:CREATE|DROP)\s+(?:(?:UNIQUE|FULLTEXT|SPATIAL)\s+)?INDEX\b.+", text):
+        changes = []
+    else:
+        raise UnusableStatement("unknown form")
+    return [change for change in changes if change.old_name or change.new_name]
+
+
+def _clause(clause: str) -> tuple[ColumnChange, ...]:
+    if _match(rf"(?:(?:ADD|DROP|RENAME)\s+{_NOT_A_COLUMN}|{_TABLE_OPTION}).*", clause):
+        return ()
+    if found := _match(rf"ADD\b\s*{_COLUMN}(.+)", clause):
+        return _column_list(found[1]) if found[1].startswith("(") else (_definition(found[1]),)
+    if found := _match(rf"DROP\s+{_COLUMN}({_NAME})", clause):
+        return (ColumnChange(_bare(found[1]), None),)
+    if found := _match(rf"CHANGE\s+{_COLUMN}({_NAME})\s*(.+)", clause):
+        return (_definition(found[2])._replace(old_name=_bare(found[1])),)
+    if found := _match(rf"MODIFY\s+{_COLUMN}(({_NAME}).+)", clause):
+        return (_definition(found[1])._replace(old_name=_bare(found[2])),)
+    return (ColumnChange(*map(_bare, _parts(rf"RENAME\s+COLUMN\s+({_NAME})\s+TO\s+({_NAME})", clause))),)
+
+
+def _column_list(text: str) -> tuple[ColumnChange, ...]:
+    """The columns in the brackets that ``text`` opens with."""
+    return tuple(_definition(item) for item in _items(text[1:], end=")") if not _match(rf"{_NOT_A_COLUMN}.*", item))
+
+
+def _definition(text: str) -> ColumnChange:
+    name, kind, size, options = _parts(rf"({_NAME})\s+(\w+)\s*(?:\(((?:{_QUOTED}|[^)'])*)\))?(.*)", text)
+    is_unsigned = _match(r"\s*UNSIGNED\b.*", options) is not None
+    return ColumnChange(None, _bare(name), _column_type(kind.lower(), size, is_unsigned), _default(options))
+
+
+def _column_type(kind: str, size: str | None, is_unsigned: bool) -> ColumnType:
+    if kind in ("decimal", "numeric"):
+        precision, scale = (int(part or 0) for part in _parts(r"\s*(\d+)\s*(?:,\s*(\d+)\s*)?", size or "10"))
+        if precision < max(scale, 1):
+            raise UnusableStatement("malformed")
+        if precision > MAX_DECIMAL_DIGITS:
+            return ColumnType(T.StringType(), is_too_wide=True)
+        return ColumnType(T.DecimalType(precision, scale))
+    if is_unsigned and kind in _UNSIGNED_TYPES:
+        return ColumnType(_UNSIGNED_TYPES[kind], in_digits=kind == "bigint")
+    return ColumnType(next((data_type for kinds, data_type in _TYPES.items() if kind in kinds), T.StringType()))
+
 
+def _default(options: str) -> str | None:
+    """A constant default value as text."""
+    found = re.match(rf"""(?:{_QUOTED}|[^'"])*?\bDEFAULT\s+({_QUOTED}|-?[0-9.]+|TRUE|FALSE)""", options, _FLAGS)
+    if found is None:
+        return None
+    value, mark = found[1], found[1][0]
+    return value[1:-1].replace(mark * 2, mark) if mark in "'\"" else value.lower()
 
-def column_changes(ddl: str) -> list[ColumnChange]:
-    """What an ``ALTER TABLE`` statement does to columns, in order."""
-    head = re.match(TABLE_STATEMENT, ddl)
-    if head is None or empties_table(ddl):
-        return []
-    changes = []
-    for clause in re.findall(rf"(?:{_QUOTED}|`[^`]*`|\((?:{_QUOTED}|[^)'])*\)|[^,;])+", ddl[head.end() :]):
-        matches = (re.fullmatch(pattern, clause.strip(), _FLAGS) for pattern in _CLAUSES.values())
-        if found := next(filter(None, matches), None):
-            changes.append(_change(found.groupdict()))
-    return changes
 
+def _items(text: str, end: str = "") -> list[str]:
+    """The parts between the commas that stand outside quotes and brackets, up to ``end`` or that of the text."""
+    items, depth = [""], 0
+    for piece in [*re.findall(rf"{_QUOTED}|`[^`]*`|.", text, _FLAGS), ""]:
+        if depth == 0 and piece == end:
+            return [item.strip() for item in items]
+        depth += (piece == "(") - (piece == ")")
+        if depth == 0 and piece == ",":
+            items.append("")
+        else:
+            items[-1] += piece
+    raise UnusableStatement("malformed")
 
-def _change(parts: dict[str, str | None]) -> ColumnChange:
-    old, new = (name and name.strip("`") for name in (parts.get("old"), parts.get("new")))
-    if "type" not in parts:
-        return ColumnChange(old, new)
-    return ColumnChange(old, new, _spark_type(parts["type"].lower(), parts["size"]), _default(parts["options"]))
 
+def _match(pattern: str, text: str) -> re.Match | None:
+    return re.fullmatch(pattern, text, _FLAGS)
 
-def _spark_type(name: str, size: str | None) -> T.DataType:
-    if name in ("decimal", "numeric"):
-        precision, _, scale = (size or "10").partition(",")
-        return T.DecimalType(min(int(precision), 38), int(scale or 0))
-    return next((data_type for names, data_type in _TYPES.items() if name in names), T.StringType())
 
+def _parts(pattern: str, text: str) -> tuple[str | None, ...]:
+    if found := _match(pattern, text):
+        return found.groups()
+    raise UnusableStatement("malformed")
 
-def _default(options: str) -> str | None:
-    """A constant default value as text."""
-    found = re.match(rf"(?:{_QUOTED}|[^'])*?\bDEFAULT\s+({_QUOTED}|-?[0-9.]+|TRUE|FALSE)", options, _FLAGS)
-    if found is None:
-        return None
-    return found[1][1:-1].replace("''", "'") if found[1].startswith("'") else found[1].lower()
+
+def _bare(name: str | None) -> str | None:
+    return name and name.strip("`")

@@ -1,55 +1,113 @@
 """Typed replicas of source tables that follow their schema changes."""
 
-from collections import defaultdict
+from collections.abc import Mapping
+from functools import partial
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from wakeline.functions.ddl import TABLE_STATEMENT
-from wakeline.functions.positions import POSITION, Position
+from wakeline.functions.ddl import MAX_DECIMAL_DIGITS, TRUNCATION, UnusableStatement, table_changes_in
+from wakeline.functions.positions import LEAST_TIE, LOG_STAGE, POSITION, Position, make_seq
 from wakeline.functions.quoting import literal
 from wakeline.operators.envelopes import SOURCE_ROW, schema_changes, table_changes
 from wakeline.operators.feed_checks import schema_profile
 from wakeline.operators.replay import current_rows
-from wakeline.operators.schema_evolution import TableHistory, evolved_replica
+from wakeline.operators.schema_evolution import TableHistory, after_statement, evolved_replica
 from wakeline.operators.snapshot import Snapshot
-from wakeline.plans.staging import collect_small, materialize
-from wakeline.sinks.table import store
+from wakeline.plans.joins import lookup
+from wakeline.plans.reduce import aggregate
+from wakeline.plans.staging import collect_small, concurrently, staged
+from wakeline.sinks.table import Table, store
 
-MAX_STATEMENTS = 100_000
 MAX_FIELDS = 100_000
 
 
 def replicate(snapshot: Snapshot, records: DataFrame, target: str) -> dict[str, DataFrame]:
-    """Store a typed replica of each table of the snapshot, and of each other table that the log alters.
+    """Store a typed replica of each table of the snapshot, and of each other table that a statement of the log names.
 
-    A table without a snapshot starts with the fields that its changes show before its first schema change.
+    The result has the tables that exist in the end, under their last names. A table that has neither a snapshot nor a
+    ``CREATE TABLE`` starts with the fields that its changes show before its first statement. Every statement that is
+    not followed in full goes to the table ``set_aside`` with the reason.
     """
-    statements = _statements(records, snapshot.database)
-    schemas = {name: table.schema for name, table in snapshot.tables.items()}
-    unknown = {name: min(found)[0] for name, found in statements.items() if name not in schemas}
-    schemas |= _observed_schemas(records, snapshot.database, unknown)
-
-    logged = table_changes(records, snapshot.database, list(schemas))
-    rows = materialize(current_rows(snapshot.followed_by(logged, *SOURCE_ROW, "op", "seq", "after"), "after"))
-    replicas = {}
-    for name, schema in schemas.items():
-        replica = evolved_replica(rows.where(f"table_name = {literal(name)}"), TableHistory(schema, statements[name]))
-        replicas[name] = store(replica, f"{target}/table-{quote(name, safe='')}")
-    return replicas
-
-
-def _statements(records: DataFrame, database: str) -> dict[str, list[tuple[Position, str]]]:
-    """The DDL statements that alter or empty tables of a database, by table."""
-    named = schema_changes(records).selectExpr(
-        "*", f"btrim(regexp_extract(ddl, {literal(TABLE_STATEMENT)}), '`') AS subject"
+    database = snapshot.database
+    with staged(_statements(records, database)) as statements:
+        tables, faults = _follow(statements, snapshot, records)
+        layout = pa.schema({"record_no": pa.int64(), "reason": pa.string()})
+        reasons = pa.table([list(faults), list(faults.values())], layout)
+        refused = statements.join(records.sparkSession.createDataFrame(reasons), "record_no")
+        store(refused.select("record_no", "file_no", "pos", "ddl", "reason"), f"{target}/set_aside")
+
+        names = sorted({era.name for table in tables.values() for era in table.eras})
+        changes = snapshot.followed_by(table_changes(records, database, names), *SOURCE_ROW, "op", "seq", "after")
+        emptied = aggregate(_under_last_names(statements, tables), ["table_name"], "max(seq) AS emptied_at")
+        rows = lookup(current_rows(_under_last_names(changes, tables), "after"), emptied, ["table_name"])
+        replicas = {name: Table(records.sparkSession, f"{target}/table-{quote(name, safe='')}") for name in tables}
+        with staged(rows.where("emptied_at IS NULL OR seq > emptied_at").sortWithinPartitions("table_name")) as alive:
+
+            def write(name: str) -> None:
+                replicas[name].replace(evolved_replica(alive.where(f"table_name = {literal(name)}"), tables[name]))
+
+            concurrently(records.sparkSession, *(partial(write, name) for name in tables))
+    return {name: replica.read() for name, replica in replicas.items()}
+
+
+def _statements(records: DataFrame, database: str) -> DataFrame:
+    """The distinct statements of a database. ``table_name`` is the table that one empties, and null for all others."""
+    found = schema_changes(records).where(f"db_name = {literal(database)}")
+    prefix, name = (f"btrim(regexp_extract(ddl, {literal(TRUNCATION)}, {group}), '`')" for group in (1, 2))
+    is_own = f"file_no IS NOT NULL AND pos IS NOT NULL AND {prefix} IN ('', {literal(database)})"
+    return aggregate(found, ["file_no", "pos", "ddl"], "min(record_no) AS record_no").selectExpr(
+        "*",
+        f"IF({is_own}, nullif({name}, ''), NULL) AS table_name",
+        f"{make_seq(LOG_STAGE, 'file_no', 'pos', -1, LEAST_TIE)} AS seq",
     )
-    placed = named.where(f"db_name = {literal(database)} AND subject != '' AND file_no >= 0 AND pos IS NOT NULL")
-    statements = defaultdict(list)
-    for row in collect_small(placed, MAX_STATEMENTS, "schema changes"):
-        statements[row.subject].append((Position(row.file_no, row.pos, -1), row.ddl))
-    return statements
+
+
+def _follow(
+    statements: DataFrame, snapshot: Snapshot, records: DataFrame
+) -> tuple[dict[str, TableHistory], dict[int, str]]:
+    """The tables after all statements, and what was wrong with some of those. Only definitions leave Spark."""
+    steps, faults = [], {}
+    for row in statements.where("table_name IS NULL").orderBy("seq", "record_no").toLocalIterator():
+        try:
+            if None in (row.file_no, row.pos, row.ddl):
+                raise UnusableStatement("no position or text")
+            changes = table_changes_in(row.ddl, snapshot.database)
+            steps.append((row.record_no, Position(row.file_no, row.pos, -1), changes))
+        except UnusableStatement as fault:
+            faults[row.record_no] = str(fault)
+
+    # For each name, where it is first altered or renamed; None if the log first creates or drops it.
+    first_uses = dict.fromkeys(snapshot.tables)
+    for _, position, changes in steps:
+        for change in changes:
+            first_uses.setdefault(change.old_name, change.new_name and position)
+            first_uses.setdefault(change.new_name, None)
+    emptied = aggregate(statements.where("table_name IS NOT NULL"), ["table_name"], f"min({POSITION})")
+    first_uses = {name: Position(*position) for name, position in emptied.toLocalIterator()} | first_uses
+    undeclared = {name: position for name, position in first_uses.items() if name and position}
+    observed = _observed_schemas(records, snapshot.database, undeclared)
+    schemas = observed | {name: table.schema for name, table in snapshot.tables.items()}
+    tables = {name: TableHistory.from_the_beginning(name, schema, name in observed) for name, schema in schemas.items()}
+
+    for number, position, changes in steps:
+        defined = [column for change in changes for column in change.columns if column.column_type]
+        if too_wide := [column.new_name for column in defined if column.column_type.is_too_wide]:
+            faults[number] = f"over {MAX_DECIMAL_DIGITS} digits, so kept as text: {', '.join(too_wide)}"
+        try:
+            tables = after_statement(tables, changes, position)
+        except UnusableStatement as fault:
+            faults[number] = str(fault)
+    return tables, faults
+
+
+def _under_last_names(rows: DataFrame, tables: Mapping[str, TableHistory]) -> DataFrame:
+    """The rows that belong to one of the tables, with its last name as their ``table_name``."""
+    cases = " ".join(f"WHEN {table.owns()} THEN {literal(name)}" for name, table in tables.items())
+    last_name = f"CASE {cases} END" if cases else literal(None)
+    return rows.selectExpr("* EXCEPT (table_name)", f"{last_name} AS table_name").where("table_name IS NOT NULL")
 
 
 def _observed_schemas(records: DataFrame, database: str, until: dict[str, Position]) -> dict[str, T.StructType]:

@@ -1,80 +1,114 @@
-"""Typed replicas whose columns follow the source's schema changes."""
+"""Typed replicas whose names and columns follow the source's schema changes."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
-from wakeline.functions.codec import convert, decode
-from wakeline.functions.ddl import ColumnChange, column_changes, empties_table
+from wakeline.functions.codec import convert, decode, whole_number
+from wakeline.functions.ddl import ColumnChange, ColumnType, TableChange, UnusableStatement
 from wakeline.functions.positions import POSITION, Position
 from wakeline.functions.quoting import identifier, literal
 
 
 class Era(NamedTuple):
-    """A column's name and type from a log position on, or from the beginning."""
+    """A name, and for a column its type, from a log position on or from the beginning."""
 
     since: Position | None
     name: str
-    data_type: DataType
+    column_type: ColumnType | None = None
 
 
-@dataclass
-class ColumnHistory:
+class ColumnHistory(NamedTuple):
     """A column through its renames and changes of type. Rows that are older than it hold ``default``."""
 
-    eras: list[Era]
+    eras: tuple[Era, ...]
     default: str | None = None
 
 
-class TableHistory:
-    """A table's present columns, each traced back through the DDL statements since ``schema``."""
-
-    def __init__(self, schema: StructType, statements: Iterable[tuple[Position, str]]):
-        self.columns = [ColumnHistory([Era(None, field.name, field.dataType)]) for field in schema]
-        self.emptied_at: Position | None = None
-        for position, ddl in sorted(set(statements)):
-            if empties_table(ddl):
-                self.emptied_at = position
-            for change in column_changes(ddl):
-                self._apply(change, position)
-
-    def _apply(self, change: ColumnChange, position: Position) -> None:
-        """Follow one change. A log can have holes, so one that does not fit the known columns is no error."""
-        column = self._find(change.old_name or change.new_name)
-        if column is None:
-            column = self._find(change.new_name)
-        if change.new_name is None:
-            self.columns = [it for it in self.columns if it is not column]
-        elif column is not None:
-            displaced = self._find(change.new_name)
-            self.columns = [it for it in self.columns if it is column or it is not displaced]
-            column.eras.append(Era(position, change.new_name, change.data_type or column.eras[-1].data_type))
-        elif change.data_type is not None:
-            self.columns.append(ColumnHistory([Era(position, change.new_name, change.data_type)], change.default))
+class TableHistory(NamedTuple):
+    """A table through its renames, with its present columns.
+
+    The columns of an ``is_observed`` table were only seen in its changes, so a statement may know better.
+    """
+
+    eras: tuple[Era, ...]
+    columns: tuple[ColumnHistory, ...] = ()
+    is_observed: bool = False
+
+    @classmethod
+    def from_the_beginning(cls, name: str, schema: StructType, is_observed: bool = False) -> "TableHistory":
+        columns = (ColumnHistory((Era(None, field.name, ColumnType(field.dataType)),)) for field in schema)
+        return cls((Era(None, name),), tuple(columns), is_observed)
+
+    def owns(self) -> str:
+        """Whether a row with a ``table_name`` and a ``seq`` belongs to this table, and to no other of that name."""
+        spans = (
+            f"table_name = {literal(era.name)}"
+            + (f" AND {POSITION} >= {era.since.sql()}" if era.since else "")
+            + (f" AND {POSITION} < {later.since.sql()}" if later else "")
+            for era, later in zip(self.eras, [*self.eras[1:], None], strict=True)
+        )
+        return f"({' OR '.join(spans)})"
+
+    def altered(self, change: ColumnChange, position: Position) -> "TableHistory":
+        column, rival = self._find(change.old_name), self._find(change.new_name)
+        if not self.is_observed and change.old_name and column is None:
+            raise UnusableStatement(f"no column {change.old_name}")
+        if not self.is_observed and rival not in (None, column):
+            raise UnusableStatement(f"column {change.new_name} exists")
+        column, changed = column or rival, None
+        if change.new_name and column:
+            era = Era(position, change.new_name, change.column_type or column.eras[-1].column_type)
+            changed = column._replace(eras=(*column.eras, era))
+        elif change.column_type:
+            changed = ColumnHistory((Era(position, change.new_name, change.column_type),), change.default)
+        columns = [changed if it is column else it for it in self.columns if it is column or it is not rival]
+        return self._replace(columns=tuple(filter(None, columns if column else [*columns, changed])))
 
     def _find(self, name: str | None) -> ColumnHistory | None:
         return next((it for it in self.columns if name and it.eras[-1].name.lower() == name.lower()), None)
 
 
+def after_statement(
+    tables: Mapping[str, TableHistory], changes: Iterable[TableChange], position: Position
+) -> dict[str, TableHistory]:
+    """The tables by name after one statement. As in the source, it applies whole or raises."""
+    tables = dict(tables)
+    for old_name, new_name, columns, if_possible in changes:
+        if new_name is None:
+            tables.pop(old_name, None)
+        elif new_name != old_name and new_name in tables:
+            if not if_possible:
+                raise UnusableStatement(f"table {new_name} exists")
+        elif old_name is not None and old_name not in tables:
+            raise UnusableStatement(f"no table {old_name}")
+        else:
+            table = tables.pop(old_name, TableHistory(()))
+            if new_name != old_name:
+                table = table._replace(eras=(*table.eras, Era(position, new_name)))
+            for column in columns:
+                table = table.altered(column, position)
+            tables[new_name] = table
+    return tables
+
+
 def evolved_replica(rows: DataFrame, history: TableHistory) -> DataFrame:
     """The current rows of one table, each given by its last change, in the table's present schema.
 
     Nothing is rewritten per schema change. A row's last image is read with the names and types in force at its
     own position and converted forward from there, as the source converted the stored row.
     """
-    if history.emptied_at is not None:
-        rows = rows.where(f"{POSITION} >= {history.emptied_at.sql()}")
     return rows.selectExpr("key_text", *map(_present_value, history.columns))
 
 
 def _present_value(column: ColumnHistory) -> str:
     value, value_type = literal(column.default), StringType()
-    for era in column.eras:
-        read = decode(f"after[{literal(era.name)}]", era.data_type)
-        converted = convert(value, value_type, era.data_type)
-        value = read if era.since is None else f"IF({POSITION} >= {era.since.sql()}, {read}, {converted})"
-        value_type = era.data_type
+    for since, name, (data_type, in_digits, _) in column.eras:
+        text = f"after[{literal(name)}]"
+        read = whole_number(text, data_type.simpleString()) if in_digits else decode(text, data_type)
+        converted = convert(value, value_type, data_type)
+        value = read if since is None else f"IF({POSITION} >= {since.sql()}, {read}, {converted})"
+        value_type = data_type
     return f"{value} AS {identifier(column.eras[-1].name)}"

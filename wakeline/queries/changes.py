@@ -170,7 +170,17 @@ def change_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed replicas after all schema changes, listed value by value as their schemas differ."""
     shop = Shop(spark, data_dir)
-    replicas = replicate(shop.snapshot(), shop.change_log(), scratch_folder(spark, "replicas"))
+    return _replica_values(shop, shop.change_log())
+
+
+def schema_migration_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`schema_change_apply`, on through a migration that creates, renames, empties and drops tables."""
+    shop = Shop(spark, data_dir)
+    return _replica_values(shop, shop.change_log().unionByName(shop.table("migration_log")))
+
+
+def _replica_values(shop: Shop, records: DataFrame) -> DataFrame:
+    replicas = replicate(shop.snapshot(), records, scratch_folder(shop.spark, "replicas"))
     return reduce(DataFrame.unionByName, (_value_by_value(name, rows) for name, rows in replicas.items()))
 
 

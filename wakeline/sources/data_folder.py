@@ -9,6 +9,7 @@ from wakeline.sources.parquet import parquet_stream
 
 _LAYOUTS = {
     "change_log": layouts.CHANGE_RECORDS,
+    "migration_log": layouts.CHANGE_RECORDS,
     "route_changes": layouts.CONFIG_RECORDS,
     "route_config": layouts.ROUTE_CONFIG,
     "dim_store": layouts.CELLS,
