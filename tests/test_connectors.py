@@ -3,7 +3,9 @@
 import json
 from base64 import b64decode
 from collections import Counter
-from unittest.mock import Mock, patch
+from dataclasses import replace
+from unittest.mock import MagicMock, Mock, patch
+from urllib.error import HTTPError
 from urllib.parse import unquote
 
 import pytest
@@ -11,10 +13,10 @@ import pytest
 from tests.brute_force import audit, dimensions, logs
 from tests.helpers import assert_same_rows, rows_of
 from wakeline.addresses import Addresses
-from wakeline.jobs.external_delivery import deliver_all
+from wakeline.jobs.external_delivery import broker_records, deliver_all
 from wakeline.queries.delivery import external_store_delivery, shipments
 from wakeline.queries.shop import Shop
-from wakeline.sinks.delivery import ExternalStore, Http, Request, Spool, StreamLoad, buffers
+from wakeline.sinks.delivery import BrokerProxy, ExternalStore, Http, Request, Spool, StreamLoad, buffers
 from wakeline.sinks.retry import Retry
 from wakeline.sinks.table import Batch, Table
 from wakeline.sinks.topics import KafkaTopics, producer_records
@@ -65,12 +67,49 @@ def test_the_dry_run_reports_every_destination(spark, sample):
 
 def test_a_repeated_delivery_sends_the_same_labels_and_equal_rows_all_arrive(spark, tmp_path):
     store = ExternalStore(StreamLoad(), Spool(f"file:{tmp_path}"), writers=3, buffer_bytes=20)
-    rows = spark.range(200).selectExpr("'db.t' AS destination", "string(id % 2) AS record_id", "'{}' AS record")
-    first, second = (rows_of(store.deliver(it)) for it in (rows, rows.repartition(7)))
+    rows = spark.range(200).selectExpr("'db.t' AS destination", "string(id % 70) AS record_id", "'{}' AS record")
+    first, second = rows_of(store.deliver(rows)), rows_of(replace(store, writers=4).deliver(rows.repartition(7)))
     assert sorted(first) == sorted(second)
     assert sum(body.count("{}") for _, body in spooled(tmp_path)) == 200
 
 
+def test_the_lines_of_a_file_go_to_the_broker_in_their_order(spark, tmp_path):
+    lines = spark.range(30).selectExpr("'a.log' AS file_path", "id AS line_no", "string(id) AS line")
+    ExternalStore(BrokerProxy(), Spool(f"file:{tmp_path}")).deliver(broker_records(lines, "t")).collect()
+    ((_, body),) = spooled(tmp_path)
+    assert [int(text(it["value"])) for it in json.loads(body)["records"]] == list(range(30))
+
+
+def test_a_message_that_the_broker_refuses_is_not_delivered():
+    # Made-up answers of a broker's proxy.
+    answers = b'{"offsets":[{"offset":1},{"error_code":2,"error":"full"}]}', b'{"offsets":[{"error_code":null}]}'
+    assert ExternalStore(BrokerProxy(), Mock(side_effect=answers), retry=Retry(1, 0)).send(REQUEST) == 2
+
+
+def test_a_redirect_is_followed_with_its_body_but_only_to_trusted_hosts():
+    def redirect(url):
+        return HTTPError("https://store.invalid/path", 307, "made up", {"Location": url}, None)
+
+    transport = Http("https://store.invalid", trusted_hosts=["node.invalid"])
+    with patch(
+        "urllib.request.urlopen", side_effect=[redirect("https://node.invalid:8040/load"), MagicMock()]
+    ) as urlopen:
+        transport(REQUEST)
+    call = urlopen.call_args.args[0]
+    assert (call.method, call.full_url, call.data) == ("PUT", "https://node.invalid:8040/load", b"{}")
+    for url in ("https://other.invalid/load", "http://node.invalid/load"):
+        with patch("urllib.request.urlopen", side_effect=[redirect(url)]), pytest.raises(PermissionError):
+            transport(REQUEST)
+
+
+def test_kafka_batches_are_bounded_unless_the_options_say_otherwise(spark):
+    with patch.object(kafka, "read_messages") as read_messages:
+        for options in ({}, {"maxOffsetsPerTrigger": "9"}):
+            KafkaTopics(spark, "a.invalid:9092", options).stream()
+    sizes = [int(call.args[2]["maxOffsetsPerTrigger"]) for call in read_messages.call_args_list]
+    assert sizes == [kafka.BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism, 9]
+
+
 def test_buffers_are_bounded_and_never_mix_destinations():
     rows = [("a", b"1", b"xxx"), ("a", b"2", b"xxx"), ("a", b"3", b"x" * 20), ("a", b"4", b"x"), ("b", b"5", b"x")]
     packed = [(destination, [len(it) for it in records]) for _, destination, records in buffers(rows, max_bytes=8)]

@@ -35,10 +35,11 @@ def warehouse_lines(rows: DataFrame, table: str, record_id: str, *columns: str)
 
 
 def broker_records(lines: DataFrame, topic: str) -> DataFrame:
-    """``(file_path, line_no, line)`` as messages for ``topic``, keyed by their file."""
+    """``(file_path, line_no, line)`` as messages for ``topic``, keyed by their file and in its order."""
     return lines.selectExpr(
         f"{literal(topic)} AS destination",
-        "concat(file_path, ':', line_no) AS record_id",
+        "file_path AS record_id",
+        "line_no AS place",
         f"to_json(named_struct('key', {_base64('file_path')}, 'value', {_base64('line')})) AS record",
     )
 

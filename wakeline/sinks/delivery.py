@@ -1,8 +1,8 @@
 """Buffered, retried delivery to external stores over HTTP.
 
-Spark encodes the records and deals them to tasks. Each task packs its share into requests of bounded size.
-Buffers and their labels follow from the records alone, so a task that is run again sends the same requests: a
-store that honours labels takes them once, and keyed writes are harmless to repeat.
+Spark encodes the records and deals them to a fixed number of lanes. Tasks pack each lane into requests of
+bounded size. Buffers and their labels follow from the records alone, so a task that is run again, on a cluster of
+any size, sends the same requests: a store that honours labels takes them once, and keyed writes are harmless to repeat.
 """
 
 import hashlib
@@ -10,16 +10,18 @@ import itertools
 import json
 import sys
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from http import HTTPStatus
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.error import HTTPError
+from urllib.parse import quote, urljoin, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from wakeline.files import locate
 from wakeline.sinks.retry import Retry
 
 # The code that runs in tasks travels with them, so executors need no copy of this package.
@@ -27,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(sys.modules[Retry.__module__])
 
 BUFFER_BYTES = 2**20
+LANES = 64
+MAX_REDIRECTS = 3
 RECEIPTS = "destination string, label string, record_count bigint, body_bytes bigint, attempts bigint"
 
 
@@ -44,17 +48,35 @@ Transport = Callable[[Request], bytes | None]
 
 @dataclass(frozen=True)
 class Http:
-    """Sends requests to a server. Credentials go in ``headers``."""
+    """Sends requests to a server. Credentials go in ``headers``.
+
+    A front end may hand a request on by a redirect. It is followed, credentials and all, to the server's own host and
+    to ``trusted_hosts``, but never from HTTPS to HTTP.
+    """
 
     base_url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 60
+    trusted_hosts: Collection[str] = ()
 
     def __call__(self, request: Request) -> bytes:
         url, headers = self.base_url.rstrip("/") + request.path, {**self.headers, **request.headers}
-        call = urllib.request.Request(url, request.body, headers, method=request.method)
-        with urllib.request.urlopen(call, timeout=self.timeout_seconds) as answer:
-            return answer.read()
+        for _ in range(MAX_REDIRECTS + 1):
+            call = urllib.request.Request(url, request.body, headers, method=request.method)
+            try:
+                with urllib.request.urlopen(call, timeout=self.timeout_seconds) as answer:
+                    return answer.read()
+            except HTTPError as error:
+                if error.code not in (HTTPStatus.TEMPORARY_REDIRECT, HTTPStatus.PERMANENT_REDIRECT):
+                    raise
+                url = self._trusted(urljoin(url, error.headers["Location"]))
+        raise OSError(f"more than {MAX_REDIRECTS} redirects")
+
+    def _trusted(self, url: str) -> str:
+        own, other = urlsplit(self.base_url), urlsplit(url)
+        if other.hostname not in (own.hostname, *self.trusted_hosts) or other.scheme not in (own.scheme, "https"):
+            raise PermissionError(f"refusing a redirect to {other.scheme}://{other.hostname}")
+        return url
 
 
 @dataclass(frozen=True)
@@ -64,7 +86,7 @@ class Spool:
     folder: str
 
     def __call__(self, request: Request) -> None:
-        files, folder = FileSystem.from_uri(quote(self.folder, safe=":/@"))
+        files, folder = locate(self.folder)
         files.create_dir(folder)
         head = [f"{request.method} {request.path}", *(f"{name}: {it}" for name, it in request.headers.items())]
         with files.open_output_stream(f"{folder}/{request.label}.request") as output:
@@ -111,27 +133,47 @@ class BrokerProxy(Endpoint):
         path, body = f"/topics/{quote(destination, safe='')}", b'{"records":[' + b",".join(records) + b"]}"
         return Request(label, "POST", path, {"Content-Type": "application/vnd.kafka.binary.v2+json"}, body)
 
+    def check(self, answer: bytes) -> None:
+        report = json.loads(answer)
+        for outcome in [report, *report.get("offsets", [])]:
+            if outcome.get("error_code"):
+                raise OSError(f"a message was refused: {outcome.get('error') or outcome.get('message')}")
+
 
 @dataclass(frozen=True)
 class ExternalStore:
-    """An endpoint and the way to reach it. ``writers`` is the number of tasks that write at a time."""
+    """An endpoint and the way to reach it. ``writers`` tasks, and at most one per lane, write at a time.
+
+    Labels depend on ``lanes`` and ``buffer_bytes``, so keep both when a delivery is repeated.
+    """
 
     endpoint: Endpoint
     transport: Transport
     writers: int | None = None
     buffer_bytes: int = BUFFER_BYTES
     retry: Retry = Retry()
+    lanes: int = LANES
 
     def deliver(self, records: DataFrame) -> DataFrame:
-        """One receipt per request for ``(destination, record_id, record)``. Computing the receipts sends them."""
+        """One receipt per request for ``(destination, record_id, record)``. Computing the receipts sends them.
+
+        Records with one id are sent in the order of their ``place``, if they have such a column.
+        """
         writers = self.writers or records.sparkSession.sparkContext.defaultParallelism
-        encoded = records.selectExpr("destination", "binary(record_id) AS record_id", "binary(record) AS record")
-        dealt = encoded.repartition(writers, "destination", "record_id").sortWithinPartitions(*encoded.columns)
-        return dealt.mapInArrow(self._send_all, RECEIPTS)
+        encoded = records.selectExpr(
+            f"pmod(xxhash64(record_id), {self.lanes:d}) AS lane",
+            "destination",
+            "binary(record_id) AS record_id",
+            "place" if "place" in records.columns else "0 AS place",
+            "binary(record) AS record",
+        )
+        dealt = encoded.repartition(writers, "lane", "destination").sortWithinPartitions(*encoded.columns)
+        return dealt.drop("place").mapInArrow(self._send_all, RECEIPTS)
 
     def _send_all(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for label, destination, records in buffers(rows, self.buffer_bytes):
+        lanes = ((row[1:] for row in lane) for _, lane in itertools.groupby(rows, key=lambda row: row[0]))
+        for label, destination, records in (packed for lane in lanes for packed in buffers(lane, self.buffer_bytes)):
             request = self.endpoint.request(label, destination, records)
             receipt = {
                 "destination": destination,
