@@ -49,16 +49,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Data(os.path.join(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The smallest set of realistic tables."""
-    return Data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
     """Realistic tables with enough rows to measure estimates and models by."""
-    return Data(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

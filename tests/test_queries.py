@@ -10,7 +10,7 @@ from tests.brute_force import logs as expected_logs
 from tests.brute_force import monitoring as expected_monitoring
 from tests.helpers import assert_same_rows
 from wakeline.queries import audit, carts, changes, dimensions, logs, monitoring
-from wakeline.queries.catalog import queries_in
+from wakeline.queries.catalog import all_queries, queries_in
 
 MODULES = {
     audit: expected_audit,
@@ -20,14 +20,32 @@ MODULES = {
     logs: expected_logs,
     monitoring: expected_monitoring,
 }
+# These have no single right answer or no fixed layout. Other files test them by bounds, accuracy or round trips.
+TESTED_ELSEWHERE = {
+    "approx_capture_lag",
+    "approx_changed_rows",
+    "approx_dim_profile",
+    "cart_order_model",
+    "change_publish_job",
+    "change_volume_forecast",
+    "external_store_delivery",
+    "log_error_templates",
+    "schema_change_apply",
+    "schema_migration_replay",
+    "topic_publish",
+}
 EXACT = [
     pytest.param(query, getattr(expected, name), id=name)
     for module, expected in MODULES.items()
     for name, query in queries_in(module).items()
-    if hasattr(expected, name)
+    if name not in TESTED_ELSEWHERE
 ]
 
 
+def test_no_query_is_left_out_unnoticed():
+    assert {case.id for case in EXACT} | TESTED_ELSEWHERE == all_queries().keys()
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("query, brute_force", EXACT)
 def test_query_matches_brute_force(spark, odd, query, brute_force):
@@ -37,17 +55,6 @@ def test_query_matches_brute_force(spark, odd, query, brute_force):
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize(
-    "query",
-    [
-        dimensions.dim_sync_live_job,
-        dimensions.dim_daily_snapshots,
-        changes.cdc_late_arrivals,
-        changes.cdc_replay_groups,
-        changes.category_paths,
-        carts.cart_order_model,
-        monitoring.change_volume_forecast,
-    ],
-)
+@pytest.mark.parametrize("query", all_queries().values())
 def test_empty_tables_give_no_rows(spark, empty, query):
     assert query(spark, empty.folder).isEmpty()
