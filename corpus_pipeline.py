@@ -33,7 +33,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 80% similarity in five-word shingles, keep that with the least id. Texts without words stay."""
+    """Of texts linked by 80% similarity in five-word shingles, keep that with the least id. Wordless texts stay."""
     return drop_near_duplicates(spread(docs, "doc_id"), Resemblance(threshold=0.8))
 
 
@@ -47,7 +47,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     tokenizer = corpus_tokenizer()
     texts = spread(docs, "doc_id").select("doc_id", "lang", "source", readable_text().alias("text"))
     return decode_ids(encode_texts(texts, tokenizer), tokenizer).selectExpr(
-        "doc_id", "lang", "source", "bigint(size(token_ids)) AS n_tokens", "token_ids", "decoded = binary(text) AS lossless"
+        "doc_id",
+        "lang",
+        "source",
+        "bigint(size(token_ids)) AS n_tokens",
+        "token_ids",
+        "decoded = binary(text) AS lossless",
     )
 
 
