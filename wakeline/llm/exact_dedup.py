@@ -18,7 +18,7 @@ def without_white_space(text: str = "text") -> Column:
 
 
 def find_copies(docs: DataFrame, key: Column | str = "text", index: HashIndex | None = None) -> DataFrame:
-    """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row, grouping the rows whose ``key`` has the same bytes.
+    """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row, grouped by the bytes of ``key``.
 
     Of each group the row with the most characters of ``text`` stays, then that with the least integer ``doc_id``, null
     last. A null text or key is empty. Repeated rows all count, and all are marked as kept if their id is. The digest is

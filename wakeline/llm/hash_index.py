@@ -1,9 +1,9 @@
 """An extendible-hash index of byte strings, in a folder that all executors share.
 
-The *directory* maps the leading bits of a hash to a bucket, and each bucket is a Parquet file of its distinct keys. Before
-a batch is added, every bucket that it would overfill is split on one more bit, and the directory doubles when it has no
-such bit. Then one owner task per bucket merges the batch's keys in that range into a new file. Keys with equal hashes
-form a chain and are told apart by their bytes.
+The *directory* maps the leading bits of a hash to a bucket, and each bucket is a Parquet file of its distinct keys.
+Before a batch is added, every bucket that it would overfill is split on one more bit, and the directory doubles when it
+has no such bit. Then one owner task per bucket merges the batch's keys in that range into a new file. Keys with equal
+hashes form a chain and are told apart by their bytes.
 
 No file is ever changed. A batch counts from the moment that its directory is written, so one that fails has no effect.
 """
@@ -81,7 +81,7 @@ class Chains:
 
 
 class Directory(NamedTuple):
-    """Per slot: the bits that its bucket's hashes share, the bucket's file (0: none), and its share of the bucket's bytes.
+    """Per slot: how many bits its bucket's hashes share, the bucket's file (0: none), and a share of its bytes.
 
     A bucket is named after its first slot. The halves of a split bucket share its file until they are written to.
     """
@@ -116,7 +116,7 @@ class Directory(NamedTuple):
         return Directory(self.depths.repeat(2), self.files.repeat(2), self.sizes.repeat(2) / 2)
 
     def with_room_for(self, incoming: np.ndarray, bucket_bytes: int) -> "Directory":
-        """Split buckets until each can take its part of ``incoming``, the bytes in equal ranges of hashes, or is one range."""
+        """Split buckets until each has room for its part of ``incoming``, the bytes per range of hashes, or is one."""
         directory = self
         while True:
             buckets = directory.buckets()
@@ -136,7 +136,8 @@ class Directory(NamedTuple):
         written[buckets] = sizes
         shares = (written[own] / self.spans(own)).astype(np.float32)
         changed = shares > 0
-        return Directory(self.depths, np.where(changed, first_file + own, self.files), np.where(changed, shares, self.sizes))
+        files = np.where(changed, first_file + own, self.files)
+        return Directory(self.depths, files, np.where(changed, shares, self.sizes))
 
 
 class HashIndex:
@@ -153,7 +154,7 @@ class HashIndex:
         return Directory(*(table[name].to_numpy() for name in Directory._fields))
 
     def add(self, keys: DataFrame, sizes: DataFrame) -> DataFrame:
-        """Add rows of ``(hash, key, doc_id, rank)``; ``sizes`` has ``(hash, bytes)`` for the same rows, without the keys.
+        """Add rows of ``(hash, key, doc_id, rank)``. ``sizes`` has just ``(hash, bytes)`` for the same rows.
 
         Hashes lie below ``2 ** HASH_BITS``. The result has a row for each distinct key of the batch: its ``sha256``,
         the ``doc_id`` and ``rank`` of its best holder, and its ``copies``, over all batches so far.
@@ -183,7 +184,8 @@ class HashIndex:
         with cached(aggregate(sizes, ["hash"], f"max(bytes) + {ENTRY_BYTES} AS bytes")) as distinct:
             total = directory.sizes.sum() + (distinct.agg(F.sum("bytes")).first()[0] or 0)
             depth = min(MAX_DEPTH, max(directory.depth, math.ceil(total / self._bucket_bytes).bit_length()) + 2)
-            loads = aggregate(distinct, [f"shiftright(hash, {HASH_BITS - depth}) AS slot"], "sum(bytes) AS bytes").toArrow()
+            slot = f"shiftright(hash, {HASH_BITS - depth}) AS slot"
+            loads = aggregate(distinct, [slot], "sum(bytes) AS bytes").toArrow()
         incoming = np.bincount(loads["slot"].to_numpy(), loads["bytes"].to_numpy(), 2**depth)
         return directory.with_room_for(incoming, self._bucket_bytes)
 
@@ -225,7 +227,8 @@ def _own(batches: Iterator[pa.RecordBatch], directory: Directory, folder: str, f
             pq.write_table(pa.table(columns, schema), stream, compression="zstd", use_dictionary=False)
 
         _, keys, *holders = zip(*(chains.by_hash[value][place] for value, place in touched), strict=True)
-        yield [bucket] * len(keys), [chains.size] * len(keys), [hashlib.sha256(key).hexdigest() for key in keys], *holders
+        digests = [hashlib.sha256(key).hexdigest() for key in keys]
+        yield [bucket] * len(keys), [chains.size] * len(keys), digests, *holders
 
 
 def _entries_in(rows: pa.RecordBatch | pa.Table) -> Iterator[Entry]:

@@ -2,8 +2,8 @@
 
 Every language has its own probability for each piece. The likelihood of a text is summed over all ways to cut it into
 pieces, by the forward algorithm, so no single tokenization is favoured. A text is taken as its lower-cased runs of
-letters, each after a space. No piece spans two such words, so the sum factors by word, and each distinct word of a batch
-is worked out once. The probabilities are learned by expectation maximisation over the same lattices.
+letters, each after a space. No piece spans two such words, so the sum factors by word, and each distinct word of a
+batch is worked out once. The probabilities are learned by expectation maximisation over the same lattices.
 """
 
 import unicodedata
@@ -205,7 +205,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "tex
 def keep_identified(
     docs: DataFrame, models: LanguageModels, min_score: float = 0.65, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, whose ``text`` is in one of ``languages`` (by default any learned) with at least ``min_score``.
+    """The rows, unchanged, whose ``text`` is in one of ``languages`` (by default any) with at least ``min_score``.
 
     Texts that are null or have no letter go. If no language was learned, there is nothing to judge the others by, and
     they stay.

@@ -1,4 +1,4 @@
-"""MinHash signatures of word shingles, and the sequential Bayesian test that decides which pairs deserve an exact check.
+"""MinHash signatures of word shingles, and the sequential Bayesian test that picks the pairs to check exactly.
 
 The test is BayesLSH-Lite (Satuluri and Parthasarathy, "Bayesian locality sensitive hashing for fast similarity search",
 2012).
@@ -26,9 +26,9 @@ _SHINGLES_AT_ONCE = 1024
 class Resemblance:
     """When two texts are near duplicates: their sets of shingles have a Jaccard similarity of at least ``threshold``.
 
-    A shingle is ``shingle_words`` consecutive words between ASCII white space, with A to Z in lower case. A shorter text
-    is one shingle. A pair right at the threshold is overlooked with about ``miss_probability``, a closer one far less
-    often. Half of that is spent on banding and sets the number of bands; the other half is spent on pruning.
+    A shingle is ``shingle_words`` consecutive words between ASCII white space, with A to Z in lower case. A shorter
+    text is one shingle. A pair right at the threshold is overlooked with about ``miss_probability``, a closer one far
+    less often. Half of that is spent on banding and sets the number of bands; the other half is spent on pruning.
     """
 
     def __init__(self, threshold: float = 0.8, shingle_words: int = 5, miss_probability: float = 1e-6, seed: int = 0):
@@ -47,7 +47,9 @@ class Resemblance:
         words = plain_words(texts)
         hashes = words.fingerprints()[words.codes]
         # `by_width[n][i]` is the hash of the n + 1 words from word i on.
-        by_width = list(accumulate(range(1, self.shingle_words), lambda run, n: chain_hash(run[:-1], hashes[n:]), initial=hashes))
+        by_width = [hashes]
+        for skip in range(1, self.shingle_words):
+            by_width.append(chain_hash(by_width[-1][:-1], hashes[skip:]))
         sizes = np.zeros(len(texts), np.int64)
         least = np.full((len(texts), self.hashes), 2**32 - 1, np.uint32)
         for text, (start, count) in enumerate(zip(words.offsets[:-1], np.diff(words.offsets), strict=True)):
@@ -58,8 +60,9 @@ class Resemblance:
                     permuted = self._factors * shingles[first : first + _SHINGLES_AT_ONCE].astype(np.uint32)
                     permuted += self._terms
                     np.minimum(least[text], permuted.min(axis=1), out=least[text])
-        digests = [hashlib.sha256(b" ".join(_words_of(text))).digest() for text in texts.cast(pa.large_binary()).to_pylist()]
-        return sizes, digests, binary_array(least.astype(SIGNATURE_TYPE).ravel(), self.hashes * np.arange(len(texts) + 1))
+        sequences = (b" ".join(_words_of(text)) for text in texts.cast(pa.large_binary()).to_pylist())
+        signatures = binary_array(least.astype(SIGNATURE_TYPE).ravel(), self.hashes * np.arange(len(texts) + 1))
+        return sizes, [hashlib.sha256(sequence).digest() for sequence in sequences], signatures
 
     def plausible(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows that may reach the threshold. Hashes are compared a batch at a time, pruning after each."""
@@ -72,7 +75,8 @@ class Resemblance:
         return left, right
 
     def first_shared_band(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (signatures[left] == signatures[right]).reshape(-1, self.bands, HASHES_PER_BAND).all(axis=2).argmax(axis=1)
+        matches = signatures[left] == signatures[right]
+        return matches.reshape(-1, self.bands, HASHES_PER_BAND).all(axis=2).argmax(axis=1)
 
     def shingles(self, text: bytes) -> set[bytes]:
         """The shingles themselves, not their hashes."""
@@ -88,8 +92,8 @@ class Resemblance:
 def least_matches(hashes: int, threshold: float, probability: float) -> int:
     """The fewest matches among so many hashes that leave a similarity of ``threshold`` or more that much probability.
 
-    From a uniform prior, ``m`` matches give the posterior Beta(m + 1, hashes - m + 1). Its mass above the threshold equals
-    the chance of at most ``m`` successes in ``hashes + 1`` trials.
+    From a uniform prior, ``m`` matches give the posterior Beta(m + 1, hashes - m + 1). Its mass above the threshold
+    equals the chance of at most ``m`` successes in ``hashes + 1`` trials.
     """
     trials, rate = hashes + 1, Fraction(str(threshold))
     masses = accumulate(math.comb(trials, m) * rate**m * (1 - rate) ** (trials - m) for m in range(hashes))

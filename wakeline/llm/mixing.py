@@ -26,7 +26,7 @@ _COPIES = "decimal(26, 12)"
 
 @dataclass(frozen=True)
 class Recipe:
-    """The sources share ``total`` times the corpus's words by weight, but none gives over ``max_epochs`` times its own."""
+    """The sources share ``total`` times all words by weight, but none gives over ``max_epochs`` times its own."""
 
     weights: Weights
     total: float = 1.0
@@ -64,8 +64,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """``(doc_id, source, size, source_size, target, copies)`` for each document, sizes and targets being in words.
 
     A null or empty text has size 0, and null is a source like any other. A source without words or without a positive
-    weight gives nothing. Rows that repeat a ``doc_id`` (or its absence) within a source are one document of their summed
-    size. The plan depends on the rows and the seed only, not on their order or partitioning.
+    weight gives nothing. Rows that repeat a ``doc_id`` (or its absence) within a source are one document of their
+    summed size. The plan depends on the rows and the seed only, not on their order or partitioning.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0))
     sizes = materialize(docs.groupBy("doc_id", "source").agg(F.sum(size).alias("size")))
@@ -108,6 +108,6 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _with_prefix_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Add ``prefix_sum`` of ``value`` per key. Rows are cut into even ranges, so a large key is summed by many tasks."""
+    """Add ``prefix_sum`` of ``value`` per key. Rows are cut into even ranges, so many tasks share a large key."""
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
     return with_running(sliced, keys, order, "slice", prefix_sum=running_sum(value)).drop("slice")

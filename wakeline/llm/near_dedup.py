@@ -1,4 +1,4 @@
-"""Near-duplicate detection: banded MinHash candidates, sequential Bayesian pruning, and an exact check of the survivors.
+"""Near-duplicate detection: banded MinHash candidates, sequential Bayesian pruning, and exact checks of survivors.
 
 Texts with the same words become one *node* first. Nodes that agree on a band of their signatures share a *bucket*, and
 every pair within a bucket is accounted for without ever becoming a row:
@@ -6,8 +6,8 @@ every pair within a bucket is accounted for without ever becoming a row:
 1. Each member is compared with its bucket's first. That alone connects most of any large group of near copies.
 2. In the buckets that still span several components, the members outside the largest are compared with all others.
 
-Both times a bucket is cut into chunks of bounded size, and a *tile* is a pair of chunks, so a hot bucket is spread over many
-tasks. A pair is examined only in the first band that it shares, and only while nothing is known to connect it.
+Both times a bucket is cut into chunks of bounded size, and a *tile* is a pair of chunks, so a hot bucket is spread over
+many tasks. A pair is examined only in the first band that it shares, and only while nothing is known to connect it.
 """
 
 from collections.abc import Iterator
@@ -56,7 +56,7 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, resemblance: Resemblance | None = None, chunk_shingles: int = CHUNK_SHINGLES
 ) -> DataFrame:
-    """One unchanged row of each component of :func:`find_near_duplicates`, with its least id. A repeated row stays once."""
+    """The row with the least id of each :func:`find_near_duplicates` component, unchanged, and once if repeated."""
     keepers = _with_keepers(docs, resemblance or Resemblance(), chunk_shingles).where("identity = keeper")
     return one_row_each(docs, F.expr(_IDENTITY), keepers.select("keeper"))
 
@@ -170,7 +170,8 @@ def _prune(resemblance: Resemblance, tiles: pa.RecordBatch, offsets: np.ndarray)
 
     left, right = map(np.concatenate, zip(*surviving, strict=True))
     involved = np.union1d(left, right)
-    partners = pa.ListArray.from_arrays(np.append(np.searchsorted(left, involved), len(left)), tiles["node"].take(right))
+    first_pairs = np.append(np.searchsorted(left, involved), len(left))
+    partners = pa.ListArray.from_arrays(first_pairs, tiles["node"].take(right))
     yield [*tiles.select([*_TILE, "node", "component"]).take(involved).columns, partners]
 
 

@@ -6,7 +6,7 @@ import regex
 
 from wakeline.llm.texts import binary_array, character_classes, flat_bytes
 
-# The pre-tokens of GPT-2: contractions; runs of letters, digits or other signs after an optional space; and white space.
+# The pre-tokens of GPT-2: contractions; runs of letters, digits or other signs after an optional space; white space.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _KINDS = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
@@ -14,7 +14,7 @@ _WHITE_SPACE = 1
 
 
 def split_texts(texts: pa.Array) -> pa.ListArray:
-    """The matches of ``SPLIT_PATTERN`` in each text, found for the whole batch at once from the kinds of its characters."""
+    """The matches of ``SPLIT_PATTERN`` in each text, found for the whole batch from the kinds of its characters."""
     data, offsets = flat_bytes(texts)
     kinds = character_classes(data, lambda character: _KINDS.match(character).lastindex)
     begins = np.zeros(len(data) + 1, bool)
@@ -36,4 +36,5 @@ def split_texts(texts: pa.Array) -> pa.ListArray:
         begins[found + 1], begins[found + len(contraction)] = False, True
 
     borders = np.flatnonzero(begins)
-    return pa.ListArray.from_arrays(np.searchsorted(borders, offsets), binary_array(data, borders).view(pa.large_string()))
+    pre_tokens = binary_array(data, borders).view(pa.large_string())
+    return pa.ListArray.from_arrays(np.searchsorted(borders, offsets), pre_tokens)

@@ -11,7 +11,7 @@ from wakeline.files import locate
 
 @contextmanager
 def written_whole(path: str) -> Iterator[pa.NativeFile]:
-    """A stream whose file gets its name only when complete, so that a task that dies or runs twice leaves no half file."""
+    """A stream whose file gets its name only when complete, so a task that dies or runs twice leaves no half file."""
     files, name = locate(path)
     draft = f"{name}.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None) as stream:

@@ -1,4 +1,4 @@
-"""The results of the queries that SQL can state, for DuckDB over views named like the tables. Tests hold the queries to them."""
+"""The results that SQL can state, for DuckDB over views named like the tables. Tests hold the queries to them."""
 
 EXACT_COPY_GROUPS = r"""
 SELECT doc_id, first(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,

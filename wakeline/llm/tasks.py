@@ -17,7 +17,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Have Spark send Python small batches, unless the session names a size. Work on one takes some 30 times as much."""
+    """Have Spark send Python small batches, unless the session names a size. Work on one takes 30 times as much."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 

@@ -116,9 +116,9 @@ def apply_edits(counted: DataFrame, tokenizer: BytePairEncoding, edits: str = "e
     """Edit ``text``, update ``n_tokens`` and ``token_tree``, and add ``reencoded_chars``, the work that this took.
 
     The column ``edits`` is an array of ``(start, length, replacement)``, in characters of the text before any of them,
-    from 0. They apply in order of start, then of the array. Each is cut to the text and to what earlier ones left of it.
-    A null array, edit or start changes nothing; a null length is 0; a null replacement or text is empty. A row whose
-    tree is null, or is that of a text of another length, is counted afresh. The result can be edited again.
+    from 0. They apply in order of start, then of the array. Each is cut to the text and to what earlier ones left of
+    it. A null array, edit or start changes nothing; a null length is 0; a null replacement or text is empty. A row
+    whose tree is null, or is that of a text of another length, is counted afresh. The result can be edited again.
     """
 
     def revise(texts: pa.Array, stored_trees: pa.StructArray, edit_lists: pa.Array):

@@ -26,7 +26,7 @@ from wakeline.plans.reduce import aggregate
 from wakeline.plans.staging import cached
 
 STEM_LENGTHS = (4, 5, 6, 7)
-# Before any label: the log odds that a word or stem is an insult, and how much an insult raises the odds of a toxic text.
+# Before any label: the log odds that a word or stem is an insult, and how an insult multiplies the odds of toxicity.
 PRIOR_LOG_ODDS = -9.0
 INSULT_LIFT = 2000
 # Learned weights are kept within these, and new words that would weigh less are left out.
@@ -51,14 +51,16 @@ class ClauseScorer:
         entries = {word: (symbol, weight) for symbol, weight, cues in CUES for word in cues.split()}
         entries |= {word: (Symbol.INSULT, weight) for word, weight in words.items()}
         classes = [*entries.values(), *((Symbol.INSULT, weight) for weight in stems.values()), (Symbol.WORD, 0)]
-        self._words, self._stems = pa.array(entries.keys(), pa.large_string()), pa.array(stems.keys(), pa.large_string())
+        self._words, self._stems = (pa.array(list(keys), pa.large_string()) for keys in (entries, stems))
         self._symbols = np.array([symbol for symbol, _ in classes], np.uint8)
         self._weights = np.array([weight for _, weight in classes], float)
         self._grammar = clause_grammar()
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's toxicity and its matched clauses."""
-        data, offsets = flat_bytes(pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar("\n", texts.type)))
+        # A line end closes the last clause of each text.
+        closed = pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar("\n", texts.type))
+        data, offsets = flat_bytes(closed)
         classes = character_classes(data, _character_class)
         words = _words(classes, data, offsets)
         entries = self._entries(words.distinct)[words.codes]
@@ -133,7 +135,9 @@ def score_toxicity(docs: DataFrame, insults: Insults | None = None, text: str =
     return with_computed(docs, ClauseScorer(insults).score, _COLUMNS, readable_text(text))
 
 
-def learn_insults(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_entries: int = 50_000) -> Insults:
+def learn_insults(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_entries: int = 50_000
+) -> Insults:
     """Find the words and stems that mark the documents which ``labels (doc_id, toxic)`` call toxic.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id, and at most the ``max_entries`` best attested

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product with a vector-approximation file (Weber, Schek and Blott, 1998).
 
-Each dimension is cut into equally full cells, and the approximation of a vector names its cell in each. Taking the negated
-inner product as distance, the cells bound every vector's distance from a query on both sides. A search scans the
-approximations, discards what lies beyond the kth least upper bound, and then reads exact vectors in order of their lower
-bounds until the next bound exceeds the kth distance found.
+Each dimension is cut into equally full cells, and the approximation of a vector names its cell in each. Taking the
+negated inner product as distance, the cells bound every vector's distance from a query on both sides. A search scans
+the approximations, discards what lies beyond the kth least upper bound, and then reads exact vectors in order of their
+lower bounds until the next bound exceeds the kth distance found.
 
 Blocks of queries meet blocks of vectors in tasks of bounded size, and each query's best of every block are merged.
 """
@@ -31,7 +31,7 @@ _LONGEST = np.iinfo(np.int64).max
 
 
 class ApproximationFile(NamedTuple):
-    """Stored rows of ``(vec_id, vector, cells)``. In dimension ``d``, cell ``c`` spans ``marks[d, c]`` to ``marks[d, c + 1]``."""
+    """Stored rows of ``(vec_id, vector, cells)``. ``marks`` has a row per dimension with the borders of its cells."""
 
     rows: DataFrame
     marks: np.ndarray
@@ -60,7 +60,7 @@ def index_vectors(vectors: DataFrame, vector: str = "embedding") -> Approximatio
 
     def approximate(batch: pa.Array) -> list[pa.Array]:
         columns = _matrix(batch, len(marks)).T
-        cells = np.array([np.searchsorted(own[1:-1], column) for own, column in zip(marks, columns, strict=True)], np.uint8)
+        cells = np.array(list(map(np.searchsorted, marks[:, 1:-1], columns)), np.uint8)
         return [binary_array(cells.T.ravel(), len(marks) * np.arange(len(batch) + 1))]
 
     return ApproximationFile(materialize(with_computed(rows, approximate, "cells binary", F.col("vector"))), marks)
@@ -89,13 +89,15 @@ def search(
     query_blocks = max(math.ceil(cores / blocks), math.ceil(queries.count() * len(marks) / QUERY_BLOCK_VALUES))
 
     def tiled(rows: DataFrame, tile: str, facing: int):
-        placed = rows.withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(facing - 1)))).withColumn("tile", F.expr(tile))
+        placed = rows.selectExpr("*", f"explode(sequence(0, {facing - 1})) AS facing").withColumn("tile", F.expr(tile))
         return placed.drop("facing").groupBy("tile")
 
     def search_tile(vectors: pa.Table, asked: pa.Table) -> pa.Table:
         return VectorBlock(vectors, marks).search(asked, k, skip_own_id)
 
-    vector_tiles = tiled(index.rows, f"pmod(xxhash64(vec_id, vector), {blocks}) * {query_blocks}L + facing", query_blocks)
+    vector_tiles = tiled(
+        index.rows, f"pmod(xxhash64(vec_id, vector), {blocks}) * {query_blocks}L + facing", query_blocks
+    )
     query_tiles = tiled(queries, f"facing * {query_blocks}L + pmod(xxhash64(vec_id), {query_blocks})", blocks)
     layout = f"query_id bigint, vec_id bigint, score {vector_type.elementType.simpleString()}"
     best = vector_tiles.cogroup(query_tiles).applyInArrow(search_tile, layout)

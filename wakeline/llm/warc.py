@@ -28,6 +28,8 @@ RECORDS = (
 
 _SUFFIX = ".warc.zst"
 _PAGE_URN = "urn:wakeline:page:"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+# The memory that a record takes besides its payload.
 _HEADER_BYTES = 2000
 
 
@@ -66,9 +68,10 @@ def write_archives(
 ) -> None:
     """Add archives of about ``archive_bytes`` at most to ``folder``, with one record per ``(page_id, url, html)`` row.
 
-    Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the greatest id is a response and the
-    others are revisits of it. All other pages are responses, as are repeats of that greatest id. A null ``html`` is empty,
-    a null id is the least, and a page without a URL has its record id as target. ``captured_at`` defaults to now.
+    Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the greatest id is a response and
+    the others are revisits of it. All other pages are responses, as are repeats of that greatest id. A null ``html`` is
+    empty, a null id is the least, and a page without a URL has its record id as target. ``captured_at`` defaults to
+    now.
 
     Tasks write drafts, and only those of the attempts that Spark accepted become archives, so a lost executor neither
     loses nor repeats a record.
@@ -84,7 +87,7 @@ def write_archives(
     target = Folder(pages.sparkSession, folder)
     destination = target.path
     with target.temporary_subfolder() as drafts:
-        written = map_batches(linked, lambda batches: _write_drafts(batches, drafts, date, archive_bytes), "name string")
+        written = map_batches(linked, lambda rows: _write_drafts(rows, drafts, date, archive_bytes), "name string")
         with staged(written) as accepted:
             map_batches(accepted, lambda batches: _publish(batches, drafts, destination), "name string").count()
 
@@ -120,7 +123,7 @@ def _publish(batches: Iterator[pa.RecordBatch], drafts: str, destination: str) -
 
 
 def _page_record(date: str, page: dict, payload: bytes, original: dict | None) -> bytes:
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     headers = {
         "WARC-Type": "response",
         "WARC-Record-ID": f"<{_urn(page)}>",

@@ -36,8 +36,8 @@ class InvalidRecord(ValueError):
 class Record(NamedTuple):
     """A record at an ``offset`` of its archive, or the ``error`` found there. Header names are in lower case.
 
-    The payload of an HTTP message is its body as stored; that of any other record is its block. A revisit has no payload
-    of its own: its digest and length are those that it states for the payload it stands for.
+    The payload of an HTTP message is its body as stored; that of any other record is its block. A revisit has no
+    payload of its own: its digest and length are those that it states for the payload it stands for.
     """
 
     offset: int
