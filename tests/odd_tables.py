@@ -281,7 +281,8 @@ class OddTables(random.Random):
         """Files that Spark's own sources would skip, fail on or alter."""
         event = '{{"event_id":"{}","ts":1,"common":{{"device_id":"d"}},"page":{{}}}}'.format
         names = ["_b.log", ".c.log", "_old/d.log", "a/b/c/.d/e.log", "app-2025-03-03T10:00.log", "x.log._COPYING_"]
-        return [(name, START, event(name)) for name in names] + [("bom.log", START, f"\ufeff{event('m')}\n{event('n')}")]
+        marked = f"\ufeff{event('m')}\n{event('n')}"
+        return [*((name, START, event(name)) for name in names), ("byte order mark.log", START, marked)]
 
     def log_cursors(self, files):
         def cursor(ms):
