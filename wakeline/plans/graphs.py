@@ -1,6 +1,5 @@
 """Graph walks in a logarithmic number of passes, each stored before the next begins."""
 
-import itertools
 import math
 from functools import reduce
 
@@ -27,20 +26,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     its own edges to any depth. The passes are the same at every size, and go on until no edge is left.
     """
     cores = edges.sparkSession.sparkContext.defaultParallelism
-    merges = []
-    for seed in itertools.count():
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        shares = math.ceil(2 * edges.count() / edges_per_task)
-        if not shares:
-            break
+    edges, merges = materialize(_proper(edges)), []
+    while shares := math.ceil(2 * edges.count() / edges_per_task):
+        # Tasks and files follow the size of what is left of the graph, not that of the data it came from.
+        tasks, seed = max(cores, shares), len(merges)
         both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        dealt = both_ways.repartition(max(cores, shares), "a", F.pmod(F.xxhash64("b"), shares))
+        dealt = both_ways.repartition(tasks, "a", F.pmod(F.xxhash64("b"), shares))
         best = f"min_by(component, xxhash64(component, {seed})) AS component"
-        merged = materialize(aggregate(_best_reached_in_task(dealt, seed), ["node"], best))
-        merges.append(merged)
+        merges.append(materialize(aggregate(_best_reached_in_task(dealt, seed), ["node"], best).coalesce(tasks)))
         for end in ("a", "b"):
-            renamed = lookup(edges, merged.withColumnRenamed("node", end), [end])
+            renamed = lookup(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = renamed.drop(end).withColumnRenamed("component", end)
+        edges = materialize(_proper(edges).coalesce(tasks))
 
     components = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
     for merged in reversed(merges):
@@ -51,6 +48,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return components
 
 
+def _proper(edges: DataFrame) -> DataFrame:
+    """Each edge once, and none from a node to itself."""
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
 def _best_reached_in_task(edges: DataFrame, seed: int) -> DataFrame:
     """For each node of a task's edges, the best-ranked node that those edges connect it to."""
 
