@@ -40,6 +40,7 @@ def test_a_composition_equals_its_parts_run_in_turn():
         ('He wrote "hello" and you are a loser', 'He wrote, "you are a loser"'),
         ("It is not. You idiot", "You. Trash"),
         ("Du bist ein Dummkopf", "Du bist kein Dummkopf"),
+        ("«Bonjour» espèce d’idiot", "«Espèce d’idiot»"),
         ("Voilà l'idiot", "Tu n'es pas idiot"),
     ],
 )

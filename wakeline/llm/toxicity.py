@@ -66,7 +66,7 @@ class ClauseScorer:
         entries = self._entries(words.distinct)[words.codes]
 
         # Words and punctuation in the order of the text.
-        begins_symbol = (classes != _GAP) & (classes != Symbol.WORD)
+        begins_symbol = (classes != _GAP) & (classes != Symbol.WORD) & (data & 0xC0 != 0x80)
         begins_symbol[words.first_bytes] = True
         places = np.flatnonzero(begins_symbol)
         symbols, word_weights = classes[places], np.zeros(len(places))
