@@ -87,6 +87,8 @@ def test_pages_come_back_whole_from_several_archives_with_dictionaries(spark, tm
         frame(spark, rows, PAGES), str(folder), captured_at=datetime(2025, 3, 3, tzinfo=UTC), archive_bytes=1
     )
     assert sum(file.read_bytes().startswith(DICTIONARY_FRAME_MAGIC) for file in folder.iterdir()) >= 8
+    hidden = next(folder.iterdir())
+    hidden.rename(hidden.with_name("_renamed.warc.zst"))
     headers = F.col("headers")
     records = read_archives(spark, str(folder)).where(headers["warc-date"] == "2025-03-03T00:00:00Z")
     pages = records.select(

@@ -12,11 +12,12 @@ from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.files import Folder, escape_glob, locate
+from wakeline.files import Folder, locate
 from wakeline.llm.tasks import BATCH_BYTES, map_batches
 from wakeline.llm.warc_format import format_record, labelled_digest, read_archive, start_archive
 from wakeline.plans.joins import lookup
-from wakeline.plans.staging import staged
+from wakeline.plans.staging import materialize, staged
+from wakeline.sources.log_folder import LogFolder
 
 ARCHIVE_BYTES = 128 * 2**20
 MAX_RECORD_BYTES = 256 * 2**20
@@ -40,13 +41,13 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_
     valid record, or unpacks to more than ``max_record_bytes`` gives a row with only its place and an ``error``.
     A folder without archives gives no rows.
     """
-    listing = spark.read.format("binaryFile").options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
+    root = Folder(spark, folder).path
+    archives = materialize(LogFolder(spark, folder).files().where(F.col("file_path").endswith(_SUFFIX)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator:
-        rows, size = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            files, name = locate(path)
-            with io.BufferedReader(files.open_input_file(name), BATCH_BYTES) as stream:
+        (files, base), rows, size = locate(root), [], 0
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            with io.BufferedReader(files.open_input_file(f"{base}/{path}"), BATCH_BYTES) as stream:
                 for record in read_archive(stream, max_record_bytes):
                     rows.append((path, *record))
                     size += _HEADER_BYTES + len(record.payload or b"")
@@ -56,7 +57,7 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_
         if rows:
             yield zip(*rows, strict=True)
 
-    return map_batches(listing.load(escape_glob(str(folder))).select("path"), read, RECORDS)
+    return map_batches(archives.repartition(max(1, archives.count())), read, RECORDS)
 
 
 def write_archives(
