@@ -3,7 +3,8 @@
 Texts with the same words become one *node* first. Nodes that agree on a band of their signatures share a *bucket*, and
 every pair within a bucket is accounted for without ever becoming a row:
 
-1. Each member is compared with its bucket's first. That alone connects most of any large group of near copies.
+1. Each member is compared with its bucket's *hub*, the member with the most company over all of its own buckets. Among
+   variants of one text that is the most typical one, so this step alone connects most of a large group of near copies.
 2. In the buckets that still span several components, the members outside the largest are compared with all others.
 
 Both times a bucket is cut into chunks of bounded size, and a *tile* is a pair of chunks, so a hot bucket is spread over
@@ -26,7 +27,7 @@ from wakeline.llm.selection import one_row_each
 from wakeline.llm.tasks import map_small_groups, readable_text, with_computed
 from wakeline.llm.texts import flat_bytes
 from wakeline.plans.graphs import connected_components
-from wakeline.plans.joins import lookup, with_keys_in
+from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate
 from wakeline.plans.staging import materialize, staged
 
@@ -76,13 +77,15 @@ def _with_keepers(docs: DataFrame, resemblance: Resemblance, chunk_shingles: int
         nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         members = stored(_bucket_members(nodes, resemblance.bands, chunk_shingles))
-        wanted = with_keys_in(nodes, members.select("node")).select("identity", "node", "signature")
-        candidates = stored(lookup(texts, wanted, ["identity"], "inner").drop("identity").dropDuplicates(["node"]))
+        wanted = nodes.join(members, "node", "left_semi").select("identity", "node", "signature")
+        candidates = stored(texts.join(wanted, "identity").dropDuplicates(["identity"]).drop("identity"))
+        hubs = aggregate(members, ["bucket"], "max(struct(company, node)).node AS hub", "sum(load) AS bucket_load")
+        members = stored(lookup(members, hubs, ["bucket"]))
 
         def links(chunked: DataFrame) -> DataFrame:
             return _verified_links(_tiles(chunked), candidates, resemblance)
 
-        early = stored(connected_components(links(_led_by_first(members))))
+        early = stored(connected_components(links(_led_by_hubs(members))))
         late = connected_components(links(_led_by_outsiders(_with_component(members, early))))
         parts = _with_component(nodes, early).selectExpr("digest", "identity", "component AS node")
         placed = _with_component(parts, late)
@@ -100,23 +103,24 @@ def _bucket_members(nodes: DataFrame, bands: int, chunk_shingles: int) -> DataFr
         "signature",
         f"explode(sequence(0, {bands - 1})) AS band",
     ).selectExpr("node", "load", "band", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket")
-    buckets = aggregate(banded, ["bucket"], "count(*) AS size", "min(node) AS first", "sum(load) AS bucket_load")
-    return lookup(banded, buckets.where("size > 1").drop("size"), ["bucket"], "inner")
+    shared = aggregate(banded, ["bucket"], "count(*) AS size").where("size > 1")
+    company = "sum(size) OVER (PARTITION BY node) AS company"
+    return lookup(banded, shared, ["bucket"], "inner").selectExpr("* EXCEPT (size)", company)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
-def _led_by_first(members: DataFrame) -> DataFrame:
+def _led_by_hubs(members: DataFrame) -> DataFrame:
     return members.selectExpr(
-        "*", "node AS component", "node = first AS leads", "1L AS lead_chunks", "ceil(bucket_load) AS other_chunks"
+        "*", "node AS component", "node = hub AS leads", "1L AS lead_chunks", "ceil(bucket_load) AS other_chunks"
     )
 
 
 def _led_by_outsiders(members: DataFrame) -> DataFrame:
-    """The buckets whose members after the first lie in several components. Those outside the largest lead."""
-    members = members.where("node != first")
+    """The buckets whose members besides the hub lie in several components. Those outside the largest lead."""
+    members = members.where("node != hub")
     parts = aggregate(members, ["bucket", "component"], "sum(load) AS load")
     largest = "max(struct(load, component)) AS largest"
     buckets = aggregate(parts, ["bucket"], "count(*) AS parts", "sum(load) AS total", largest).where("parts > 1")
