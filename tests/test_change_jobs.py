@@ -4,12 +4,13 @@ import json
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 from tests.brute_force import audit as expected_audit
 from tests.brute_force import changes as expected
 from tests.brute_force.data import DAY, Change, alive, classify, grouped
 from tests.brute_force.dimensions import startup_routes
-from tests.helpers import assert_same_rows, change, frame, records, rows_of, schema_change
+from tests.helpers import assert_same_rows, change, frame, plan_of, records, rows_of, schema_change
 from wakeline.functions.times import epoch_ms
 from wakeline.jobs import landing
 from wakeline.jobs.change_publish import publish_changes
@@ -88,6 +89,15 @@ def test_overlapping_runs_publish_each_change_once_and_continue_the_offsets(spar
         assert sorted(row[2] for row in rows) == list(range(len(rows)))
 
 
+def test_publishing_compares_only_the_messages_of_its_own_log_files(spark, odd, tmp_path, sql_settings):
+    sql_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    topics, plans = StoredTopics(spark, str(tmp_path)), []
+    log = records(spark, [change("c", 1, {"id": 1}, file_no=number) for number in (7, 9)])
+    with patch.object(topics, "publish", lambda messages, order: plans.append(plan_of(messages))):
+        publish_changes(log, Shop(spark, odd.folder).startup_routes(), "shop", topics)
+    assert "GreaterThanOrEqual(segment,7), LessThanOrEqual(segment,9)" in plans[0]
+
+
 def test_the_audit_log_sets_aside_what_it_cannot_record(spark, odd, tmp_path):
     job = AuditLog(spark, str(tmp_path), ["shop"], [r"shop\.cart_info"])
     job.apply(Shop(spark, odd.folder).change_log(), Batch("test"))

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -129,6 +130,15 @@ def test_a_late_config_change_reroutes_what_was_already_written(spark, tmp_path)
     assert sync.cells() == {("ns:items", "1", "a"): "before", ("ns:goods", "2", "a"): "at"}
 
 
+def test_rerouting_reads_only_the_journal_of_the_tables_concerned(spark, tmp_path, sql_settings):
+    sql_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    sync, plans = Sync(spark, tmp_path, LiveDimensionSync), []
+    sync.feed([change("c", 10, {"id": 1}), change("c", 11, {"id": 1}, table="other")])
+    with patch.object(sync.job.store, "rebuild", lambda targets, writes: plans.append(plan_of(writes))):
+        sync.feed(config=[change("c", 10, MOVED)])
+    assert "= item)" in plans[0].split("PartitionFilters: [")[1].split("]")[0]
+
+
 @pytest.mark.parametrize("failing_table", ["journal", "cells"])
 def test_a_config_change_between_a_failed_batch_and_its_repetition_loses_nothing(spark, tmp_path, failing_table):
     sync = Sync(spark, tmp_path, LiveDimensionSync)
