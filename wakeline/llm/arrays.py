@@ -35,6 +35,20 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural numbers in order, and where each stood. Equal ones keep their order.
+
+    Sorting values is several times faster than ``argsort``, so the places ride along in the low bits where they fit.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    packed = keys.astype(np.int64) << bits | np.arange(len(keys))
+    packed.sort()
+    return packed >> bits, packed & (1 << bits) - 1
+
+
 def chain_hash(earlier: np.ndarray, following: np.ndarray) -> np.ndarray:
     """64-bit hashes of sequences, from those of their beginnings and of their last items. Order matters."""
     mixed = earlier * _GOLDEN_RATIO + following

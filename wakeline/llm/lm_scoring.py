@@ -3,27 +3,30 @@
 Every history seen in training is a state, and every n-gram seen is an arc that carries its smoothed log probability. A
 token without an arc follows failure arcs to ever shorter histories, paying their weights, down to the empty history.
 
-The model keeps every n-gram of the corpus, so it fits no single machine. Each block of documents is given the part of the
-automaton that its own texts can reach (see :mod:`wakeline.llm.ngram_counts`) and traverses that from left to right.
+The model keeps every n-gram of the corpus, so it fits no single machine. Each block of documents is given the part of
+the automaton that its own texts can reach (see :mod:`wakeline.llm.ngram_counts`) and traverses that from left to right.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.ngram_counts import ANSWERS, QUESTIONS, Block, Grams, answer_questions
-from wakeline.llm.tasks import bound_batches, readable_text
+from wakeline.llm.arrays import sort_with_order
+from wakeline.llm.ngram_counts import ANSWERS, FIRST_LENGTHS, QUESTIONS, Block, Grams, answer_questions
+from wakeline.llm.tasks import readable_text
 
 BLOCK_BYTES = 6 * 2**20
-TOKENS_PER_LANE = 128
+TOKENS_PER_LANE = 24
 
 _ROOT = 0
+_ROW_BYTES = 16
+_SCORES = "training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, unigram_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,9 @@ class BackoffAutomaton:
         """Read one token in each state, giving the next states and the log10 probabilities."""
         reached, weights, waiting = np.empty_like(states), np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            keys = self._arc_keys(states, tokens[waiting])
+            # Searches for neighbouring keys share most of their way through memory.
+            keys, order = sort_with_order(self._arc_keys(states, tokens[waiting]))
+            waiting, states = waiting[order], states[order]
             arcs = np.searchsorted(self._keys, keys, "right") - 1
             found = self._keys[arcs] == keys
             weights[waiting] += np.where(found, self._weights[arcs], self._failure_weights[states])
@@ -114,63 +119,81 @@ def score_texts(
 ) -> DataFrame:
     """Learn a model from the rows for which ``training`` is true, and score every row's whole text with it.
 
-    The tokens of a text are its words between ASCII white space, with A to Z in lower case, and then its end. The result
-    has ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` (in the corpus), and
-    the text's log10 probability under the word counts alone (``unigram_score``) and under the model (``score``).
+    The tokens of a text are its words between ASCII white space, with A to Z in lower case, and then its end. The
+    result has ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` (in the
+    corpus), and the text's log10 probability under the word counts alone (``unigram_score``) and under the model
+    (``score``).
 
-    A null text is empty and has just its end. Every row is counted and scored, whether or not its id is null or repeated.
-    Without training rows all tokens are the unknown word, which then has probability 1. ``docs`` is read more than once
-    and must give the same rows each time.
+    A null text is empty and has just its end. Every row is counted and scored, whether or not its id is null or
+    repeated. Without training rows all tokens are the unknown word, which then has probability 1. ``docs`` is read more
+    than once and must give the same rows each time.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    bound_batches(docs.sparkSession)
     rows = docs.select("doc_id", readable_text().alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    size = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
+    placed = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int"))
     # Every step below reads this one shuffle of the texts again. Only the answers travel to meet them.
-    by_block = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int"))
-    by_block = by_block.repartition(blocks, "block").groupBy("block")
+    by_block = placed.repartition(blocks, "block").groupBy("block")
 
-    def ask(key: tuple, texts: pa.Table, known: pa.Table | None, length: int) -> pa.Table:
-        return Block(texts, known, length - 1).questions(key[0].as_py(), blocks)
-
-    def answers_for(length: int, earlier: list[DataFrame]) -> DataFrame:
+    def exchange(lengths: range, earlier: list[DataFrame]) -> DataFrame:
+        ask = partial(_questions, lengths, blocks)
         if earlier:
             with_known = by_block.cogroup(reduce(DataFrame.union, earlier).groupBy("block"))
-            questions = with_known.applyInArrow(lambda key, texts, known: ask(key, texts, known, length), QUESTIONS)
+            questions = with_known.applyInArrow(lambda texts, known: ask(texts, known), QUESTIONS)
         else:
-            questions = by_block.applyInArrow(lambda key, texts: ask(key, texts, None, length), QUESTIONS)
-        by_shard = questions.repartition(blocks, "shard").groupBy("shard")
+            questions = by_block.applyInArrow(lambda texts: ask(texts, None), QUESTIONS)
+        by_shard = questions.repartition(blocks, "shard", "length").groupBy("shard", "length")
         return by_shard.applyInArrow(answer_questions, ANSWERS).repartition(blocks, "block")
 
-    answers = []
-    for length in range(1, order + 1):
-        answers.append(answers_for(length, answers))
-    totals = answers[0].groupBy("block").applyInArrow(lambda known: known.select(["total", "types"]), "total bigint, types bigint")
-    totals = totals.agg(F.struct(F.sum("total").alias("tokens"), F.sum("types").alias("words"))).scalar()
-    model = reduce(DataFrame.union, answers).withColumn("corpus", totals)
-
-    def score_block(texts: pa.Table, known: pa.Table) -> pa.Table:
-        block, corpus = Block(texts, known, order), known["corpus"][0].as_py()
-        word_counts = block.grams[0].counts
-        word_probabilities = (word_counts + 1) / (corpus["tokens"] + corpus["words"] + 1)
-        automaton = BackoffAutomaton(block.grams, word_probabilities, block.end, smoothing)
-        starts = block.offsets[:-1]
-        return pa.table(
-            {
-                "doc_id": texts["doc_id"],
-                "training": texts["training"],
-                "n_tokens": np.diff(block.offsets),
-                "n_known": np.add.reduceat((word_counts > 0)[block.tokens], starts, dtype=np.int64),
-                "train_tokens": np.full(len(texts), corpus["tokens"]),
-                "unigram_score": np.add.reduceat(np.log10(word_probabilities)[block.tokens], starts),
-                "score": np.add.reduceat(automaton.traverse(block.tokens), starts),
-            }
-        )
-
-    layout = (
-        f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, training boolean, n_tokens bigint, n_known bigint, "
-        "train_tokens bigint, unigram_score double, score double"
+    answers = [exchange(range(1, min(order, FIRST_LENGTHS) + 1), [])]
+    for length in range(FIRST_LENGTHS + 1, order + 1):
+        answers.append(exchange(range(length, length + 1), answers))
+    model = reduce(DataFrame.union, answers).withColumn("corpus", _word_totals(answers[0]))
+    layout = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
+    return by_block.cogroup(model.groupBy("block")).applyInArrow(
+        lambda texts, known: _scores(order, smoothing, texts, known), layout
+    )
+
+
+def _opened(rows: pa.Table, known: pa.Table | None, known_lengths: int) -> tuple[pa.Table, Block]:
+    """A block's rows in an order that does not depend on the shuffle, and their tokens."""
+    rows = rows.sort_by("text")
+    return rows, Block(rows["text"], rows["training"].to_numpy(), known, known_lengths)
+
+
+def _questions(lengths: range, shards: int, rows: pa.Table, known: pa.Table | None) -> pa.Table:
+    _, block = _opened(rows, known, lengths.start - 1)
+    return pa.concat_tables([block.ask_about_next_length(rows["block"][0].as_py(), shards) for _ in lengths])
+
+
+def _word_totals(answers: DataFrame) -> Column:
+    """The training tokens and their distinct words.
+
+    Python picks the rows and columns. If Spark could, it would work the answers out again instead of reusing them.
+    """
+
+    def of_words(known: pa.Table) -> pa.Table:
+        return known.select(["total", "types"]).filter(known["length"].to_numpy() == 1)
+
+    totals = answers.groupBy("block").applyInArrow(of_words, "total bigint, types bigint")
+    return totals.agg(F.struct(F.sum("total").alias("tokens"), F.sum("types").alias("words"))).scalar()
+
+
+def _scores(order: int, smoothing: Smoothing, rows: pa.Table, known: pa.Table) -> pa.Table:
+    (rows, block), corpus = _opened(rows, known, order), known["corpus"][0].as_py()
+    word_counts, starts = block.grams[0].counts, block.offsets[:-1]
+    word_probabilities = (word_counts + 1) / (corpus["tokens"] + corpus["words"] + 1)
+    automaton = BackoffAutomaton(block.grams, word_probabilities, block.end, smoothing)
+    return pa.table(
+        {
+            "doc_id": rows["doc_id"],
+            "training": rows["training"],
+            "n_tokens": np.diff(block.offsets),
+            "n_known": np.add.reduceat((word_counts > 0)[block.tokens], starts, dtype=np.int64),
+            "train_tokens": np.full(len(rows), corpus["tokens"]),
+            "unigram_score": np.add.reduceat(np.log10(word_probabilities)[block.tokens], starts),
+            "score": np.add.reduceat(automaton.traverse(block.tokens), starts),
+        }
     )
-    return by_block.cogroup(model.groupBy("block")).applyInArrow(score_block, layout)

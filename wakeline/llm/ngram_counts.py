@@ -2,26 +2,30 @@
 
 Each block sends its distinct n-grams, with its own counts, to the shards that own their fingerprints. A shard adds them
 up and answers every block in the order asked. The most common n-gram thus costs one entry per block, and blocks and
-shards both grow in number with the corpus rather than in size. Lengths are exchanged one after another, because an n-gram
-need not be sent if a shorter part of it is known to occur in no other block.
+shards both grow in number with the corpus rather than in size. Longer n-grams are exchanged after shorter ones, because
+one need not be sent if a part of it is known to occur in no other block.
 
 Words are told apart by 64-bit fingerprints, and longer n-grams by their shard and 48 bits. With a million to a shard,
 about one of those in 300 million shares its count with another.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from wakeline.llm.arrays import chain_hash, offsets_of, ranges
+from wakeline.llm.arrays import chain_hash, offsets_of, ranges, sort_with_order
 from wakeline.llm.texts import binary_array, flat_bytes, plain_words
 
+# Words and pairs are exchanged together: nearly every word occurs in several blocks, so waiting would spare few pairs.
+FIRST_LENGTHS = 2
 QUESTIONS = "block int, shard int, length int, keys binary, counts binary"
 # One answer of each shard also says how many n-grams the shard saw in training, in all and distinct.
 ANSWERS = "block int, shard int, length int, counts binary, total bigint, types bigint"
 
+# The upper half of a fingerprint decides its shard.
+_HALF = np.uint64(32)
+
 
 class Grams(NamedTuple):
     """A block's distinct n-grams of one length, sorted by prefix and word.
@@ -39,33 +43,34 @@ class Grams(NamedTuple):
 
 
 class Block:
-    """The ``text`` and ``training`` of some documents, as one stream of tokens.
+    """Some texts, which must always come in the same order, as one stream of tokens.
 
     Each text is followed by the token ``end``, which is also the history of the next text's first token.
-    ``grams`` holds the n-grams of every length answered so far, with their counts in the whole corpus.
+    ``grams`` holds the n-grams of every length that has ``answers``, with their counts in the whole corpus.
     """
 
-    def __init__(self, docs: pa.Table, answers: pa.Table | None, answered_lengths: int):
-        words = plain_words(docs["text"])
+    def __init__(self, texts: pa.Array, training: np.ndarray, answers: pa.Table | None, answered_lengths: int):
+        words = plain_words(texts)
         self.end = len(words.distinct)
         self.tokens = np.insert(words.codes, words.offsets[1:], self.end)
         self.offsets = words.offsets + np.arange(len(words.offsets))
         self.grams: list[Grams] = []
         self._word_fingerprints = np.append(words.fingerprints(), np.uint64(0))
-        self._in_training = np.repeat(docs["training"].to_numpy(), np.diff(self.offsets))
+        self._in_training = np.repeat(training, np.diff(self.offsets))
         self._ending_at = self.tokens
         for length in range(1, answered_lengths + 1):
             of_length = answers.filter(answers["length"].to_numpy() == length).sort_by("shard")
             self.grams.append(_with_answers(self._next_grams(), of_length))
 
-    def questions(self, number: int, shards: int) -> pa.Table:
-        """One row for each shard that owns some of the n-grams of the next length."""
-        grams, length = self._next_grams(), len(self.grams) + 1
-        asked = _asked(grams)
+    def ask_about_next_length(self, number: int, shards: int) -> pa.Table:
+        """Add the next longer n-grams with the block's own counts. Gives a question for each shard that owns some."""
+        self.grams.append(grams := self._next_grams())
+        asked, length = _asked(grams), len(self.grams)
         fingerprints = grams.fingerprints[asked]
-        owners, sizes = np.unique((fingerprints >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_counts=True)
+        owners, sizes = np.unique((fingerprints >> _HALF) * np.uint64(shards) >> _HALF, return_counts=True)
         offsets, width = offsets_of(sizes), _key_bytes(length)
-        keys = binary_array(fingerprints.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].ravel(), width * offsets)
+        key_bytes = fingerprints.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].ravel()
+        keys = binary_array(key_bytes, width * offsets).cast(pa.binary())
         return _messages(number, owners, length, keys=keys, counts=_pack(grams.counts[asked], offsets))
 
     def _next_grams(self) -> Grams:
@@ -78,20 +83,21 @@ class Block:
         shorter, histories = self.grams[-1], np.roll(self._ending_at, 1)
         if len(self.grams) > 1:
             histories[self.offsets[:-1]] = -1
-        places = histories >= 0
-        keys, found = np.unique(histories[places] * np.int64(size) + self.tokens[places], return_inverse=True)
-        prefixes, words = (part.astype(np.int32) for part in np.divmod(keys, size))
-        suffixes = np.empty(len(keys), np.int32)
-        suffixes[found] = self._ending_at[places]
+        places = np.flatnonzero(histories >= 0)
+        keys, order = sort_with_order(histories[places] * np.int64(size) + self.tokens[places])
+        places, is_first = places[order], np.diff(keys, prepend=-1) != 0
+        firsts = np.flatnonzero(is_first)
+        prefixes, words = (part.astype(np.int32) for part in np.divmod(keys[firsts], size))
+        suffixes = self._ending_at[places[firsts]]
         self._ending_at = np.full(len(self.tokens), -1, np.int32)
-        self._ending_at[places] = found
+        self._ending_at[places] = found = np.cumsum(is_first, dtype=np.int32) - 1
         return Grams(
             prefixes,
             words,
             suffixes,
             chain_hash(shorter.fingerprints[prefixes], self._word_fingerprints[words]),
-            np.bincount(found[self._in_training[places]], minlength=len(keys)),
-            shorter.shared[prefixes] & shorter.shared[suffixes],
+            np.bincount(found[self._in_training[places]], minlength=len(firsts)),
+            shorter.shared[prefixes] & shorter.shared[suffixes] | (len(self.grams) < FIRST_LENGTHS),
         )
 
 
@@ -121,7 +127,7 @@ def _key_bytes(length: int) -> int:
 def _asked(grams: Grams) -> np.ndarray:
     """The n-grams to ask about, in an order that goes through the shards in turn."""
     shared = np.flatnonzero(grams.shared)
-    return shared[np.argsort(grams.fingerprints[shared])]
+    return shared[sort_with_order(grams.fingerprints[shared] >> _HALF)[1]]
 
 
 def _with_answers(grams: Grams, answers: pa.Table) -> Grams:
@@ -132,12 +138,7 @@ def _with_answers(grams: Grams, answers: pa.Table) -> Grams:
 
 def _messages(block, shard, length, **contents) -> pa.Table:
     addresses = np.array(np.broadcast_arrays(block, shard, length), np.int32)
-    table = pa.table(dict(zip(("block", "shard", "length"), addresses, strict=True)) | contents)
-    return table.cast(pa.schema(_small_binaries(table.schema)))
-
-
-def _small_binaries(schema: pa.Schema) -> Iterator[pa.Field]:
-    return (field.with_type(pa.binary()) if field.type == pa.large_binary() else field for field in schema)
+    return pa.table(dict(zip(("block", "shard", "length"), addresses, strict=True)) | contents)
 
 
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -146,7 +147,7 @@ def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     data = (np.repeat(numbers, widths) >> 7 * ranges(np.zeros_like(widths), widths) & 0x7F).astype(np.uint8)
     borders = offsets_of(widths)
     data[borders[1:] - 1] |= 0x80
-    return binary_array(data, borders[offsets])
+    return binary_array(data, borders[offsets]).cast(pa.binary())
 
 
 def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
