@@ -14,12 +14,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import sort_with_order
 from wakeline.llm.ngram_counts import ANSWERS, FIRST_LENGTHS, QUESTIONS, Block, Grams, answer_questions
-from wakeline.llm.tasks import readable_text
+from wakeline.llm.tasks import readable_text, with_computed
 
 BLOCK_BYTES = 6 * 2**20
 TOKENS_PER_LANE = 24
@@ -134,8 +135,9 @@ def score_texts(
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
     placed = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int"))
+    packed = with_computed(placed, _compressed, "text binary", F.col("text").cast("binary"))
     # Every step below reads this one shuffle of the texts again. Only the answers travel to meet them.
-    by_block = placed.repartition(blocks, "block").groupBy("block")
+    by_block = packed.repartition(blocks, "block").groupBy("block")
 
     def exchange(lengths: range, earlier: list[DataFrame]) -> DataFrame:
         ask = partial(_questions, lengths, blocks)
@@ -157,10 +159,16 @@ def score_texts(
     )
 
 
+def _compressed(texts: pa.Array) -> list[list[bytes]]:
+    """Zstandard leaves a third less of a text than the codec of Spark's shuffle does."""
+    return [list(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()))]
+
+
 def _opened(rows: pa.Table, known: pa.Table | None, known_lengths: int) -> tuple[pa.Table, Block]:
     """A block's rows in an order that does not depend on the shuffle, and their tokens."""
     rows = rows.sort_by("text")
-    return rows, Block(rows["text"], rows["training"].to_numpy(), known, known_lengths)
+    texts = pa.array(list(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist())), pa.large_binary())
+    return rows, Block(texts.view(pa.large_string()), rows["training"].to_numpy(), known, known_lengths)
 
 
 def _questions(lengths: range, shards: int, rows: pa.Table, known: pa.Table | None) -> pa.Table:
