@@ -24,6 +24,7 @@ BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 CELLS_PER_MATRIX = 2**18
 
 _NO_MERGE = PairTable.MISSING
+_PACKED_ID = np.dtype("<i4")
 
 
 class BytePairEncoding:
@@ -124,15 +125,30 @@ class BytePairEncoding:
         return np.array([token for token in ids if token != self._padding], np.int32)
 
 
-def encode_texts(docs: DataFrame, tokenizer: BytePairEncoding, text: str = "text") -> DataFrame:
-    """Add ``token_ids``, the encoding of each whole text. The spelling of a special token is ordinary text.
+def encode_texts(docs: DataFrame, tokenizer: BytePairEncoding, text: str = "text", packed: bool = False) -> DataFrame:
+    """Add ``token_ids``, the encoding of each whole text: an array, or ``packed`` as little-endian 32-bit integers.
 
-    A null or empty text has no ids. Every row is encoded by itself, so repeated rows stay repeated.
+    The spelling of a special token is ordinary text. A null or empty text has no ids. Every row is encoded by itself,
+    so repeated rows stay repeated.
     """
-    return with_computed(docs, lambda texts: [tokenizer.encode(texts)], "token_ids array<int>", readable_text(text))
+
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids = tokenizer.encode(texts)
+        return [binary_array(ids.values.to_numpy().astype(_PACKED_ID), ids.offsets.to_numpy()) if packed else ids]
+
+    return with_computed(docs, encode, f"token_ids {'binary' if packed else 'array<int>'}", readable_text(text))
 
 
 def decode_ids(rows: DataFrame, tokenizer: BytePairEncoding, ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for. It is null if the array or an id is null or unknown."""
-    column = F.col(identifier(ids)).try_cast("array<int>")
-    return with_computed(rows, lambda lists: [tokenizer.decode(lists)], "decoded binary", column)
+    """Add ``decoded``, the bytes that ids in either form stand for; null if any id is null, unknown or cut off."""
+    column = F.col(identifier(ids))
+    if rows.select(column).dtypes[0][1] != "binary":
+        return with_computed(rows, lambda it: [tokenizer.decode(it)], "decoded binary", column.try_cast("array<int>"))
+
+    def unpack_and_decode(packed: pa.Array) -> list[pa.Array]:
+        data, offsets = flat_bytes(packed)
+        lists = pa.ListArray.from_arrays(offsets // _PACKED_ID.itemsize, data.view(_PACKED_ID), mask=packed.is_null())
+        return [tokenizer.decode(lists)]
+
+    whole = F.when(F.length(column) % _PACKED_ID.itemsize == 0, column)
+    return with_computed(rows, unpack_and_decode, "decoded binary", whole)

@@ -1,18 +1,14 @@
 """Each operator set up for a whole corpus, as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents (doc_id, text, lang, source)``, ``labels (doc_id, toxic)``, ``pages (page_id, url, html)`` and
-``embeddings (vec_id, embedding)`` as Parquet. Vocabularies come from the folder that ``TOKENIZER_DIR`` names. What learns from
-the corpus leaves a fold of it out and marks those rows ``held_out``, so that its quality can be measured on them.
+``data_dir`` holds ``documents (doc_id, text, lang, source)``, ``labels (doc_id, toxic)``, ``pages (page_id, url,
+html)`` and ``embeddings (vec_id, embedding)`` as Parquet. Vocabularies come from the folder that ``TOKENIZER_DIR``
+names. What learns from the corpus leaves a fold of it out and marks those rows ``held_out``, so that its quality can be
+measured on them.
 """
 
-import hashlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import offsets_of
 from wakeline.llm.byte_bpe import BytePairEncoding, decode_ids, encode_texts
 from wakeline.llm.exact_dedup import find_copies, without_white_space
 from wakeline.llm.language_id import identify_languages, learn_languages
@@ -20,7 +16,6 @@ from wakeline.llm.lm_scoring import score_texts
 from wakeline.llm.minhash import Resemblance
 from wakeline.llm.mixing import Recipe, plan_mix, weights_in_turn
 from wakeline.llm.near_dedup import find_near_duplicates
-from wakeline.llm.tasks import with_computed
 from wakeline.llm.toxicity import learn_insults, score_toxicity
 from wakeline.llm.vector_search import index_vectors, is_finite, search
 from wakeline.llm.vocabulary import read_vocabulary
@@ -52,7 +47,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = documents(spark, data_dir), _in_fold(0, 5)
     insults = learn_insults(docs, DataFolder(spark, data_dir).table("labels").where(~held_out))
     scored = score_toxicity(docs.select("doc_id", held_out, "text"), insults)
-    return scored.selectExpr("doc_id", "held_out", "toxicity AS score", "int(toxicity >= 0.5) AS predicted", "toxic_clauses")
+    return scored.selectExpr(
+        "doc_id", "held_out", "toxicity AS score", "int(toxicity >= 0.5) AS predicted", "toxic_clauses"
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,24 +70,28 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of the corpus, and under its word counts alone."""
     scored = score_texts(DataFolder(spark, data_dir).table("documents"), training=~_in_fold(2, 7))
     return scored.selectExpr(
-        "doc_id", "NOT training AS held_out", "n_tokens", "n_known", "train_tokens", "unigram_score AS base_score", "score"
+        "doc_id",
+        "NOT training AS held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "unigram_score AS base_score",
+        "score",
     )
 
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded and decoded again, with digests by which both can be compared with another tokenizer's."""
     tokenizer = corpus_tokenizer()
-    coded = decode_ids(encode_texts(documents(spark, data_dir).select("doc_id", "text"), tokenizer), tokenizer)
-    return with_computed(coded, _id_digests, "ids_sha256 string", F.col("token_ids")).selectExpr(
-        "doc_id", "bigint(size(token_ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    encoded = encode_texts(documents(spark, data_dir).select("doc_id", "text"), tokenizer, packed=True)
+    return decode_ids(encoded, tokenizer).selectExpr(
+        "doc_id",
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
-def _id_digests(lists: pa.Array) -> list[list[str]]:
-    ids, offsets = lists.flatten().to_numpy().astype("<u4"), offsets_of(lists.value_lengths().to_numpy())
-    return [[hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)]]
-
-
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents grouped by chains of at least 85% similarity in their five-word shingles."""
     return find_near_duplicates(documents(spark, data_dir), Resemblance(threshold=0.85))
