@@ -8,19 +8,20 @@ the automaton that its own texts can reach (see :mod:`wakeline.llm.ngram_counts`
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import sort_with_order
-from wakeline.llm.ngram_counts import ANSWERS, FIRST_LENGTHS, QUESTIONS, Block, Grams, answer_questions
-from wakeline.llm.tasks import readable_text, with_computed
+from wakeline.llm.arrays import offsets_of, portions, sort_with_order
+from wakeline.llm.ngram_counts import ANSWERS, FIRST_LENGTHS, QUESTIONS, Block, Grams, answer_questions, pack_texts
+from wakeline.llm.tasks import map_batches, readable_text
 
 BLOCK_BYTES = 6 * 2**20
 TOKENS_PER_LANE = 24
@@ -79,15 +80,18 @@ class BackoffAutomaton:
 
         self._keys, self._weights, self._targets = map(np.concatenate, zip(*arcs, strict=True))
         self._failure_targets, self._failure_weights = map(np.concatenate, zip(*failures, strict=True))
+        arc_counts = np.bincount(self._keys // (end + 1), minlength=len(self._failure_targets))
+        self._first_arcs = np.minimum(offsets_of(arc_counts), len(self._keys) - 1)
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one token in each state, giving the next states and the log10 probabilities."""
         reached, weights, waiting = np.empty_like(states), np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            # Searches for neighbouring keys share most of their way through memory.
-            keys, order = sort_with_order(self._arc_keys(states, tokens[waiting]))
-            waiting, states = waiting[order], states[order]
-            arcs = np.searchsorted(self._keys, keys, "right") - 1
+            keys, arcs = self._arc_keys(states, tokens[waiting]), self._first_arcs[states]
+            # Most states have one arc. The other searches go in order, to share most of their way through memory.
+            further = np.flatnonzero(self._keys[arcs] < keys)
+            sought, order = sort_with_order(keys[further])
+            arcs[further[order]] = np.searchsorted(self._keys, sought, "right") - 1
             found = self._keys[arcs] == keys
             weights[waiting] += np.where(found, self._weights[arcs], self._failure_weights[states])
             reached[waiting[found]] = self._targets[arcs[found]]
@@ -132,11 +136,16 @@ def score_texts(
     if order < 1:
         raise ValueError("order must be at least 1")
     rows = docs.select("doc_id", readable_text().alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    size = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES})").first()[0] or 0
     blocks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
-    placed = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int"))
-    packed = with_computed(placed, _compressed, "text binary", F.col("text").cast("binary"))
-    # Every step below reads this one shuffle of the texts again. Only the answers travel to meet them.
+    # Sorting lets a task that is run again cut the same blocks, in whatever order its rows arrive.
+    packed = map_batches(
+        rows.sortWithinPartitions("doc_id", "training", "text"),
+        partial(_packed_blocks, block_bytes),
+        f"block bigint, doc_ids array<{id_type}>, training array<boolean>, tokens binary, words binary",
+    )
+    # Texts are cut into words once. Every step below reads this one shuffle, and only the answers travel to meet it.
     by_block = packed.repartition(blocks, "block").groupBy("block")
 
     def exchange(lengths: range, earlier: list[DataFrame]) -> DataFrame:
@@ -153,27 +162,37 @@ def score_texts(
     for length in range(FIRST_LENGTHS + 1, order + 1):
         answers.append(exchange(range(length, length + 1), answers))
     model = reduce(DataFrame.union, answers).withColumn("corpus", _word_totals(answers[0]))
-    layout = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
     return by_block.cogroup(model.groupBy("block")).applyInArrow(
-        lambda texts, known: _scores(order, smoothing, texts, known), layout
+        lambda texts, known: _scores(order, smoothing, texts, known), f"doc_id {id_type}, {_SCORES}"
     )
 
 
-def _compressed(texts: pa.Array) -> list[list[bytes]]:
-    """Zstandard leaves a third less of a text than the codec of Spark's shuffle does."""
-    return [list(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()))]
+def _packed_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """One row for each block of a task's documents."""
+    for number, rows in enumerate(_in_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
+        tokens, words = pack_texts(rows["text"])
+        yield [[number], [rows["doc_id"].to_pylist()], [rows["training"].to_pylist()], [tokens], [words]]
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        sizes = pc.binary_length(rows["text"]).to_numpy() + _ROW_BYTES
+        blocks = [rows[portion] for portion in portions(sizes, block_bytes)]
+        yield from blocks[:-1]
+        unfinished = blocks[-1:]
+    yield from unfinished
 
 
-def _opened(rows: pa.Table, known: pa.Table | None, known_lengths: int) -> tuple[pa.Table, Block]:
-    """A block's rows in an order that does not depend on the shuffle, and their tokens."""
-    rows = rows.sort_by("text")
-    texts = pa.array(list(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist())), pa.large_binary())
-    return rows, Block(texts.view(pa.large_string()), rows["training"].to_numpy(), known, known_lengths)
+def _opened(packed: pa.Table, known: pa.Table | None, known_lengths: int) -> Block:
+    training = pc.list_flatten(packed["training"]).to_numpy()
+    return Block(packed["tokens"][0].as_py(), packed["words"][0].as_py(), training, known, known_lengths)
 
 
-def _questions(lengths: range, shards: int, rows: pa.Table, known: pa.Table | None) -> pa.Table:
-    _, block = _opened(rows, known, lengths.start - 1)
-    return pa.concat_tables([block.ask_about_next_length(rows["block"][0].as_py(), shards) for _ in lengths])
+def _questions(lengths: range, shards: int, packed: pa.Table, known: pa.Table | None) -> pa.Table:
+    block = _opened(packed, known, lengths.start - 1)
+    return pa.concat_tables([block.ask_about_next_length(packed["block"][0].as_py(), shards) for _ in lengths])
 
 
 def _word_totals(answers: DataFrame) -> Column:
@@ -189,18 +208,18 @@ def _word_totals(answers: DataFrame) -> Column:
     return totals.agg(F.struct(F.sum("total").alias("tokens"), F.sum("types").alias("words"))).scalar()
 
 
-def _scores(order: int, smoothing: Smoothing, rows: pa.Table, known: pa.Table) -> pa.Table:
-    (rows, block), corpus = _opened(rows, known, order), known["corpus"][0].as_py()
+def _scores(order: int, smoothing: Smoothing, packed: pa.Table, known: pa.Table) -> pa.Table:
+    block, corpus = _opened(packed, known, order), known["corpus"][0].as_py()
     word_counts, starts = block.grams[0].counts, block.offsets[:-1]
     word_probabilities = (word_counts + 1) / (corpus["tokens"] + corpus["words"] + 1)
     automaton = BackoffAutomaton(block.grams, word_probabilities, block.end, smoothing)
     return pa.table(
         {
-            "doc_id": rows["doc_id"],
-            "training": rows["training"],
+            "doc_id": pc.list_flatten(packed["doc_ids"]),
+            "training": pc.list_flatten(packed["training"]),
             "n_tokens": np.diff(block.offsets),
             "n_known": np.add.reduceat((word_counts > 0)[block.tokens], starts, dtype=np.int64),
-            "train_tokens": np.full(len(rows), corpus["tokens"]),
+            "train_tokens": np.full(len(starts), corpus["tokens"]),
             "unigram_score": np.add.reduceat(np.log10(word_probabilities)[block.tokens], starts),
             "score": np.add.reduceat(automaton.traverse(block.tokens), starts),
         }

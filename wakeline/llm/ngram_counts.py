@@ -13,18 +13,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from wakeline.llm.arrays import chain_hash, offsets_of, ranges, sort_with_order
 from wakeline.llm.texts import binary_array, flat_bytes, plain_words
 
 # Words and pairs are exchanged together: nearly every word occurs in several blocks, so waiting would spare few pairs.
 FIRST_LENGTHS = 2
-QUESTIONS = "block int, shard int, length int, keys binary, counts binary"
+QUESTIONS = "block bigint, shard bigint, length bigint, keys binary, counts binary"
 # One answer of each shard also says how many n-grams the shard saw in training, in all and distinct.
-ANSWERS = "block int, shard int, length int, counts binary, total bigint, types bigint"
+ANSWERS = "block bigint, shard bigint, length bigint, counts binary, total bigint, types bigint"
 
 # The upper half of a fingerprint decides its shard.
 _HALF = np.uint64(32)
+# In a packed stream: a word that has not occurred yet, the end of a text, and the first word over again.
+_NEW, _END, _FIRST_WORD = range(3)
 
 
 class Grams(NamedTuple):
@@ -42,20 +45,35 @@ class Grams(NamedTuple):
     shared: np.ndarray
 
 
+def pack_texts(texts: pa.Array) -> tuple[bytes, bytes]:
+    """The texts' stream of tokens, in under two bytes each, and the fingerprints of their words by first occurrence."""
+    words = plain_words(texts)
+    is_new = np.diff(np.maximum.accumulate(words.codes), prepend=np.int32(-1)) > 0
+    marks = np.insert(np.where(is_new, _NEW, words.codes + _FIRST_WORD), words.offsets[1:], _END)
+    # High bytes are mostly zero, so bytes of the same weight compress best side by side.
+    planes = marks.astype("<i4").view(np.uint8).reshape(-1, 4).T.copy()
+    return zstandard.compress(planes.tobytes(), 1), words.fingerprints().astype("<u8").tobytes()
+
+
 class Block:
-    """Some texts, which must always come in the same order, as one stream of tokens.
+    """Some texts, as :func:`pack_texts` gave them, as one stream of tokens.
 
     Each text is followed by the token ``end``, which is also the history of the next text's first token.
     ``grams`` holds the n-grams of every length that has ``answers``, with their counts in the whole corpus.
     """
 
-    def __init__(self, texts: pa.Array, training: np.ndarray, answers: pa.Table | None, answered_lengths: int):
-        words = plain_words(texts)
-        self.end = len(words.distinct)
-        self.tokens = np.insert(words.codes, words.offsets[1:], self.end)
-        self.offsets = words.offsets + np.arange(len(words.offsets))
+    def __init__(
+        self, tokens: bytes, words: bytes, training: np.ndarray, answers: pa.Table | None, answered_lengths: int
+    ):
+        planes = np.frombuffer(zstandard.decompress(tokens), np.uint8).reshape(4, -1)
+        marks = np.column_stack(planes).view("<i4").ravel()
+        firsts, ends = np.flatnonzero(marks == _NEW), np.flatnonzero(marks == _END)
+        self.end = len(firsts)
+        self.tokens = marks - _FIRST_WORD
+        self.tokens[firsts], self.tokens[ends] = np.arange(self.end), self.end
+        self.offsets = np.append(0, ends + 1)
         self.grams: list[Grams] = []
-        self._word_fingerprints = np.append(words.fingerprints(), np.uint64(0))
+        self._word_fingerprints = np.append(np.frombuffer(words, "<u8"), np.uint64(0))
         self._in_training = np.repeat(training, np.diff(self.offsets))
         self._ending_at = self.tokens
         for length in range(1, answered_lengths + 1):
@@ -63,8 +81,8 @@ class Block:
             self.grams.append(_with_answers(self._next_grams(), of_length))
 
     def ask_about_next_length(self, number: int, shards: int) -> pa.Table:
-        """Add the next longer n-grams with the block's own counts. Gives a question for each shard that owns some."""
-        self.grams.append(grams := self._next_grams())
+        """Add the next longer n-grams that other blocks may have too. Gives a question for each shard owning some."""
+        self.grams.append(grams := self._next_grams(only_shared=True))
         asked, length = _asked(grams), len(self.grams)
         fingerprints = grams.fingerprints[asked]
         owners, sizes = np.unique((fingerprints >> _HALF) * np.uint64(shards) >> _HALF, return_counts=True)
@@ -73,7 +91,7 @@ class Block:
         keys = binary_array(key_bytes, width * offsets).cast(pa.binary())
         return _messages(number, owners, length, keys=keys, counts=_pack(grams.counts[asked], offsets))
 
-    def _next_grams(self) -> Grams:
+    def _next_grams(self, only_shared: bool = False) -> Grams:
         """The n-grams one token longer than those in ``grams``, with the block's own counts."""
         size = self.end + 1
         if not self.grams:
@@ -83,7 +101,11 @@ class Block:
         shorter, histories = self.grams[-1], np.roll(self._ending_at, 1)
         if len(self.grams) > 1:
             histories[self.offsets[:-1]] = -1
-        places = np.flatnonzero(histories >= 0)
+        wanted = histories >= 0
+        if only_shared:
+            shared = shorter.shared[self._ending_at]
+            wanted &= shared & np.roll(shared, 1)
+        places = np.flatnonzero(wanted)
         keys, order = sort_with_order(histories[places] * np.int64(size) + self.tokens[places])
         places, is_first = places[order], np.diff(keys, prepend=-1) != 0
         firsts = np.flatnonzero(is_first)
@@ -137,7 +159,7 @@ def _with_answers(grams: Grams, answers: pa.Table) -> Grams:
 
 
 def _messages(block, shard, length, **contents) -> pa.Table:
-    addresses = np.array(np.broadcast_arrays(block, shard, length), np.int32)
+    addresses = np.array(np.broadcast_arrays(block, shard, length), np.int64)
     return pa.table(dict(zip(("block", "shard", "length"), addresses, strict=True)) | contents)
 
 
