@@ -1,3 +1,5 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +7,8 @@ from tests.helpers import frame, plan_of, rows_of
 from tests.llm.brute_force import NgramModel
 from tests.llm.corpus import ODD_TEXTS, prose
 from wakeline.llm.lm_scoring import Smoothing, score_texts
+from wakeline.llm.ngram_counts import Block, pack_texts
+from wakeline.llm.texts import plain_words
 
 TEXTS = [*ODD_TEXTS * 2, *(prose(seed % 25, 10 * seed, "a b c") for seed in range(40)), "go " * 20_000]
 LAYOUT = "doc_id bigint, text string, block boolean"
@@ -16,6 +20,15 @@ def test_the_model_gives_every_history_a_distribution():
         assert sum(model.probability(history, token) for token in [*model.vocabulary, "unknown"]) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("distinct_words", [0, 1, 70_000])
+def test_packed_texts_come_back_as_the_same_tokens(distinct_words):
+    text = " ".join(map(str, range(distinct_words)))
+    texts = pa.array(["", text, " ", text, ""])
+    block, words = Block(*pack_texts(texts), np.ones(len(texts), bool), None, 0), plain_words(texts)
+    assert block.tokens.tolist() == np.insert(words.codes, words.offsets[1:], distinct_words).tolist()
+    assert np.diff(block.offsets).tolist() == [1, distinct_words + 1, 1, distinct_words + 1, 1]
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_the_automaton_scores_as_recursive_interpolation_does(spark, order):
