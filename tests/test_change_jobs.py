@@ -15,6 +15,7 @@ from wakeline.functions.times import epoch_ms
 from wakeline.jobs import landing
 from wakeline.jobs.change_publish import publish_changes
 from wakeline.jobs.replicas import replicate
+from wakeline.operators.envelopes import filter_tables, row_changes, skim_captured
 from wakeline.operators.snapshot import Snapshot
 from wakeline.queries import changes
 from wakeline.queries.shop import Shop
@@ -31,6 +32,26 @@ def test_landed_changes_are_split_by_table_and_readable_by_field(spark, tmp_path
     assert_same_rows(landed.selectExpr("table_name", "after['name']"), [("item", "青"), ("other", None)])
 
 
+def test_skimming_by_patterns_loses_no_change_however_its_names_are_spelled(spark):
+    def respelled(record, plain, spelling):
+        return *record[:2], record[2].replace(plain, spelling)
+
+    item = change("c", 1, {"id": 1})
+    wanted = [
+        item,
+        change("c", 2, {"id": 2, "db": "other", "table": "other", 'a"table': "other"}),
+        *(change("c", 3, {"id": 3}, table=name) for name in ('it"em', "it\\em", "it青em")),
+        respelled(item, '"table"', r'"t\u0061ble"'),
+        respelled(item, '"shop"', r'"sh\u006Fp"'),
+        respelled(item, '"db": ', '"db"\n:\t'),
+    ]
+    others = [change("c", 4, {"id": 4}, table="items"), change("c", 5, {"id": 5}, database="shop_test"), (None,) * 3]
+    patterns = ["shop(_[0-9]+)?"], [r"^.*\.it.?em$"]
+    skimmed = skim_captured(records(spark, wanted + others), *patterns)
+    for found in (skimmed, filter_tables(row_changes(skimmed), *patterns)):
+        assert_same_rows(found.select("record_no"), zip(range(len(wanted))))
+
+
 def test_the_three_outputs_hold_every_record_unchanged(spark, odd, tmp_path):
     log = Shop(spark, odd.folder).change_log()
     assert_same_rows(landing.split_by_kind(log, str(tmp_path)).select(*log.columns), rows_of(log))

@@ -41,6 +41,7 @@ IS_ROW_CHANGE = "kind = 'row_change'"
 LOG_SEQ = make_seq(LOG_STAGE, *POSITION_COLUMNS, "record_no")
 
 _INTEGER_KEY = r'\A\{"\w+":([1-9][0-9]*)\}\z'
+_ESCAPES_A_WORD_CHARACTER = r"envelope RLIKE r'\\u00[3-7]'"
 _FAULT = f"""CASE
     WHEN envelope IS NULL THEN 'no_envelope'
     WHEN doc IS NULL THEN 'not_object'
@@ -127,7 +128,21 @@ def skim(records: DataFrame, field: str, values: Sequence[str] | None = None) ->
     if not all(re.fullmatch(r"\w*", text, re.ASCII) for text in [field, *(values or [])]):
         return records
     pattern = rf'"{field}"\s*:\s*"' + ("" if values is None else f'(?:{"|".join(values)})"')
-    return records.where(rf"envelope RLIKE r'{pattern}' OR envelope RLIKE r'\\u00[3-7]'")
+    return records.where(f"envelope RLIKE r'{pattern}' OR {_ESCAPES_A_WORD_CHARACTER}")
+
+
+def skim_captured(records: DataFrame, databases: Sequence[str] = (), tables: Sequence[str] = ()) -> DataFrame:
+    """As :func:`skim`, for the patterns of :func:`is_captured`.
+
+    They are tried on every ``db`` and ``table`` that the envelope's text spells out. A name with an escape passes.
+    """
+    if not databases and not tables:
+        return records
+    db_names, table_names = (rf"""regexp_extract_all(envelope, r'"{it}"\s*:\s*"([^"]*)')""" for it in ("db", "table"))
+    passes = rf"contains(concat(db_name, table_name), '\\') OR {is_captured(databases, tables)}"
+    return records.where(
+        f"exists({db_names}, db_name -> exists({table_names}, table_name -> {passes})) OR {_ESCAPES_A_WORD_CHARACTER}"
+    )
 
 
 def is_captured(databases: Sequence[str] = (), tables: Sequence[str] = ()) -> str:

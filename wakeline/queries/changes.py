@@ -51,7 +51,8 @@ def cdc_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_table_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row changes of the followed databases and tables."""
-    chosen = envelopes.filter_tables(Shop(spark, data_dir).changes(), FOLLOWED_DATABASES, FOLLOWED_TABLES)
+    records = envelopes.skim_captured(Shop(spark, data_dir).change_log(), FOLLOWED_DATABASES, FOLLOWED_TABLES)
+    chosen = envelopes.filter_tables(envelopes.row_changes(records), FOLLOWED_DATABASES, FOLLOWED_TABLES)
     return chosen.selectExpr("record_no", "op", *SOURCE_ROW)
 
 

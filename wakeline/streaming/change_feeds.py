@@ -16,6 +16,7 @@ from wakeline.operators.envelopes import (
     filter_tables,
     keyed,
     row_changes,
+    skim_captured,
     table_changes,
 )
 from wakeline.operators.snapshot import DEFAULT_KEY, Snapshot
@@ -66,7 +67,7 @@ class ChangeStream(StreamJob):
             self._append(row_changes(new.records()), snapshots=taken + new.markers)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        changes = row_changes(rows)
+        changes = row_changes(skim_captured(rows, self.databases, self.tables))
         self._append(changes if self.after is None else after_position(changes, self.after), batch)
 
     def read(self) -> DataFrame:
