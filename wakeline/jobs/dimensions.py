@@ -18,7 +18,12 @@ from wakeline.sinks.table import Table, store
 
 def merge_backlog(dimensions: DimensionStore, changes: DataFrame, routes: DataFrame) -> DataFrame:
     """Upsert a backlog of changes in one commit, and return the cells that this inserted or altered."""
-    return dimensions.revise(materialize(cell_writes(attach_route(changes, routes))))
+    return dimensions.revise(backlog_writes(changes, routes))
+
+
+def backlog_writes(changes: DataFrame, routes: DataFrame) -> DataFrame:
+    """The stored cell writes of a backlog. Working them out needs no access to the dimension tables."""
+    return materialize(cell_writes(attach_route(changes, routes)))
 
 
 def backfill(dimensions: DimensionStore, changes: DataFrame, live_routes: DataFrame) -> None:

@@ -98,12 +98,11 @@ def collect_small(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return found
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that small writes do not queue behind large ones.
 
-    All of them have ended when this returns or raises.
+    Returns their results in order. All of them have ended when this returns or raises.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

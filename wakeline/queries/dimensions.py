@@ -10,7 +10,7 @@ from wakeline.jobs import dimensions
 from wakeline.operators import cells, dimension_checks, history, lifecycle, routing, volume
 from wakeline.operators.envelopes import SOURCE_ROW, SOURCE_TABLE, parse_records, row_changes, skim
 from wakeline.operators.snapshot import Snapshot
-from wakeline.plans.staging import materialize, scratch_folder
+from wakeline.plans.staging import concurrently, materialize, scratch_folder
 from wakeline.queries.shop import (
     DATABASE,
     PRODUCT_DIMENSION,
@@ -144,7 +144,9 @@ def dim_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_route_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change's route at its log position, compared with the route of a job that never restarted."""
     shop = Shop(spark, data_dir)
-    return routing.compare_routing(shop.changes(), shop.live_routes(), shop.startup_routes())
+    live = materialize(shop.live_routes())
+    changes = row_changes(routing.skim_routed(shop.change_log(), live))
+    return routing.compare_routing(changes, live, shop.startup_routes())
 
 
 def dim_select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +173,12 @@ def dim_sync_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that really change when the log is merged into the stored dimensions."""
     shop = Shop(spark, data_dir)
-    return dimensions.merge_backlog(_seeded_store(shop), shop.routable_changes(), shop.startup_routes())
+    seeded, writes = concurrently(
+        spark,
+        lambda: _seeded_store(shop),
+        lambda: dimensions.backlog_writes(shop.routable_changes(), shop.startup_routes()),
+    )
+    return seeded.revise(writes)
 
 
 def dim_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from wakeline.functions.quoting import is_among
 from wakeline.operators.cells import CELL, DIMENSION_ROW, changed_cells, fold_cells, plain_cells
 from wakeline.operators.lifecycle import table_states
 from wakeline.plans.joins import lookup, with_keys_not_in
-from wakeline.plans.staging import collect_small, materialize
+from wakeline.plans.staging import collect_small, concurrently, materialize
 from wakeline.sinks.keyed_tables import KeyedTable
 from wakeline.sinks.table import Batch, Table
 from wakeline.sources import layouts
@@ -62,8 +62,9 @@ class DimensionStore:
 
     def revise(self, cell_writes: DataFrame) -> DataFrame:
         """As :meth:`write`, for stored cell writes. Returns the cells that this inserted or altered."""
-        before = materialize(self._rows(among=cell_writes.selectExpr(*DIMENSION_ROW)))
-        self.write(cell_writes)
+        # This keeps reading the present version, so it need not be computed before the write.
+        held = self._rows(among=cell_writes.selectExpr(*DIMENSION_ROW))
+        before, _ = concurrently(held.sparkSession, lambda: materialize(held), lambda: self.write(cell_writes))
         after = fold_cells(before.unionByName(cell_writes))
         return changed_cells(*(plain_cells(self._since(cells, "created_at")) for cells in (before, after)))
 
