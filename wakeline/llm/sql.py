@@ -18,14 +18,16 @@ texts AS (
     ) AS words
     FROM documents
 ),
-sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[place:place + 4], ' ')
-        FOR place IN generate_series(1, least(len(words), greatest(len(words) - 4, 1)))
-    ]) AS shingles
-    FROM texts
+places AS (SELECT doc_id, len(words) AS length, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
+shingles AS (
+    SELECT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text, lead(word, 4) OVER text
+    ) AS shingle
+    FROM places
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place < greatest(length - 4, 1)
 ),
-members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+members AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM (SELECT DISTINCT * FROM shingles)),
 links AS (
     SELECT a.doc_id, b.doc_id AS partner
     FROM members a JOIN members b USING (shingle)
@@ -37,8 +39,8 @@ reachable AS (
     UNION
     SELECT reachable.doc_id, partner FROM reachable JOIN links ON reached = links.doc_id
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
-FROM sets JOIN reachable USING (doc_id)
+SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM reachable LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
 GROUP BY doc_id
 """
 
