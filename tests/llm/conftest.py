@@ -5,10 +5,12 @@ import tiktoken
 
 from tests.brute_force.data import Data
 from tests.llm.corpus import odd_tables
-from wakeline.llm.pre_tokens import SPLIT_PATTERN
 from wakeline.llm.queries import corpus_tokenizer
 from wakeline.llm.vocabulary import read_vocabulary
 
+# The split pattern as it is published with the vocabulary.
+PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="session")
 def tokenizer():
@@ -19,7 +21,7 @@ def tokenizer():
 def tiktoken_ids():
     """The ids that the tiktoken library gives a text; null counts as empty."""
     ranks = {token: rank for rank, token in enumerate(read_vocabulary("byte_bpe_50k.tiktoken"))}
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("test", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 

@@ -1,4 +1,5 @@
-from itertools import product
+import sys
+from itertools import batched, chain, product
 
 import pyarrow as pa
 import pytest
@@ -12,7 +13,6 @@ from wakeline.llm.pre_tokens import SPLIT_PATTERN, split_texts
 from wakeline.llm.vocabulary import read_vocabulary
 
 BYTES = [bytes([byte]) for byte in range(256)]
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
 
 
 def test_all_short_texts_are_split_as_the_pattern_splits_them():
@@ -21,13 +21,20 @@ def test_all_short_texts_are_split_as_the_pattern_splits_them():
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.text(ASSIGNED) | st.text("ab'sl 1.\n"), max_size=8))
+@given(st.lists(st.text() | st.text("ab'sl 1.\n"), max_size=8))
 def test_any_text_is_encoded_as_by_tiktoken_and_comes_back(tokenizer, tiktoken_ids, texts):
     encoded = tokenizer.encode(pa.array(texts, pa.string()))
     assert encoded.to_pylist() == list(map(tiktoken_ids, texts))
     assert tokenizer.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_is_of_the_kind_that_tiktoken_takes_it_for(tokenizer, tiktoken_ids):
+    # A contraction stays whole after a letter, a numeral or white space, and loses its apostrophe to any other sign.
+    characters = map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1)))
+    for text in map("'s".join, batched(characters, 2**16)):
+        assert tokenizer.encode(pa.array([text])).values.equals(pa.array(tiktoken_ids(text), pa.int32()))
+
+
 def test_words_at_the_edge_of_every_bucket_and_far_beyond_the_widest(tokenizer, tiktoken_ids):
     letters = prose(0, 8000).replace(" ", "")
     lengths = [*(width + more for width in BUCKET_WIDTHS for more in (0, 1)), 30_000]

@@ -1,15 +1,41 @@
-"""Splitting texts into pre-tokens, the stretches within which byte pairs are merged."""
+"""Splitting texts into pre-tokens, the stretches within which byte pairs are merged.
+
+What is a letter or a numeral depends on the version of Unicode, and so do the token ids. Arrow's tables decide here, as
+they are of the same version as tiktoken's, while Python's are older.
+"""
+
+import re
+import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from wakeline.llm.texts import binary_array, character_classes, flat_bytes
 
+
+def _character_ranges(*tests: Callable[[pa.Array], pa.Array]) -> Iterator[str]:
+    """For each test, all characters that pass it, spelled as the ranges of a character class."""
+    codes = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype(np.uint32)
+    characters = pa.array(codes.view("U1"))
+    for test in tests:
+        chosen = codes[test(characters).to_numpy(zero_copy_only=False)]
+        runs = np.split(chosen, np.flatnonzero(np.diff(chosen) > 1) + 1)
+        yield "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+
+_LETTERS, _NUMERALS = _character_ranges(pc.utf8_is_alpha, pc.utf8_is_numeric)
+# The characters with Unicode's property White_Space.
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
 # The pre-tokens of GPT-2: contractions; runs of letters, digits or other signs after an optional space; white space.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMERALS}]+| ?[^{_SPACES}{_LETTERS}{_NUMERALS}]+"
+    f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
+)
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
-_KINDS = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
+_KINDS = re.compile(f"([{_SPACES}])|([{_LETTERS}])|([{_NUMERALS}])|(.)")
 _WHITE_SPACE = 1
 
 
