@@ -1,5 +1,7 @@
 """The commands, run end to end on Parquet inputs."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tests.brute_force import audit, carts, changes, dimensions, logs, monitoring
@@ -52,6 +54,23 @@ def test_audit_log_from_where_the_log_ended_at_its_first_start(spark, tmp_path,
     assert_same_rows(AuditLog(spark, f"{tmp_path}/target", key="change").read().select("pos"), [(6,), (7,)])
 
 
+def test_audit_log_that_keeps_running(spark, tmp_path, run):
+    def deliver_and_stop(queries):
+        (query,) = queries
+        try:
+            for pos in (1, 5, 6):
+                log = records(spark, [change("u", pos, {"id": 1})], first_number=pos)
+                log.write.mode("append").parquet(f"{tmp_path}/log")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    (tmp_path / "log").mkdir()
+    with patch("wakeline.cli.await_all", deliver_and_stop):
+        run("audit-log --changes ~log --audit-key change --target ~t --checkpoint ~progress --interval", "1 second")
+    assert_same_rows(AuditLog(spark, f"{tmp_path}/t", key="change").read().select("pos"), [(1,), (5,), (6,)])
+
+
 def test_backfill(spark, sample, tmp_path, run):
     snapshots = " ".join(f"--snapshot shop {name} @{name}" for name in SNAPSHOT_TABLES)
     run(

@@ -39,12 +39,12 @@ class AuditLog(StreamJob):
         settings = Table(spark, f"{target}/settings")
         if "start" not in settings.properties:
             settings.set_properties(start=start() if callable(start) else start)
-        self.start = settings.properties["start"] and Position(*settings.properties["start"])
+        self.after = settings.properties["start"] and Position(*settings.properties["start"])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         chosen = parse_records(rows).where(f"NOT ({IS_ROW_CHANGE}) OR op != 'r' AND {self._is_captured}")
-        if self.start is not None:
-            chosen = chosen.where(f"file_no IS NULL OR pos IS NULL OR {POSITION} > {self.start.sql()}")
+        if self.after is not None:
+            chosen = chosen.where(f"file_no IS NULL OR pos IS NULL OR {POSITION} > {self.after.sql()}")
         carried = [*CHANGE_COLUMNS, "seq"] if self.table.key is AuditKey.CHANGE else ["seq"]
         named = chosen.selectExpr("*", "db_name AS source_db")
         flat = flatten(named, *carried, set_aside_unless("key_text IS NOT NULL"))
