@@ -11,6 +11,7 @@ from tests.brute_force.data import DAY
 from tests.helpers import assert_same_rows, change, failing_commits, frame, plan_of, records, rows_of, schema_change
 from wakeline.functions.positions import Position
 from wakeline.jobs import dimensions
+from wakeline.operators.cells import changed_cells
 from wakeline.operators.envelopes import row_changes
 from wakeline.operators.lifecycle import table_actions
 from wakeline.operators.routing import config_changes
@@ -191,6 +192,35 @@ def test_merging_a_backlog_keeps_untouched_cells_and_changes_nothing_the_second_
     assert dimensions.merge_backlog(store, shop.changes(), shop.startup_routes()).isEmpty()
 
 
+def test_only_writes_that_win_and_differ_are_changes(spark):
+    def writes(*rows):
+        cells = [("t", key, qualifier and "info", qualifier, value, seq) for key, qualifier, value, seq in rows]
+        return frame(spark, cells, f"{layouts.CELLS}, seq int")
+
+    held = writes(
+        *(("1", qualifier, "old", 5) for qualifier in ("altered", "late", "nulled", "same")),
+        ("1", "still null", None, 5),
+        ("erased", None, None, 5),
+    )
+    new = writes(
+        *(("1", qualifier, "new", 6) for qualifier in ("added", "altered")),
+        *(("1", qualifier, None, 6) for qualifier in ("nulled", "still null")),
+        ("1", "late", "new", 4),
+        ("1", "same", "old", 6),
+        ("erased", "before", "new", 4),
+        ("erased", "since", None, 6),
+    )
+    assert_same_rows(
+        changed_cells(held, new).select("qualifier", "merge_action", "old_value", "new_value"),
+        [
+            ("added", "insert", None, "new"),
+            ("altered", "update", "old", "new"),
+            ("nulled", "update", "old", None),
+            ("since", "insert", None, None),
+        ],
+    )
+
+
 def test_purging_stores_all_cells_but_those_of_stale_rows(spark, odd, tmp_path):
     shop = Shop(spark, odd.folder)
     cells = shop.table("dim_store")

@@ -18,7 +18,6 @@ from wakeline.functions.quoting import is_among, literal
 from wakeline.operators.envelopes import POSITION_COLUMNS
 from wakeline.operators.replay import current_rows
 from wakeline.operators.routing import attach_route, routed_key
-from wakeline.plans.joins import lookup
 from wakeline.plans.reduce import aggregate, last_per_key
 
 DIMENSION_ROW = ["target_table", "row_key"]
@@ -28,6 +27,10 @@ CELL = [*DIMENSION_ROW, "cell_family", "qualifier"]
 DEFAULT_FAMILY = "info"
 NULL_TEXT = "null"
 
+# A row's erasures, then its cells, each from the last write to the first.
+_BY_ROW = "PARTITION BY target_table, row_key ORDER BY cell_family NULLS FIRST, qualifier, seq DESC"
+_CELL_OF_ROW = "struct(cell_family, qualifier)"
+
 
 @dataclass(frozen=True)
 class CellPolicy:
@@ -104,21 +107,20 @@ def cell_writes(routed: DataFrame, policy: CellPolicy = WRITE_EVERYTHING) -> Dat
     return fold_cells(latest) if policy.apply_deletes else latest
 
 
-def fold_cells(writes: DataFrame) -> DataFrame:
+def fold_cells(writes: DataFrame, *carried: str) -> DataFrame:
     """The last write of each cell and the last erasure of each row, without the cells that it erases.
 
     A row's writes meet in one task, so they must be few per cell: use this on reduced writes only.
     """
-    by_row = "PARTITION BY target_table, row_key ORDER BY cell_family NULLS FIRST, qualifier, seq DESC"
-    cell, erasure = "struct(cell_family, qualifier)", "IF(qualifier IS NULL, seq, NULL)"
+    erasure = "IF(qualifier IS NULL, seq, NULL)"
     return (
         writes.selectExpr(
             "*",
-            f"lag({cell}) OVER ({by_row}) <=> {cell} AS is_overwritten",
-            f"first({erasure}) OVER ({by_row} ROWS UNBOUNDED PRECEDING) > seq AS is_erased",
+            f"lag({_CELL_OF_ROW}) OVER ({_BY_ROW}) <=> {_CELL_OF_ROW} AS is_overwritten",
+            f"first({erasure}) OVER ({_BY_ROW} ROWS UNBOUNDED PRECEDING) > seq AS is_erased",
         )
         .where("NOT is_overwritten AND is_erased IS NOT TRUE")
-        .selectExpr(*CELL, "cell_value", "seq")
+        .selectExpr(*CELL, "cell_value", "seq", *carried)
     )
 
 
@@ -127,15 +129,21 @@ def plain_cells(writes: DataFrame, *carried: str) -> DataFrame:
     return writes.where("qualifier IS NOT NULL").selectExpr(*CELL, "cell_value", *carried)
 
 
-def changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The cells of ``after`` that ``before`` lacks (``insert``) or holds with another value (``update``)."""
-    stored = before.selectExpr(*CELL, "cell_value AS old_value", "true AS is_stored")
+def changed_cells(held: DataFrame, writes: DataFrame) -> DataFrame:
+    """The cells that folded ``writes`` add to the ``held`` ones (``insert``) or give another value (``update``).
+
+    Folding puts a displaced write right behind the one that wins, so the two are compared without a join.
+    """
+    both = held.selectExpr("*", "false AS is_new").unionByName(writes.selectExpr("*", "true AS is_new"))
+    paired = both.selectExpr(
+        "*",
+        f"lead({_CELL_OF_ROW}) OVER ({_BY_ROW}) <=> {_CELL_OF_ROW} AS displaces",
+        f"lead(cell_value) OVER ({_BY_ROW}) AS next_value",
+    )
     return (
-        lookup(after, stored, CELL)
-        .where("is_stored IS NULL OR NOT (old_value <=> cell_value)")
-        .selectExpr(
-            *CELL, "IF(is_stored, 'update', 'insert') AS merge_action", "old_value", "cell_value AS new_value"
-        )
+        fold_cells(paired, "is_new", "displaces", "IF(displaces, next_value, NULL) AS old_value")
+        .where("is_new AND qualifier IS NOT NULL AND NOT (displaces AND old_value <=> cell_value)")
+        .selectExpr(*CELL, "IF(displaces, 'update', 'insert') AS merge_action", "old_value", "cell_value AS new_value")
     )
 
 

@@ -64,9 +64,8 @@ class DimensionStore:
         """As :meth:`write`, for stored cell writes. Returns the cells that this inserted or altered."""
         # This keeps reading the present version, so it need not be computed before the write.
         held = self._rows(among=cell_writes.selectExpr(*DIMENSION_ROW))
-        before, _ = concurrently(held.sparkSession, lambda: materialize(held), lambda: self.write(cell_writes))
-        after = fold_cells(before.unionByName(cell_writes))
-        return changed_cells(*(plain_cells(self._since(cells, "created_at")) for cells in (before, after)))
+        changed = changed_cells(self._since(held, "created_at"), self._since(cell_writes, "created_at"))
+        return concurrently(held.sparkSession, lambda: materialize(changed), lambda: self.write(cell_writes))[0]
 
     def rebuild(self, targets: Collection[str], cell_writes: DataFrame) -> None:
         """Replace all that ``targets`` hold by the given cell writes."""
