@@ -7,6 +7,7 @@ from contextlib import nullcontext
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.brute_force import logs as expected
@@ -125,6 +126,21 @@ def test_offsets_stay_gapless_after_a_failure_between_the_messages_and_their_end
     assert_same_rows(topics.read().select("msg_offset"), zip(range(9)))
 
 
+def test_offsets_stay_gapless_if_the_end_offsets_were_stored_but_not_their_messages(spark, tmp_path):
+    topics, write = StoredTopics(spark, f"{tmp_path}/topics"), DataFrameWriter.parquet
+
+    def write_all_but_messages(writer, path):
+        if path.endswith("/topics"):
+            raise OSError("made-up outage")
+        write(writer, path)
+
+    topics.publish(numbered_messages(spark, 0, 3), ["id"])
+    with patch.object(DataFrameWriter, "parquet", write_all_but_messages), pytest.raises(OSError):
+        topics.publish(numbered_messages(spark, 3, 6), ["id"])
+    topics.publish(numbered_messages(spark, 3, 6), ["id"])
+    assert_same_rows(topics.read().select("msg_offset"), zip(range(6)))
+
+
 def test_resent_files_leave_each_event_in_the_warehouse_once(spark, odd, odd_publisher, tmp_path):
     odd_publisher.topics.load(Shop(spark, odd.folder).table("topic_messages"))
     for _ in range(2):

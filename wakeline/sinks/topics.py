@@ -18,6 +18,7 @@ from wakeline.functions.text import matches_any
 from wakeline.operators.messages import TOPIC_PARTITION, end_offsets
 from wakeline.plans.reduce import aggregate
 from wakeline.plans.sequences import numbering
+from wakeline.plans.staging import concurrently
 from wakeline.sinks.table import Table
 from wakeline.sources import kafka, layouts
 from wakeline.sources.parquet import parquet_stream
@@ -59,8 +60,11 @@ class StoredTopics:
         columns = [*TOPIC_PARTITION, "msg_offset", "sent_at", "msg_key", "msg_value", "headers", _SEGMENT]
         ends = self.end_offsets().unionByName(end_offsets(messages))
         self._ends.set_properties(is_current=False)
-        _as_sent(messages).selectExpr(*columns).write.mode("append").parquet(self._folder.path)
-        self._ends.replace(aggregate(ends, TOPIC_PARTITION, "max(start_offset) AS start_offset"))
+        concurrently(
+            self.spark,
+            lambda: _as_sent(messages).selectExpr(*columns).write.mode("append").parquet(self._folder.path),
+            lambda: self._ends.replace(aggregate(ends, TOPIC_PARTITION, "max(start_offset) AS start_offset")),
+        )
         self._ends.set_properties(is_current=True)
 
     def end_offsets(self) -> DataFrame:
