@@ -21,8 +21,7 @@ TRAIL_START = Position(1_000_300)
 def audit_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table after the shop's change stream was upserted into it."""
     shop, job = Shop(spark, data_dir), AuditLog(spark, scratch_folder(spark, "audit"), [DATABASE])
-    job.table.seed(shop.table("audit_store"))
-    return run_to_end(job, shop.stream("change_log"))
+    return run_to_end(job, shop.stream("change_log"), alongside=[lambda: job.table.seed(shop.table("audit_store"))])
 
 
 def audit_trail_job(spark: SparkSession, data_dir: str) -> DataFrame:
