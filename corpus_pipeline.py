@@ -4,8 +4,12 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 unchanged rows of ``docs``, extra columns included, and an empty input gives an empty output.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.files import Folder, escape_glob
 from wakeline.llm.byte_bpe import decode_ids, encode_texts
 from wakeline.llm.exact_dedup import drop_copies, without_white_space
 from wakeline.llm.language_id import keep_identified, learn_languages
@@ -14,7 +18,7 @@ from wakeline.llm.mixing import mix_sources
 from wakeline.llm.near_dedup import drop_near_duplicates
 from wakeline.llm.queries import MIX, corpus_tokenizer, language_pieces
 from wakeline.llm.tasks import readable_text
-from wakeline.plans.staging import materialize, spread
+from wakeline.plans.staging import scratch_folder, spread
 from wakeline.sources.data_folder import DataFolder
 
 
@@ -65,9 +69,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` in ``sf_dir``. Each one's result is stored in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents`` in ``sf_dir``, and return the result of the last.
+
+    Each result is a Parquet folder in ``target``, which the file ``<stage>.done`` names once it is complete. A run with
+    the same ``target`` resumes after the last complete stage. By default it is a new folder in the shared one.
+    """
+    results = Folder(spark, target or scratch_folder(spark, "corpus"))
     docs = DataFolder(spark, sf_dir).table("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not results.exists(marker := f"{name}.done"):
+            attempt = results.coin_name(f"{name}-")
+            stage(spark, docs, sf_dir).write.parquet(f"{results.path}/{attempt}")
+            results.publish_text(marker, attempt)
+        docs = spark.read.parquet(escape_glob(f"{results.path}/{results.read_text(marker)}"))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", metavar="PATH", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--target", metavar="PATH", required=True, help="where the results go; reuse it to resume")
+    args = parser.parse_args(arguments)
+    encoded = run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data, args.target)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
