@@ -1,9 +1,12 @@
 from collections import Counter
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from tests.brute_force.data import grouped
+from tests.helpers import assert_same_rows
 from tests.llm.brute_force import mix_targets, near_duplicates
 from tests.llm.corpus import words_of
 from wakeline.plans.staging import materialize
@@ -58,3 +61,17 @@ def test_every_row_of_the_mix_is_encoded(steps, tiktoken_ids):
 
 def test_an_empty_corpus_passes_through_every_stage(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus.folder).isEmpty()
+
+
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, sample, tmp_path):
+    first = Mock(return_value=spark.range(3))
+    failing = spark.range(1).selectExpr("bigint(raise_error('made-up failure')) AS n_tokens")
+    second = Mock(side_effect=[failing, spark.range(2).toDF("n_tokens")])
+    arguments = ["--data", sample.folder, "--target", str(tmp_path)]
+    with patch.object(corpus_pipeline, "STAGES", [("first", first), ("second", second)]):
+        with pytest.raises(SparkRuntimeException, match="made-up failure"):
+            corpus_pipeline.main(arguments)
+        corpus_pipeline.main(arguments)
+    assert first.call_count == 1
+    assert_same_rows(second.call_args.args[1], zip(range(3)))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/{(tmp_path / 'second.done').read_text()}"), zip(range(2)))
