@@ -158,6 +158,15 @@ def test_column_changes(ddl, expected):
     assert [(old, new, kind and kind.data_type, default) for old, new, kind, default in table.columns] == expected
 
 
+@pytest.mark.parametrize(
+    "spelled, value",
+    [(r"'it\'s'", "it's"), (r"'a\\nb\n'", "a\\nb\n"), (r"'5\% \q'", r"5\% q"), ("\"a''b\"", "a''b"), ("''", "")],
+)
+def test_a_quoted_default_is_read_with_its_escapes(spelled, value):
+    (table,) = table_changes_in(f"ALTER TABLE t ADD note TEXT DEFAULT {spelled}", "db")
+    assert table.columns[0].default == value
+
+
 @pytest.mark.parametrize(
     "ddl, expected",
     [

@@ -18,6 +18,8 @@ _TYPES = {
     ("binary", "varbinary", "tinyblob", "blob", "mediumblob", "longblob"): T.BinaryType(),
 }
 _UNSIGNED_TYPES = {"int": T.LongType(), "integer": T.LongType(), "bigint": T.DecimalType(20, 0)}
+# What a character stands for after a backslash in a MySQL string, unless that is the character itself.
+_ESCAPES = {"0": "\0", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a", "%": r"\%", "_": r"\_"}
 
 _NAME = r"(?:`[^`]+`|\w+\b)"
 _TABLE = rf"(?:{_NAME}\.)?{_NAME}"
@@ -139,7 +141,9 @@ def _default(options: str) -> str | None:
     if found is None:
         return None
     value, mark = found[1], found[1][0]
-    return value[1:-1].replace(mark * 2, mark) if mark in "'\"" else value.lower()
+    if mark not in "'\"":
+        return value.lower()
+    return re.sub(rf"\\(.)|{mark * 2}", lambda it: _ESCAPES.get(it[1], it[1] or mark), value[1:-1], flags=re.DOTALL)
 
 
 def _items(text: str, end: str = "") -> list[str]:
