@@ -258,8 +258,7 @@ def _could_match(among: DataFrame, columns: Sequence[str]) -> list[Column]:
     distinct = among.select(*columns).distinct()
     found = distinct.limit(MAX_PRUNING_VALUES + 1).collect()
     if len(found) <= MAX_PRUNING_VALUES:
-        values = {column: {row[column] for row in found} for column in columns}
-        return [F.col(it).isin(values[it] - {None}) | (F.isnull(it) & (None in values[it])) for it in columns]
+        return [_is_one_of(column, {row[column] for row in found}) for column in columns]
     if len(columns) > 1:
         return [condition for column in columns for condition in _could_match(among, [column])]
     column = F.col(columns[0])
@@ -267,6 +266,16 @@ def _could_match(among: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [column.between(least, greatest) | (column.isNull() & has_null)]
 
 
+def _is_one_of(column: str, values: set) -> Column:
+    """Integers can be many, so they reach the JVM as one text instead of in a call each."""
+    present = values - {None}
+    if present and all(type(value) is int for value in present):
+        is_listed = F.expr(f"{identifier(column)} IN ({', '.join(map(str, present))})")
+    else:
+        is_listed = F.col(column).isin(present)
+    return is_listed | (F.isnull(column) & (None in values))
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:012d}.json"
 
