@@ -144,7 +144,7 @@ def dim_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_route_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change's route at its log position, compared with the route of a job that never restarted."""
     shop = Shop(spark, data_dir)
-    live = materialize(shop.live_routes())
+    live = shop.live_routes()
     changes = row_changes(routing.skim_routed(shop.change_log(), live))
     return routing.compare_routing(changes, live, shop.startup_routes())
 
