@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -243,3 +244,23 @@ def test_rerunning_a_day_replaces_only_that_day(spark, tmp_path, late_change, se
     stored = write([insert, change(late_change, 2, image, before=image, commit_ms=DAY)], days[1:2])
     others = [(days[0], "1", "a", True), (days[2], "1", "a", False)]
     assert Counter(stored) == Counter(others + [(days[1], *row) for row in second_day])
+
+
+@pytest.mark.parametrize("job_class", [DimensionSync, LiveDimensionSync])
+def test_a_parsed_batch_is_read_back_in_splits_of_bounded_size(spark, tmp_path, sql_settings, job_class):
+    # Small files stand in for the row groups of a large one.
+    sql_settings({"spark.sql.files.maxRecordsPerFile": "50", "spark.sql.files.maxPartitionBytes": "64KB"})
+    sync = Sync(spark, tmp_path, job_class)
+    changes = [change("c", number, {"id": number, "name": f"item {number}"}) for number in range(1, 401)]
+    take, task_rows, files = sync.job.set_aside.take, [], []
+
+    def measure_and_take(rows, batch):
+        task_rows.extend(Counter(rows_of(rows.selectExpr("spark_partition_id()"))).values())
+        files.extend(Path(file.removeprefix("file://")) for file in rows.inputFiles())
+        take(rows, batch)
+
+    with patch.object(sync.job.set_aside, "take", measure_and_take):
+        sync.job.apply(records(spark, changes).coalesce(1), Batch("test"))
+    assert sum(task_rows) == 400 and max(task_rows) <= 50
+    assert files and not any(file.exists() for file in files)
+    assert sync.cells() == {("ns:items", str(number), "name"): f"item {number}" for number in range(1, 401)}

@@ -14,7 +14,7 @@ from wakeline.operators.lifecycle import table_actions
 from wakeline.operators.routing import DEFAULT_NAMESPACE, attach_route, live_routes, routed_key, startup_routes
 from wakeline.operators.snapshot import Snapshot
 from wakeline.plans.reduce import aggregate
-from wakeline.plans.staging import cached, collect_small, concurrently
+from wakeline.plans.staging import cached, collect_small, concurrently, staged
 from wakeline.sinks.dimension_store import MAX_TARGETS, DimensionStore
 from wakeline.sinks.keyed_tables import weigh
 from wakeline.sinks.set_aside import SetAside, set_aside_unless
@@ -83,7 +83,11 @@ class DimensionSync(StreamJob):
         self.store.apply_actions(table_actions(config_changes, self.namespace))
 
     def _write(self, parsed: DataFrame, batch: Batch) -> None:
-        with cached(self._route(parsed).where("route IS NOT NULL OR set_aside IS NOT NULL")) as records:
+        """Parse once for all tables, by way of Parquet files, which tasks read by column and in bounded splits.
+
+        A cache would hold the images uncompressed, at many times the size of the log, in partitions that never split.
+        """
+        with staged(self._route(parsed).where("route IS NOT NULL OR set_aside IS NOT NULL")) as records:
             self._upsert(records, batch)
 
     def _route(self, parsed: DataFrame) -> DataFrame:
@@ -161,7 +165,7 @@ class LiveDimensionSync(DimensionSync):
             self.store.rebuild(targets, cell_writes(attach_route(history, routes), self.policy))
 
     def _write(self, parsed: DataFrame, batch: Batch) -> None:
-        with cached(self._route(parsed)) as records:
+        with staged(self._route(parsed)) as records:
             # The journal commits first: a rebuild after a failure must find every change that the store took.
             changes = records.where("is_change").drop("is_change", "route", "set_aside")
             self._journal.append(changes.selectExpr("*", f"{folder_label('table_name')} AS source"), batch)
