@@ -264,3 +264,13 @@ def test_a_parsed_batch_is_read_back_in_splits_of_bounded_size(spark, tmp_path,
     assert sum(task_rows) == 400 and max(task_rows) <= 50
     assert files and not any(file.exists() for file in files)
     assert sync.cells() == {("ns:items", str(number), "name"): f"item {number}" for number in range(1, 401)}
+
+
+def test_the_changes_of_a_busy_table_reach_the_journal_without_meeting_in_one_task(spark, tmp_path):
+    sync = Sync(spark, tmp_path, LiveDimensionSync)
+    changes = [change("c", number, {"id": number, "name": f"item {number}"}) for number in range(1, 401)]
+    sync.job.apply(records(spark, changes).coalesce(1).repartition(4), Batch("test"))
+    # A task writes one file per source table.
+    files = Table(spark, f"{tmp_path}/journal").read().selectExpr("input_file_name()")
+    assert list(Counter(rows_of(files)).values()) == [100] * 4
+    assert sync.cells() == {("ns:items", str(number), "name"): f"item {number}" for number in range(1, 401)}

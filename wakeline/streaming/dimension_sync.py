@@ -132,7 +132,8 @@ class LiveDimensionSync(DimensionSync):
         policy: CellPolicy = FOLLOW_CONFIG,
     ):
         super().__init__(config, target, databases, tables, namespace, policy)
-        self._journal = Table(self.spark, f"{target}/journal", partition_by=["source"])
+        # One table can have most of a batch's changes, so they are written from the batch's splits, not gathered.
+        self._journal = Table(self.spark, f"{target}/journal", partition_by=["source"], gather=False)
 
     def _load_routes(self, routes: DataFrame, since: Position | None) -> None:
         self.routes.replace(routes, Batch("start-up"))
